@@ -1,0 +1,20 @@
+"""Fixed parameters that make the ready-made queries repeatable."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import SparkSession
+
+from firmlake.session import runs_in_one_process
+from firmlake.storage.relational import Database
+
+# The time that loads record as their own.
+RUN_TIME = datetime(2025, 10, 1, tzinfo=UTC)
+
+# The moment that audits look back to.
+AUDIT_MOMENT = datetime(2024, 1, 1, tzinfo=UTC)
+
+
+def trial_database(spark: SparkSession) -> Database | None:
+    """The database that the environment names, else an embedded one where tasks can reach that."""
+    configured = Database.from_environment()
+    return configured or (Database.embedded(spark) if runs_in_one_process(spark) else None)
