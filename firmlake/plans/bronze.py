@@ -1,6 +1,5 @@
 """The bronze layer: store the files' records as text, by month, with their provenance."""
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -10,16 +9,13 @@ from pyspark.sql import functions as F
 from firmlake.functions.filenames import entity_of
 from firmlake.operators.deliveries import load_time_text, stamp_provenance
 from firmlake.operators.skew import skew_join
-from firmlake.operators.snapshots import months_of
 from firmlake.plans.lake import Lake
 from firmlake.schemas import ENTITIES, LOADED_AT, MONTH, Entity
 from firmlake.sources.delimited import MISFIT, REGISTRY_DIALECT, Dialect, parse_line
 from firmlake.sources.landing import read_records
-from firmlake.storage.scratch import materialize
+from firmlake.storage.scratch import materialize, materialize_measured
 from firmlake.storage.table import Table
 
-log = logging.getLogger(__name__)
-
 # In a table's notes: the version of the table before it that it has caught up with.
 SOURCE_VERSION = "source_version"
 
@@ -31,26 +27,29 @@ class EmptyInputError(ValueError):
 def run_bronze(lake: Lake, run_time: datetime, dialect: Dialect = REGISTRY_DIALECT) -> None:
     """Load the months that the raw layer has unpacked since the last load, each in place of itself.
 
-    Only deliveries that weren't stopped add rows.
+    Only deliveries that weren't stopped add rows, and it is an error if there is none at all.
     """
     recorded = lake.deliveries.latest()
     passed = lake.deliveries.read().where(F.col("stopped_at").isNull())
-    provenance = materialize(
+    provenance, found = materialize_measured(
         lake.archives.read()
         .select(MONTH, "entrega_id", "arquivo_id")
         .join(passed, [MONTH, "entrega_id"])
-        .select("arquivo_id", MONTH, "versao_dados", F.lit(load_time_text(run_time)).alias(LOADED_AT))
+        .select("arquivo_id", MONTH, "versao_dados"),
+        months=F.collect_set(MONTH),
     )
-    loadable = months_of(provenance)
+    if not found["rows"]:
+        raise EmptyInputError(f"no delivery is complete; {lake.deliveries.path} has the causes")
     for entity in ENTITIES:
         table = lake.bronze(entity)
-        changed = recorded.changed_since(table.latest().notes.get(SOURCE_VERSION, 0))
-        months = [month for month in changed if month in loadable]
+        months = recorded.changed_since(table.latest().notes.get(SOURCE_VERSION, 0))
         if not months:
             continue
-        records = read_records(lake.spark, [f"{lake.landing}/{m}" for m in months], entity, dialect)
+        folders = [f"{lake.landing}/{month}" for month in months if month in found["months"]]
+        records = read_records(lake.spark, folders, entity, dialect)
         own = records.where(entity_of(F.col("file_name")) == entity.name)
         rows = skew_join(own, provenance, ["arquivo_id"])
+        rows = rows.withColumn(LOADED_AT, F.lit(load_time_text(run_time)))
         table.replace_partitions(rows, months, notes={SOURCE_VERSION: recorded.number})
 
 

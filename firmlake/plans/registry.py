@@ -16,7 +16,6 @@ from firmlake.plans.gold import run_gold
 from firmlake.plans.lake import Lake
 from firmlake.plans.raw import run_raw
 from firmlake.plans.silver import SilverLayer
-from firmlake.schemas import COMPANIES
 from firmlake.sources.delimited import REGISTRY_DIALECT, Dialect
 from firmlake.storage.relational import Database
 
@@ -65,9 +64,6 @@ def run_registry(lake: Lake, archives: DataFrame, settings: RunSettings) -> None
         run_raw(lake, archives, settings.source_url)
     with layer("bronze"):
         run_bronze(lake, settings.run_time, settings.dialect)
-    if not lake.bronze(COMPANIES).exists():
-        log.warning("no delivery has been complete so far; %s says why", lake.deliveries.path)
-        return
     with layer("silver"):
         run_silver(lake, settings)
     with layer("gold"):
@@ -76,6 +72,4 @@ def run_registry(lake: Lake, archives: DataFrame, settings: RunSettings) -> None
 
 def run_silver(lake: Lake, settings: RunSettings) -> None:
     """Bring the silver tables up to the stored bronze tables, and account for the rows."""
-    silver = SilverLayer(lake, settings.cleaning, settings.merging)
-    if reports := silver.run():
-        silver.record(reports)
+    SilverLayer(lake, settings.cleaning, settings.merging).run()

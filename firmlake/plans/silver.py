@@ -51,8 +51,14 @@ class SilverLayer:
     merging: MergeRules = DEFAULT_MERGE
 
     def run(self, bronze: Mapping[Entity, DataFrame] | None = None) -> list[MonthReport]:
-        """Do all :meth:`steps`."""
-        return list(self.steps(bronze))
+        """Do all :meth:`steps`, and add those that succeed to the lake's account of silver runs."""
+        reports = []
+        try:
+            for report in self.steps(bronze):
+                reports.append(report)
+        finally:
+            self._record(reports)
+        return reports
 
     def steps(self, bronze: Mapping[Entity, DataFrame] | None = None) -> Iterator[MonthReport]:
         """Store month after month, companies before partners, and report after each commit.
@@ -75,8 +81,7 @@ class SilverLayer:
         for table in self._tables().values():
             compact(table)
 
-    def record(self, reports: Sequence[MonthReport]) -> None:
-        """Add reports to the lake's account of silver runs."""
+    def _record(self, reports: Sequence[MonthReport]) -> None:
         kinds = MonthReport.__annotations__.items()
         schema = pa.schema({name: pa.string() if kind is str else pa.int64() for name, kind in kinds})
         account = pa.Table.from_pylist([asdict(report) for report in reports], schema)
@@ -132,7 +137,9 @@ def _months_to_process(bronze: Version, silver: Version) -> list[str]:
 
     Rows whose manifest named no proper month can't be placed in time and stay in bronze.
     """
-    months = [name for name in bronze.partitions if re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", name)]
-    reloaded = bronze.changed_since(silver.notes.get(SOURCE_VERSION, 0))
-    due = [month for month in months if month > silver.label or month in reloaded]
-    return [month for month in months if due and month >= due[0]]
+    is_month = re.compile(r"\d{4}-(0[1-9]|1[0-2])").fullmatch
+    months = list(filter(is_month, bronze.partitions))
+    reloaded = filter(is_month, bronze.changed_since(silver.notes.get(SOURCE_VERSION, 0)))
+    due = [*reloaded, *(month for month in months if month > silver.label)]
+    # If a reload has emptied the newest month, the one before it must be stored once more.
+    return [month for month in months if due and month >= min(*due, months[-1])]

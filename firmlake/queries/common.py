@@ -1,10 +1,12 @@
-"""Fixed parameters that make the ready-made queries repeatable."""
+"""What the ready-made queries share: fixed parameters that make them repeatable, and set-up."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from firmlake.plans.lake import Lake
 from firmlake.session import runs_in_one_process
+from firmlake.sources.tables import read_table
 from firmlake.storage.relational import Database
 
 # The time that loads record as their own.
@@ -18,3 +20,10 @@ def trial_database(spark: SparkSession) -> Database | None:
     """The database that the environment names, else an embedded one where tasks can reach that."""
     configured = Database.from_environment()
     return configured or (Database.embedded(spark) if runs_in_one_process(spark) else None)
+
+
+def lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
+    """A scratch lake whose company history starts as the data folder's."""
+    lake = Lake.in_scratch(spark)
+    lake.history.start_from(read_table(spark, data_dir, "empresas_historico"))
+    return lake

@@ -14,8 +14,7 @@ from firmlake.operators.lookup import PointInTimeLookup
 from firmlake.operators.snapshots import months_of, snapshot
 from firmlake.operators.validation import accepted
 from firmlake.plans.lake import Lake
-from firmlake.queries.defaults import AUDIT_MOMENT
-from firmlake.queries.silver import lake_with_history
+from firmlake.queries.common import AUDIT_MOMENT, RUN_TIME, lake_with_history
 from firmlake.schemas import COMPANIES
 from firmlake.sources.tables import read_table
 
@@ -23,8 +22,9 @@ from firmlake.sources.tables import read_table
 def history_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a history from the first snapshot, and return it with its change hash."""
     store = Lake.in_scratch(spark).history
-    month, companies = min(_snapshots(spark, data_dir).items())
-    store.merge(companies, month)
+    bronze = read_table(spark, data_dir, "empresas")
+    first = min(months_of(accepted(bronze, COMPANIES)), default=f"{RUN_TIME:%Y-%m}")
+    store.merge(clean_companies(snapshot(bronze, first)), first)
     return store.table.read()
 
 
@@ -44,6 +44,8 @@ def history_merge_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = lake_with_history(spark, data_dir)
     snapshots = _snapshots(spark, data_dir)
+    if not snapshots:
+        return lake.history.read()
     *earlier, last = snapshots
     for month in earlier:
         lake.history.merge(snapshots[month], month)

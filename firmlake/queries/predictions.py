@@ -11,7 +11,7 @@ from firmlake.models.suspicion import score_companies
 from firmlake.operators.cleaning import clean_partners
 from firmlake.operators.history_reads import active_companies
 from firmlake.operators.snapshots import latest_snapshot
-from firmlake.queries.defaults import AUDIT_MOMENT
+from firmlake.queries.common import AUDIT_MOMENT
 from firmlake.sources.tables import read_table
 
 

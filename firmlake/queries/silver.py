@@ -6,7 +6,8 @@ from firmlake.operators.cleaning import STRICT_RULES, CleaningRules, clean_compa
 from firmlake.plans.lake import Lake
 from firmlake.plans.quarantine import replay_repaired_keys, split_rows
 from firmlake.plans.silver import SilverLayer
-from firmlake.schemas import COMPANIES, ENTITIES, KEY, MONTH, PARTNERS
+from firmlake.queries.common import lake_with_history
+from firmlake.schemas import COMPANIES, ENTITIES, KEY, MONTH, PARTNERS, SILVER_PARTNER_SCHEMA
 from firmlake.sources.tables import read_table
 
 
@@ -42,14 +43,13 @@ def silver_partners_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the partner table with each month in turn, and return what is left of it."""
     lake = Lake.in_scratch(spark)
     SilverLayer(lake).run({PARTNERS: read_table(spark, data_dir, "socios")})
-    return lake.partners.read()
+    return lake.partners.read_or_empty(SILVER_PARTNER_SCHEMA)
 
 
 def silver_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver layer, and return its account of every bronze row by entity and month."""
     lake = lake_with_history(spark, data_dir)
-    silver = SilverLayer(lake)
-    silver.record(silver.run({e: read_table(spark, data_dir, e.name) for e in ENTITIES}))
+    SilverLayer(lake).run({entity: read_table(spark, data_dir, entity.name) for entity in ENTITIES})
     return lake.silver_runs.read()
 
 
@@ -76,10 +76,3 @@ def quarantine_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     attempts = recovered.read().union(unrecovered.read())
     return attempts.select(MONTH, "raw_cnpj", KEY, "razao_social", "outcome")
-
-
-def lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake whose company history starts as the data folder's."""
-    lake = Lake.in_scratch(spark)
-    lake.history.start_from(read_table(spark, data_dir, "empresas_historico"))
-    return lake

@@ -34,9 +34,14 @@ ABROAD_PARTNER = 3
 UNKNOWN_SIZE = "99"
 UNKNOWN_NAME = "NAO INFORMADO"
 
+SILVER_PARTNER_SCHEMA = """cnpj string, tipo_socio int, nome_socio string, documento_socio string,
+    codigo_qualificacao_socio string, is_estrangeiro boolean"""
+
 GOLD_TABLE = "df_resultado_final"
 GOLD_VALUES = ("qtde_socios", "flag_socio_estrangeiro", "doc_alvo")
-GOLD_SCHEMA = "cnpj string, qtde_socios bigint, flag_socio_estrangeiro boolean, doc_alvo boolean"
+_GOLD_VALUE_TYPES = "qtde_socios bigint, flag_socio_estrangeiro boolean, doc_alvo boolean"
+GOLD_SCHEMA = f"cnpj string, {_GOLD_VALUE_TYPES}"
+GOLD_CHANGE_SCHEMA = f"data_referencia string, cnpj string, change string, {_GOLD_VALUE_TYPES}"
 
 
 def text_schema(*columns: str) -> StructType:

@@ -1,6 +1,7 @@
 """Folder listings and small marker files, on any file system that Spark can reach."""
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,14 @@ class Folder:
         named = ((item.getPath().getName(), item) for item in self._list(subfolder))
         return {name: item.getLen() for name, item in named if name.endswith(".parquet")}
 
+    def empty_files(self, pattern: str) -> list[tuple[str, datetime]]:
+        """Path and modification time of the files without content that fit a glob pattern."""
+        return [
+            (item.getPath().toString(), datetime.fromtimestamp(item.getModificationTime() / 1e3, UTC))
+            for item in self._system.globStatus(self._at(pattern))
+            if item.getLen() == 0
+        ]
+
     def _list(self, subfolder: str):
         return self._system.listStatus(self._at(subfolder))
 

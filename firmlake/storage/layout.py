@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.functions.filenames import file_name
 from firmlake.session import session_settings
 from firmlake.storage.table import Table, partition_of
 
@@ -83,4 +84,4 @@ def clustered(rows: DataFrame, files: int, key: str, *then_by: str) -> DataFrame
 
 def with_file_name(stored: DataFrame) -> DataFrame:
     """Add ``file_name``, the file that holds each row, to rows read straight from a table."""
-    return stored.withColumn("file_name", F.col("_metadata.file_name"))
+    return stored.withColumn("file_name", file_name(F.input_file_name()))

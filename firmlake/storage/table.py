@@ -20,6 +20,7 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from firmlake.storage.files import Folder
 from firmlake.storage.scratch import write_measured
@@ -37,7 +38,7 @@ class SchemaMismatchError(ValueError):
     """Rows don't have the columns of the table they are added to."""
 
 
-def empty_rows(spark: SparkSession, schema: str) -> DataFrame:
+def empty_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows of a schema; the limit lets the optimiser see that there are none."""
     return spark.createDataFrame([], schema).limit(0)
 
@@ -124,6 +125,10 @@ class Table:
             raise MissingTableError(f"{self.path} has no version {label or 'yet'}")
         return self.read_version(version)
 
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The current rows, or no rows of ``schema`` if nothing was ever stored."""
+        return self.read() if self.exists() else empty_rows(self.spark, schema)
+
     def read_version(self, version: Version, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of a version, or of some of its folders. Later changes don't affect them."""
         schema = ", ".join(f"`{name}` {kind}" for name, kind in version.columns.items())

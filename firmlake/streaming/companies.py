@@ -1,5 +1,7 @@
 """Streaming jobs over the bronze company feed, in which rows of old months may still turn up."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,7 +11,7 @@ from firmlake.operators.cleaning import clean_companies, keep_smallest, normalis
 from firmlake.operators.history_merge import history_from_snapshots
 from firmlake.schemas import COMPANY_ATTRIBUTES, HISTORY_COLUMNS, KEY, MONTH
 from firmlake.storage.keyed import KeyedTable
-from firmlake.streaming.job import StreamJob, append_and_recall
+from firmlake.streaming.job import StreamJob, append_and_recall, upsert_batch
 
 
 class LatestCompanies(StreamJob):
@@ -28,7 +30,7 @@ class LatestCompanies(StreamJob):
             .select(KEY, "newest.*", "first_month")
             .drop("age")
         )
-        return [self._each_batch("latest", latest, self._latest().upsert, "update")]
+        return [self._each_batch("latest", latest, partial(upsert_batch, self._latest()), "update")]
 
     def result(self) -> DataFrame:
         """One row per company, with the month of its values and the first it was seen in."""

@@ -13,7 +13,7 @@ from firmlake.sources.delimited import MISFIT, data_files, lines_of_files, parse
 from firmlake.sources.landing import file_version
 from firmlake.storage.keyed import KeyedTable
 from firmlake.storage.table import Table
-from firmlake.streaming.job import StreamJob, append_batch
+from firmlake.streaming.job import StreamJob, append_batch, upsert_batch
 
 QUALITY_WINDOW = "6 hours"
 
@@ -86,7 +86,8 @@ class QualityMonitor(StreamJob):
             )
             for entity, rows in feeds.items()
         ]
-        return [self._each_batch("windows", windows, self._windows().upsert, "update"), *quarantines]
+        store = partial(upsert_batch, self._windows())
+        return [self._each_batch("windows", windows, store, "update"), *quarantines]
 
     def result(self) -> DataFrame:
         """The counts per entity and window."""

@@ -52,9 +52,25 @@ class StreamJob(ABC):
 def append_batch(table: Table, rows: DataFrame, label: str) -> Version:
     """Append a micro-batch exactly once, now and then merging the small files of earlier ones."""
     latest = table.latest()
-    if latest.label < label and latest.number % COMPACT_EVERY == COMPACT_EVERY - 1:
+    if latest.label >= label:
+        _compute_again(rows)
+        return latest
+    if latest.number % COMPACT_EVERY == COMPACT_EVERY - 1:
         compact(table)
-    return table.append_once(rows, label)
+    return table.append(rows, label=label)
+
+
+def upsert_batch(table: KeyedTable, rows: DataFrame, label: str) -> None:
+    """Upsert a micro-batch exactly once."""
+    if table.layers.latest().label >= label:
+        _compute_again(rows)
+    else:
+        table.upsert(rows, label)
+
+
+def _compute_again(rows: DataFrame) -> None:
+    """Run a replayed batch without storing it, since only that brings its query's state forward."""
+    rows.write.format("noop").mode("append").save()
 
 
 def append_and_recall(table: Table, rows: DataFrame, label: str, keys: Sequence[str]) -> DataFrame:

@@ -27,6 +27,9 @@ class Feed:
         part = sum(((arrived > cut).cast("int") for cut in (cuts or [])[1:]), F.lit(0))
         rows.withColumn("part", part).write.parquet(f"{self._folder.path}/held", partitionBy="part")
         self._folder.create("inbox")
+        if not self.size:
+            # A file without rows still starts a batch, in which the job creates its tables.
+            rows.write.parquet(f"{self._folder.path}/held/part=0")
 
     def stream(self) -> DataFrame:
         """The inbox as a streaming DataFrame."""
