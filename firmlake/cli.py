@@ -1,4 +1,4 @@
-"""The command line: the whole run, each layer alone, table upkeep and the ready-made queries."""
+"""Turn the monthly snapshots of a company registry into a lakehouse, and query it."""
 
 import argparse
 import inspect
@@ -6,34 +6,20 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from firmlake.operators.cleaning import CleaningRules
-from firmlake.operators.history_merge import MergeRules
-from firmlake.operators.summary import DEFAULT_TARGET, TargetRule
-from firmlake.plans.bronze import load_landing_folder, run_bronze
-from firmlake.plans.gold import run_gold
-from firmlake.plans.lake import Lake
-from firmlake.plans.raw import run_raw
-from firmlake.plans.registry import LayerError, RunSettings, layer, run_registry, run_silver
+from firmlake import commands
+from firmlake.operators.summary import DEFAULT_TARGET
+from firmlake.plans.registry import LayerError
 from firmlake.queries.catalog import all_queries
-from firmlake.schemas import ENTITIES
 from firmlake.session import build_session
-from firmlake.sources.archives import read_download_folder
-from firmlake.sources.delimited import Dialect
-from firmlake.sources.landing import read_manifests
-from firmlake.sources.manifests import parse_manifests
-from firmlake.sources.tables import TABLES
-from firmlake.storage.layout import compact
-from firmlake.storage.relational import Database
+from firmlake.storage.table import MissingTableError
 
 log = logging.getLogger("firmlake")
 
-Arguments = argparse.Namespace
-
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command; the exit code is 0, or 1 if a layer failed."""
+    """Run one command; the exit code is 0, or 1 if a layer failed or a table is missing."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -42,146 +28,76 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
         return 0
     try:
-        arguments.action(spark or build_session(), arguments)
-    except LayerError:
-        log.exception("the run has failed")
+        arguments.action(spark or build_session(dict(arguments.conf)), arguments)
+    except (LayerError, MissingTableError):
+        log.exception("%s has failed", arguments.command)
         return 1
     return 0
 
 
-def _run(spark: SparkSession, arguments: Arguments) -> None:
-    """Run raw, bronze, silver and gold, or whatever an earlier run has left undone."""
-    run_registry(Lake(spark, arguments.lake), _archives(spark, arguments), _settings(arguments))
-
-
-def _raw(spark: SparkSession, arguments: Arguments) -> None:
-    """Unpack new archives and write their deliveries' manifests."""
-    with layer("raw"):
-        run_raw(Lake(spark, arguments.lake), _archives(spark, arguments), arguments.source_url)
-
-
-def _bronze(spark: SparkSession, arguments: Arguments) -> None:
-    """Load what the raw layer has unpacked, or another landing folder, into bronze."""
-    lake, settings, landing = Lake(spark, arguments.lake), _settings(arguments), arguments.landing
-    with layer("bronze"):
-        if landing:
-            manifests = parse_manifests(read_manifests(spark, landing))
-            load_landing_folder(lake, landing, manifests, settings.run_time, dialect=settings.dialect)
-        else:
-            run_bronze(lake, settings.run_time, settings.dialect)
-
-
-def _silver(spark: SparkSession, arguments: Arguments) -> None:
-    """Clean the new bronze months, merge the company history and replace the partners."""
-    with layer("silver"):
-        run_silver(Lake(spark, arguments.lake), _settings(arguments))
-
-
-def _gold(spark: SparkSession, arguments: Arguments) -> None:
-    """Replace the gold table and its relational copy from the silver tables."""
-    settings = _settings(arguments)
-    with layer("gold"):
-        run_gold(Lake(spark, arguments.lake), settings.database, settings.target)
-
-
-def _import_history(spark: SparkSession, arguments: Arguments) -> None:
-    """Start the company history from a Parquet export of one kept elsewhere."""
-    Lake(spark, arguments.lake).history.start_from(spark.read.parquet(arguments.source))
-
-
-def _repair_history(spark: SparkSession, arguments: Arguments) -> None:
-    """Rewrite the company history into contiguous versions."""
-    Lake(spark, arguments.lake).history.repair()
-
-
-def _roll_back(spark: SparkSession, arguments: Arguments) -> None:
-    """Restore the company history to its state at a moment."""
-    Lake(spark, arguments.lake).history.roll_back(arguments.moment)
-
-
-def _compact(spark: SparkSession, arguments: Arguments) -> None:
-    """Merge the small files of the bronze, silver and gold tables."""
-    lake = Lake(spark, arguments.lake)
-    for table in (*map(lake.bronze, ENTITIES), lake.history.table, lake.partners, lake.gold):
-        compact(table)
-
-
-def _query(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a ready-made query over a data folder, and show or save its result."""
-    result = all_queries()[arguments.name](spark, arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=40)
-
-
-def _archives(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    if arguments.downloads:
-        return read_download_folder(spark, arguments.downloads)
-    return spark.read.schema(TABLES["arquivos_zip"]).parquet(arguments.archives)
-
-
-def _settings(arguments: Arguments) -> RunSettings:
-    return RunSettings(
-        run_time=arguments.run_time or datetime.now(UTC),
-        database=Database.from_environment(),
-        source_url=getattr(arguments, "source_url", None),
-        dialect=Dialect(standard_quoting=arguments.standard_quoting),
-        cleaning=CleaningRules(
-            digits_only=arguments.digits_only,
-            decimal_comma=arguments.decimal_comma,
-            exact_capital=arguments.exact_capital,
-            mask_documents=not arguments.unmasked,
-        ),
-        merging=MergeRules(close_missing=arguments.close_missing, exact=arguments.exact_changes),
-        target=TargetRule(arguments.target_size, arguments.target_partners_above),
-    )
-
-
-def _moment(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-
-
 def _parser() -> argparse.ArgumentParser:
-    lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("--lake", required=True, help="the lake's root folder")
-
-    inputs = argparse.ArgumentParser(add_help=False)
-    source = inputs.add_mutually_exclusive_group(required=True)
-    source.add_argument("--downloads", help="a folder of YYYY-MM/*.zip")
-    source.add_argument("--archives", help="a Parquet table with one archive per row")
-    inputs.add_argument("--source-url", help="where the archives came from, for the manifests")
-
     parser = argparse.ArgumentParser(prog="firmlake", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE"
+    )
+    choices = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(name: str, action: Callable, *parents: argparse.ArgumentParser):
-        added = commands.add_parser(name, help=action.__doc__, parents=parents)
+    def command(action: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name, text = action.__name__.replace("_", "-"), action.__doc__
+        added = choices.add_parser(name, help=text, description=text, parents=options)
         added.set_defaults(action=action)
         return added
 
-    rules = _rule_options()
-    command("run", _run, lake, inputs, rules)
-    command("raw", _raw, lake, inputs)
-    command("bronze", _bronze, lake, rules).add_argument("--landing", help="files unpacked elsewhere")
-    command("silver", _silver, lake, rules)
-    command("gold", _gold, lake, rules)
-    command("import-history", _import_history, lake).add_argument("source")
-    command("repair-history", _repair_history, lake)
-    command("roll-back", _roll_back, lake).add_argument("moment", type=_moment)
-    command("compact", _compact, lake)
-    commands.add_parser("queries", help="List the ready-made queries.")
-    query = command("query", _query)
+    lake, inputs, rules, output = _lake(), _inputs(), _rules(), _output()
+    command(commands.run, lake, inputs, rules)
+    command(commands.raw, lake, inputs)
+    command(commands.bronze, lake, rules).add_argument("--landing", help="files unpacked elsewhere")
+    command(commands.silver, lake, rules)
+    command(commands.gold, lake, rules)
+
+    stream = command(commands.stream, lake)
+    stream.add_argument("job", choices=commands.STREAM_JOBS)
+    stream.add_argument("--inbox", required=True, help="a folder with a subfolder for each feed")
+    stream.add_argument("--every", help="keep running, such as '5 minutes'; default: catch up, end")
+
+    sql = command(commands.sql, lake, output)
+    sql.add_argument("statement")
+    sql.add_argument("--gold-month", help="read the gold table as it was for this YYYY-MM")
+    command(commands.company, lake, output).add_argument("cnpj")
+
+    command(commands.import_history, lake).add_argument("source", help="a Parquet file or folder")
+    command(commands.repair_history, lake)
+    command(commands.roll_back, lake).add_argument("moment", type=_moment, help="ISO time, UTC")
+    command(commands.compact, lake)
+    command(commands.cluster, lake)
+    command(commands.status, lake)
+    command(commands.unused, lake).add_argument("--keep-versions", type=int, required=True)
+
+    choices.add_parser("queries", help="List the ready-made queries.")
+    query = command(commands.query, output)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data", required=True, help="a folder of the registry's Parquet tables")
-    query.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser
 
 
-def _rule_options() -> argparse.ArgumentParser:
-    rules = argparse.ArgumentParser(add_help=False)
-    rules.add_argument("--run-time", type=_moment, help="the load time to record; default: now")
+def _lake() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--lake", required=True, help="the lake's root folder")
+    return options
+
+
+def _inputs() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--downloads", help="a folder of YYYY-MM/*.zip")
+    source.add_argument("--archives", help="a Parquet table with one archive per row")
+    options.add_argument("--source-url", help="where the archives came from, for the manifests")
+    return options
+
+
+def _rules() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--run-time", type=_moment, help="the load time to record; default: now")
     switches = {
         "--standard-quoting": "read doubled quotes and line breaks inside quoted fields",
         "--digits-only": "reject keys that aren't all digits",
@@ -192,7 +108,33 @@ def _rule_options() -> argparse.ArgumentParser:
         "--exact-changes": "compare company attributes one by one instead of by hash",
     }
     for switch, meaning in switches.items():
-        rules.add_argument(switch, action="store_true", help=meaning)
-    rules.add_argument("--target-size", default=DEFAULT_TARGET.size_code)
-    rules.add_argument("--target-partners-above", type=int, default=DEFAULT_TARGET.partners_above)
-    return rules
+        options.add_argument(switch, action="store_true", help=meaning)
+    options.add_argument(
+        "--target-size",
+        default=DEFAULT_TARGET.size_code,
+        help="the size code that doc_alvo asks for; default: %(default)s",
+    )
+    options.add_argument(
+        "--target-partners-above",
+        type=int,
+        default=DEFAULT_TARGET.partners_above,
+        help="doc_alvo asks for more partners than this; default: %(default)s",
+    )
+    return options
+
+
+def _output() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--output", help="save the whole result in this new folder, as Parquet")
+    options.add_argument("--rows", type=int, default=20, help="otherwise show this many rows")
+    return options
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value

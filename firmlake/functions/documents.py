@@ -13,6 +13,8 @@ VISIBLE_CHARACTERS = 6
 # A person's number inside other text, plain or as ddd.ddd.ddd-dd; a group holds what stays visible.
 _PERSONAL_DOCUMENT = r"(?<!\d)(?:\d{5}(\d{6})|\d{3}\.\d{3}\.(\d{3}-\d{2}))(?!\d)"
 
+_AFTER_ALL_NINES = 2**31 - 1
+
 
 def is_masked(document: Column) -> Column:
     """Whether a document came masked already."""
@@ -31,16 +33,31 @@ def is_foreign(document: Column) -> Column:
     return F.coalesce(document.rlike(r"\A9+\z"), F.lit(False))
 
 
-def foreign_order(document: Column) -> Column:
-    """A harmless stand-in for a raw document that sorts against all-nines ones as it does.
+def foreign_rank(document: Column) -> Column:
+    """A number that sorts a raw document against the foreign ones as its text does.
 
-    It keeps the leading nines and whether the next character comes before (``0``) or after (``z``)
-    a nine. The smallest of some documents is foreign exactly if the smallest of their stand-ins
-    is, so a job can choose among duplicates that arrive days apart without storing a document.
+    It reveals only the document's leading nines, and it is even exactly for foreign documents. So
+    the smallest of some documents is foreign if :func:`is_foreign_rank` holds for their smallest
+    rank, and a job can choose among duplicates without keeping a document.
     """
-    nines = F.regexp_extract(document, r"\A9*", 0)
     rest = F.ltrim(document, F.lit("9"))
-    return F.concat(nines, F.when(rest == "", "").when(rest < "9", "0").otherwise("z"))
+    nines = F.length(document) - F.length(rest)
+    return (
+        F.when(document < "9", 1)
+        .when(rest == "", 2 * nines)
+        .when(rest < "9", 2 * nines + 1)
+        .otherwise(_AFTER_ALL_NINES)
+    )
+
+
+def is_foreign_rank(rank: Column) -> Column:
+    """Whether a :func:`foreign_rank` is that of a foreign document."""
+    return rank % 2 == 0
+
+
+def masks_nines(document: Column) -> Column:
+    """Whether a masked document shows only nines, as that of every foreign partner does."""
+    return F.coalesce(document.rlike(r"\A\*{3}9+\*{2}\z"), F.lit(False))
 
 
 def owner_key(document: Column) -> Column:

@@ -1,16 +1,21 @@
 """Connected components, with and without regard to the direction of edges."""
 
-from functools import reduce
+import math
+from functools import partial, reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.graph.edges import endpoints, from_both_ends, with_end_values
 from firmlake.graph.reachability import smallest_origins
+from firmlake.graph.union_find import local_winners
 from firmlake.operators.skew import skew_join
 from firmlake.storage.scratch import materialize, materialize_measured
 
+# A task looks at this many edges at a time, which takes it a few dozen megabytes.
+EDGES_PER_TASK = 200_000
+
 # Trimming goes on for as long as a pass removes at least this share of the edges.
 _USEFUL_TRIM = 0.05
 
@@ -18,30 +23,41 @@ _USEFUL_TRIM = 0.05
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node``, a ``component`` value shared by exactly the nodes it is connected with.
 
-    Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into the one
-    with the smallest hash among itself and its neighbours. Each pass removes a constant share of
-    the nodes, so the number of passes is logarithmic however long the chains are, and a hub's edges
-    are reduced by the tasks that read them.
+    Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): nodes draw lots, and each merges
+    into the smallest lot near it. Here "near" means connected by the edges that one task holds,
+    which takes in at least the node's neighbours. Each pass removes a constant share of the nodes,
+    so the number of passes is logarithmic however long the chains are, and a hub's edges are
+    reduced by the tasks that read them. Nodes must be of a simple type, such as text or a number.
     """
     merges = []
-    edges = materialize(edges)
     for salt in count():
-        lots = [
-            F.struct(F.xxhash64(F.lit(salt), name).alias("lot"), F.col(name).alias("holder"))
-            for name in ("node", "neighbour")
-        ]
-        winner = F.min(F.least(*lots))["holder"].alias("component")
-        merges.append(materialize(from_both_ends(edges).groupBy("node").agg(winner)))
+        edges, measured = materialize_measured(edges)
+        tasks = max(1, math.ceil(measured["rows"] / EDGES_PER_TASK))
+        merges.append(materialize(_merge_targets(edges.coalesce(tasks), salt)))
+        if tasks == 1:
+            break
         ends = ("src_component", "dst_component")
-        edges, measured = materialize_measured(
+        edges = (
             with_end_values(edges, merges[-1], "component")
             .select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
             .where("src != dst")
             .distinct()
         )
-        if not measured["rows"]:
-            break
-    return reduce(_follow_merges, reversed(merges))
+    components = reduce(_follow_merges, reversed(merges))
+    return materialize(components) if len(merges) > 1 else components
+
+
+def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
+    """For every ``node``, the ``component`` it merges into in one pass."""
+    lots = [F.xxhash64(F.lit(salt), end).alias(f"{end}_lot") for end in ("src", "dst")]
+    kind = dict(edges.dtypes)["src"]
+    task = partial(local_winners, max_edges=EDGES_PER_TASK)
+    return (
+        edges.select("src", "dst", *lots)
+        .mapInArrow(task, f"node {kind}, lot bigint, holder {kind}")
+        .groupBy("node")
+        .agg(F.min(F.struct("lot", "holder"))["holder"].alias("component"))
+    )
 
 
 def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -95,12 +111,13 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
 def _colours(edges: DataFrame, salt: int) -> DataFrame:
     """Each node's ``colour``: the smallest lot ``behind`` it and the smallest ``ahead`` of it."""
 
-    def copy_of(name: str):
+    def copy_of(name: str) -> Column:
         return F.struct(F.col(name).alias("id"), "outgoing")
 
     # The graph and its mirror image lie side by side, so that one search serves both directions.
-    both = from_both_ends(edges).select(copy_of("node").alias("src"), copy_of("neighbour").alias("dst"))
-    lot = F.struct(F.xxhash64(F.lit(salt), "node.id").alias("lot"), F.col("node.id").alias("holder"))
+    both = from_both_ends(edges).select(copy_of("node"), copy_of("neighbour")).toDF("src", "dst")
+    holder = F.col("node.id")
+    lot = F.struct(F.xxhash64(F.lit(salt), holder).alias("lot"), holder.alias("holder"))
     reached = smallest_origins(both, endpoints(both).withColumn("origin", lot))
     forward, origin = F.col("node.outgoing"), F.col("origin")
     colour = F.struct(

@@ -12,13 +12,15 @@ def endpoints(edges: DataFrame) -> DataFrame:
 
 
 def from_both_ends(edges: DataFrame) -> DataFrame:
-    """Each edge twice, as seen from a ``node``: its ``neighbour`` and whether it is ``outgoing``."""
+    """Each edge twice, as seen from a ``node``: its ``neighbour`` and if it is ``outgoing``."""
     views = F.stack(F.lit(2), "src", "dst", F.lit(True), "dst", "src", F.lit(False))
     return edges.select(views.alias("node", "neighbour", "outgoing"))
 
 
-def with_end_values(edges: DataFrame, nodes: DataFrame, value: str, how: str = "inner") -> DataFrame:
-    """Add a column of ``nodes`` for both ends of each edge, as ``src_<value>`` and ``dst_<value>``."""
+def with_end_values(
+    edges: DataFrame, nodes: DataFrame, value: str, how: str = "inner"
+) -> DataFrame:
+    """Add a column of ``nodes`` for both ends of each edge: ``src_<value>`` and ``dst_<value>``."""
     for end in ("src", "dst"):
         values = nodes.select(F.col("node").alias(end), F.col(value).alias(f"{end}_{value}"))
         edges = skew_join(edges, values, [end], how)

@@ -1,10 +1,13 @@
 """PageRank with a guaranteed relative error for every node."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.graph.edges import endpoints, from_both_ends
 from firmlake.operators.skew import skew_join
+from firmlake.session import concurrently
 from firmlake.storage.scratch import materialize, materialize_measured
 
 # The weight matrix is squared only while that takes at most this many products per original edge.
@@ -18,32 +21,34 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0005
     normalised, and each falls short of the exact solution by at most the share ``tolerance``.
 
     The solution is the series ``base + W base + W² base + ...`` for the weight matrix ``W``. While
-    ``W`` stays sparse, a pass folds the next term into ``base`` and squares ``W``, which doubles the
-    number of terms covered. After that, each pass adds one term. Once a term is nowhere above
+    ``W`` stays sparse, a pass folds the next term into ``base`` and squares ``W``, which doubles
+    the number of terms covered. After that, each pass adds one term. Once a term is nowhere above
     ``tolerance`` times ``base``, all further terms together are at most that share of the solution.
     """
     shares = edges.groupBy("src").agg((damping / F.count("*")).alias("weight"))
     weights, measured = materialize_measured(skew_join(edges, shares, ["src"]))
     budget = _MAX_FILL * measured["rows"]
-    nodes = endpoints(edges).withColumns(dict.fromkeys(["score", "base", "term"], F.lit(1 - damping)))
+    start = F.lit(1 - damping)
+    nodes = endpoints(edges).withColumns({"score": start, "base": start, "term": start})
+    unsettled = F.bool_or(F.col("term") > tolerance * F.col("base"))
     sparse = True
+
+    def stays_sparse() -> bool:
+        return sparse and _two_step_paths(weights) <= budget
+
     while True:
-        nodes, measured = materialize_measured(
-            _add_term(nodes, weights), unsettled=F.count_if(F.col("term") > tolerance * F.col("base"))
-        )
+        next_term = partial(materialize_measured, _add_term(nodes, weights), unsettled=unsettled)
+        (nodes, measured), sparse = concurrently(edges.sparkSession, next_term, stays_sparse)
         if not measured["unsettled"]:
             return nodes.select("node", "score")
-        sparse = sparse and _two_step_paths(weights) <= budget
         if sparse:
             weights = materialize(_squared(weights))
             nodes = nodes.withColumns({"base": F.col("score"), "term": F.col("score")})
 
 
 def _add_term(nodes: DataFrame, weights: DataFrame) -> DataFrame:
-    inflow = (
-        skew_join(weights, nodes.select(F.col("node").alias("src"), "term"), ["src"])
-        .select(F.col("dst").alias("node"), (F.col("weight") * F.col("term")).alias("term"))
-    )
+    flows = skew_join(weights, nodes.select(F.col("node").alias("src"), "term"), ["src"])
+    inflow = flows.select("dst", F.col("weight") * F.col("term")).toDF("node", "term")
     return (
         nodes.withColumn("term", F.lit(0.0))
         .unionByName(inflow, allowMissingColumns=True)
@@ -60,7 +65,7 @@ def _two_step_paths(weights: DataFrame) -> float:
     outgoing = F.col("outgoing")
     paths = F.count_if(outgoing).cast("double") * F.count_if(~outgoing)
     through = from_both_ends(weights).groupBy("node").agg(paths.alias("paths"))
-    return through.agg(F.sum("paths")).first()[0]
+    return through.agg(F.sum("paths")).first()[0] or 0
 
 
 def _squared(weights: DataFrame) -> DataFrame:

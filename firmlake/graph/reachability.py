@@ -5,12 +5,14 @@ themselves at zero steps. There is no limit on the length of a path.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.cleaning import keep_smallest
+from firmlake.operators.duplicates import keep_smallest
 from firmlake.operators.skew import skew_join
+from firmlake.session import concurrently
 from firmlake.storage.scratch import materialize_measured
 
 # Shortcuts along a cycle double in length with every pass; beyond any real path they stop growing.
@@ -47,12 +49,13 @@ def _spread(
         )
         candidates = reached.withColumn("is_new", F.lit(False)).unionByName(offers)
         best = keep_smallest(candidates, keys, [*preference, "is_new"])
-        best, measured = materialize_measured(best, learned=F.count_if("is_new"))
+        (best, learned), (links, left) = concurrently(
+            edges.sparkSession,
+            partial(materialize_measured, best, anything=F.bool_or("is_new")),
+            partial(materialize_measured, _shortcut(links)),
+        )
         reached = best.select("node", "origin", "steps")
-        if not measured["learned"]:
-            return reached
-        links, measured = materialize_measured(_shortcut(links))
-        if not measured["rows"]:
+        if not learned["anything"] or not left["rows"]:
             return reached
 
 

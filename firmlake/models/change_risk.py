@@ -31,11 +31,11 @@ def predict_changes(history: DataFrame, cutoff: datetime) -> tuple[DataFrame, fl
         _situation(history, _years_after(cutoff, -1)), changed=F.count_if("changed")
     )
     if 0 < seen["changed"] < seen["rows"]:
-        examples = training.select(
-            array_to_vector("features").alias("features"), F.col("changed").cast("int").alias("label")
-        )
+        label = F.col("changed").cast("int").alias("label")
+        examples = training.select(array_to_vector("features").alias("features"), label)
         model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(examples)
-        terms = (F.col("features")[n] * float(w) for n, w in enumerate(model.coefficients.toArray()))
+        weights = model.coefficients.toArray().tolist()
+        terms = (F.col("features")[n] * weight for n, weight in enumerate(weights))
         risk = 1 / (1 + F.exp(-sum(terms, model.intercept)))
     else:
         risk = F.lit((seen["changed"] + 1) / (seen["rows"] + 2))
@@ -63,7 +63,7 @@ def area_under_curve(scored: DataFrame) -> float | None:
 
 
 def _situation(history: DataFrame, moment: datetime) -> DataFrame:
-    """Per company known before a moment: ``features`` from before it, and if it ``changed`` after."""
+    """Per company known before a moment: ``features`` up to then, and if it ``changed`` after."""
     start = F.col("data_inicio")
 
     def starts_within(begin: datetime, end: datetime) -> Column:

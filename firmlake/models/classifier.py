@@ -52,11 +52,13 @@ def classify(
     else:
         predicted, confidence = F.lit(fallback).cast(examples.schema["label"].dataType), F.lit(0.0)
 
-    scored = examples.select(
-        *rows.columns, "label", "held_out", predicted.alias("predicted"), confidence.alias("confidence")
-    )
+    scored = examples.withColumns({"predicted": predicted, "confidence": confidence})
     correct = F.when(F.col("held_out"), (F.col("predicted") == F.col("label")).cast("double"))
-    scored, measured = materialize_measured(scored, accuracy=F.avg(correct), tested=F.count(correct))
+    scored, measured = materialize_measured(
+        scored.select(*rows.columns, "label", "held_out", "predicted", "confidence"),
+        accuracy=F.avg(correct),
+        tested=F.count(correct),
+    )
     log.info("accuracy on %d held-out rows: %s", measured["tested"], measured["accuracy"])
     return scored.drop("label"), measured["accuracy"]
 

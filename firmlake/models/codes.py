@@ -40,7 +40,8 @@ def predict_legal_forms(companies: DataFrame) -> tuple[DataFrame, float | None]:
 
 def _name_words() -> Column:
     """The words of a name. Numbers count by their shape, as sole traders end in a document."""
-    return F.regexp_extract_all(F.regexp_replace("razao_social", "[0-9]", "9"), F.lit(r"[^\s\h]+"), 0)
+    shaped = F.regexp_replace("razao_social", "[0-9]", "9")
+    return F.regexp_extract_all(shaped, F.lit(r"[^\s\h]+"), 0)
 
 
 def _tagged(tag: str, value: Column) -> Column:

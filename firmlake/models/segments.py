@@ -46,15 +46,18 @@ def segment_companies(
     if not seen["rows"]:
         return companies.withColumn("segment", F.lit(0)), []
 
+    # A measure without spread equals its mean everywhere, so it becomes zero.
     standardised = [
-        (value - seen[f"mean_{name}"]) / seen[f"spread_{name}"] if seen[f"spread_{name}"] else F.lit(0.0)
+        (value - seen[f"mean_{name}"]) / (seen[f"spread_{name}"] or 1)
         for name, value in measures.items()
     ]
     points = companies.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment").fit(points)
+    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment")
+    model = clustering.fit(points)
+    sizes = model.summary.clusterSizes
     found = [
-        Segment(number, size, dict(zip(measures, centre.tolist())))
-        for number, (size, centre) in enumerate(zip(model.summary.clusterSizes, model.clusterCenters()))
+        Segment(number, sizes[number], dict(zip(measures, centre.tolist())))
+        for number, centre in enumerate(model.clusterCenters())
     ]
     for segment in found:
         log.info("%s", segment)

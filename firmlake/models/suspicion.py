@@ -5,13 +5,15 @@ reach its value: one point for being in the top tenth, two for the top hundredth
 needs no weights or thresholds and isn't thrown by extreme values. The score is the sum of points.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.attributes import names_where
 from firmlake.graph.edges import from_both_ends
 from firmlake.models.features import log_capital
-from firmlake.operators.cleaning import clean_partners
+from firmlake.operators.cleaning import normalise_partners
 from firmlake.operators.history_reads import with_previous
 from firmlake.operators.memberships import turnover
 from firmlake.operators.ownership import find_circles, key_of, ownership_edges
@@ -65,14 +67,15 @@ def score_companies(history: DataFrame, bronze_partners: DataFrame) -> DataFrame
     # Scores have three decimals, so ranking the distinct ones is a small task at any size.
     ahead = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
     ranks = scored.groupBy("score").count().select("score", (ahead + 1).alias("audit_rank"))
-    return skew_join(scored, ranks, ["score"]).select(KEY, "audit_rank", "score", "reasons", *SIGNALS)
+    ranked = skew_join(scored, ranks, ["score"])
+    return ranked.select(KEY, "audit_rank", "score", "reasons", *SIGNALS)
 
 
 def measure_signals(history: DataFrame, bronze_partners: DataFrame) -> DataFrame:
     """The :data:`SIGNALS` of every company in the history; 0 where there is nothing to see."""
     old, new = F.col("previous.capital_social"), F.col("capital_social")
     # Silver writes 0 for a missing capital, so a step from or to 0 is no jump.
-    jump = F.when((old > 0) & (new > 0), F.abs(log_capital(new) - log_capital(old)) / F.log(F.lit(10)))
+    jump = F.when((old > 0) & (new > 0), F.abs(log_capital(new) - log_capital(old)) / math.log(10))
     renamed = F.col("previous.razao_social") != F.col("razao_social")
     companies = (
         with_previous(history, "razao_social", "capital_social")
@@ -85,7 +88,7 @@ def measure_signals(history: DataFrame, bronze_partners: DataFrame) -> DataFrame
     # A board that appears or vanishes as a whole is a gap in the feed more often than an event.
     had_board_in_both = F.col("stayed") + F.least("joined", "departed") > 0
     churn = (
-        turnover(clean_partners(bronze_partners), months)
+        turnover(normalise_partners(bronze_partners), months)
         .where(had_board_in_both)
         .groupBy(KEY)
         .agg(F.max(moves / F.sqrt(moves + F.col("stayed"))).alias("partner_churn"))

@@ -4,10 +4,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.attributes import attributes, changed_fields, joined_attributes, names_where
-from firmlake.functions.documents import count_documents, is_masked, redact_documents
+from firmlake.functions.documents import is_masked, masks_nines
 from firmlake.operators.cleaning import RAW_DOCUMENT, normalise_companies, normalise_partners
+from firmlake.operators.snapshots import month_at, month_by_month, months_of
 from firmlake.operators.validation import accepted
-from firmlake.schemas import COMPANIES, COMPANY_ATTRIBUTES, KEY, MEMBERSHIP, MONTH, PARTNERS
+from firmlake.schemas import (
+    ABROAD_PARTNER,
+    COMPANIES,
+    COMPANY_ATTRIBUTES,
+    KEY,
+    MEMBERSHIP,
+    MONTH,
+    PARTNERS,
+    Entity,
+)
 
 
 def conflicting_duplicates(companies: DataFrame) -> DataFrame:
@@ -71,7 +81,8 @@ def unmatched_keys(companies: DataFrame, partners: DataFrame) -> DataFrame:
         accepted(rows, entity).select(KEY, MONTH, F.lit(entity == COMPANIES).alias("is_company"))
         for entity, rows in ((COMPANIES, companies), (PARTNERS, partners))
     ]
-    gap = F.when(F.bool_and("is_company"), "no_partner").when(~F.bool_or("is_company"), "no_company")
+    only_companies, only_partners = F.bool_and("is_company"), ~F.bool_or("is_company")
+    gap = F.when(only_companies, "no_partner").when(only_partners, "no_company")
     matched_month = F.when(F.col("gap").isNull(), F.col(MONTH))
     so_far = Window.partitionBy(KEY).orderBy(MONTH)
     return (
@@ -84,9 +95,48 @@ def unmatched_keys(companies: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
-def redact_company_names(companies: DataFrame) -> DataFrame:
-    """Mask the personal numbers that sole traders carry in their names, and count them."""
-    name = F.col("razao_social")
-    return companies.withColumns(
-        {"razao_social": redact_documents(name), "documents_masked": count_documents(name)}
+def doubtful_foreign_flags(partners: DataFrame) -> DataFrame:
+    """Per month, the companies whose foreign flag disagrees with the other signs of one.
+
+    The flag rests on a document of nines alone. The other signs are the partner type for those
+    abroad, and a document that shows nines but wasn't flagged, mostly because it came masked.
+    """
+    flagged = F.col("is_estrangeiro")
+    signs = {
+        "flagged_partners": flagged,
+        "abroad_partners": F.col("tipo_socio") == ABROAD_PARTNER,
+        "masked_placeholders": ~flagged & masks_nines(F.col("documento_socio")),
+    }
+    return (
+        partners.where(F.greatest(*signs.values()))
+        .groupBy(MONTH, KEY)
+        .agg(*(F.count_if(sign).alias(name) for name, sign in signs.items()))
+        .where("(flagged_partners > 0) != (abroad_partners + masked_placeholders > 0)")
+    )
+
+
+def key_coverage(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Per month of a bronze table: its companies, and how many came or went since the one before.
+
+    ``returned_later`` counts the missing companies that a later month has again. If that is most
+    of them, snapshots are incomplete, and closing missing companies would damage the history.
+    """
+    months = months_of(rows)
+    position = F.col("position")
+    now, before = F.col("rows") > 0, F.get("sightings", position - 1) > 0
+    later = F.array_max(F.slice("sightings", position + 2, len(months))) > 0
+    return (
+        accepted(rows, entity)
+        .groupBy(KEY)
+        .agg(month_by_month(F.count, F.lit(1), months).alias("sightings"))
+        .select("sightings", F.posexplode_outer("sightings").alias("position", "rows"))
+        .where(position < len(months))
+        .groupBy(F.lit(entity.name).alias("entity"), month_at(position, months).alias(MONTH))
+        .agg(
+            F.count_if(now).alias("companies"),
+            F.count_if(now & ~before).alias("arrived"),
+            F.count_if(before & ~now).alias("missing"),
+            F.count_if(before & ~now & later).alias("returned_later"),
+            F.try_divide(F.count_if(before & ~now), F.count_if(before)).alias("missing_share"),
+        )
     )

@@ -21,7 +21,8 @@ _MERGE_GROUPS = 64
 def distinct_partner_estimates(bronze_partners: DataFrame) -> DataFrame:
     """Per month: valid rows, and estimates of its companies, partners and all partners so far."""
     # The length keeps an absent document apart from any name that could imitate one.
-    partner = F.concat_ws(" ", F.length("nome_socio").cast("string"), "nome_socio", "documento_socio")
+    name_length = F.length("nome_socio").cast("string")
+    partner = F.concat_ws(" ", name_length, "nome_socio", "documento_socio")
     # One row per month is left by the time this window runs.
     so_far = Window.orderBy(MONTH)
     return (

@@ -32,7 +32,7 @@ def active_companies(history: DataFrame, *columns: str) -> DataFrame:
 
 
 def current_state(history: DataFrame) -> DataFrame:
-    """Each company's active version, when it was ``first_seen`` and how many ``versions`` it has."""
+    """Each company's active version, when it was ``first_seen`` and its number of ``versions``."""
     current = F.max(F.when(F.col("ativo"), F.struct("data_inicio", *COMPANY_ATTRIBUTES)))
     return (
         history.groupBy(KEY)
@@ -53,6 +53,11 @@ def as_of(history: DataFrame, moment: datetime) -> DataFrame:
     return latest_versions(valid, *COMPANY_ATTRIBUTES, "data_fim", "ativo").select(*HISTORY_COLUMNS)
 
 
+def versions_of(history: DataFrame, key: str) -> DataFrame:
+    """One company's versions, oldest first."""
+    return history.where(F.col(KEY) == key).orderBy("data_inicio")
+
+
 def version_sequences(history: DataFrame, *columns: str) -> Sequences:
     """Each company's versions in order, with ``previous``, some columns of the version before."""
     return Sequences.of(history, [KEY], "data_inicio").with_earlier(

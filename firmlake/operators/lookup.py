@@ -17,8 +17,9 @@ SHORT_HISTORY = 128
 _REQUEST = ("consulta_id", KEY, "recebido_em", "asked_at")
 _ANSWERED = ("razao_social", "capital_social", "cod_porte")
 
-# Microseconds are shifted by the first value to make them positive; open versions end at the second.
+# Added to microseconds to make them positive.
 _TIME_ORIGIN = 2**60
+# Where open versions end.
 _END_OF_TIME = 2**61
 
 
@@ -74,7 +75,8 @@ def _search_interval_tree(asked: DataFrame, versions: DataFrame) -> DataFrame:
     again and again, and a version is filed at the first cut that falls inside it. A moment in the
     half before that cut is covered if the version has started, and one in the half after it if the
     version hasn't ended. So when a half is walked towards its cut, every version met so far covers
-    the request at hand, and a running maximum finds the latest. A request visits one half per level.
+    the request at hand, and a running maximum finds the latest. A request visits one half at each
+    level.
     """
     start = _ticks("data_inicio")
     end = F.coalesce(_ticks("data_fim"), F.lit(_END_OF_TIME))

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.operators.cleaning import PARTNER_PREFERENCE
 from firmlake.operators.skew import in_shared_groups, skew_join, tiled_pairs
+from firmlake.operators.snapshots import month_at, month_by_month
 from firmlake.schemas import KEY, MEMBERSHIP, MONTH, PERSON_PARTNER, ROLE, UNKNOWN_NAME
 from firmlake.storage.scratch import materialize
 
@@ -26,50 +28,50 @@ def people(partners: DataFrame) -> DataFrame:
 def turnover(partners: DataFrame, months: Sequence[str]) -> DataFrame:
     """Per company and month, how its partners differ from those of the snapshot before.
 
-    ``months`` are all snapshots in order. Companies whose partners and roles stayed give no row.
+    ``partners`` are normalised rows, repeats and all, and ``months`` all snapshots in order.
+    Companies whose partners and roles stayed give no row.
     """
-    position = F.col("position")
-    in_order = Window.partitionBy(*MEMBERSHIP).orderBy(position)
-    stayed = F.lag(position).over(in_order).eqNullSafe(position - 1)
-    continues = F.lead(position).over(in_order).eqNullSafe(position + 1)
-    other_role = ~F.lag(ROLE).over(in_order).eqNullSafe(F.col(ROLE))
-    arrival = F.when(~stayed, "joined").when(other_role, "role_changed").otherwise("stayed")
-    # A row speaks about its own snapshot and, if the partner is gone by then, about the next.
-    events = F.array(arrival, F.when(~continues, "departed"))
-    event = F.col("event")
+    seats = month_by_month(F.min, F.struct(*PARTNER_PREFERENCE), months)
+    position, now = F.col("position"), F.col("seat")
+    before = F.get("seats", position - 1)
+    stayed = before.isNotNull() & now.isNotNull()
     return (
-        _with_position(partners, months)
-        .select(KEY, position, events.alias("events"))
-        .select(KEY, position, F.posexplode("events").alias("ahead", "event"))
-        .withColumn("position", position + F.col("ahead"))
-        .where(event.isNotNull() & position.between(2, len(months)))
-        .groupBy(_month_at(position, months).alias(MONTH), KEY)
+        partners.groupBy(*MEMBERSHIP)
+        .agg(seats.alias("seats"))
+        .select(KEY, "seats", F.posexplode_outer("seats").alias("position", "seat"))
+        .where(position.between(1, len(months) - 1) & (before.isNotNull() | now.isNotNull()))
+        .groupBy(month_at(position, months).alias(MONTH), KEY)
         .agg(
-            F.count_if(event == "joined").alias("joined"),
-            F.count_if(event == "departed").alias("departed"),
-            F.count_if(event.isin("stayed", "role_changed")).alias("stayed"),
-            F.count_if(event == "role_changed").alias("role_changed"),
+            F.count_if(before.isNull()).alias("joined"),
+            F.count_if(now.isNull()).alias("departed"),
+            F.count_if(stayed).alias("stayed"),
+            F.count_if(stayed & ~before[ROLE].eqNullSafe(now[ROLE])).alias("role_changed"),
         )
         .where("joined + departed + role_changed > 0")
     )
 
 
 def tenure_spells(partners: DataFrame, months: Sequence[str]) -> DataFrame:
-    """Each unbroken run of snapshots, out of ``months``, in which a company had a partner."""
-    position = F.col("position")
-    # The number of snapshots missed so far stays the same throughout a run.
-    missed = position - F.row_number().over(Window.partitionBy(*MEMBERSHIP).orderBy(position))
+    """Each unbroken run of snapshots, out of ``months``, in which a company had a partner.
+
+    ``partners`` are normalised rows; repeats do no harm.
+    """
+    first, length = F.col("first"), F.col("snapshots")
+    # A run lasts up to the next month without rows, at the latest the one after the last snapshot.
+    ahead = F.slice("sightings", first + 1, len(months) + 1)
     return (
-        _with_position(partners, months)
-        .withColumn("missed", missed)
-        .groupBy(*MEMBERSHIP, "missed")
-        .agg(
-            _month_at(F.min(position), months).alias("first_month"),
-            _month_at(F.max(position), months).alias("last_month"),
-            F.count("*").cast("int").alias("snapshots"),
-            (F.max(position) == len(months)).alias("ongoing"),
+        partners.groupBy(*MEMBERSHIP)
+        .agg(month_by_month(F.count, F.lit(1), months).alias("sightings"))
+        .select("*", F.posexplode_outer("sightings").alias("first", "rows"))
+        .where((F.col("rows") > 0) & (F.zeroifnull(F.get("sightings", first - 1)) == 0))
+        .withColumn("snapshots", (F.array_position(ahead, 0) - 1).cast("int"))
+        .select(
+            *MEMBERSHIP,
+            month_at(first, months).alias("first_month"),
+            month_at(first + length - 1, months).alias("last_month"),
+            length,
+            (first + length == len(months)).alias("ongoing"),
         )
-        .drop("missed")
     )
 
 
@@ -112,15 +114,3 @@ def companies_sharing_people(partners: DataFrame) -> DataFrame:
             (shared / (F.max(a["people"] + b["people"]) - shared)).alias("jaccard"),
         )
     )
-
-
-def _with_position(partners: DataFrame, months: Sequence[str]) -> DataFrame:
-    return partners.withColumn("position", F.array_position(_calendar(months), F.col(MONTH)))
-
-
-def _month_at(position: Column, months: Sequence[str]) -> Column:
-    return F.get(_calendar(months), (position - 1).cast("int"))
-
-
-def _calendar(months: Sequence[str]) -> Column:
-    return F.lit(list(months)).cast("array<string>")

@@ -15,7 +15,7 @@ from firmlake.graph.rank import page_rank
 from firmlake.graph.reachability import all_origins, nearest_origins
 from firmlake.operators.cleaning import normalise_partners
 from firmlake.operators.memberships import PERSON, people
-from firmlake.operators.skew import skew_join
+from firmlake.operators.skew import in_shared_groups, skew_join
 from firmlake.operators.validation import accepted
 from firmlake.schemas import COMPANY_PARTNER, KEY, KEY_LENGTH, MONTH, PARTNERS
 from firmlake.storage.scratch import materialize
@@ -28,8 +28,13 @@ def key_of(node: Column) -> Column:
 
 def ownership_edges(partners: DataFrame) -> DataFrame:
     """Who owns whom: distinct edges from the owner ``src`` to the company ``dst``, never itself."""
-    edges = accepted(partners, PARTNERS).select(_owner().alias("src"), _company().alias("dst"))
-    return edges.where("src != dst").distinct()
+    owner = F.concat(owner_key(F.col("documento_socio")), MONTH)
+    return (
+        accepted(partners.where(F.col("tipo_socio") == str(COMPANY_PARTNER)), PARTNERS)
+        .select(owner.alias("src"), _company().alias("dst"))
+        .where("src != dst")
+        .distinct()
+    )
 
 
 def find_economic_groups(partners: DataFrame) -> DataFrame:
@@ -39,27 +44,19 @@ def find_economic_groups(partners: DataFrame) -> DataFrame:
     """
     person = [*PERSON, MONTH]
     seats = people(normalise_partners(partners)).select(*person, _company().alias("dst"))
+    seats = materialize(in_shared_groups(seats, person))
     # Linking a person's companies to one of them connects them all with no pairs.
-    anchors = (
-        seats.groupBy(*person)
-        .agg(F.min("dst").alias("src"), F.max("dst").alias("other"))
-        .where("src != other")
-    )
+    anchors = seats.groupBy(*person).agg(F.min("dst").alias("src"))
     through_people = skew_join(seats, anchors, person).select("src", "dst").where("src != dst")
-    linked = materialize(connected_components(ownership_edges(partners).union(through_people)))
-    groups = linked.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    linked = connected_components(ownership_edges(partners).union(through_people))
+    groups = linked.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("n"))
 
-    mentioned = F.explode(F.array_compact(F.array(_company(), _owner()))).alias("node")
-    return (
-        accepted(partners, PARTNERS)
-        .select(mentioned)
-        .distinct()
-        .join(skew_join(linked, groups, ["component"]), "node", "left")
-        .select(
-            *_month_and_key(),
-            key_of(F.coalesce("first", "node")).alias("group_id"),
-            F.coalesce("size", F.lit(1)).alias("group_size"),
-        )
+    # An owner that has no partner rows of its own comes in through its links.
+    companies = accepted(partners, PARTNERS).select(_company().alias("node")).distinct()
+    return companies.join(skew_join(linked, groups, ["component"]), "node", "full").select(
+        *_month_and_key(),
+        key_of(F.coalesce("first", "node")).alias("group_id"),
+        F.coalesce("n", F.lit(1)).alias("group_size"),
     )
 
 
@@ -128,11 +125,6 @@ def _company() -> Column:
     return F.concat(KEY, MONTH)
 
 
-def _owner() -> Column:
-    owner = F.concat(owner_key(F.col("documento_socio")), MONTH)
-    return F.when(F.col("tipo_socio") == str(COMPANY_PARTNER), owner)
-
-
 def _month_and_key() -> list[Column]:
     node = F.col("node")
     return [F.substr(node, F.lit(KEY_LENGTH + 1)).alias(MONTH), key_of(node).alias(KEY)]

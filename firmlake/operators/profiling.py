@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.numbers import to_float, to_integer
 from firmlake.operators.skew import skew_join
-from firmlake.schemas import COMPANIES, KEY, MONTH, PARTNERS, ROLE
+from firmlake.schemas import COMPANIES, ENTITIES, KEY, MONTH, PARTNERS, ROLE
 
 # The columns that silver turns into numbers, and how.
 TYPED_COLUMNS = {
@@ -43,13 +43,19 @@ def cells(companies: DataFrame, partners: DataFrame, columns: Sequence[str]) ->
 
 def profile_columns(companies: DataFrame, partners: DataFrame) -> DataFrame:
     """Per entity, month and source column: rows, nulls, blanks, distinct values and lengths."""
-    column = ["entity", MONTH, "column_name"]
-    value, rows = F.col("value"), F.col("count")
+    columns = [[entity.name, name] for entity in ENTITIES for name in entity.fields]
+    # Every distinct value is shuffled, so it travels with its column's number instead of two names.
+    first, second = (
+        rows.select(MONTH, F.posexplode(F.array(*entity.fields)).alias("number", "value"))
+        for entity, rows in zip(ENTITIES, (companies, partners))
+    )
+    second = second.withColumn("number", F.col("number") + len(COMPANIES.fields))
+    column, value, rows = F.lit(columns)[F.col("number")], F.col("value"), F.col("count")
     return (
-        cells(companies, partners, COMPANIES.fields + PARTNERS.fields)
-        .groupBy("value", *column)
+        first.union(second)
+        .groupBy("value", MONTH, "number")
         .count()
-        .groupBy(*column)
+        .groupBy(column[0].alias("entity"), MONTH, column[1].alias("column_name"))
         .agg(
             F.sum(rows).alias("row_count"),
             F.sum(F.when(value.isNull(), rows).otherwise(0)).alias("null_count"),

@@ -31,6 +31,16 @@ def long_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | N
     return None if found.isEmpty() else materialize(found)
 
 
+def _find_slices(rows: DataFrame, order: str, slices: int) -> DataFrame:
+    """Replace the ascending array ``_cuts`` by how many of them lie before a row, by bisection."""
+    passed = F.col(_SLICE)
+    rows = rows.withColumn(_SLICE, F.lit(0))
+    for step in (2**power for power in reversed(range(slices.bit_length()))):
+        goes_further = F.get("_cuts", passed + step - 1) < F.col(order)
+        rows = rows.withColumn(_SLICE, passed + F.when(goes_further, step).otherwise(0))
+    return rows.drop("_cuts")
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows that form one sequence per key, along a numeric or timestamp column ``order``."""
@@ -48,9 +58,8 @@ class Sequences:
         slices = min(MAX_SLICES, math.ceil(long.agg(F.max("count")).first()[0] / ROWS_PER_SLICE))
         quantiles = F.percentile_approx(order, [n / slices for n in range(1, slices)])
         cuts = skew_join(rows, long, keys, "semi").groupBy(*keys).agg(quantiles.alias("_cuts"))
-        passed = F.array_size(F.filter("_cuts", lambda cut: cut < F.col(order)))
-        sliced = skew_join(rows, materialize(cuts), keys, "left").withColumn(_SLICE, passed)
-        return cls(sliced.drop("_cuts"), keys, order)
+        sliced = _find_slices(skew_join(rows, materialize(cuts), keys, "left"), order, slices)
+        return cls(sliced, keys, order)
 
     def with_earlier(self, **totals: Total) -> "Sequences":
         """Add a column per total, aggregated over the key's earlier rows; null in its first."""

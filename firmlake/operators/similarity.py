@@ -50,7 +50,7 @@ def similar_names(companies: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def _similar_texts(names: DataFrame, threshold: float) -> DataFrame:
-    """The similar pairs ``name_a``, ``name_b`` among distinct names, each of which has an ``id``."""
+    """The similar pairs ``name_a``, ``name_b`` among distinct names that each have an ``id``."""
     names = materialize(names)
     a, b = F.col("a"), F.col("b")
     together = a["size"] + b["size"]
@@ -99,7 +99,7 @@ def _buckets(names: DataFrame, threshold: float) -> DataFrame:
 
     usable = (F.col("overlap") + F.col("spare")).alias("usable")
     member = F.struct("id", "size", usable, *_BITMAP_WORDS).alias("member")
-    return reduce(DataFrame.union, (part.select("bucket", "group_size", member) for part in settled))
+    return reduce(DataFrame.unionByName, settled).select("bucket", "group_size", member)
 
 
 def _outlines(names: DataFrame, threshold: float) -> DataFrame:
@@ -133,7 +133,7 @@ def _outlines(names: DataFrame, threshold: float) -> DataFrame:
 
 
 def _file_under_next_trigram(entries: DataFrame) -> DataFrame:
-    """One entry per trigram that could be the next in common; those passed over use up ``spare``."""
+    """One entry per trigram that could be the next in common; skipping one uses up ``spare``."""
     skipped = F.col("skipped")
     options = F.posexplode(F.slice("rarest", 1, F.col("spare") + 1)).alias("skipped", "token")
     moved_on = {

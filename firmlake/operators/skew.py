@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.storage.scratch import materialize
+
 TILE_SIDE = 1024
 
 _ROUTE = "_route"
@@ -26,9 +28,15 @@ def skew_join(
 
 
 def in_shared_groups(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The rows of groups that have two or more, each with its ``group_size``."""
-    sizes = members.groupBy(*group).agg(F.count("*").alias("group_size"))
-    return skew_join(members, sizes.where(F.col("group_size") > 1), group)
+    """The rows that may have company in their group, with an upper bound ``group_size``.
+
+    Groups are counted by their 64-bit hash, which is far less to shuffle than names are. In the
+    rare collision two groups count as one, so a lone row may stay but a shared one never goes.
+    """
+    hashed = members.withColumn("_group", F.xxhash64(*group))
+    sizes = hashed.groupBy("_group").agg(F.count("*").alias("group_size"))
+    shared = materialize(sizes.where(F.col("group_size") > 1))
+    return hashed.join(shared, "_group").drop("_group")
 
 
 def tiled_pairs(

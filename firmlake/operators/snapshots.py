@@ -1,6 +1,8 @@
 """The months of a table that holds several snapshots. The calendar bounds how many there are."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.schemas import MONTH
@@ -19,3 +21,19 @@ def snapshot(rows: DataFrame, month: str | None) -> DataFrame:
 def latest_snapshot(rows: DataFrame) -> DataFrame:
     """The greatest month's rows. It is looked up first, so that the scan can skip the others."""
     return snapshot(rows, max(months_of(rows), default=None))
+
+
+def month_by_month(
+    aggregate: Callable[[Column], Column], value: Column, months: Sequence[str]
+) -> Column:
+    """A group's aggregate for each month, as an array that ends with one over no rows at all.
+
+    Having the months side by side saves the second shuffle that a window over them would need.
+    """
+    in_month = [*(F.col(MONTH) == month for month in months), F.lit(False)]
+    return F.array(*(aggregate(F.when(condition, value)) for condition in in_month))
+
+
+def month_at(position: Column, months: Sequence[str]) -> Column:
+    """The month at a position of :func:`month_by_month`, counted from 0."""
+    return F.get(F.lit(list(months)).cast("array<string>"), position)

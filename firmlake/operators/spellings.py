@@ -27,17 +27,19 @@ def resolve_people(partners: DataFrame) -> DataFrame:
     names = materialize(
         people(partners).groupBy(_DOCUMENT, _NAME).agg(F.count_distinct(KEY).alias("companies"))
     )
-    components = connected_components(spelling_links(names.drop("companies")))
-    grouped = materialize(
-        names.join(components.select("node.*", "component"), [_DOCUMENT, _NAME], "left")
+    links = spelling_links(names.drop("companies"))
+    components = connected_components(
+        links.select(F.to_json("src").alias("src"), F.to_json("dst").alias("dst"))
     )
+    linked = components.withColumn("node", F.from_json("node", links.schema["src"].dataType))
+    linked = linked.select("node.*", "component")
     usual = F.min(F.struct(-F.col("companies"), _NAME))[_NAME]
     persons = (
-        grouped.where(F.col("component").isNotNull())
+        names.join(linked, [_DOCUMENT, _NAME])
         .groupBy("component")
         .agg(usual.alias("usual"), F.count("*").alias("spellings"))
     )
-    return skew_join(grouped, persons, ["component"], "left").select(
+    return names.join(skew_join(linked, persons, ["component"]), [_DOCUMENT, _NAME], "left").select(
         _DOCUMENT,
         _NAME,
         F.coalesce("usual", _NAME).alias("person_name"),
@@ -49,9 +51,9 @@ def spelling_links(names: DataFrame) -> DataFrame:
     """All pairs of distinct names under one document that are at most two edits apart.
 
     Names aren't compared each with each. As in Pass-Join (Li, Deng, Wang and Feng, VLDB 2011), a
-    name is cut into segments. Two edits touch at most two of them, so a near name has all the others
-    unchanged, at known places. Each choice of two segments to leave out gives a signature, and only
-    names with a signature in common are compared. A document with many names, such as a
+    name is cut into segments. Two edits touch at most two of them, so a near name has all the
+    others unchanged, at known places. Each choice of two segments to leave out gives a signature,
+    and only names with a signature in common are compared. A document with many names, such as a
     placeholder, gets more and thus shorter segments, so that less of a name is left out.
     """
     segments = F.col("segments")

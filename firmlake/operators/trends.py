@@ -65,7 +65,7 @@ def _without_overlaps(spans: Column) -> Column:
 
 
 def size_transitions(history: DataFrame) -> DataFrame:
-    """Per year, the moves from one size class to another, and their share of all moves out of it."""
+    """Per year, the moves from one size class to another, and their share of those out of it."""
     earlier = F.col("previous.cod_porte")
     moves_out = F.sum("moves").over(Window.partitionBy("year", "from_porte"))
     return (

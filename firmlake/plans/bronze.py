@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from firmlake.operators.deliveries import load_time_text, stamp_provenance
 from firmlake.operators.skew import skew_join
 from firmlake.plans.lake import Lake
 from firmlake.schemas import ENTITIES, LOADED_AT, MONTH, Entity
+from firmlake.session import SMALL_FILE_SETTINGS, concurrently, session_settings
 from firmlake.sources.delimited import MISFIT, REGISTRY_DIALECT, Dialect, parse_line
 from firmlake.sources.landing import read_records
 from firmlake.storage.scratch import materialize, materialize_measured
@@ -40,6 +42,7 @@ def run_bronze(lake: Lake, run_time: datetime, dialect: Dialect = REGISTRY_DIALE
     )
     if not found["rows"]:
         raise EmptyInputError(f"no delivery is complete; {lake.deliveries.path} has the causes")
+    loads = []
     for entity in ENTITIES:
         table = lake.bronze(entity)
         months = recorded.changed_since(table.latest().notes.get(SOURCE_VERSION, 0))
@@ -50,7 +53,10 @@ def run_bronze(lake: Lake, run_time: datetime, dialect: Dialect = REGISTRY_DIALE
         own = records.where(entity_of(F.col("file_name")) == entity.name)
         rows = skew_join(own, provenance, ["arquivo_id"])
         rows = rows.withColumn(LOADED_AT, F.lit(load_time_text(run_time)))
-        table.replace_partitions(rows, months, notes={SOURCE_VERSION: recorded.number})
+        notes = {SOURCE_VERSION: recorded.number}
+        loads.append(partial(table.replace_partitions, rows, months, notes=notes))
+    with session_settings(lake.spark, SMALL_FILE_SETTINGS):
+        concurrently(lake.spark, *loads)
 
 
 def load_landing_folder(
@@ -64,16 +70,28 @@ def load_landing_folder(
     """Replace bronze tables from files that were unpacked elsewhere; return the rows written.
 
     ``manifests`` are the deliveries' parsed manifests. If any of the entities has no record at all,
-    nothing is written.
+    no table is changed.
     """
+
+    def refuse(empty: Sequence[Entity]) -> None:
+        if empty:
+            names = " and ".join(entity.name for entity in empty)
+            raise EmptyInputError(f"no records of {names} to load from {landing}")
+
+    records = {entity: read_records(lake.spark, landing, entity, dialect) for entity in entities}
+    refuse([entity for entity, rows in records.items() if rows.isEmpty()])
     manifests = materialize(manifests.select("entrega_id", "readable", MONTH, "versao_dados"))
-    loads = {
-        entity: stamp_provenance(read_records(lake.spark, landing, entity, dialect), manifests, run_time)
-        for entity in entities
-    }
-    if empty := [entity.name for entity, rows in loads.items() if rows.isEmpty()]:
-        raise EmptyInputError(f"no records of {' and '.join(empty)} in {landing}")
-    return {e.name: lake.bronze(e).replace(rows).rows_written for e, rows in loads.items()}
+    loads = [
+        partial(lake.bronze(entity).stage, stamp_provenance(rows, manifests, run_time))
+        for entity, rows in records.items()
+    ]
+    with session_settings(lake.spark, SMALL_FILE_SETTINGS):
+        batches = dict(zip(entities, concurrently(lake.spark, *loads)))
+    # Unreadable manifests may have held back all the records there were.
+    refuse([entity for entity, batch in batches.items() if not batch.rows])
+    for entity, batch in batches.items():
+        lake.bronze(entity).replace_with(batch)
+    return {entity.name: batch.rows for entity, batch in batches.items()}
 
 
 def reload_month(table: Table, rows: DataFrame, month: str) -> int:

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from firmlake.plans.history import HistoryStore
-from firmlake.schemas import COMPANIES, GOLD_TABLE, MONTH, PARTNERS, Entity
+from firmlake.schemas import COMPANIES, ENTITIES, GOLD_TABLE, MONTH, PARTNERS, Entity
 from firmlake.storage.files import Folder
 from firmlake.storage.scratch import scratch_path
 from firmlake.storage.table import Table
@@ -67,3 +67,10 @@ class Lake:
     def gold(self) -> Table:
         """The partner summary per company."""
         return self.table(f"gold/{GOLD_TABLE}")
+
+    def stored_tables(self) -> list[Table]:
+        """Those of the tables above that have been written, from raw to gold."""
+        raw = [self.archives, self.deliveries]
+        bronze = [*map(self.bronze, ENTITIES), *map(self.quarantine, ENTITIES)]
+        silver = [self.history.table, self.partners, self.silver_runs]
+        return [table for table in (*raw, *bronze, *silver, self.gold) if table.exists()]

@@ -3,14 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.validation import (
-    RECOVERED,
-    accepted,
-    rejected,
-    repair_company_keys,
-)
+from firmlake.operators.validation import RECOVERED, accepted, rejected, repair_company_keys
 from firmlake.plans.lake import Lake
 from firmlake.schemas import COMPANIES, MONTH, Entity
+from firmlake.session import concurrently
 from firmlake.storage.scratch import materialize
 from firmlake.storage.table import Table
 
@@ -20,13 +16,19 @@ def split_rows(lake: Lake, entity: Entity, bronze: DataFrame) -> tuple[Table, Ta
 
     Accepted rows stay as they came, so their table belongs to bronze and is guarded like it.
     """
-    passed, quarantine = lake.table(f"bronze/{entity.name}_accepted", MONTH), lake.quarantine(entity)
-    quarantine.replace(rejected(bronze, entity))
-    passed.replace(accepted(bronze, entity))
+    passed = lake.table(f"bronze/{entity.name}_accepted", MONTH)
+    quarantine = lake.quarantine(entity)
+    concurrently(
+        lake.spark,
+        lambda: passed.replace(accepted(bronze, entity)),
+        lambda: quarantine.replace(rejected(bronze, entity)),
+    )
     return passed, quarantine
 
 
-def replay_repaired_keys(lake: Lake, companies: DataFrame, history: DataFrame) -> tuple[Table, Table]:
+def replay_repaired_keys(
+    lake: Lake, companies: DataFrame, history: DataFrame
+) -> tuple[Table, Table]:
     """Try to repair badly formatted company keys; return the tables of recovered and other rows.
 
     Recovered rows have all bronze columns and the repaired key, ready for the next silver run.
@@ -34,6 +36,9 @@ def replay_repaired_keys(lake: Lake, companies: DataFrame, history: DataFrame) -
     attempts = materialize(repair_company_keys(companies, history))
     recovered = lake.table(f"bronze/{COMPANIES.name}_recovered")
     unrecovered = lake.table(f"quarantine/{COMPANIES.name}_unrecovered")
-    recovered.replace(attempts.where(F.col("outcome") == RECOVERED))
-    unrecovered.replace(attempts.where(F.col("outcome") != RECOVERED))
+    concurrently(
+        lake.spark,
+        lambda: recovered.replace(attempts.where(F.col("outcome") == RECOVERED)),
+        lambda: unrecovered.replace(attempts.where(F.col("outcome") != RECOVERED)),
+    )
     return recovered, unrecovered

@@ -44,16 +44,15 @@ def record_deliveries(
 ) -> None:
     """Write the manifest files of these months, failed deliveries too, and store the outcomes."""
     inspected = lake.archives.read().where(F.col(MONTH).isin(months))
-    deliveries = build_manifests(inspected, source_url).join(
-        delivery_outcomes(inspected), [MONTH, "entrega_id"]
-    )
     written = writing_files(
-        deliveries,
+        build_manifests(inspected, source_url),
         folder=delivery_folder(_month_folder(lake)),
         path=F.lit(MANIFEST_NAME),
-        content=F.encode("manifest", "UTF-8"),
+        content=F.encode("piece", "UTF-8"),
     )
-    lake.deliveries.replace_partitions(written, months, notes=fingerprints)
+    manifests = written.where("is_last").drop("is_last", "piece")
+    deliveries = manifests.join(delivery_outcomes(inspected), [MONTH, "entrega_id"])
+    lake.deliveries.replace_partitions(deliveries, months, notes=fingerprints)
 
 
 def _month_folder(lake: Lake) -> Column:

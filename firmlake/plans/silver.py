@@ -3,7 +3,8 @@
 import logging
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -21,7 +22,8 @@ from firmlake.operators.snapshots import snapshot
 from firmlake.operators.validation import is_rejected, rejected
 from firmlake.plans.bronze import SOURCE_VERSION
 from firmlake.plans.lake import Lake
-from firmlake.schemas import COMPANIES, MONTH, PARTNERS, Entity
+from firmlake.schemas import COMPANIES, ENTITIES, MONTH, PARTNERS, Entity
+from firmlake.session import concurrently
 from firmlake.storage.layout import compact
 from firmlake.storage.table import Table, Version
 
@@ -38,8 +40,25 @@ class MonthReport:
     rows_rejected: int
     rows_duplicate: int
     rows_kept: int
-    versions_closed: int | None
-    versions_added: int | None
+    versions_closed: int | None = None
+    versions_added: int | None = None
+
+
+@dataclass(frozen=True)
+class _Intake:
+    """An entity's bronze rows for one run, after their rejects have been quarantined."""
+
+    entity: Entity
+    rows: DataFrame
+    # Per month, ascending: all its rows and the rejected ones.
+    counts: dict[str, tuple[int, int]]
+    # What the silver table is to remember about where the rows came from.
+    notes: dict[str, Any]
+
+    def report(self, month: str, kept: int, *versions: int) -> MonthReport:
+        read, refused = self.counts[month]
+        duplicates = read - refused - kept
+        return MonthReport(self.entity.name, month, read, refused, duplicates, kept, *versions)
 
 
 @dataclass(frozen=True)
@@ -55,6 +74,7 @@ class SilverLayer:
         reports = []
         try:
             for report in self.steps(bronze):
+                log.info("%s", report)
                 reports.append(report)
         finally:
             self._record(reports)
@@ -67,69 +87,61 @@ class SilverLayer:
         tables that silver hasn't got yet, so a run that stopped between two steps is simply
         started again. An error in one step ends the run before the next.
         """
-        notes: dict[Entity, dict[str, Any]] = {}
-        if bronze is None:
-            bronze, notes = self._pending()
-        counts = {entity: self._quarantine(entity, rows) for entity, rows in bronze.items()}
-        for month in sorted({month for months in counts.values() for month in months}):
-            for entity in self._tables():
-                if month in counts.get(entity, {}):
-                    rows = snapshot(bronze[entity], month)
-                    report = self._store(entity, month, rows, *counts[entity][month], notes.get(entity))
-                    log.info("%s", report)
-                    yield report
+        due = self._pending() if bronze is None else [(*item, {}) for item in bronze.items()]
+        intakes = concurrently(self.lake.spark, *(partial(self._take_in, *item) for item in due))
+        intakes.sort(key=lambda intake: ENTITIES.index(intake.entity))
+        store = {COMPANIES: self._merge_companies, PARTNERS: self._replace_partners}
+        commits = {intake.entity: store[intake.entity](intake) for intake in intakes}
+        for month in sorted({month for intake in intakes for month in intake.counts}):
+            for intake in intakes:
+                if month in intake.counts:
+                    yield next(commits[intake.entity])
         for table in self._tables().values():
             compact(table)
 
-    def _record(self, reports: Sequence[MonthReport]) -> None:
-        kinds = MonthReport.__annotations__.items()
-        schema = pa.schema({name: pa.string() if kind is str else pa.int64() for name, kind in kinds})
-        account = pa.Table.from_pylist([asdict(report) for report in reports], schema)
-        self.lake.silver_runs.append(self.lake.spark.createDataFrame(account))
-
     def _tables(self) -> dict[Entity, Table]:
         return {COMPANIES: self.lake.history.table, PARTNERS: self.lake.partners}
 
-    def _pending(self) -> tuple[dict[Entity, DataFrame], dict[Entity, dict[str, Any]]]:
-        """The bronze rows still to process, and the notes that will say they have been."""
-        rows, notes = {}, {}
+    def _pending(self) -> list[tuple[Entity, DataFrame, dict[str, Any]]]:
+        """The bronze rows still to process, each with the notes that will say they have been."""
+        due = []
         for entity, table in self._tables().items():
             source = self.lake.bronze(entity)
             loaded, stored = source.latest(), source.read()
             if months := _months_to_process(loaded, table.latest()):
-                rows[entity] = stored.where(F.col(MONTH).isin(months))
-                notes[entity] = {SOURCE_VERSION: loaded.number}
+                rows = stored.where(F.col(MONTH).isin(months))
+                due.append((entity, rows, {SOURCE_VERSION: loaded.number}))
                 if entity == COMPANIES:
                     self.lake.history.rewind(months[0])
-        return rows, notes
+        return due
 
-    def _quarantine(self, entity: Entity, rows: DataFrame) -> dict[str, tuple[int, int]]:
-        """Store the rejected rows, and count all rows and the rejected ones per month."""
+    def _take_in(self, entity: Entity, rows: DataFrame, notes: dict[str, Any]) -> _Intake:
         digits_only = self.cleaning.digits_only
         totals = rows.groupBy(MONTH).agg(F.count("*"), F.count_if(is_rejected(entity, digits_only)))
-        counts = {month: (read, refused) for month, read, refused in totals.collect()}
+        counts = {month: (read, refused) for month, read, refused in sorted(totals.collect())}
         self.lake.quarantine(entity).replace_partitions(rejected(rows, entity, digits_only), counts)
-        return counts
-
-    def _store(
-        self,
-        entity: Entity,
-        month: str,
-        rows: DataFrame,
-        read: int,
-        refused: int,
-        notes: dict[str, Any] | None,
-    ) -> MonthReport:
-        if entity == COMPANIES:
-            companies = clean_companies(rows, self.cleaning)
-            merge = self.lake.history.merge(companies, month, self.merging, notes)
-            kept, closed, added = merge.companies, merge.closed, merge.added
-        else:
-            partners = clean_partners(rows, self.cleaning)
-            kept = self.lake.partners.replace(partners, label=month, notes=notes).rows_written
-            closed = added = None
-        duplicates = read - refused - kept
-        return MonthReport(entity.name, month, read, refused, duplicates, kept, closed, added)
+        return _Intake(entity, rows, counts, notes)
+
+    def _merge_companies(self, intake: _Intake) -> Iterator[MonthReport]:
+        for month in intake.counts:
+            companies = clean_companies(snapshot(intake.rows, month), self.cleaning)
+            merge = self.lake.history.merge(companies, month, self.merging, intake.notes)
+            yield intake.report(month, merge.companies, merge.closed, merge.added)
+
+    def _replace_partners(self, intake: _Intake) -> Iterator[MonthReport]:
+        # No month depends on the one before, so a backlog is cleaned and written in one pass.
+        table, months = self.lake.partners, list(intake.counts)
+        batches = table.stage_series(clean_partners(intake.rows, self.cleaning), MONTH, months)
+        for month, batch in zip(months, batches):
+            table.replace_with(batch, label=month, notes=intake.notes)
+            yield intake.report(month, batch.rows)
+
+    def _record(self, reports: Sequence[MonthReport]) -> None:
+        schema = pa.schema(
+            (item.name, "string" if item.type is str else "int64") for item in fields(MonthReport)
+        )
+        account = pa.Table.from_pylist([asdict(report) for report in reports], schema)
+        self.lake.silver_runs.append(self.lake.spark.createDataFrame(account))
 
 
 def _months_to_process(bronze: Version, silver: Version) -> list[str]:

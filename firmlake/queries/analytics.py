@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.operators import estimates, memberships, trends
-from firmlake.operators.cleaning import clean_companies, clean_partners
+from firmlake.operators.cleaning import clean_companies, distinct_partners, normalise_partners
 from firmlake.operators.history_reads import active_companies
 from firmlake.operators.snapshots import months_of
 from firmlake.schemas import KEY
@@ -28,19 +28,19 @@ def top_capital_increases(spark: SparkSession, data_dir: str) -> DataFrame:
 def partner_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many partners joined, left and stayed in each company from one snapshot to the next."""
     partners = read_table(spark, data_dir, "socios")
-    return memberships.turnover(clean_partners(partners), months_of(partners))
+    return memberships.turnover(normalise_partners(partners), months_of(partners))
 
 
 def partner_tenure_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken period that a partner spent in a company."""
     partners = read_table(spark, data_dir, "socios")
-    return memberships.tenure_spells(clean_partners(partners), months_of(partners))
+    return memberships.tenure_spells(normalise_partners(partners), months_of(partners))
 
 
 def partner_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons who sit in several companies, and the capital of those."""
     return memberships.portfolios(
-        clean_partners(read_table(spark, data_dir, "socios")),
+        distinct_partners(read_table(spark, data_dir, "socios")),
         clean_companies(read_table(spark, data_dir, "empresas")),
     )
 

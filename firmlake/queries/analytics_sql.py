@@ -22,8 +22,9 @@ COMPANIES_MONTHLY_STOCK = """
 
 SIZE_TRANSITION_MATRIX = f"""
     SELECT *, moves / sum(moves) OVER (PARTITION BY year, from_porte) AS share FROM (
-        SELECT year(timezone('UTC', cur.data_inicio))::INTEGER AS year, prev.cod_porte AS from_porte,
-            cur.cod_porte AS to_porte, count(*) AS moves, count(DISTINCT cur.cnpj) AS companies
+        SELECT year(timezone('UTC', cur.data_inicio))::INTEGER AS year,
+            prev.cod_porte AS from_porte, cur.cod_porte AS to_porte,
+            count(*) AS moves, count(DISTINCT cur.cnpj) AS companies
         FROM {sql.VERSION_PAIRS} WHERE prev.cod_porte <> cur.cod_porte GROUP BY ALL)"""
 
 TOP_CAPITAL_INCREASES = f"""

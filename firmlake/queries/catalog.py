@@ -37,7 +37,7 @@ _AREAS = (
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of the query modules, in the order of the data's way through the lake."""
+    """The public functions of the query modules, in the order of the layers."""
     return {
         name: function
         for area in _AREAS

@@ -33,7 +33,10 @@ def joined(row: str) -> str:
 
 def differing(old: str, new: str) -> str:
     """The names of the attributes in which two table aliases differ."""
-    cases = (f"CASE WHEN {old}.{n} IS DISTINCT FROM {new}.{n} THEN '{n}' END" for n in ATTRIBUTE_NAMES)
+    cases = (
+        f"CASE WHEN {old}.{name} IS DISTINCT FROM {new}.{name} THEN '{name}' END"
+        for name in ATTRIBUTE_NAMES
+    )
     return f"concat_ws(',', {', '.join(cases)})"
 
 

@@ -1,12 +1,15 @@
-"""The streaming jobs, each run over a replay of stored tables with stops and restarts on the way."""
+"""The streaming jobs, each run over a replay of stored tables, with restarts on the way."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.plans.lake import Lake
-from firmlake.schemas import LOADED_AT
-from firmlake.sources.tables import read_table
+from firmlake.session import concurrently
+from firmlake.sources.tables import ARRIVAL_COLUMNS, read_table
 from firmlake.streaming.companies import ContinuousHistory, LatestCompanies
 from firmlake.streaming.ingestion import BronzeIngest, QualityMonitor
+from firmlake.streaming.job import StreamJob
 from firmlake.streaming.partners import GoldRefresh, NewMemberships, PartnerCompanyMatch
 from firmlake.streaming.replay import Feed, replay
 from firmlake.streaming.requests import RequestDesk
@@ -14,48 +17,50 @@ from firmlake.streaming.requests import RequestDesk
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load files into bronze as they land, and return the rows stored per file."""
-    files = _feed(spark, data_dir, "arquivos_csv", "modificado_em")
-    return replay(BronzeIngest(Lake.in_scratch(spark)), files)
+    return _replayed(BronzeIngest(Lake.in_scratch(spark)), data_dir)
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate both feeds as they arrive; return volume, rejects and late rows per six hours."""
-    feeds = [_feed(spark, data_dir, name) for name in ("empresas", "socios")]
-    return replay(QualityMonitor(Lake.in_scratch(spark)), *feeds)
+    return _replayed(QualityMonitor(Lake.in_scratch(spark)), data_dir)
 
 
 def stream_company_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each company's newest values current from the feed, and return them."""
-    return replay(LatestCompanies(Lake.in_scratch(spark)), _feed(spark, data_dir, "empresas"))
+    return _replayed(LatestCompanies(Lake.in_scratch(spark)), data_dir)
 
 
 def stream_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the company history from the feed, late rows in their own month, and return it."""
-    return replay(ContinuousHistory(Lake.in_scratch(spark)), _feed(spark, data_dir, "empresas"))
+    return _replayed(ContinuousHistory(Lake.in_scratch(spark)), data_dir)
 
 
 def stream_partner_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each membership when the feed first shows it, and return all that were emitted."""
-    return replay(NewMemberships(Lake.in_scratch(spark)), _feed(spark, data_dir, "socios"))
+    return _replayed(NewMemberships(Lake.in_scratch(spark)), data_dir)
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each month's partner counts and flags current from the feed, and return them."""
-    job = GoldRefresh(Lake.in_scratch(spark), read_table(spark, data_dir, "empresas_historico"))
-    return replay(job, _feed(spark, data_dir, "socios"))
+    history = read_table(spark, data_dir, "empresas_historico")
+    return _replayed(GoldRefresh(Lake.in_scratch(spark), history), data_dir)
 
 
 def stream_partner_company_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the two feeds, and return for each partner load if its company came within a day."""
-    feeds = [_feed(spark, data_dir, name) for name in ("socios", "empresas")]
-    return replay(PartnerCompanyMatch(Lake.in_scratch(spark)), *feeds)
+    return _replayed(PartnerCompanyMatch(Lake.in_scratch(spark)), data_dir)
 
 
 def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer audit requests as they arrive, and return per day how many could be answered."""
-    job = RequestDesk(Lake.in_scratch(spark), read_table(spark, data_dir, "empresas_historico"))
-    return replay(job, _feed(spark, data_dir, "consultas", "recebido_em"))
+    history = read_table(spark, data_dir, "empresas_historico")
+    return _replayed(RequestDesk(Lake.in_scratch(spark), history), data_dir)
 
 
-def _feed(spark: SparkSession, data_dir: str, table: str, arrival: str = LOADED_AT) -> Feed:
-    return Feed(read_table(spark, data_dir, table), arrival)
+def _replayed(job: StreamJob, data_dir: str) -> DataFrame:
+    spark = job.lake.spark
+    feeds = (
+        partial(Feed, read_table(spark, data_dir, name), ARRIVAL_COLUMNS[name])
+        for name in job.feeds
+    )
+    return replay(job, *concurrently(spark, *feeds))

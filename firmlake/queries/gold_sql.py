@@ -20,7 +20,8 @@ GOLD_WIDE_TABLE = f"""
             WHERE dominio = 'natureza' AND codigo = natureza_juridica::VARCHAR) AS natureza_label,
         (SELECT descricao FROM codigos WHERE dominio = 'qualificacao'
             AND codigo = printf('%02d', qualificacao_responsavel)) AS qualificacao_label,
-        (SELECT descricao FROM codigos WHERE dominio = 'porte' AND codigo = cod_porte) AS porte_label,
+        (SELECT descricao FROM codigos
+            WHERE dominio = 'porte' AND codigo = cod_porte) AS porte_label,
         count(p.cnpj) AS qtde_socios,
         count(*) FILTER (tipo_socio = 1) AS company_partners,
         count(*) FILTER (tipo_socio = 2) AS person_partners,
@@ -42,12 +43,28 @@ GOLD_SEGMENT_TOTALS = f"""
         FROM ({GOLD_SUMMARY}) JOIN ({sql.ACTIVE_COMPANIES}) USING (cnpj)) c
     GROUP BY 1, 2, 3"""
 
-GOLD_TIME_TRAVEL = f"""
-    SELECT p.data_referencia, p.cnpj, {sql.GOLD_VALUES}
-    FROM ({sql.CLEAN_PARTNERS}) p
-    ASOF JOIN ({sql.CLEAN_COMPANIES}) c ON c.cnpj = p.cnpj AND p.data_referencia >= c.data_referencia
+_MONTHLY_WITH_SIZE = f"""
+    SELECT p.data_referencia, p.cnpj, cod_porte, {sql.GOLD_VALUES}
+    FROM ({sql.CLEAN_PARTNERS}) p ASOF JOIN ({sql.CLEAN_COMPANIES}) c
+        ON c.cnpj = p.cnpj AND p.data_referencia >= c.data_referencia
     GROUP BY p.data_referencia, p.cnpj, cod_porte"""
 
+GOLD_TIME_TRAVEL = f"SELECT * EXCLUDE (cod_porte) FROM ({_MONTHLY_WITH_SIZE})"
+
+GOLD_FLAG_CHANGES = f"""
+    WITH versions AS MATERIALIZED ({_MONTHLY_WITH_SIZE}),
+    steps AS MATERIALIZED (
+        SELECT cur.data_referencia, cur.cnpj, prev.data_referencia AS previous_month, cur, prev
+        FROM versions cur ASOF JOIN versions prev
+            ON prev.cnpj = cur.cnpj AND cur.data_referencia > prev.data_referencia)
+    SELECT * EXCLUDE (cur, prev), 'doc_alvo' AS flag, cur.doc_alvo AS value, concat_ws(',',
+        CASE WHEN (cur.cod_porte = '03') <> (prev.cod_porte = '03') THEN 'size' END,
+        CASE WHEN (cur.qtde_socios > 1) <> (prev.qtde_socios > 1) THEN 'partners' END) AS causes
+    FROM steps WHERE cur.doc_alvo <> prev.doc_alvo
+    UNION ALL
+    SELECT * EXCLUDE (cur, prev), 'flag_socio_estrangeiro', cur.flag_socio_estrangeiro, 'partners'
+    FROM steps WHERE cur.flag_socio_estrangeiro <> prev.flag_socio_estrangeiro"""
+
 GOLD_INCREMENTAL_UPSERT = f"""
     WITH months AS ({sql.PARTNER_MONTHS}),
     versions AS MATERIALIZED (

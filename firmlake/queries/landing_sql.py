@@ -22,8 +22,8 @@ MANIFEST_ARCHIVE_LISTING = r"""
         FROM archives)
     SELECT entrega_id, readable, body ->> 'data_referencia' AS data_referencia,
         body ->> 'status' AS status, body ->> 'id_versao' AS id_versao, archive_name,
-        archive ->> 'versao_dados' AS versao_dados, (archive ->> 'tamanho_mb')::DOUBLE AS tamanho_mb,
-        archive ->> 'erro' AS erro, extracted_file
+        archive ->> 'versao_dados' AS versao_dados,
+        (archive ->> 'tamanho_mb')::DOUBLE AS tamanho_mb, archive ->> 'erro' AS erro, extracted_file
     FROM manifests LEFT JOIN archives USING (entrega_id)
     LEFT JOIN files USING (entrega_id, archive_name)"""
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.functions.dates import loaded_late
-from firmlake.operators.audits import redact_company_names
+from firmlake.operators.privacy import redact_company_names
 from firmlake.operators.snapshots import months_of
 from firmlake.plans.bronze import reload_month
 from firmlake.plans.lake import Lake
@@ -29,10 +29,11 @@ def table_cluster_by_key(
     spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Write the history in disjoint ranges of its key, and return its rows with their files."""
-    size = Folder(spark, table_path(data_dir, "empresas_historico")).size()
+    size = Folder(spark, table_path(data_dir, "empresas_historico")).usage().size
+    files = files_for(size, target_bytes, at_least=8)
     history = read_table(spark, data_dir, "empresas_historico")
     table = Lake.in_scratch(spark).table("silver/empresas_by_key")
-    table.replace(clustered(history, files_for(size, target_bytes, at_least=4), KEY, "data_inicio"))
+    table.replace(clustered(history, files, [KEY], "data_inicio"))
     return with_file_name(table.read())
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.operators import ownership
-from firmlake.operators.cleaning import clean_partners, normalise_partners
+from firmlake.operators.cleaning import distinct_partners, normalise_partners
 from firmlake.operators.history_reads import active_companies
 from firmlake.operators.memberships import companies_sharing_people
 from firmlake.operators.similarity import similar_names
@@ -38,7 +38,7 @@ def ownership_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_partner_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Related parties: the pairs of companies that have people in common."""
-    return companies_sharing_people(clean_partners(read_table(spark, data_dir, "socios")))
+    return companies_sharing_people(distinct_partners(read_table(spark, data_dir, "socios")))
 
 
 def partner_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

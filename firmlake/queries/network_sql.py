@@ -38,8 +38,8 @@ INDIRECT_FOREIGN_OWNERSHIP = f"""
         UNION ALL
         SELECT data_referencia, cnpj, distance, owner
         FROM above JOIN sources USING (data_referencia, owner))
-    QUALIFY row_number() OVER (PARTITION BY data_referencia, cnpj ORDER BY distance, source_cnpj) = 1
-"""
+    QUALIFY row_number()
+        OVER (PARTITION BY data_referencia, cnpj ORDER BY distance, source_cnpj) = 1"""
 
 OWNERSHIP_CYCLES = f"""
     WITH RECURSIVE {_CHAINS},

@@ -8,7 +8,7 @@ from firmlake.models.change_risk import predict_changes
 from firmlake.models.codes import predict_legal_forms, predict_sizes
 from firmlake.models.segments import segment_companies
 from firmlake.models.suspicion import score_companies
-from firmlake.operators.cleaning import clean_partners
+from firmlake.operators.cleaning import distinct_partners
 from firmlake.operators.history_reads import active_companies
 from firmlake.operators.snapshots import latest_snapshot
 from firmlake.queries.common import AUDIT_MOMENT
@@ -37,7 +37,7 @@ def company_change_risk(
 
 def company_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active companies in eight segments by capital, partners and frequency of change."""
-    partners = clean_partners(latest_snapshot(read_table(spark, data_dir, "socios")))
+    partners = distinct_partners(latest_snapshot(read_table(spark, data_dir, "socios")))
     companies, _ = segment_companies(_history(spark, data_dir), partners)
     return companies
 

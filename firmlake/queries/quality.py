@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.operators import audits, profiling
-from firmlake.operators.cleaning import clean_companies
+from firmlake.operators import audits, privacy, profiling
+from firmlake.operators.cleaning import clean_companies, distinct_partners
 from firmlake.operators.history_reads import active_companies
 from firmlake.operators.sampling import stratified_sample
+from firmlake.schemas import COMPANIES, PARTNERS
 from firmlake.sources.tables import read_table
 
 
@@ -45,6 +46,22 @@ def change_hash_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.hash_blind_spots(clean_companies(read_table(spark, data_dir, "empresas")))
 
 
+def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many companies each snapshot gained and lost, and how many of the lost came back."""
+    companies, partners = _bronze(spark, data_dir)
+    return audits.key_coverage(companies, COMPANIES).union(audits.key_coverage(partners, PARTNERS))
+
+
+def foreign_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies whose foreign flag disagrees with their partners' types or masked documents."""
+    return audits.doubtful_foreign_flags(distinct_partners(read_table(spark, data_dir, "socios")))
+
+
+def document_exposure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows would bring a readable personal document to silver despite the mask."""
+    return privacy.exposed_documents(*_bronze(spark, data_dir))
+
+
 def audit_sample_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible one-percent sample of the active companies of each size class."""
     history = read_table(spark, data_dir, "empresas_historico")

@@ -87,3 +87,50 @@ AUDIT_SAMPLE_BY_SIZE = f"""
             count(*) OVER (PARTITION BY cod_porte) AS stratum_size
         FROM ({sql.ACTIVE_COMPANIES}))
     WHERE draw_no <= ceil(stratum_size / 100)"""
+
+SNAPSHOT_COMPLETENESS = f"""
+    WITH months AS (
+        SELECT *, lag(data_referencia) OVER (PARTITION BY entity ORDER BY data_referencia) AS before
+        FROM (SELECT DISTINCT entity, data_referencia FROM ({sql.JUDGED_ROWS}))),
+    keys AS (
+        SELECT entity, list(data_referencia) AS seen FROM ({sql.JUDGED_ROWS})
+        WHERE NOT rejected GROUP BY entity, cnpj),
+    states AS (
+        SELECT entity, data_referencia, list_contains(seen, data_referencia) AS is_in,
+            list_contains(seen, before) AS was_in, list_max(seen) > data_referencia AS will_be_in
+        FROM months JOIN keys USING (entity))
+    SELECT entity, data_referencia, count(*) FILTER (is_in) AS companies,
+        count(*) FILTER (is_in AND NOT was_in) AS arrived,
+        count(*) FILTER (was_in AND NOT is_in) AS missing,
+        count(*) FILTER (was_in AND NOT is_in AND will_be_in) AS returned_later,
+        missing / nullif(count(*) FILTER (was_in), 0) AS missing_share
+    FROM states GROUP BY entity, data_referencia"""
+
+FOREIGN_FLAG_AUDIT = f"""
+    SELECT data_referencia, cnpj, count(*) FILTER (is_estrangeiro) AS flagged_partners,
+        count(*) FILTER (tipo_socio = 3) AS abroad_partners,
+        count(*) FILTER (NOT is_estrangeiro
+            AND regexp_full_match(documento_socio, '[*][*][*]9+[*][*]')) AS masked_placeholders
+    FROM ({sql.CLEAN_PARTNERS}) GROUP BY data_referencia, cnpj
+    HAVING sign(flagged_partners) <> sign(abroad_partners + masked_placeholders)"""
+
+_HOLDS_DOCUMENT = r"'(^|\D)(\d{11}|\d{3}\.\d{3}\.\d{3}-\d\d)(\D|$)'"
+
+DOCUMENT_EXPOSURE_AUDIT = f"""
+    WITH valid AS (
+        SELECT 'empresas' AS entity, data_referencia, cnpj, razao_social AS name, NULL AS document
+        FROM empresas WHERE length(cnpj) = 8
+        UNION ALL
+        SELECT 'socios', data_referencia, cnpj, nome_socio, documento_socio
+        FROM socios WHERE length(cnpj) = 8)
+    SELECT entity, data_referencia, exposure, count(*) AS row_count,
+        count(DISTINCT cnpj) AS companies
+    FROM (
+        SELECT *, 'in_name' AS exposure FROM valid WHERE regexp_matches(name, {_HOLDS_DOCUMENT})
+        UNION ALL
+        SELECT *, 'short_document' FROM valid
+        WHERE length(document) <= 6 AND document NOT LIKE '***%' AND trim(document, '9') <> ''
+        UNION ALL
+        SELECT *, 'weak_mask' FROM valid
+        WHERE document LIKE '***%' AND len(regexp_extract_all(document, '[0-9]')) > 6)
+    GROUP BY ALL"""

@@ -8,7 +8,8 @@ SILVER_COMPANIES_RUN = sql.final_history(sql.CLEAN_COMPANIES)
 SILVER_PARTNERS_RUN = sql.LATEST_PARTNERS
 
 _CAPITAL_WITH_POINT = """CASE WHEN contains(capital_social, ',')
-    THEN replace(replace(capital_social, '.', ''), ',', '.') ELSE coalesce(capital_social, '0') END"""
+    THEN replace(replace(capital_social, '.', ''), ',', '.')
+    ELSE coalesce(capital_social, '0') END"""
 
 COMPANIES_CLEAN_STRICT = sql.clean_companies(
     "regexp_full_match(cnpj, '[0-9]{8}')", sql.number(_CAPITAL_WITH_POINT, "DECIMAL(18, 2)")
@@ -40,7 +41,8 @@ SILVER_LAYER_RUN = f"""
             THEN (SELECT count(*) FROM history WHERE data_inicio = instant) END AS versions_added
     FROM totals"""
 
-_KEY_REASON = "CASE WHEN cnpj IS NULL THEN 'cnpj_null' WHEN length(cnpj) <> 8 THEN 'cnpj_length' END"
+_KEY_REASON = """CASE WHEN cnpj IS NULL THEN 'cnpj_null'
+    WHEN length(cnpj) <> 8 THEN 'cnpj_length' END"""
 
 COMPANIES_QUARANTINE = f"""
     SELECT *, concat_ws(',', {_KEY_REASON},

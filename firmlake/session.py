@@ -1,16 +1,24 @@
-"""Spark sessions for the command line, and settings that hold for one step of a job."""
+"""Spark sessions for the command line, settings for one step of a job, and concurrent steps."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Spark reckons that opening a file costs as much as reading 4 MB. Deliveries hold many files that
+# are far smaller, and at that price they would be spread over many nearly idle tasks.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **SMALL_FILE_SETTINGS,
 }
 
 
@@ -43,3 +51,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side and return their results in order.
+
+    Their Spark jobs share the cluster, so that one fills the cores that the last tasks of another
+    leave idle. If a step fails, the others run to their end before its error is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        # Each step gets its own copy of the caller's job group and scheduler pool.
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -1,6 +1,6 @@
 """Manifests: the JSON record of what one delivery held and which data version it is."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.schemas import MONTH
@@ -69,62 +69,62 @@ def version_id(month: Column, version: Column) -> Column:
 
 
 def build_manifests(inspected: DataFrame, source_url: str | None = None) -> DataFrame:
-    """One manifest per delivery of inspected archives, as columns and as the JSON ``manifest``.
+    """The manifests of the deliveries of inspected archives, as one row per archive tried.
 
-    Archives are tried in order of name, up to and including the first unreadable one. The first
-    gives the delivery's data version; a failed delivery has none. ``source_url`` is the address
-    above the monthly folders from which the archives came, if it should be recorded.
+    Archives are tried in order of name, up to and including the first unreadable one. Each row
+    has a ``piece`` of its delivery's JSON text, and a delivery's rows follow one another, so that
+    a manifest of any length can be written without being held in memory. The row marked ``is_last``
+    has the delivery's status and counts, and its data version: that of the first archive, or none
+    if the delivery failed.
+
+    ``source_url`` is the address above the monthly folders from which the archives came, if it
+    should be recorded.
     """
+    delivery, order = [MONTH, "entrega_id"], ["nome", "arquivo_id"]
+    so_far = Window.partitionBy(*delivery).orderBy(*order)
+    failed = F.col("erro").isNotNull()
     base_url = F.concat(F.lit(source_url and f"{source_url.rstrip('/')}/"), MONTH, F.lit("/"))
-    archive = F.struct(
+    # Names are JSON keys, so a second archive of the same name carries its id as well.
+    repeated = F.lag("nome").over(so_far) == F.col("nome")
+    name = F.when(repeated, F.format_string("%s#%d", *order)).otherwise(F.col("nome"))
+    facts = F.struct(
         F.concat(base_url, "nome").alias("url"),
         "versao_dados",
         F.col("baixado_em").alias("data_download"),
         F.round(F.col("archive_bytes") / 2**20, 2).alias("tamanho_mb"),
-        F.when(F.col("erro").isNull(), F.col("entries.entry_name")).alias("csvs_extraidos"),
+        F.when(~failed, F.col("entries.entry_name")).alias("csvs_extraidos"),
         "erro",
     )
-    in_order = F.sort_array(F.collect_list(F.struct("nome", "arquivo_id", archive.alias("facts"))))
-    failure = F.array_position(F.transform("archives.facts.erro", F.isnotnull), True)
-    failed = F.col("failure") > 0
-    tried = F.when(failed, F.slice("archives", 1, F.col("failure"))).otherwise(F.col("archives"))
-    version = F.when(~failed, F.col("archives")[0]["facts"]["versao_dados"])
-    files = F.flatten(F.array_compact("tried.facts.csvs_extraidos"))
     return (
-        inspected.groupBy(MONTH, "entrega_id")
-        .agg(in_order.alias("archives"), F.min("baixado_em").alias("data_execucao"))
-        .withColumn("failure", failure.cast("int"))
-        .withColumns(
-            {
-                "tried": tried,
-                "url_base": base_url,
-                "status": F.when(failed, FAILED).otherwise(SUCCEEDED),
-                "versao_dados": version,
-                "id_versao": version_id(F.col(MONTH), version),
-            }
-        )
-        .select(
-            MONTH,
-            "entrega_id",
-            "status",
-            "versao_dados",
-            "id_versao",
-            F.size("tried").cast("bigint").alias("archives_tried"),
-            F.size(files).cast("bigint").alias("files_extracted"),
-            _manifest_text().alias("manifest"),
+        inspected.select(
+            *delivery,
+            F.create_map(name, facts).alias("archive"),
+            (F.count("erro").over(so_far) == failed.cast("int")).alias("is_tried"),
+            (failed | F.lead("nome").over(so_far).isNull()).alias("is_last"),
+            base_url.alias("url_base"),
+            F.min("baixado_em").over(so_far).alias("data_execucao"),
+            F.when(failed, FAILED).otherwise(SUCCEEDED).alias("status"),
+            F.when(~failed, F.first("versao_dados").over(so_far)).alias("versao_dados"),
+            F.count("*").over(so_far).alias("archives_tried"),
+            F.sum(F.size("entries")).over(so_far).alias("files_extracted"),
         )
+        .where("is_tried")
+        .withColumn("id_versao", version_id(F.col(MONTH), F.col("versao_dados")))
+        .withColumn("piece", _manifest_piece())
+        .drop("archive", "is_tried")
+        .sortWithinPartitions(*delivery, "archives_tried")
     )
 
 
-def _manifest_text() -> Column:
-    def entry(archive: Column, position: Column) -> Column:
-        # Names are JSON keys, so a second archive of the same name carries its id as well.
-        repeated = F.get("tried", position - 1)["nome"] == archive["nome"]
-        numbered = F.format_string("%s#%d", archive["nome"], archive["arquivo_id"])
-        return F.struct(F.when(repeated, numbered).otherwise(archive["nome"]), archive["facts"])
+def _manifest_piece() -> Column:
+    def members(value: Column) -> Column:
+        text = F.to_json(value, {"timeZone": "UTC"})
+        return F.substr(text, F.lit(2), F.length(text) - 2)
 
-    archives = F.map_from_entries(F.transform("tried", entry)).alias("arquivos")
-    manifest = F.struct(
-        MONTH, "url_base", "data_execucao", archives, "versao_dados", "id_versao", "status"
+    own = F.struct(MONTH, "url_base", "data_execucao", "versao_dados", "id_versao", "status")
+    return F.concat_ws(
+        "\n",
+        F.when(F.col("archives_tried") == 1, '{"arquivos":{').otherwise(","),
+        members(F.col("archive")),
+        F.when(F.col("is_last"), F.format_string("},%s}", members(own))),
     )
-    return F.to_json(manifest, {"timeZone": "UTC"})

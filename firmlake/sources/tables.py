@@ -27,6 +27,14 @@ TABLES = {
     "codigos": "dominio string, codigo string, descricao string",
 }
 
+# For the tables that can be fed to a streaming job: the column that says when a row arrived.
+ARRIVAL_COLUMNS = {
+    "empresas": "data_processamento",
+    "socios": "data_processamento",
+    "arquivos_csv": "modificado_em",
+    "consultas": "recebido_em",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""

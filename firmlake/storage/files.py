@@ -2,10 +2,18 @@
 
 import uuid
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """How many data files a folder holds, and their total size in bytes."""
+
+    files: int
+    size: int
+
+
 class Folder:
     """A folder seen through the session's Hadoop configuration. No table rows pass through it."""
 
@@ -30,27 +38,26 @@ class Folder:
         """The sorted names directly inside a subfolder; none if it doesn't exist."""
         if not self.exists(subfolder):
             return []
-        return sorted(item.getPath().getName() for item in self._list(subfolder))
-
-    def data_files(self, subfolder: str = "") -> dict[str, int]:
-        """The Parquet files directly inside a subfolder, with their sizes in bytes."""
-        named = ((item.getPath().getName(), item) for item in self._list(subfolder))
-        return {name: item.getLen() for name, item in named if name.endswith(".parquet")}
-
-    def empty_files(self, pattern: str) -> list[tuple[str, datetime]]:
-        """Path and modification time of the files without content that fit a glob pattern."""
-        return [
-            (item.getPath().toString(), datetime.fromtimestamp(item.getModificationTime() / 1e3, UTC))
+        listed = self._system.listStatus(self._at(subfolder))
+        return sorted(item.getPath().getName() for item in listed)
+
+    def count(self, pattern: str) -> int:
+        """How many files and folders fit a glob pattern."""
+        return len(self._system.globStatus(self._at(pattern)))
+
+    def usage(self, subfolder: str = "") -> Usage:
+        """The files at any depth, apart from the marker that Spark leaves after a write."""
+        summary = self._system.getContentSummary(self._at(subfolder))
+        markers = int(self.exists(f"{subfolder}/_SUCCESS"))
+        return Usage(summary.getFileCount() - markers, summary.getLength())
+
+    def empty_files(self, pattern: str) -> dict[str, datetime]:
+        """The modification time of each file without content that fits a glob pattern."""
+        return {
+            item.getPath().toString(): datetime.fromtimestamp(item.getModificationTime() / 1e3, UTC)
             for item in self._system.globStatus(self._at(pattern))
             if item.getLen() == 0
-        ]
-
-    def _list(self, subfolder: str):
-        return self._system.listStatus(self._at(subfolder))
-
-    def size(self) -> int:
-        """The bytes of all files at any depth."""
-        return self._system.getContentSummary(self._root).getLength()
+        }
 
     def create(self, subfolder: str = "") -> None:
         """Make a subfolder and its parents."""

@@ -3,6 +3,7 @@
 import logging
 import math
 from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,12 +12,16 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.filenames import file_name
 from firmlake.session import session_settings
+from firmlake.storage.files import Usage
 from firmlake.storage.table import Table, partition_of
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Files of at least this share of the target read about as fast, so rewriting them doesn't pay.
+_LARGE_ENOUGH = 0.25
+
 
 @dataclass(frozen=True)
 class Compaction:
@@ -37,10 +42,10 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     all its partitions are then merged.
     """
     version = table.latest()
-    sizes = {name: list(table.folder.data_files(name).values()) for name in version.folders}
-    before = after = sum(map(len, sizes.values()))
+    usage = {name: table.folder.usage(name) for name in version.folders}
+    before = after = sum(folder.files for folder in usage.values())
     dissolving = not table.partition_by and any(version.partitions)
-    groups = [version.folders] if dissolving else _folders_to_merge(sizes, target_bytes)
+    groups = [version.folders] if dissolving else _folders_to_merge(usage, target_bytes)
     if groups:
         packing = {
             "spark.sql.files.maxPartitionBytes": target_bytes,
@@ -53,19 +58,19 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
             batch = table.stage(reduce(DataFrame.union, scans))
         merged = [name for folders in groups for name in folders]
         table.commit(batch, dropping=merged, same_rows=True)
-        after += sum(len(table.folder.data_files(name)) for name in batch.folders)
-        after -= sum(len(sizes[name]) for name in merged)
+        after += sum(table.folder.usage(name).files for name in batch.folders)
+        after -= sum(usage[name].files for name in merged)
     log.info("%s: compacted from %d to %d files", table.path, before, after)
     return Compaction(before, after)
 
 
-def _folders_to_merge(sizes: dict[str, list[int]], target_bytes: int) -> list[list[str]]:
+def _folders_to_merge(usage: Mapping[str, Usage], target_bytes: int) -> list[list[str]]:
     """For each partition, its folders of small files, if merging them leaves fewer files."""
     small = defaultdict(list)
-    for name, files in sizes.items():
-        if sum(files) <= len(files) * target_bytes / 2:
+    for name, folder in usage.items():
+        if folder.size <= folder.files * target_bytes * _LARGE_ENOUGH:
             small[partition_of(name)].append(name)
-    return [names for names in small.values() if sum(len(sizes[name]) for name in names) > 1]
+    return [names for names in small.values() if sum(usage[name].files for name in names) > 1]
 
 
 def files_for(table_bytes: int, target_bytes: int = TARGET_FILE_BYTES, at_least: int = 1) -> int:
@@ -73,13 +78,20 @@ def files_for(table_bytes: int, target_bytes: int = TARGET_FILE_BYTES, at_least:
     return max(at_least, math.ceil(table_bytes / target_bytes))
 
 
-def clustered(rows: DataFrame, files: int, key: str, *then_by: str) -> DataFrame:
+def clustered(rows: DataFrame, files: int, keys: Sequence[str], *then_by: str) -> DataFrame:
     """Arrange rows so that each written file holds one range of keys, in order.
 
     A key is never divided between files, so a filter on it reads one file and skips the others
     by their Parquet statistics.
     """
-    return rows.repartitionByRange(files, key).sortWithinPartitions(key, *then_by)
+    return rows.repartitionByRange(files, *keys).sortWithinPartitions(*keys, *then_by)
+
+
+def cluster(table: Table, key: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite a stored table :func:`clustered` by a key, within each of its partitions."""
+    size = sum(table.folder.usage(name).size for name in table.latest().folders)
+    keys = [table.partition_by, key] if table.partition_by else [key]
+    table.replace(clustered(table.read(), files_for(size, target_bytes), keys), same_rows=True)
 
 
 def with_file_name(stored: DataFrame) -> DataFrame:

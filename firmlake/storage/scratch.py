@@ -17,6 +17,9 @@ from firmlake.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A row group is the least that a task reads and that a filter on a sorted key can skip.
+ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints; a local session may leave it unset."""
@@ -41,28 +44,27 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def write_measured(
     rows: DataFrame, path: str, partition_by: str | None = None, **metrics: Column
 ) -> dict[str, Any]:
-    """Write rows to a new Parquet folder; return their count as ``rows``, and other aggregates."""
+    """Add rows to a Parquet folder; return their count as ``rows``, and other aggregates."""
     observation = Observation()
     aggregates = {"rows": F.count("*"), **metrics}
     observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    observed.write.parquet(path, partitionBy=partition_by)
+    writer = observed.write.option("parquet.block.size", ROW_GROUP_BYTES)
+    writer.parquet(path, mode="append", partitionBy=partition_by)
     return observation.get
 
 
-def materialize_measured(
-    rows: DataFrame, partition_by: str | None = None, **metrics: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and give the count ``rows`` and other aggregates in the same pass."""
+def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, also giving the count ``rows`` and other aggregates for free."""
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    measured = write_measured(rows, path, partition_by, **metrics)
+    measured = write_measured(rows, path, **metrics)
     return spark.read.schema(rows.schema).parquet(path), measured
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute rows once and cut their lineage; ``partition_by`` serves readers of one value each.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage.
 
     Unlike a checkpoint, a written table tells the optimiser its true size, so a later join
     broadcasts it only when it really is small.
     """
-    return materialize_measured(rows, partition_by)[0]
+    return materialize_measured(rows)[0]

@@ -16,10 +16,12 @@ import logging
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import islice
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlake.storage.files import Folder
@@ -28,6 +30,7 @@ from firmlake.storage.scratch import write_measured
 log = logging.getLogger(__name__)
 
 _MARKERS = "_versions"
+_BATCH = "batch"
 
 
 class MissingTableError(LookupError):
@@ -48,8 +51,13 @@ def partition_of(folder: str) -> str:
     return unquote(folder.partition("/")[2].partition("=")[2])
 
 
-def _batch_prefix(number: int) -> str:
-    return f"batch={number:08d}-"
+def _new_batch_id(number: int) -> str:
+    return f"{number:08d}-{uuid.uuid4().hex[:8]}"
+
+
+def _written_for(folder: str) -> int:
+    """The number of the version that a folder was written for."""
+    return int(folder.removeprefix(f"{_BATCH}=").partition("-")[0])
 
 
 @dataclass(frozen=True)
@@ -75,7 +83,7 @@ class Version:
     @property
     def new_folders(self) -> list[str]:
         """The folders that this change wrote."""
-        return [name for name in self.folders if name.startswith(_batch_prefix(self.number))]
+        return [name for name in self.folders if _written_for(name) == self.number]
 
     def changed_since(self, number: int) -> list[str]:
         """The partition values whose rows changed after an earlier version, ascending."""
@@ -84,9 +92,9 @@ class Version:
 
 @dataclass(frozen=True)
 class Batch:
-    """Rows that are written but not yet part of the table."""
+    """Rows that are written for the version ``number`` but not yet part of the table."""
 
-    base: Version
+    number: int
     columns: dict[str, str]
     folders: list[str]
     rows: int
@@ -106,9 +114,8 @@ class Table:
 
     def versions(self) -> Iterator[Version]:
         """The complete versions, newest first."""
-        for name in reversed(self.folder.names(_MARKERS)):
-            if name.endswith(".json"):
-                yield Version(**json.loads(self.folder.read_text(f"{_MARKERS}/{name}")))
+        for number in range(self.folder.count(f"{_MARKERS}/*.json"), 0, -1):
+            yield Version(**json.loads(self.folder.read_text(_marker(number))))
 
     def latest(self) -> Version:
         """The current version."""
@@ -141,8 +148,11 @@ class Table:
 
     def replace(self, rows: DataFrame, **description: Any) -> Version:
         """Make ``rows`` the whole table, schema included."""
-        batch = self.stage(rows)
-        return self.commit(batch, dropping=batch.base.folders, **description)
+        return self.replace_with(self.stage(rows), **description)
+
+    def replace_with(self, batch: Batch, **description: Any) -> Version:
+        """Make a staged batch the whole table."""
+        return self.commit(batch, dropping=self.latest().folders, **description)
 
     def append(
         self, rows: DataFrame, allow_new_columns: bool = False, **description: Any
@@ -162,7 +172,7 @@ class Table:
         """Drop the partitions with these values and add ``rows``, in one step."""
         self._check_columns(rows, allow_new_columns=False)
         batch = self.stage(rows)
-        dropping = [name for name in batch.base.folders if partition_of(name) in values]
+        dropping = [name for name in self.latest().folders if partition_of(name) in values]
         return self.commit(batch, dropping, **description)
 
     def restore(self, version: Version) -> Version:
@@ -171,13 +181,33 @@ class Table:
 
     def stage(self, rows: DataFrame) -> Batch:
         """Write rows where no reader looks until :meth:`commit` is called."""
-        base = self.latest()
-        name = _batch_prefix(base.number + 1) + uuid.uuid4().hex[:8]
+        number = self.latest().number + 1
+        name = f"{_BATCH}={_new_batch_id(number)}"
         measured = write_measured(rows, f"{self.path}/{name}", self.partition_by)
         folders = [name]
         if self.partition_by:
             folders = [f"{name}/{child}" for child in self.folder.names(name) if "=" in child]
-        return Batch(base, dict(rows.dtypes), folders, measured["rows"])
+        return Batch(number, dict(rows.dtypes), folders, measured["rows"])
+
+    def stage_series(self, rows: DataFrame, column: str, values: Sequence[str]) -> list[Batch]:
+        """Stage one batch for each of a column's ``values``, to be committed in that order.
+
+        A single Spark job writes them all. The column itself isn't stored, and the table must not
+        be partitioned.
+        """
+        if not values:
+            return []
+        first = self.latest().number + 1
+        ids = [_new_batch_id(first + position) for position in range(len(values))]
+        batch_id = F.map_from_arrays(F.lit(list(values)), F.lit(ids))[F.col(column)]
+        routed = rows.where(F.col(column).isin(*values)).withColumn(_BATCH, batch_id).drop(column)
+        counts = {name: F.count_if(F.col(_BATCH) == name) for name in ids}
+        sizes = write_measured(routed, self.path, _BATCH, **counts)
+        columns = dict(rows.drop(column).dtypes)
+        return [
+            Batch(number, columns, [f"{_BATCH}={name}"] if sizes[name] else [], sizes[name])
+            for number, name in enumerate(ids, start=first)
+        ]
 
     def commit(
         self,
@@ -187,24 +217,45 @@ class Table:
         notes: Mapping[str, Any] | None = None,
         same_rows: bool = False,
     ) -> Version:
-        """Put a batch in place of some folders; ``same_rows`` says that only the layout changes."""
-        base, number = batch.base, batch.base.number + 1
-        changed = [] if same_rows else [*dropping, *batch.folders]
+        """Put a batch in place of some folders; ``same_rows`` says that only the layout changes.
+
+        Raises ``FileExistsError`` if the table was changed after the batch was staged.
+        """
+        base = self.latest()
+        if batch.number > base.number + 1:
+            raise ValueError(f"{self.path} needs version {base.number + 1} before {batch.number}")
+        changed = map(partition_of, [] if same_rows else [*dropping, *batch.folders])
         return self._mark(
             Version(
-                number=number,
+                number=batch.number,
                 label=base.label if label is None else label,
                 columns=batch.columns,
                 folders=sorted({*base.folders, *batch.folders} - set(dropping)),
-                changed_in=base.changed_in | {partition_of(name): number for name in changed},
+                changed_in=base.changed_in | dict.fromkeys(changed, batch.number),
                 notes={**base.notes, **(notes or {})},
                 rows_written=batch.rows,
             )
         )
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The paths that none of the newest ``keep_versions`` versions reads.
+
+        Whoever owns the storage may remove them, at the price of the older versions. Batches that
+        a running job could still commit aren't listed.
+        """
+        kept = list(islice(self.versions(), max(keep_versions, 1)))
+        used = {name for version in kept for name in version.folders}
+        newest = kept[0].number if kept else 0
+        unused = []
+        for batch in self.folder.names():
+            if not batch.startswith(f"{_BATCH}=") or batch in used or _written_for(batch) > newest:
+                continue
+            parts = {f"{batch}/{child}" for child in self.folder.names(batch) if "=" in child}
+            unused += sorted(parts - used) if parts & used else [batch]
+        return [f"{self.path}/{name}" for name in unused]
+
     def _mark(self, version: Version) -> Version:
-        marker = f"{_MARKERS}/{version.number:08d}.json"
-        self.folder.write_new_text(marker, json.dumps(asdict(version), indent=1))
+        self.folder.write_new_text(_marker(version.number), json.dumps(asdict(version), indent=1))
         log.info("%s: version %d, %d rows written", self.path, version.number, version.rows_written)
         return version
 
@@ -213,3 +264,7 @@ class Table:
         fits = stored.items() <= given.items() if allow_new_columns else stored == given
         if stored and not fits:
             raise SchemaMismatchError(f"{self.path} has the columns {stored}, not {given}")
+
+
+def _marker(number: int) -> str:
+    return f"{_MARKERS}/{number:08d}.json"

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from firmlake.functions.dates import month_start
-from firmlake.operators.cleaning import clean_companies, keep_smallest, normalise_companies
+from firmlake.operators.cleaning import clean_companies, normalise_companies
+from firmlake.operators.duplicates import keep_smallest
 from firmlake.operators.history_merge import history_from_snapshots
 from firmlake.schemas import COMPANY_ATTRIBUTES, HISTORY_COLUMNS, KEY, MONTH
 from firmlake.storage.keyed import KeyedTable
@@ -17,6 +18,8 @@ from firmlake.streaming.job import StreamJob, append_and_recall, upsert_batch
 class LatestCompanies(StreamJob):
     """Keeps each company's values of its newest month; a late row never overwrites newer ones."""
 
+    feeds = ("empresas",)
+
     def writers(self, companies: DataFrame) -> list[DataStreamWriter]:
         """The state is one row per company, and only the companies of a batch are written."""
         age = (-F.unix_seconds(month_start(F.col(MONTH)))).alias("age")
@@ -47,6 +50,8 @@ class ContinuousHistory(StreamJob):
     versions of every company in a batch are derived from them anew.
     """
 
+    feeds = ("empresas",)
+
     def writers(self, companies: DataFrame) -> list[DataStreamWriter]:
         """The history starts empty."""
         return [self._each_batch("history", companies, self._store)]

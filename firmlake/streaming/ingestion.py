@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from firmlake.functions.dates import loaded_late
 from firmlake.operators.validation import is_rejected, rejected
 from firmlake.schemas import ENTITIES, KEY, KEY_LENGTH, LOADED_AT, Entity
+from firmlake.session import concurrently
 from firmlake.sources.delimited import MISFIT, data_files, lines_of_files, parse_line
 from firmlake.sources.landing import file_version
 from firmlake.storage.keyed import KeyedTable
@@ -21,6 +22,8 @@ QUALITY_WINDOW = "6 hours"
 class BronzeIngest(StreamJob):
     """Appends the records of arriving files to bronze, each file exactly once."""
 
+    feeds = ("arquivos_csv",)
+
     def writers(self, files: DataFrame) -> list[DataStreamWriter]:
         """``files`` has ``arquivo_id``, ``caminho``, ``modificado_em`` and ``conteudo``."""
         version = file_version().alias("versao_dados")
@@ -45,11 +48,13 @@ class BronzeIngest(StreamJob):
         )
 
     def _store(self, files: DataFrame, label: str) -> None:
-        for entity in ENTITIES:
+        def append(entity: Entity) -> None:
             lines = lines_of_files(files.where(F.col("entity") == entity.name))
             records = lines.withColumn("line", parse_line(entity.fields)).select("line.*", "*")
             append_batch(self.table(entity), records.drop("line", MISFIT), label)
 
+        concurrently(files.sparkSession, *(partial(append, entity) for entity in ENTITIES))
+
 
 class QualityMonitor(StreamJob):
     """Quarantines the rejects of both feeds and counts rows, rejects and late rows per window.
@@ -57,6 +62,8 @@ class QualityMonitor(StreamJob):
     There is no watermark: no row may be dropped, and the state is a few numbers per window.
     """
 
+    feeds = ("empresas", "socios")
+
     def writers(self, companies: DataFrame, partners: DataFrame) -> list[DataStreamWriter]:
         """Both feeds have the columns of bronze."""
         feeds = dict(zip(ENTITIES, (companies, partners)))

@@ -1,11 +1,13 @@
-"""What all streaming jobs share: a folder of their own, and writes that survive a replayed batch."""
+"""What all streaming jobs share: a folder of their own, and writes that survive a replay."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from firmlake.operators.skew import skew_join
 from firmlake.plans.lake import Lake
@@ -16,6 +18,20 @@ from firmlake.storage.table import Table, Version
 # A table that micro-batches append to is compacted once in this many versions.
 COMPACT_EVERY = 32
 
+# No job may drop a late row, so none has a watermark, and state grows with the number of keys.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def watch_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
+    """The rows of the Parquet files that are moved into a folder, at any depth, as a stream."""
+    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
+
 
 class StreamJob(ABC):
     """A job whose tables and checkpoints all lie in ``lake``, which nothing else may write to.
@@ -24,6 +40,9 @@ class StreamJob(ABC):
     again, and the tables that have it already skip it.
     """
 
+    # The names of the tables whose rows the job takes as streams, in order.
+    feeds: ClassVar[tuple[str, ...]]
+
     def __init__(self, lake: Lake):
         self.lake = lake
 
@@ -35,11 +54,33 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def run(self, *feeds: DataFrame, every: str | None = None) -> None:
+        """Carry on from the checkpoints, take everything that has arrived, and stop.
+
+        With ``every``, an interval such as "5 minutes", keep running until one of the job's
+        queries fails or all have been stopped.
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        started = []
+        try:
+            for writer in self.writers(*feeds):
+                started.append(writer.trigger(**trigger).start())
+            running = started
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
+        finally:
+            for query in started:
+                query.stop()
+
     def _keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.lake.spark, f"{self.lake.root}/{name}", keys)
 
     def _each_batch(
-        self, name: str, rows: DataFrame, store: Callable[[DataFrame, str], object], mode: str = "append"
+        self,
+        name: str,
+        rows: DataFrame,
+        store: Callable[[DataFrame, str], object],
+        mode: str = "append",
     ) -> DataStreamWriter:
         """A query that passes each micro-batch and its label to ``store``."""
         return (

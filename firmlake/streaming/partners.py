@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from firmlake.functions.documents import foreign_order, is_foreign
+from firmlake.functions.documents import foreign_rank, is_foreign_rank, masks_nines
 from firmlake.operators.cleaning import RAW_DOCUMENT, normalise_partners
 from firmlake.operators.history_reads import active_companies
 from firmlake.operators.sequences import Sequences
-from firmlake.operators.summary import DEFAULT_TARGET, TargetRule, flag_companies, partner_totals
+from firmlake.operators.summary import DEFAULT_TARGET, TargetRule, flag_companies
 from firmlake.operators.validation import accepted
 from firmlake.plans.lake import Lake
 from firmlake.schemas import COMPANIES, GOLD_VALUES, KEY, LOADED_AT, MEMBERSHIP, MONTH, PARTNERS
@@ -24,6 +24,8 @@ MATCH_TOLERANCE = timedelta(hours=24)
 class NewMemberships(StreamJob):
     """Emits each membership once, masked, with the load time at which the feed first showed it."""
 
+    feeds = ("socios",)
+
     def writers(self, partners: DataFrame) -> list[DataStreamWriter]:
         """The feed must arrive in order of load time. The state is one row per membership."""
         # dropDuplicates would keep any row of the first batch, not the earliest. The batch's own
@@ -48,7 +50,14 @@ class NewMemberships(StreamJob):
 
 
 class GoldRefresh(StreamJob):
-    """Keeps every month's partner summary current, against the active companies of a history."""
+    """Keeps every month's partner summary current, against the active companies of a history.
+
+    The state lets each partner of a month through once, so a batch only adds to a company's count,
+    and the members of a large cooperative are never counted again. Partners whose masked document
+    shows nines stay ``undecided`` instead, as a later duplicate may still change their flag.
+    """
+
+    feeds = ("socios",)
 
     def __init__(self, lake: Lake, history: DataFrame, target: TargetRule = DEFAULT_TARGET):
         super().__init__(lake)
@@ -56,23 +65,31 @@ class GoldRefresh(StreamJob):
         self._target = target
 
     def writers(self, partners: DataFrame) -> list[DataStreamWriter]:
-        """Late rows count for their own month, and duplicates once, whichever batches bring them."""
-        return [self._each_batch("gold", normalise_partners(partners), self._store)]
+        """Late rows count for their own month, and duplicates once, whichever batch brings them."""
+        rank = F.when(masks_nines(F.col("documento_socio")), foreign_rank(F.col(RAW_DOCUMENT)))
+        sightings = normalise_partners(partners).select(*MEMBERSHIP, MONTH, rank.alias("rank"))
+        return [self._each_batch("gold", sightings.dropDuplicates(), self._store)]
 
     def result(self) -> DataFrame:
         """One row per month and active company that has partners in it."""
         return self._summary().read()
 
-    def _store(self, partners: DataFrame, label: str) -> None:
-        order = foreign_order(F.col(RAW_DOCUMENT)).alias("order")
-        arrived = partners.select(*MEMBERSHIP, MONTH, order).distinct()
-        sightings = self.lake.table("partner_sightings", MONTH)
+    def _store(self, sightings: DataFrame, label: str) -> None:
+        undecided = F.when(F.col("rank").isNotNull(), F.struct(*MEMBERSHIP)).alias("undecided")
+        smallest_rank = F.min("rank").alias("rank")
+        arrived = sightings.groupBy(KEY, MONTH, undecided).agg(
+            F.count("*").alias("partners"), smallest_rank
+        )
+        partners = F.when(F.col("undecided").isNull(), F.sum("partners")).otherwise(1)
         totals = (
-            append_and_recall(sightings, arrived, label, [KEY, MONTH])
-            .groupBy(*MEMBERSHIP, MONTH)
-            .agg(is_foreign(F.min("order")).alias("is_estrangeiro"))
+            append_and_recall(self.lake.table("arrivals", MONTH), arrived, label, [KEY, MONTH])
+            .groupBy(KEY, MONTH, "undecided")
+            .agg(partners.alias("partners"), smallest_rank)
             .groupBy(KEY, MONTH)
-            .agg(*partner_totals())
+            .agg(
+                F.sum("partners").alias("qtde_socios"),
+                (F.count_if(is_foreign_rank(F.col("rank"))) > 0).alias("flag_socio_estrangeiro"),
+            )
         )
         flagged = flag_companies(self._companies, totals, self._target)
         self._summary().upsert(flagged.select(MONTH, KEY, *GOLD_VALUES), label)
@@ -88,6 +105,8 @@ class PartnerCompanyMatch(StreamJob):
     last ones for good. Here such a row is stored at once and corrected if its company follows.
     """
 
+    feeds = ("socios", "empresas")
+
     def writers(self, partners: DataFrame, companies: DataFrame) -> list[DataStreamWriter]:
         """The feeds need not be in step with each other."""
         first, second = (

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from firmlake.session import session_settings
 from firmlake.storage.files import Folder
 from firmlake.storage.scratch import scratch_path
-from firmlake.streaming.job import StreamJob
+from firmlake.streaming.job import STATE_ON_DISK, StreamJob, watch_inbox
 
 BATCHES = 3
 
+# A part often lies in a few files only, so their row groups are kept small enough to share out.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 _ROWS_PER_STATE_PARTITION = 1_000_000
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# The state of feeds up to this size is kept on the heap, where it is quicker to set up and to use.
+_ROWS_FOR_HEAP_STATE = 2_000_000
 
 
 class Feed:
@@ -25,7 +29,8 @@ class Feed:
         quantiles = F.percentile_approx(arrived, [n / parts for n in range(parts)], 100)
         self.size, cuts = rows.agg(F.count("*"), quantiles).first()
         part = sum(((arrived > cut).cast("int") for cut in (cuts or [])[1:]), F.lit(0))
-        rows.withColumn("part", part).write.parquet(f"{self._folder.path}/held", partitionBy="part")
+        writer = rows.withColumn("part", part).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(f"{self._folder.path}/held", partitionBy="part")
         self._folder.create("inbox")
         if not self.size:
             # A file without rows still starts a batch, in which the job creates its tables.
@@ -33,8 +38,7 @@ class Feed:
 
     def stream(self) -> DataFrame:
         """The inbox as a streaming DataFrame."""
-        reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
-        return reader.parquet(f"{self._folder.path}/inbox", recursiveFileLookup=True)
+        return watch_inbox(self._rows.sparkSession, f"{self._folder.path}/inbox", self._rows.schema)
 
     def release(self, part: int) -> None:
         """Let one part arrive."""
@@ -42,28 +46,16 @@ class Feed:
             self._folder.move(f"held/part={part}", f"inbox/{part}")
 
 
-def drain(job: StreamJob, *feeds: DataFrame) -> None:
-    """Start a job from its checkpoints, let it take everything that has arrived, and stop it."""
-    running = []
-    try:
-        for writer in job.writers(*feeds):
-            running.append(writer.trigger(availableNow=True).start())
-        for query in running:
-            query.awaitTermination()
-    finally:
-        for query in running:
-            query.stop()
-
-
 def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
     """Run a job over whole feeds, stopping and resuming it between parts, and return its result."""
     spark = job.lake.spark
+    rows = sum(feed.size for feed in feeds)
     # A query keeps its first number of state partitions for good, and each costs files per batch.
-    needed = sum(feed.size for feed in feeds) // _ROWS_PER_STATE_PARTITION
-    partitions = max(spark.sparkContext.defaultParallelism, needed)
-    with session_settings(spark, {_SHUFFLE_PARTITIONS: partitions}):
+    partitions = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_STATE_PARTITION)
+    state = STATE_ON_DISK if rows > _ROWS_FOR_HEAP_STATE else {}
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions, **state}):
         for part in range(max(feed.parts for feed in feeds)):
             for feed in feeds:
                 feed.release(part)
-            drain(job, *(feed.stream() for feed in feeds))
+            job.run(*(feed.stream() for feed in feeds))
     return job.result()

@@ -13,6 +13,8 @@ from firmlake.streaming.job import StreamJob, append_batch
 class RequestDesk(StreamJob):
     """Logs every request once, however late a copy of it comes, and stores its answer."""
 
+    feeds = ("consultas",)
+
     def __init__(self, lake: Lake, history: DataFrame):
         super().__init__(lake)
         self._lookup = PointInTimeLookup(history)

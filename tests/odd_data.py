@@ -16,14 +16,20 @@ from firmlake.sources.tables import TABLES, table_path
 from tests.helpers import at, zipped
 
 KEYS = [f"{n:08d}" for n in range(1, 25)] + ["ABCDEFGH", "1234567 ", "ÇÃO😀5678", "99999999"]
-BAD_KEYS = [None, "", "1", "7", "N/D", "00.000.003", " 00000004", "00000005/0001", "123456789", "88"]
+BAD_KEYS = [
+    *[None, "", "1", "7", "N/D"],
+    *["00.000.003", " 00000004", "00000005/0001", "123456789", "88"],
+]
 MONTHS = ["2024-12", "2025-01", "2025-03", "2025-04"]
 
 COMPANY_NAMES = [
-    *["Alfa Ltda", " ALFA LTDA ", "ALFA LTDA\t", "alfa ltda.", "Straße & Açaí", "A", "A||1", "", "  "],
-    *["ZÉ 00000000191", "ZÉ 000.000.001-91 E 000000001912", "LONGA " * 300, None],
+    *["Alfa Ltda", " ALFA LTDA ", "ALFA LTDA\t", "alfa ltda.", "Straße & Açaí", "A", "A||1"],
+    *["", "  ", "ZÉ 00000000191", "ZÉ 000.000.001-91 E 000000001912", "LONGA " * 300, None],
+]
+CODES = [
+    *["1", "1", "1", " 1 ", "+1", "1.9", "-3", "07", "2062"],
+    *["abc", "", "99999999999", None, None],
 ]
-CODES = ["1", "1", "1", " 1 ", "+1", "1.9", "-3", "07", "2062", "abc", "", "99999999999", None, None]
 CAPITALS = [
     *["1", "1.0", "1.0", " 1e3 ", "1000", "1000,50", "1.250.000,005", "16777217", "-0.0", "-2.675"],
     *[".5", "9e11", "1e17", "NaN", "1d", "R$ 10", "", None],
@@ -31,11 +37,12 @@ CAPITALS = [
 SIZES = ["03", "03", "03", "01", "05", "3", "03 ", "", None]
 
 PERSON_NAMES = [
-    *["Ana Melo", "ANA MELO ", "ANA MELLO", "ANNA MELLOS", "NAA MELO", "ÁNA MÉLÓ", "RUI", "R", "😀UI"],
-    *["nao informado", " ", None],
+    *["Ana Melo", "ANA MELO ", "ANA MELLO", "ANNA MELLOS", "NAA MELO", "ÁNA MÉLÓ"],
+    *["RUI", "R", "😀UI", "nao informado", " ", None],
 ]
 DOCUMENTS = [
-    *["11111123456", "22222123456", "***123456**", "111.111.234-56", "33333654321", "1234", "", None],
+    *["11111123456", "22222123456", "***123456**", "111.111.234-56", "33333654321"],
+    *["1234", "", None],
     *["99999999999", "99999999999999", "00000999999", "9A999999", "***999999**", "999", "999\n"],
 ]
 

@@ -94,9 +94,13 @@ def test_change_hash_of_known_values(spark):
     assert tuples(company.select(change_hash())) == [(digest,)]
 
 
-def test_stand_ins_choose_the_same_foreign_flag_as_documents(spark):
+def test_ranks_choose_the_same_foreign_flag_as_documents(spark):
     raw = ["999999", "99999999", "0999999", "990999999", "9999990999999", "9A999999", "***999999**"]
+    raw += ["", "A999999", "999 "]
     texts = frame(spark, "text string", [(text,) for text in raw])
-    stand_in = dict(tuples(texts.select("text", documents.foreign_order(F.col("text")))))
+    rank = documents.foreign_rank(F.col("text"))
+    ranked = texts.select("text", rank, documents.is_foreign_rank(rank))
+    verdicts = {text: verdict for text, *verdict in tuples(ranked)}
     for pair in combinations(raw, 2):
-        assert (set(min(pair)) == {"9"}) == (set(min(map(stand_in.get, pair))) == {"9"})
+        _, foreign = min(verdicts[text] for text in pair)
+        assert foreign == (set(min(pair)) == {"9"})

@@ -7,6 +7,7 @@ from itertools import pairwise
 import pytest
 
 from firmlake.graph import components, rank, reachability
+from firmlake.session import session_settings
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows, frame, tuples
 
@@ -48,9 +49,13 @@ def partition(labelled) -> set:
     return {tuple(sorted(group)) for group in members.values()}
 
 
-def test_connected_components(edges, table):
+@pytest.mark.parametrize("edges_per_task", [20, components.EDGES_PER_TASK])
+def test_connected_components(spark, monkeypatch, edges, table, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}):
+        found = components.connected_components(table)
     groups = plain.groups({node for edge in edges for node in edge}, edges).values()
-    assert partition(components.connected_components(table)) == {tuple(sorted(g)) for g in groups}
+    assert partition(found) == {tuple(sorted(group)) for group in groups}
 
 
 def test_strong_components(edges, table):
@@ -74,7 +79,12 @@ def test_page_rank(edges, table):
 
 def test_a_chain_with_joint_owners_takes_logarithmically_many_passes(spark, monkeypatch):
     passes, shortcut = [], reachability._shortcut
-    monkeypatch.setattr(reachability, "_shortcut", lambda links: passes.append(1) or shortcut(links))
+
+    def counted(links):
+        passes.append(1)
+        return shortcut(links)
+
+    monkeypatch.setattr(reachability, "_shortcut", counted)
     edges = [(n, n + 1) for n in range(1000)] + [(-n, n) for n in range(1, 1000)]
     seeds = frame(spark, "node int, origin int", [(0, 0)])
     reached = reachability.nearest_origins(frame(spark, "src int, dst int", edges), seeds)

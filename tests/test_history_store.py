@@ -18,7 +18,10 @@ JANUARY, FEBRUARY = at("2025-01-01"), at("2025-02-01")
 
 @pytest.fixture
 def named(spark):
-    return lambda **names: frame(spark, SNAPSHOT, [(*item, 1, 2, 3.0, "03") for item in names.items()])
+    def build(**names):
+        return frame(spark, SNAPSHOT, [(*item, 1, 2, 3.0, "03") for item in names.items()])
+
+    return build
 
 
 @pytest.fixture

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from firmlake.operators import sequences
 from firmlake.operators.lookup import PointInTimeLookup
 from firmlake.operators.skew import in_shared_groups, skew_join, tiled_pairs
-from firmlake.queries import analytics, analytics_sql, common_sql, feeds, feeds_sql, history, history_sql
+from firmlake.queries import (
+    analytics,
+    analytics_sql,
+    common_sql,
+    feeds,
+    feeds_sql,
+    history,
+    history_sql,
+)
 from firmlake.session import session_settings
 from firmlake.sources.tables import read_table
 from tests.helpers import assert_same_rows, final_plan, frame, run_sql, tuples
@@ -35,7 +43,8 @@ def test_results_are_the_same_when_keys_are_sliced(spark, odd_dir, monkeypatch,
 
 def test_a_long_key_is_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(sequences, "ROWS_PER_SLICE", 100)
-    rows = spark.range(9000).withColumn("key", F.when(F.col("id") < 6000, -1).otherwise(F.col("id")))
+    key = F.when(F.col("id") < 6000, -1).otherwise(F.col("id"))
+    rows = spark.range(9000).withColumn("key", key)
     with session_settings(spark, NO_COALESCING):
         counted = sequences.Sequences.of(rows, ["key"], "id").with_earlier(n=(F.sum, F.lit(1)))
         placed = counted.result().select("id", "key", "n", F.spark_partition_id())
@@ -66,7 +75,8 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, capsys, how):
 
 
 def test_tiles_give_every_pair_once_and_share_out_a_large_group(spark):
-    members = [(0, n) for n in range(60)] + [(random.Random(n).randrange(1, 30), n) for n in range(60)]
+    members = [(0, n) for n in range(60)]
+    members += [(random.Random(n).randrange(1, 30), n) for n in range(60)]
     grouped = in_shared_groups(frame(spark, "team int, member int", members), ["team"])
     pairs = tiled_pairs(grouped, ["team"], "member", tile_side=7)
     found = tuples(pairs.withColumn("task", F.spark_partition_id()))

@@ -5,14 +5,17 @@ All companies, people and document numbers are made up for the tests.
 
 import json
 import os
+import re
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from firmlake.cli import main
 from firmlake.plans import silver
 from firmlake.plans.registry import RunSettings, run_registry
-from firmlake.schemas import COMPANIES, GOLD_TABLE, PARTNERS
+from firmlake.schemas import COMPANIES, GOLD_TABLE, LOADED_AT, MONTH, PARTNERS
+from firmlake.session import session_settings
 from firmlake.sources import file_tasks
 from firmlake.sources.archives import read_archive_records, read_download_folder
 from firmlake.storage.relational import Database
@@ -66,13 +69,17 @@ def test_each_layer_runs_alone_from_what_the_one_before_stored(spark, lake, deli
     deliver("2025-08", 1, ALFA + BETA + NAMELESS + ALFA, ANA + BO + "1;2;Di;33333111222;49")
     assert command("gold") == command("silver") == command("bronze") == 1
     assert command("raw", "--source-url", "https://registry.invalid/open") == 0
-    assert command("bronze", "--run-time", "2025-10-01") == command("silver") == command("gold") == 0
+    assert command("bronze", "--run-time", "2025-10-01") == 0
+    assert command("silver") == command("gold") == 0
 
-    provenance = lake.bronze(COMPANIES).read()["data_referencia", "versao_dados", "data_processamento"]
+    provenance = lake.bronze(COMPANIES).read().select(MONTH, "versao_dados", LOADED_AT)
     assert set(tuples(provenance)) == {("2025-08", "2025-08-14", "2025-10-01T00:00:00")}
     rejects = lake.quarantine(PARTNERS).read().select("documento_socio", "reasons")
     assert tuples(rejects) == [("***111222**", "cnpj_length")]
-    account = [("empresas", "2025-08", 4, 1, 1, 2, 0, 2), ("socios", "2025-08", 3, 1, 0, 2, None, None)]
+    account = [
+        ("empresas", "2025-08", 4, 1, 1, 2, 0, 2),
+        ("socios", "2025-08", 3, 1, 0, 2, None, None),
+    ]
     assert_same_rows(lake.silver_runs.read(), account)
     assert tuples(lake.gold.read()) == [("00000001", 2, True, True)]
     assert spark.sql("SELECT * FROM empresas JOIN socios USING (cnpj)").count() == 2
@@ -123,7 +130,8 @@ def test_reruns_add_months_and_take_in_late_archives(lake, deliver, command):
     assert command("run") == 0
     assert names_since(lake) == [("AÇAÍ LTDA", "2025-08"), ("BETA", "2025-08")]
     assert lake.bronze(COMPANIES).read().count() == 3
-    assert_same_rows(lake.gold.read(), [("00000001", 1, False, False), ("00000002", 1, False, False)])
+    summary = [("00000001", 1, False, False), ("00000002", 1, False, False)]
+    assert_same_rows(lake.gold.read(), summary)
 
 
 def test_a_month_whose_only_delivery_turns_bad_is_taken_out(lake, downloads, deliver, command):
@@ -178,6 +186,46 @@ def test_a_flat_landing_folder_loads_only_when_it_has_both_kinds(lake, tmp_path,
     assert tuples(loaded) == [("Cy", "2025-06", "v")]
 
 
+def test_an_unreadable_manifest_never_empties_bronze(lake, tmp_path, command):
+    landing = tmp_path / "flat"
+    landing.mkdir()
+    (landing / "K.EMPRECSV").write_text(BETA)
+    (landing / "K.SOCIOCSV").write_text(CY)
+    assert command("bronze", "--landing", str(landing)) == 0
+    # This manifest is cut off on purpose.
+    (landing / "metadata.json").write_text('{"data_referencia": "20')
+    assert command("bronze", "--landing", str(landing)) == 1
+    assert lake.bronze(COMPANIES).read().count() == 1
+
+
+def test_a_long_manifest_is_written_piece_by_piece(spark, lake, downloads, deliver, command):
+    deliver("2025-08", 1, ALFA, ANA)
+    deliver("2025-08", 2, BETA, CY)
+    extras = [f"Part{letter}1.zip" for letter in "abcdefg"]
+    for name in extras:
+        (downloads / "2025-08" / name).write_bytes(zipped((f"{name}.txt", b"")))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        assert command("raw") == 0
+    manifests = sorted(local(lake.landing).rglob("metadata.json"))
+    listed = [list(json.loads(path.read_text())["arquivos"]) for path in manifests]
+    assert listed == [["Empresas1.zip", *extras, "Socios1.zip"], ["Empresas2.zip", "Socios2.zip"]]
+
+
+def test_a_task_that_dies_while_writing_leaves_no_part_of_a_file(tmp_path):
+    def pieces(dying):
+        row = {"folder": [f"file:{tmp_path}"], "caminho": ["K.EMPRECSV"], "conteudo": [b"half"]}
+        yield pa.record_batch(row)
+        if dying:
+            raise ConnectionError
+        yield pa.record_batch(row)
+
+    with pytest.raises(ConnectionError):
+        list(file_tasks.write_files(pieces(dying=True)))
+    assert not (tmp_path / "K.EMPRECSV").exists()
+    list(file_tasks.write_files(pieces(dying=False)))
+    assert (tmp_path / "K.EMPRECSV").read_bytes() == b"halfhalf"
+
+
 def test_entries_larger_than_a_block_keep_their_lines_whole(spark, downloads, deliver, monkeypatch):
     monkeypatch.setattr(file_tasks, "BLOCK_BYTES", 16)
     names = ["x" * (n % 50 + 1) for n in range(200)]
@@ -190,10 +238,34 @@ def test_entries_larger_than_a_block_keep_their_lines_whole(spark, downloads, de
 
 def test_history_upkeep_commands(lake, command, odd_dir):
     assert command("import-history", f"{odd_dir}/empresas_historico.parquet") == 0
-    assert command("repair-history") == command("roll-back", "2023-01-01") == command("compact") == 0
+    assert command("repair-history") == command("roll-back", "2023-01-01") == 0
+    assert command("compact") == command("cluster") == 0
     assert {row[6].year for row in tuples(lake.history.read())} == {2022}
 
 
+def test_the_lake_can_be_inspected_and_queried(spark, tmp_path, deliver, command, capsys):
+    def printed(*arguments):
+        capsys.readouterr()
+        assert command(*arguments) == 0
+        return capsys.readouterr().out
+
+    assert command("sql", "SELECT * FROM socios") == 1
+    deliver("2025-08", 1, ALFA, ANA + BO)
+    assert command("run") == 0
+    deliver("2025-09", 1, ALFA.replace("Açaí", "Alfa"), ANA)
+    assert command("run") == 0
+
+    assert re.search(r"gold/df_resultado_final +version 2 +2025-09", printed("status"))
+    assert re.search("(?s)AÇAÍ LTDA.*false.*ALFA LTDA.*true", printed("company", "00000001"))
+    statement = f"SELECT razao_social, qtde_socios FROM {GOLD_TABLE} JOIN empresas USING (cnpj)"
+    output = str(tmp_path / "answer")
+    printed("sql", f"{statement} WHERE ativo", "--gold-month", "2025-08", "--output", output)
+    assert tuples(spark.read.parquet(output)) == [("ALFA LTDA", 2)]
+    assert f"{GOLD_TABLE}/batch=00000001-" in printed("unused", "--keep-versions", "1")
+    with_all_kept = printed("unused", "--keep-versions", "10").splitlines()
+    assert not [file for folder in with_all_kept for file in local(folder).rglob("*.parquet")]
+
+
 def test_queries_can_be_listed_and_saved(spark, odd_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "gold_summary" in capsys.readouterr().out

@@ -29,7 +29,8 @@ def test_spellings_within_two_edits(spark, count):
     names = set(variants(count, stems, count, "AB😀")) - {""}
     rows = [("shared", name) for name in names] + [("alone", "ANA MELO")]
     links = tuples(spelling_links(frame(spark, "documento_socio string, nome_socio string", rows)))
-    expected = {frozenset(pair) for pair in combinations(names, 2) if plain.edit_distance(*pair) <= 2}
+    pairs = combinations(names, 2)
+    expected = {frozenset(pair) for pair in pairs if plain.edit_distance(*pair) <= 2}
     assert {frozenset(end["nome_socio"] for end in link) for link in links} == expected
     assert {end["documento_socio"] for link in links for end in link} == {"shared"}
 

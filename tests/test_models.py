@@ -87,7 +87,8 @@ def test_segments_are_tight_and_settled(spark, data_dir):
     result = predictions.company_segments(spark, data_dir)
     measures = f"""
         SELECT cnpj, c.capital_social, versions, qtde_socios
-        FROM ({history_sql.HISTORY_CURRENT_STATE}) c JOIN ({gold_sql.GOLD_WIDE_TABLE}) USING (cnpj)"""
+        FROM ({history_sql.HISTORY_CURRENT_STATE}) c
+        JOIN ({gold_sql.GOLD_WIDE_TABLE}) USING (cnpj)"""
     assert_same_rows(result.drop("segment"), run_sql(data_dir, measures))
 
     rows = result.toPandas()
@@ -113,7 +114,8 @@ def test_planted_oddities_lead_the_audit_ranking(spark):
 
     keys = [f"{n:08d}" for n in range(100)]
     odd, accomplice = keys[:2]
-    history = [version(key) for key in keys] + [version(odd, "BETA", capital=1e7, start="2023-01-01")]
+    history = [version(key) for key in keys]
+    history.append(version(odd, "BETA", capital=1e7, start="2023-01-01"))
     months = ("2025-01", "2025-02")
     partners = [seat(key, "2", "ANA", "1", month) for key in keys for month in months]
     for owned, owner in ((odd, accomplice), (accomplice, odd)):

@@ -25,6 +25,11 @@ def ownership(data_dir):
     }
 
 
+def shortest_text(amount):
+    """The fewest digits that identify a 32-bit float, with at least one decimal."""
+    return np.format_float_positional(np.float32(amount), trim="0")
+
+
 def test_initial_history(spark, any_dir):
     cleaned = tuples(run_sql(any_dir, sql.CLEAN_COMPANIES))
     first = min(row[0] for row in cleaned)
@@ -33,7 +38,7 @@ def test_initial_history(spark, any_dir):
     assert_same_rows([row[:6] + row[7:] for row in versions], expected)
     for _, name, form, role, capital, size, digest, *_ in versions:
         if not capital or 0.001 <= abs(capital) < 1e7:
-            amount = None if capital is None else np.format_float_positional(np.float32(capital), trim="0")
+            amount = None if capital is None else shortest_text(capital)
             text = "||".join(str(v) for v in (name, form, role, amount, size) if v is not None)
             assert digest == hashlib.sha256(text.encode()).hexdigest()
 

@@ -1,14 +1,17 @@
 """Versioned tables, upserts, compaction, scratch space and the relational copy."""
 
+from itertools import pairwise
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from firmlake.session import session_settings
 from firmlake.storage import scratch
 from firmlake.storage.keyed import KeyedTable
-from firmlake.storage.layout import Compaction, compact
+from firmlake.storage.layout import Compaction, cluster, compact
 from firmlake.storage.relational import Database, flags_as_integers
 from firmlake.storage.table import MissingTableError, SchemaMismatchError
 from tests.helpers import assert_same_rows, frame, tuples
@@ -19,6 +22,10 @@ def rows(spark):
     return lambda *values: frame(spark, "k string, n int", values)
 
 
+def files_of(table) -> list[Path]:
+    return [Path(unquote(urlparse(address).path)) for address in table.read().inputFiles()]
+
+
 def test_a_table_that_was_never_written_cannot_be_read(lake):
     assert not lake.table("t").exists()
     with pytest.raises(MissingTableError):
@@ -55,6 +62,41 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(lake, rows):
     assert version.changed_since(1) == ["a/b=c: d", "gone"]
 
 
+def test_a_series_becomes_one_version_after_the_other(lake, rows):
+    table = lake.table("t")
+    series = table.stage_series(rows(("a", 1), ("c", 2), ("c", 3), ("z", 4)), "k", ["a", "b", "c"])
+    assert [batch.rows for batch in series] == [1, 0, 2] and not table.exists()
+    with pytest.raises(ValueError, match="needs version 1"):
+        table.replace_with(series[2])
+    for label, batch in zip("abc", series):
+        table.replace_with(batch, label=label)
+    assert [sorted(tuples(table.read(label))) for label in "abc"] == [[(1,)], [], [(2,), (3,)]]
+
+
+def test_only_folders_that_no_kept_version_needs_are_unused(lake, rows):
+    table = lake.table("t", "k")
+    first = table.replace(rows(("a", 1), ("b", 2)))
+    failed = table.stage(rows(("a", 3)))
+    table.replace_partitions(rows(("a", 4)), ["a"])
+    table.stage(rows(("a", 5)))
+    abandoned = f"{table.path}/{failed.folders[0].removesuffix('/k=a')}"
+    assert table.unused_folders(keep_versions=2) == [abandoned]
+    assert table.unused_folders(keep_versions=1) == [f"{table.path}/{first.folders[0]}", abandoned]
+
+
+def test_clustering_leaves_sorted_files_of_disjoint_keys_in_each_partition(spark, lake):
+    table = lake.table("t", "part")
+    data = spark.range(6000).select((F.col("id") % 2).alias("part"), F.xxhash64("id").alias("k"))
+    table.replace(data)
+    cluster(table, "k", target_bytes=10_000)
+    assert_same_rows(table.read(), data)
+    for part in ("part=0", "part=1"):
+        paths = [path for path in files_of(table) if path.parent.name == part]
+        files = sorted(pq.ParquetFile(path).read()["k"].to_pylist() for path in paths)
+        assert len(files) > 1
+        assert all(low < high for low, high in pairwise(key for keys in files for key in keys))
+
+
 def test_an_empty_table_keeps_its_schema(lake, rows):
     table = lake.table("t", "k")
     assert table.replace(rows()).rows_written == 0
@@ -90,11 +132,12 @@ def test_upserts_replace_whole_keys_and_ignore_replays(spark, tmp_path, rows, ma
 def test_compaction_fills_files_to_the_target_within_partitions(spark, lake):
     table, target = lake.table("t", "part"), 200_000
     payload = F.sha2(F.col("id").cast("string"), 256).alias("payload")
-    data = spark.range(0, 20_000, 1, 20).select((F.col("id") % 2).alias("part"), F.lit("hot"), payload)
+    part = (F.col("id") % 2).alias("part")
+    data = spark.range(0, 20_000, 1, 20).select(part, F.lit("hot"), payload)
     table.replace(data, label="2025-01")
     outcome = compact(table, target)
     version = table.latest()
-    sizes = [size for name in version.folders for size in table.folder.data_files(name).values()]
+    sizes = [path.stat().st_size for path in files_of(table)]
     assert outcome == Compaction(40, len(sizes)) and len(sizes) <= 20
     assert max(sizes) <= 1.1 * target
     assert version.label == "2025-01" and not version.changed_since(1)
@@ -104,8 +147,9 @@ def test_compaction_fills_files_to_the_target_within_partitions(spark, lake):
 
 
 def test_scratch_lies_in_the_shared_folder_of_the_session(spark, tmp_path, rows):
-    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with session_settings(spark, settings), session_settings(spark, {"spark.checkpoint.dir": tmp_path}):
+    unlocked = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    shared = {"spark.checkpoint.dir": tmp_path}
+    with session_settings(spark, unlocked), session_settings(spark, shared):
         kept, measured = scratch.materialize_measured(rows(("a", 1), ("b", 5)), most=F.max("n"))
     assert measured == {"rows": 2, "most": 5}
     assert all(tmp_path in Path(name.removeprefix("file:")).parents for name in kept.inputFiles())

@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from firmlake.cli import main
+from firmlake.plans.lake import Lake
 from firmlake.queries import feeds_sql, silver_sql
 from firmlake.schemas import COMPANIES, PARTNERS
 from firmlake.sources.tables import read_table
@@ -14,18 +17,18 @@ from firmlake.streaming import job as jobs
 from firmlake.streaming.companies import ContinuousHistory, LatestCompanies
 from firmlake.streaming.ingestion import QualityMonitor
 from firmlake.streaming.partners import GoldRefresh, NewMemberships, PartnerCompanyMatch
-from firmlake.streaming.replay import Feed, drain
+from firmlake.streaming.replay import Feed
 from firmlake.streaming.requests import RequestDesk
 from tests.helpers import assert_same_rows, run_sql
 
 JOBS = {
-    QualityMonitor: (["empresas", "socios"], feeds_sql.STREAM_QUALITY_WINDOWS),
-    LatestCompanies: (["empresas"], feeds_sql.STREAM_COMPANY_LATEST),
-    ContinuousHistory: (["empresas"], feeds_sql.STREAM_HISTORY_MERGE),
-    NewMemberships: (["socios"], feeds_sql.STREAM_PARTNER_DEDUP),
-    GoldRefresh: (["socios"], feeds_sql.STREAM_GOLD_REFRESH),
-    PartnerCompanyMatch: (["socios", "empresas"], feeds_sql.STREAM_PARTNER_COMPANY_MATCH),
-    RequestDesk: (["consultas"], feeds_sql.STREAM_LOOKUP_ANSWERS),
+    QualityMonitor: feeds_sql.STREAM_QUALITY_WINDOWS,
+    LatestCompanies: feeds_sql.STREAM_COMPANY_LATEST,
+    ContinuousHistory: feeds_sql.STREAM_HISTORY_MERGE,
+    NewMemberships: feeds_sql.STREAM_PARTNER_DEDUP,
+    GoldRefresh: feeds_sql.STREAM_GOLD_REFRESH,
+    PartnerCompanyMatch: feeds_sql.STREAM_PARTNER_COMPANY_MATCH,
+    RequestDesk: feeds_sql.STREAM_LOOKUP_ANSWERS,
 }
 
 
@@ -41,12 +44,11 @@ def forget_commit(root: Path, batch: int) -> None:
 @pytest.mark.parametrize("kind", JOBS)
 def test_result_survives_disorder_and_replays(spark, lake, odd_dir, monkeypatch, kind):
     monkeypatch.setattr(jobs, "COMPACT_EVERY", 3)
-    tables, statement = JOBS[kind]
     shuffled = F.timestamp_seconds((F.rand(5) * 1e6).cast("int"))
     arrival = F.col("data_processamento") if kind is NewMemberships else shuffled
     feeds = [
         Feed(read_table(spark, odd_dir, name).withColumn("arrival", arrival), "arrival", parts=4)
-        for name in tables
+        for name in kind.feeds
     ]
     history = read_table(spark, odd_dir, "empresas_historico")
     job = kind(lake, history) if kind in (GoldRefresh, RequestDesk) else kind(lake)
@@ -55,15 +57,46 @@ def test_result_survives_disorder_and_replays(spark, lake, odd_dir, monkeypatch,
     for part in range(4):
         for feed in feeds:
             feed.release(part)
-        drain(job, *(feed.stream().drop("arrival") for feed in feeds))
+        job.run(*(feed.stream().drop("arrival") for feed in feeds))
         if part in (0, 2):
             forget_commit(root, part)
 
-    assert_same_rows(job.result(), run_sql(odd_dir, statement))
+    assert_same_rows(job.result(), run_sql(odd_dir, JOBS[kind]))
     if kind is QualityMonitor:
-        rejects = {COMPANIES: silver_sql.COMPANIES_QUARANTINE, PARTNERS: silver_sql.PARTNERS_QUARANTINE}
+        rejects = {
+            COMPANIES: silver_sql.COMPANIES_QUARANTINE,
+            PARTNERS: silver_sql.PARTNERS_QUARANTINE,
+        }
         for entity, expected in rejects.items():
             assert_same_rows(lake.quarantine(entity).read(), run_sql(odd_dir, expected))
-    if "socios" in tables:
+    if "socios" in kind.feeds:
         everything = [pq.ParquetFile(path).read().to_pydict() for path in root.rglob("*.parquet")]
         assert not re.search(r"\d{5}123456", str(everything))
+
+
+def test_the_command_catches_up_with_an_inbox_and_resumes_from_state_on_disk(
+    spark, lake, odd_dir, tmp_path
+):
+    history = read_table(spark, odd_dir, "empresas_historico")
+    lake.history.start_from(history)
+    partners = pq.read_table(f"{odd_dir}/socios.parquet")
+    inbox = tmp_path / "inbox"
+    (inbox / "socios").mkdir(parents=True)
+    for number, rows in enumerate([partners[:400], partners[300:]]):
+        pq.write_table(rows, inbox / f"socios/{number}.parquet")
+        assert main(["stream", "gold", "--lake", lake.root, "--inbox", str(inbox)], spark) == 0
+    stored = GoldRefresh(Lake(spark, f"{lake.root}/streams/gold"), history).result()
+    assert_same_rows(stored, run_sql(odd_dir, feeds_sql.STREAM_GOLD_REFRESH))
+
+
+def test_a_running_job_ends_as_soon_as_one_of_its_queries_fails(spark, lake, odd_dir):
+    lake.quarantine(PARTNERS).replace(spark.range(1).withColumn("data_referencia", F.lit("wrong")))
+    feeds = [
+        Feed(read_table(spark, odd_dir, name), "data_processamento", parts=1)
+        for name in QualityMonitor.feeds
+    ]
+    for feed in feeds:
+        feed.release(0)
+    with pytest.raises(StreamingQueryException, match="SchemaMismatchError"):
+        QualityMonitor(lake).run(*(feed.stream() for feed in feeds), every="1 second")
+    assert not spark.streams.active
