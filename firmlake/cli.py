@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from firmlake import commands
 from firmlake.operators.summary import DEFAULT_TARGET
 from firmlake.plans.registry import LayerError
-from firmlake.queries.catalog import all_queries
+from firmlake.queries.catalog import all_queries, all_reports
 from firmlake.session import build_session
 from firmlake.storage.table import MissingTableError
 
@@ -19,22 +19,35 @@ log = logging.getLogger("firmlake")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command; the exit code is 0, or 1 if a layer failed or a table is missing."""
+    """Run one command; the exit code is 0, or 1 if a layer failed or its input is missing."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     if arguments.command == "queries":
-        for name, query in all_queries().items():
-            print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
+        print(_describe(arguments.name))
         return 0
     try:
         arguments.action(spark or build_session(dict(arguments.conf)), arguments)
-    except (LayerError, MissingTableError):
+    except (FileNotFoundError, MissingTableError) as error:
+        log.error("%s", error)
+        return 1
+    except LayerError:
         log.exception("%s has failed", arguments.command)
         return 1
     return 0
 
 
+def _describe(wanted: str | None) -> str:
+    """One query's whole description, or the first line of each."""
+    if wanted:
+        return inspect.getdoc(all_queries()[wanted])
+    reports = all_reports()
+    return "\n".join(
+        f"{'*' if name in reports else ' '} {name:33}{inspect.getdoc(query).splitlines()[0]}"
+        for name, query in all_queries().items()
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="firmlake", description=__doc__)
     parser.add_argument(
@@ -73,7 +86,10 @@ def _parser() -> argparse.ArgumentParser:
     command(commands.status, lake)
     command(commands.unused, lake).add_argument("--keep-versions", type=int, required=True)
 
-    choices.add_parser("queries", help="List the ready-made queries.")
+    listing = choices.add_parser("queries", help="List the ready-made queries; * marks reports.")
+    listing.add_argument("name", nargs="?", choices=all_queries(), metavar="name")
+    report = command(commands.report, lake, output)
+    report.add_argument("name", choices=all_reports(), metavar="name")
     query = command(commands.query, output)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data", required=True, help="a folder of the registry's Parquet tables")

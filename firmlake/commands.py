@@ -14,7 +14,7 @@ from firmlake.plans.gold import register_silver_views, run_gold
 from firmlake.plans.lake import Lake
 from firmlake.plans.raw import run_raw
 from firmlake.plans.registry import RunSettings, layer, run_registry, run_silver
-from firmlake.queries.catalog import all_queries
+from firmlake.queries.catalog import all_queries, all_reports
 from firmlake.schemas import GOLD_TABLE, KEY
 from firmlake.session import session_settings
 from firmlake.sources.archives import read_download_folder
@@ -96,6 +96,11 @@ def sql(spark: SparkSession, arguments: Namespace) -> None:
     _deliver(spark.sql(arguments.statement), arguments)
 
 
+def report(spark: SparkSession, arguments: Namespace) -> None:
+    """Run a ready-made report over the lake's bronze tables and history."""
+    _deliver(all_reports()[arguments.name](spark, Lake(spark, arguments.lake)), arguments)
+
+
 def company(spark: SparkSession, arguments: Namespace) -> None:
     """List the versions of one company."""
     _deliver(versions_of(Lake(spark, arguments.lake).history.read(), arguments.cnpj), arguments)

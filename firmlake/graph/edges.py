@@ -1,11 +1,21 @@
 """Small reshapings of edge tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.skew import skew_join
 
 
+def star_edges(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
+    """Edges from each group's smallest node to the others, which connect it without any pairs."""
+    hubs = members.groupBy(*group).agg(F.min(node).alias("src"), F.count("*").alias("members"))
+    # Neither side's size is known in advance, so neither may be broadcast.
+    spokes = skew_join(members, hubs.where("members > 1").hint("merge"), group)
+    return spokes.select("src", F.col(node).alias("dst")).where("src != dst").distinct()
+
+
 def endpoints(edges: DataFrame) -> DataFrame:
     """Every ``node`` that an edge touches, once."""
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()

@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 HOLD_OUT_ONE_IN = 5
 
-# These two bound the model, which every task gets a copy of, to 32 MB.
+# The commonest so many are learned. That bounds the model, which every task gets, to 32 MB.
 MAX_CLASSES = 256
 MAX_TOKENS = 16_384
 
@@ -43,9 +43,8 @@ def classify(
     if counts:
         classes = F.lit([row["label"] for row in counts])
         least_rows = min(_MIN_ROWS_PER_TOKEN, 1 + sum(row["count"] for row in counts) // 100)
-        model = _pipeline(least_rows).fit(
-            training.withColumn("class", F.array_position(classes, F.col("label")) - 1)
-        )
+        numbered = training.withColumn("class", F.array_position(classes, F.col("label")) - 1)
+        model = _pipeline(least_rows).fit(numbered.where(F.col("class") >= 0))
         predicted = classes[F.col("prediction").cast("int")]
         confidence = F.array_max(vector_to_array("probability"))
         examples = model.transform(examples)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from firmlake.functions.attributes import attributes, changed_fields, joined_attributes, names_where
 from firmlake.functions.documents import is_masked, masks_nines
 from firmlake.operators.cleaning import RAW_DOCUMENT, normalise_companies, normalise_partners
+from firmlake.operators.skew import in_shared_groups
 from firmlake.operators.snapshots import month_at, month_by_month, months_of
 from firmlake.operators.validation import accepted
 from firmlake.schemas import (
@@ -25,7 +26,7 @@ def conflicting_duplicates(companies: DataFrame) -> DataFrame:
     # Inside a struct a null is a value like any other, which min and max don't skip.
     varies = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in COMPANY_ATTRIBUTES}
     return (
-        normalise_companies(companies)
+        in_shared_groups(normalise_companies(companies), [KEY, MONTH])
         .groupBy(KEY, MONTH, *COMPANY_ATTRIBUTES)
         .count()
         .groupBy(KEY, MONTH)
@@ -46,7 +47,7 @@ def mask_collisions(partners: DataFrame) -> DataFrame:
     """
     foreign = F.col("is_estrangeiro")
     return (
-        normalise_partners(partners)
+        in_shared_groups(normalise_partners(partners), [KEY, MONTH, "documento_socio"])
         .groupBy(*MEMBERSHIP, MONTH, RAW_DOCUMENT, foreign)
         .count()
         .groupBy(MONTH, *MEMBERSHIP)

@@ -16,6 +16,7 @@ from firmlake.functions.dates import month_start
 from firmlake.operators.skew import skew_join
 from firmlake.operators.snapshots import months_of
 from firmlake.schemas import COMPANY_ATTRIBUTES, HISTORY_COLUMNS, KEY, MONTH, VALIDITY
+from firmlake.storage.scratch import materialize
 
 HASH = "hash_chave"
 STORED_COLUMNS = (KEY, *COMPANY_ATTRIBUTES, HASH, *VALIDITY)
@@ -51,25 +52,55 @@ def open_versions(companies: DataFrame, instant: Column) -> DataFrame:
 
 
 def merge_effects(
-    active: DataFrame, companies: DataFrame, instant: Column, rules: MergeRules = DEFAULT_MERGE
+    active: DataFrame,
+    companies: DataFrame,
+    instant: Column,
+    rules: MergeRules = DEFAULT_MERGE,
+    crowded: bool = False,
 ) -> DataFrame:
     """Every active version and every row of one snapshot, with the ``effect`` of merging on it.
 
     All rows but those marked :data:`ALREADY_ACTIVE` take the place of ``active``. Versions closed
     earlier play no part, so the cost of a merge doesn't grow with the age of the history.
+
+    ``crowded`` says that some company has more active versions than one task should take. That
+    changes the plan but not the result.
     """
-    incoming = open_versions(companies, instant)
     content = attributes() if rules.exact else F.col(HASH)
+    old, new = (
+        rows.select(*STORED_COLUMNS, content.alias("content"), F.lit(is_new).alias("is_new"))
+        for rows, is_new in ((active, False), (open_versions(companies, instant), True))
+    )
+    compared = _compare_by_joins(old, new) if crowded else _compare_by_window(old, new)
+
+    is_old, agrees = ~F.col("is_new"), F.col("agrees")
+    closes = is_old & F.coalesce(~agrees, F.lit(rules.close_missing))
+    effect = F.when(closes, CLOSED).when(is_old, KEPT).when(agrees, ALREADY_ACTIVE).otherwise(ADDED)
+    return _close(compared, F.when(closes, instant)).select(*STORED_COLUMNS, effect.alias("effect"))
+
 
-    compared = skew_join(active, incoming.select(KEY, content.alias("offered")), [KEY], "left")
-    closes = F.coalesce(F.col("offered") != content, F.lit(rules.close_missing))
-    old = _close(compared, F.when(closes, instant)).select(
-        *STORED_COLUMNS, F.when(closes, CLOSED).otherwise(KEPT).alias("effect")
+def _compare_by_window(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Both sides' rows, each with whether a row of the other ``agrees``; null if there is none."""
+    company, is_new, content = Window.partitionBy(KEY), F.col("is_new"), F.col("content")
+    offered = F.max(F.when(is_new, content)).over(company)
+    held = F.when(is_new, F.bool_or("agrees").over(company))
+    return (
+        old.union(new)
+        .withColumn("agrees", F.when(~is_new, content == offered))
+        .withColumn("agrees", F.coalesce("agrees", held))
     )
 
-    held = active.select(KEY, content.alias("content"), F.lit(ALREADY_ACTIVE).alias("effect"))
-    new = incoming.withColumn("content", content).join(held.distinct(), [KEY, "content"], "left")
-    return old.union(new.select(*STORED_COLUMNS, F.coalesce("effect", F.lit(ADDED))))
+
+def _compare_by_joins(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The same verdicts with two more shuffles, none of which gathers a company's versions."""
+    offered = new.select(KEY, F.col("content").alias("offered"))
+    held = old.select(KEY, "content").distinct().withColumn("agrees", F.lit(True))
+    return (
+        skew_join(old, offered, [KEY], "left")
+        .withColumn("agrees", F.col("content") == F.col("offered"))
+        .drop("offered")
+        .unionByName(new.join(held, [KEY, "content"], "left"))
+    )
 
 
 def history_from_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -83,7 +114,7 @@ def merge_snapshots(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     After a company's first month its active versions agree with that month. So from then on only
     the snapshots matter, and the history has to be compared with the first month alone.
     """
-    runs = _runs(snapshots)
+    runs = materialize(_runs(snapshots))
     active = history.where("ativo")
 
     first = runs.where("is_first").select(KEY, F.struct(HASH, *VALIDITY).alias("first"))

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.history_reads import valid_at
-from firmlake.operators.sequences import Sequences, long_keys
-from firmlake.operators.skew import skew_join
+from firmlake.operators.sequences import Sequences
+from firmlake.operators.skew import long_keys, skew_join
 from firmlake.schemas import KEY
 from firmlake.storage.scratch import materialize
 

@@ -78,10 +78,11 @@ def tenure_spells(partners: DataFrame, months: Sequence[str]) -> DataFrame:
 def portfolios(partners: DataFrame, companies: DataFrame) -> DataFrame:
     """Per month, the persons who sit in several companies, and what these companies amount to."""
     company = [KEY, MONTH]
+    partners = materialize(partners.select(MONTH, *MEMBERSHIP))
     capital = companies.select(*company, "capital_social", F.lit(True).alias("known"))
     facts = partners.groupBy(*company).count().join(capital, company, "left")
     return (
-        skew_join(people(partners), facts, company)
+        skew_join(in_shared_groups(people(partners), [*PERSON, MONTH]), facts, company)
         .groupBy(MONTH, *PERSON)
         .agg(
             F.count("*").alias("companies"),

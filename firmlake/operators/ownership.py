@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.documents import is_foreign, owner_key
 from firmlake.graph.components import connected_components, strong_components
-from firmlake.graph.edges import from_both_ends, with_end_values
+from firmlake.graph.edges import from_both_ends, star_edges, with_end_values
 from firmlake.graph.rank import page_rank
 from firmlake.graph.reachability import all_origins, nearest_origins
 from firmlake.operators.cleaning import normalise_partners
@@ -43,11 +43,8 @@ def find_economic_groups(partners: DataFrame) -> DataFrame:
     A group goes by its smallest key, and a company without links is a group of one.
     """
     person = [*PERSON, MONTH]
-    seats = people(normalise_partners(partners)).select(*person, _company().alias("dst"))
-    seats = materialize(in_shared_groups(seats, person))
-    # Linking a person's companies to one of them connects them all with no pairs.
-    anchors = seats.groupBy(*person).agg(F.min("dst").alias("src"))
-    through_people = skew_join(seats, anchors, person).select("src", "dst").where("src != dst")
+    seats = people(normalise_partners(partners)).select(*person, _company().alias("node"))
+    through_people = star_edges(materialize(in_shared_groups(seats, person)), person, "node")
     linked = connected_components(ownership_edges(partners).union(through_people))
     groups = linked.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("n"))
 
@@ -68,7 +65,9 @@ def find_ultimate_owners(partners: DataFrame) -> DataFrame:
     edges = materialize(ownership_edges(partners))
     nodes = from_both_ends(edges).groupBy("node").agg(F.bool_and("outgoing").alias("is_top"))
     reached = all_origins(edges, nodes.where("is_top").withColumn("origin", F.col("node")))
-    return skew_join(reached, nodes.where("NOT is_top"), ["node"], "right").select(
+    unreached = nodes.select("node").join(reached.select("node").distinct(), "node", "anti")
+    owned = reached.where("steps > 0").unionByName(unreached, allowMissingColumns=True)
+    return owned.select(
         *_month_and_key(),
         key_of(F.col("origin")).alias("owner_cnpj"),
         F.col("steps").cast("int").alias("distance"),

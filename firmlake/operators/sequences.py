@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.operators.skew import skew_join
+from firmlake.operators.skew import long_keys, skew_join
 from firmlake.storage.scratch import materialize
 
 ROWS_PER_SLICE = 100_000
@@ -25,12 +25,6 @@ _SEED = "_seed"
 Total = tuple[Callable[[str], Column], Column]
 
 
-def long_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """The keys that have more than ``limit`` rows, with their ``count``; None if there is none."""
-    found = rows.groupBy(*keys).count().where(F.col("count") > limit)
-    return None if found.isEmpty() else materialize(found)
-
-
 def _find_slices(rows: DataFrame, order: str, slices: int) -> DataFrame:
     """Replace the ascending array ``_cuts`` by how many of them lie before a row, by bisection."""
     passed = F.col(_SLICE)

@@ -27,8 +27,14 @@ def skew_join(
     return routed.join(lookup.withColumn(_ROUTE, route), [_ROUTE, *keys], how).drop(_ROUTE)
 
 
+def long_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys that have more than ``limit`` rows, with their ``count``; None if there is none."""
+    found = rows.groupBy(*keys).count().where(F.col("count") > limit)
+    return None if found.isEmpty() else materialize(found)
+
+
 def in_shared_groups(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The rows that may have company in their group, with an upper bound ``group_size``.
+    """The rows that may not be alone in their group, with an upper bound ``group_size``.
 
     Groups are counted by their 64-bit hash, which is far less to shuffle than names are. In the
     rare collision two groups count as one, so a lone row may stay but a shared one never goes.
@@ -39,6 +45,11 @@ def in_shared_groups(members: DataFrame, group: Sequence[str]) -> DataFrame:
     return hashed.join(shared, "_group").drop("_group")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to multiply. Adaptive execution would leave them in one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def tiled_pairs(
     members: DataFrame, group: Sequence[str], member: str, tile_side: int = TILE_SIDE
 ) -> DataFrame:
@@ -53,7 +64,6 @@ def tiled_pairs(
     left = members.select(*group, own.alias("x"), every.alias("y"), F.col(member).alias("a"))
     right = members.select(*group, every.alias("x"), own.alias("y"), F.col(member).alias("b"))
     tile = [*group, "x", "y"]
-    # Tiles are small going in and large coming out; a stated count keeps them from being coalesced.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    paired = left.repartition(tasks, *tile).join(right, tile)
+    # The optimiser doesn't see how many rows the tiles add, and might broadcast them.
+    paired = spread(left, *tile).join(right.hint("merge"), tile)
     return paired.where(F.col("a") < F.col("b")).drop("x", "y")

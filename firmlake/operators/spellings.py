@@ -1,19 +1,29 @@
 """Recognising one person behind several spellings of a name."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.graph.components import connected_components
+from firmlake.graph.edges import star_edges, with_end_values
 from firmlake.operators.memberships import people
-from firmlake.operators.skew import in_shared_groups, skew_join
+from firmlake.operators.skew import in_shared_groups, long_keys, skew_join, spread
 from firmlake.schemas import KEY
-from firmlake.storage.scratch import materialize
+from firmlake.storage.scratch import materialize, materialize_measured
 
 MAX_EDITS = 2
 
+# More names than this with one signature are linked without being compared.
+NAMES_PER_SIGNATURE = 500
+
+# Up to this many names under a document are told apart by their length alone.
+_FEW_NAMES = 16
+
 # How two edits can move the text after them in the longer of two names: by how much between the
 # edits, and by how much after the second. Moves to the left are these seen from the other name.
 _SHIFTS = ((0, 0), (1, 0), (0, 1), (1, 1), (1, 2))
+_UNSHIFTED = _SHIFTS[:1]
 
 _DOCUMENT, _NAME = "documento_socio", "nome_socio"
 
@@ -48,50 +58,97 @@ def resolve_people(partners: DataFrame) -> DataFrame:
 
 
 def spelling_links(names: DataFrame) -> DataFrame:
-    """All pairs of distinct names under one document that are at most two edits apart.
+    """Edges that connect exactly the names under one document that chains of two edits connect.
+
+    Only names with a signature in common are compared. Where too many share one, as numbered
+    placeholder names do, they are linked through wildcard patterns instead, which takes more work
+    for each name but none for each pair.
+    """
+    names, measured = materialize_measured(
+        in_shared_groups(names, [_DOCUMENT]),
+        may_crowd=F.bool_or(F.col("group_size") > NAMES_PER_SIGNATURE),
+    )
+    crowded = None
+    if measured["may_crowd"]:
+        crowded = long_keys(_signatures(names, _UNSHIFTED), ["signature"], NAMES_PER_SIGNATURE)
+    if crowded is None:
+        return _link_by_comparing(names, names)
+
+    in_crowds = skew_join(_signatures(names, _SHIFTS), crowded, ["signature"], "semi")
+    lookalikes = materialize(
+        in_crowds.select("spelling.*").distinct().withColumn("id", F.monotonically_increasing_id())
+    )
+    alike, others = (names.join(lookalikes, [_DOCUMENT, _NAME], how) for how in ("semi", "anti"))
+    compared = _link_by_comparing(others, names).union(_link_by_comparing(alike, others))
+    return compared.union(_link_by_wildcards(lookalikes))
 
-    Names aren't compared each with each. As in Pass-Join (Li, Deng, Wang and Feng, VLDB 2011), a
-    name is cut into segments. Two edits touch at most two of them, so a near name has all the
-    others unchanged, at known places. Each choice of two segments to leave out gives a signature,
-    and only names with a signature in common are compared. A document with many names, such as a
-    placeholder, gets more and thus shorter segments, so that less of a name is left out.
+
+def _signatures(names: DataFrame, shifts: Sequence[tuple[int, int]]) -> DataFrame:
+    """Each ``spelling`` with the ``signature`` values of which a near name must have one.
+
+    As in Pass-Join (Li, Deng, Wang and Feng, VLDB 2011), a name is cut into segments. Two edits
+    touch at most two of them, so a near name has all the others unchanged, at known places. Each
+    choice of two segments to leave out gives a signature. A document with many names gets more and
+    thus shorter segments, so that less of a name is left out.
     """
-    segments = F.col("segments")
-    length = F.length(_NAME) - F.col("shift")[1]
+    segments, first, second, shift = map(F.col, ("segments", "first", "second", "shift"))
+    length, zero = F.length(_NAME) - shift[1], F.lit(0)
 
     def cut(segment: Column) -> Column:
         return F.floor(segment * length / segments)
 
-    def text(start: Column, end: Column, shift: Column) -> Column:
-        return F.substr(_NAME, cut(start) + shift + 1, cut(end) - cut(start))
+    def text(start: Column, end: Column, moved_by: Column) -> Column:
+        return F.substr(_NAME, cut(start) + moved_by + 1, cut(end) - cut(start))
 
-    first, second, zero = F.col("first"), F.col("second"), F.lit(0)
     signature = F.xxhash64(
         _DOCUMENT,
         length,
         first,
         second,
         text(zero, first, zero),
-        text(first + 1, second, F.col("shift")[0]),
-        text(second + 1, segments, F.col("shift")[1]),
+        text(first + 1, second, shift[0]),
+        text(second + 1, segments, shift[1]),
     )
-    choices = (
-        materialize(in_shared_groups(names, [_DOCUMENT]))
-        .withColumn("segments", 3 + F.floor(F.log(100.0, "group_size")))
+    for_many = 3 + F.floor(F.log(100.0, "group_size"))
+    return (
+        names.withColumn("segments", F.when(names.group_size > _FEW_NAMES, for_many).otherwise(2))
         .withColumn("second", F.explode(F.sequence(F.lit(1), segments - 1)))
         .withColumn("first", F.explode(F.sequence(zero, second - 1)))
+        .withColumn("shift", F.explode(F.lit([list(pair) for pair in shifts])))
+        .select(signature.alias("signature"), F.struct(_DOCUMENT, _NAME).alias("spelling"))
     )
 
-    def signed(shifts: tuple[tuple[int, int], ...], end: str) -> DataFrame:
-        shifted = choices.withColumn("shift", F.explode(F.lit([list(pair) for pair in shifts])))
-        return shifted.select(signature.alias("signature"), F.struct(_DOCUMENT, _NAME).alias(end))
 
-    shorter, longer = F.col("src"), F.col("dst")
+def _link_by_comparing(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+    src, dst = F.col("src"), F.col("dst")
+    # The optimiser doesn't see how many rows the signatures add, and might broadcast them.
     return (
-        signed(_SHIFTS[:1], "src")
-        .join(signed(_SHIFTS, "dst").hint("merge"), "signature")
-        .where((shorter[_DOCUMENT] == longer[_DOCUMENT]) & (shorter[_NAME] != longer[_NAME]))
-        .where(F.levenshtein(shorter[_NAME], longer[_NAME], MAX_EDITS) >= 0)
+        _signatures(shorter, _UNSHIFTED)
+        .toDF("signature", "src")
+        .join(_signatures(longer, _SHIFTS).toDF("signature", "dst").hint("merge"), "signature")
+        .where((src[_DOCUMENT] == dst[_DOCUMENT]) & (src[_NAME] != dst[_NAME]))
+        .where(F.levenshtein(src[_NAME], dst[_NAME], MAX_EDITS) >= 0)
         .select("src", "dst")
         .distinct()
     )
+
+
+def _link_by_wildcards(names: DataFrame) -> DataFrame:
+    """Link the names that fit one pattern with two wildcards, each for one character or none.
+
+    Names are within two edits exactly if they fit such a pattern, so nothing is left to check. A
+    name has hundreds of patterns, so these travel as a 128-bit hash and the name as its ``id``.
+    """
+    patterns = spread(names, "id").withColumn("rest", F.col(_NAME))
+    # An even spot lies between two characters and an odd one on a character.
+    spot = F.col("spot")
+    for piece in ("start", "middle"):
+        spots = F.explode(F.sequence(F.lit(0), 2 * F.length("rest")))
+        before, after = F.left("rest", F.floor(spot / 2)), F.substr("rest", F.ceil(spot / 2) + 1)
+        patterns = patterns.withColumn("spot", spots).withColumns({piece: before, "rest": after})
+    halves = ["high", "low"]
+    hashes = [F.xxhash64(F.lit(h), _DOCUMENT, "start", "middle", "rest").alias(h) for h in halves]
+    edges = star_edges(patterns.select("id", *hashes), halves, "id")
+    spellings = names.select(F.col("id").alias("node"), F.struct(_DOCUMENT, _NAME).alias("name"))
+    named = with_end_values(edges, spellings, "name")
+    return named.select(F.col("src_name").alias("src"), F.col("dst_name").alias("dst"))

@@ -12,14 +12,19 @@ from firmlake.functions.dates import month_start
 from firmlake.operators import history_merge as merging
 from firmlake.operators import history_repair as repairing
 from firmlake.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_companies
-from firmlake.operators.skew import skew_join
+from firmlake.operators.skew import long_keys, skew_join
 from firmlake.operators.snapshots import months_of
 from firmlake.schemas import HISTORY_COLUMNS, KEY, MONTH
 from firmlake.storage.scratch import materialize
-from firmlake.storage.table import Table, Version
+from firmlake.storage.table import Batch, Table, Version
 
 log = logging.getLogger(__name__)
 
+# A history is crowded if a company has more active versions than this. Only damage that comes in
+# from outside can make it so, never a merge, so the table's notes remember the finding.
+MOST_ACTIVE_VERSIONS = 10_000
+_CROWDED = "crowded"
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -55,28 +60,31 @@ class HistoryStore:
 
     def start_from(self, history: DataFrame) -> None:
         """Take over a history that was kept elsewhere."""
-        self.table.replace(merging.with_change_hash(history), label="")
+        self.table.replace(merging.with_change_hash(history), label="", notes=_crowding(history))
 
     def merge(
-        self,
-        companies: DataFrame,
-        month: str,
-        rules: merging.MergeRules = merging.DEFAULT_MERGE,
-        notes: dict[str, Any] | None = None,
+        self, companies: DataFrame, month: str, rules: merging.MergeRules = merging.DEFAULT_MERGE
     ) -> MergeReport:
         """Merge one month's cleaned snapshot, creating the history if none is stored."""
+        batch, report = self.stage_merge(companies, month, rules)
+        self.commit_merge(batch, month)
+        log.info("merged %s: %d versions closed, %d added", month, report.closed, report.added)
+        return report
+
+    def stage_merge(
+        self, companies: DataFrame, month: str, rules: merging.MergeRules
+    ) -> tuple[Batch, MergeReport]:
+        """Write the outcome of a merge, which nobody sees before :meth:`commit_merge`."""
         latest = self.table.latest()
         if month < latest.label:
             raise ValueError(f"{latest.label} is merged already; rewind before merging {month}")
         instant = month_start(F.lit(month))
         if not latest.columns:
-            first = merging.open_versions(companies, instant)
-            added = self.table.replace(first, label=month, notes=notes).rows_written
-            return MergeReport(companies=added, closed=0, added=added)
+            batch = self.table.stage(merging.open_versions(companies, instant))
+            return batch, MergeReport(companies=batch.rows, closed=0, added=batch.rows)
 
         effect, counts = F.col("effect"), Observation()
-        active = self.table.read_version(latest).where("ativo")
-        effects = merging.merge_effects(active, companies, instant, rules).observe(
+        effects = self.preview(companies, month, rules).observe(
             counts,
             F.count_if(effect.isin(merging.ADDED, merging.ALREADY_ACTIVE)).alias("companies"),
             F.count_if(effect == merging.CLOSED).alias("closed"),
@@ -85,13 +93,26 @@ class HistoryStore:
         # When a month is merged again with other values, what it had opened was never valid.
         superseded = (effect == merging.CLOSED) & (F.col("data_inicio") == instant)
         versions = effects.where((effect != merging.ALREADY_ACTIVE) & ~superseded).drop("effect")
-        self.table.replace_partitions(versions, ["true"], label=month, notes=notes)
-        report = MergeReport(**counts.get)
-        log.info("merged %s: %d versions closed, %d added", month, report.closed, report.added)
-        return report
+        self.table.check_columns(versions)
+        batch = self.table.stage(versions)
+        return batch, MergeReport(**counts.get)
+
+    def commit_merge(self, batch: Batch, month: str, notes: dict[str, Any] | None = None) -> None:
+        """Put a staged merge in place of the active versions."""
+        active = self.table.latest().folders_of(["true"])
+        self.table.commit(batch, dropping=active, label=month, notes=notes)
+
+    def preview(
+        self, companies: DataFrame, month: str, rules: merging.MergeRules = merging.DEFAULT_MERGE
+    ) -> DataFrame:
+        """The active versions and a snapshot's rows, each with the ``effect`` of a merge on it."""
+        latest = self.table.latest()
+        active = self.table.read_version(latest).where("ativo")
+        crowded = latest.notes.get(_CROWDED, False)
+        return merging.merge_effects(active, companies, month_start(F.lit(month)), rules, crowded)
 
     def catch_up(self, snapshots: DataFrame) -> None:
-        """Merge many new months of cleaned snapshots at once, storing only the final history."""
+        """Merge many new months at once, by the default rules, storing only the final history."""
         latest = self.table.latest()
         pending = snapshots.where(F.col(MONTH) > latest.label)
         if months := months_of(pending):
@@ -108,7 +129,8 @@ class HistoryStore:
         """Correct the history for ``late`` rows of merged months, and return the corrections.
 
         ``bronze`` holds all rows of the merged months, late ones included. Only the companies that
-        have late rows are merged anew.
+        have late rows are merged anew, by the default merge rules. A history kept by other rules
+        needs :meth:`rewind` instead.
         """
         affected = materialize(late.select(KEY).distinct())
 
@@ -123,7 +145,8 @@ class HistoryStore:
 
     def repair(self) -> None:
         """Store the history without gaps, overlaps, needless versions and double active rows."""
-        self.table.replace(merging.with_change_hash(repairing.repair_history(self.read())))
+        repaired = merging.with_change_hash(repairing.repair_history(self.read()))
+        self.table.replace(repaired, notes={_CROWDED: False})
 
     def roll_back(self, moment: datetime) -> RollbackReport:
         """Store the history as it was at a moment, after which later months can be merged anew."""
@@ -134,7 +157,8 @@ class HistoryStore:
             F.count_if(repairing.closed_after(moment)).alias("reopened"),
         )
         label = min(self.table.latest().label, f"{moment.astimezone(UTC):%Y-%m}")
-        self.table.replace(repairing.roll_back(observed, moment), label=label)
+        notes = _crowding(repairing.roll_back(self.read(), moment))
+        self.table.replace(repairing.roll_back(observed, moment), label=label, notes=notes)
         report = RollbackReport(**counts.get)
         log.info("rolled back: %d versions removed, %d reopened", report.removed, report.reopened)
         return report
@@ -146,3 +170,7 @@ class HistoryStore:
         if not version.columns:
             return merging.history_from_snapshots(snapshots)
         return merging.merge_snapshots(self.table.read_version(version), snapshots)
+
+
+def _crowding(history: DataFrame) -> dict[str, bool]:
+    return {_CROWDED: long_keys(history.where("ativo"), [KEY], MOST_ACTIVE_VERSIONS) is not None}

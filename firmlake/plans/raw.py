@@ -1,8 +1,9 @@
 """The raw layer: unpack downloaded archives and write a manifest for every delivery."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from firmlake.operators.deliveries import delivery_outcomes
@@ -12,6 +13,8 @@ from firmlake.sources.archives import inspect_archives
 from firmlake.sources.landing import MANIFEST_NAME, delivery_folder, writing_files
 from firmlake.sources.manifests import build_manifests
 
+log = logging.getLogger(__name__)
+
 
 def run_raw(lake: Lake, archives: DataFrame, source_url: str | None = None) -> list[str]:
     """Unpack and record every month whose archives are new to the lake; return those months.
@@ -52,7 +55,11 @@ def record_deliveries(
     )
     manifests = written.where("is_last").drop("is_last", "piece")
     deliveries = manifests.join(delivery_outcomes(inspected), [MONTH, "entrega_id"])
+    counts = Observation()
+    deliveries = deliveries.observe(counts, F.count("stopped_at").alias("stopped"))
     lake.deliveries.replace_partitions(deliveries, months, notes=fingerprints)
+    if stopped := counts.get["stopped"]:
+        log.warning("%d deliveries are stopped; %s has the causes", stopped, lake.deliveries.path)
 
 
 def _month_folder(lake: Lake) -> Column:

@@ -1,8 +1,7 @@
 """The silver layer: quarantine, clean, merge the company history and replace the partners."""
 
 import logging
-import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, fields
 from functools import partial
 from typing import Any
@@ -22,7 +21,7 @@ from firmlake.operators.snapshots import snapshot
 from firmlake.operators.validation import is_rejected, rejected
 from firmlake.plans.bronze import SOURCE_VERSION
 from firmlake.plans.lake import Lake
-from firmlake.schemas import COMPANIES, ENTITIES, MONTH, PARTNERS, Entity
+from firmlake.schemas import COMPANIES, ENTITIES, MONTH, PARTNERS, Entity, is_month
 from firmlake.session import concurrently
 from firmlake.storage.layout import compact
 from firmlake.storage.table import Table, Version
@@ -60,6 +59,10 @@ class _Intake:
         duplicates = read - refused - kept
         return MonthReport(self.entity.name, month, read, refused, duplicates, kept, *versions)
 
+    def notes_with(self, report: MonthReport) -> dict[str, Any]:
+        """A month's report is committed along with its rows, so that no crash can lose it."""
+        return {**self.notes, report.data_referencia: asdict(report)}
+
 
 @dataclass(frozen=True)
 class SilverLayer:
@@ -70,14 +73,12 @@ class SilverLayer:
     merging: MergeRules = DEFAULT_MERGE
 
     def run(self, bronze: Mapping[Entity, DataFrame] | None = None) -> list[MonthReport]:
-        """Do all :meth:`steps`, and add those that succeed to the lake's account of silver runs."""
+        """Do all :meth:`steps`, and bring the lake's account of silver runs up to date."""
         reports = []
-        try:
-            for report in self.steps(bronze):
-                log.info("%s", report)
-                reports.append(report)
-        finally:
-            self._record(reports)
+        for report in self.steps(bronze):
+            log.info("%s", report)
+            reports.append(report)
+        self._store_account()
         return reports
 
     def steps(self, bronze: Mapping[Entity, DataFrame] | None = None) -> Iterator[MonthReport]:
@@ -123,25 +124,31 @@ class SilverLayer:
         return _Intake(entity, rows, counts, notes)
 
     def _merge_companies(self, intake: _Intake) -> Iterator[MonthReport]:
+        history, cleaned = self.lake.history, clean_companies(intake.rows, self.cleaning)
         for month in intake.counts:
-            companies = clean_companies(snapshot(intake.rows, month), self.cleaning)
-            merge = self.lake.history.merge(companies, month, self.merging, intake.notes)
-            yield intake.report(month, merge.companies, merge.closed, merge.added)
+            companies = snapshot(cleaned, month)
+            batch, merge = history.stage_merge(companies, month, self.merging)
+            report = intake.report(month, merge.companies, merge.closed, merge.added)
+            history.commit_merge(batch, month, intake.notes_with(report))
+            yield report
 
     def _replace_partners(self, intake: _Intake) -> Iterator[MonthReport]:
         # No month depends on the one before, so a backlog is cleaned and written in one pass.
         table, months = self.lake.partners, list(intake.counts)
         batches = table.stage_series(clean_partners(intake.rows, self.cleaning), MONTH, months)
         for month, batch in zip(months, batches):
-            table.replace_with(batch, label=month, notes=intake.notes)
-            yield intake.report(month, batch.rows)
+            report = intake.report(month, batch.rows)
+            table.replace_with(batch, label=month, notes=intake.notes_with(report))
+            yield report
 
-    def _record(self, reports: Sequence[MonthReport]) -> None:
+    def _store_account(self) -> None:
+        notes = (table.latest().notes for table in self._tables().values())
+        reports = [value for noted in notes for name, value in noted.items() if is_month(name)]
         schema = pa.schema(
             (item.name, "string" if item.type is str else "int64") for item in fields(MonthReport)
         )
-        account = pa.Table.from_pylist([asdict(report) for report in reports], schema)
-        self.lake.silver_runs.append(self.lake.spark.createDataFrame(account))
+        account = self.lake.spark.createDataFrame(pa.Table.from_pylist(reports, schema))
+        self.lake.silver_runs.replace(account)
 
 
 def _months_to_process(bronze: Version, silver: Version) -> list[str]:
@@ -149,7 +156,6 @@ def _months_to_process(bronze: Version, silver: Version) -> list[str]:
 
     Rows whose manifest named no proper month can't be placed in time and stay in bronze.
     """
-    is_month = re.compile(r"\d{4}-(0[1-9]|1[0-2])").fullmatch
     months = list(filter(is_month, bronze.partitions))
     reloaded = filter(is_month, bronze.changed_since(silver.notes.get(SOURCE_VERSION, 0)))
     due = [*reloaded, *(month for month in months if month > silver.label)]

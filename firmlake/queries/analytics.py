@@ -6,56 +6,85 @@ from firmlake.operators import estimates, memberships, trends
 from firmlake.operators.cleaning import clean_companies, distinct_partners, normalise_partners
 from firmlake.operators.history_reads import active_companies
 from firmlake.operators.snapshots import months_of
+from firmlake.queries.common import Source, read_input
 from firmlake.schemas import KEY
-from firmlake.sources.tables import read_table
 
 
-def companies_monthly_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registered companies and their capital at the end of each month, by size class."""
-    return trends.monthly_stock(read_table(spark, data_dir, "empresas_historico"))
+def companies_monthly_stock(spark: SparkSession, data: Source) -> DataFrame:
+    """Registered companies and their capital at the end of each month, by size class.
 
+    Covers every month from the history's first change to its last, also those without any.
+    """
+    return trends.monthly_stock(read_input(spark, data, "empresas_historico"))
 
-def size_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How companies move between size classes each year."""
-    return trends.size_transitions(read_table(spark, data_dir, "empresas_historico"))
 
+def size_transition_matrix(spark: SparkSession, data: Source) -> DataFrame:
+    """How companies move between size classes each year.
 
-def top_capital_increases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's hundred largest increases in share capital."""
-    return trends.largest_capital_increases(read_table(spark, data_dir, "empresas_historico"))
+    One row per year and pair of classes. The shares of the moves out of one class add up to 1.
+    """
+    return trends.size_transitions(read_input(spark, data, "empresas_historico"))
 
 
-def partner_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many partners joined, left and stayed in each company from one snapshot to the next."""
-    partners = read_table(spark, data_dir, "socios")
+def top_capital_increases(spark: SparkSession, data: Source) -> DataFrame:
+    """Each year's hundred largest increases in share capital.
+
+    The top of this list holds both the real events and the misplaced decimal points.
+    """
+    return trends.largest_capital_increases(read_input(spark, data, "empresas_historico"))
+
+
+def partner_turnover(spark: SparkSession, data: Source) -> DataFrame:
+    """How many partners joined, left and stayed in each company from one snapshot to the next.
+
+    One row per month and company in which anything happened, a change of role included.
+    """
+    partners = read_input(spark, data, "socios")
     return memberships.turnover(normalise_partners(partners), months_of(partners))
 
 
-def partner_tenure_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unbroken period that a partner spent in a company."""
-    partners = read_table(spark, data_dir, "socios")
+def partner_tenure_spells(spark: SparkSession, data: Source) -> DataFrame:
+    """Each unbroken period that a partner spent in a company.
+
+    Silver keeps only the newest partners, so their history is derived from bronze. A partner who
+    misses one snapshot starts a new period.
+    """
+    partners = read_input(spark, data, "socios")
     return memberships.tenure_spells(normalise_partners(partners), months_of(partners))
 
 
-def partner_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The persons who sit in several companies, and the capital of those."""
+def partner_portfolios(spark: SparkSession, data: Source) -> DataFrame:
+    """The persons who sit in several companies, and the capital of those.
+
+    One row per month and person, who is known by name and masked document. Many companies with no
+    other partner are the mark of a front.
+    """
     return memberships.portfolios(
-        distinct_partners(read_table(spark, data_dir, "socios")),
-        clean_companies(read_table(spark, data_dir, "empresas")),
+        distinct_partners(read_input(spark, data, "socios")),
+        clean_companies(read_input(spark, data, "empresas")),
     )
 
 
-def approx_distinct_partners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different companies and partners each month has, and all months so far."""
-    return estimates.distinct_partner_estimates(read_table(spark, data_dir, "socios"))
+def approx_distinct_partners(spark: SparkSession, data: Source) -> DataFrame:
+    """About how many different companies and partners each month has, and all months so far.
+
+    Cheap enough to run on every load. The estimates are typically within one percent.
+    """
+    return estimates.distinct_partner_estimates(read_input(spark, data, "socios"))
 
 
-def approx_capital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate distribution of capital among active companies, by size class."""
-    history = read_table(spark, data_dir, "empresas_historico")
+def approx_capital_quantiles(spark: SparkSession, data: Source) -> DataFrame:
+    """The approximate distribution of capital among active companies, by size class.
+
+    Six percentiles per class, as a few huge amounts make the mean useless.
+    """
+    history = read_input(spark, data, "empresas_historico")
     return estimates.capital_quantiles(active_companies(history, "cod_porte", "capital_social"))
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The company keys and partner names that each fill a thousandth of the partner rows."""
-    return estimates.heavy_values(read_table(spark, data_dir, "socios"), [KEY, "nome_socio"])
+def approx_heavy_keys(spark: SparkSession, data: Source) -> DataFrame:
+    """The company keys and partner names that each fill a thousandth of the partner rows.
+
+    These are the giant cooperatives and placeholder names that skew joins and counts.
+    """
+    return estimates.heavy_values(read_input(spark, data, "socios"), [KEY, "nome_socio"])

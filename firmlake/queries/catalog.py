@@ -18,6 +18,7 @@ from firmlake.queries import (
     quality,
     silver,
 )
+from firmlake.queries.common import Source
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -46,3 +47,12 @@ def all_queries() -> dict[str, Query]:
         and function.__module__ == area.__name__
         and not name.startswith("_")
     }
+
+
+def all_reports() -> dict[str, Query]:
+    """The queries that can also be given a lake in place of a data folder."""
+    return {
+        name: query
+        for name, query in all_queries().items()
+        if Source in inspect.get_annotations(query).values()
+    }

@@ -2,9 +2,11 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmlake.plans.lake import Lake
+from firmlake.schemas import ENTITIES, LOADED_AT, MONTH
 from firmlake.session import runs_in_one_process
 from firmlake.sources.tables import read_table
 from firmlake.storage.relational import Database
@@ -15,6 +17,27 @@ RUN_TIME = datetime(2025, 10, 1, tzinfo=UTC)
 # The moment that audits look back to.
 AUDIT_MOMENT = datetime(2024, 1, 1, tzinfo=UTC)
 
+# What a report reads: a data folder, or a lake that the layers have built.
+Source = str | Lake
+
+
+def read_input(spark: SparkSession, data: Source, name: str) -> DataFrame:
+    """A table of a data folder, or the same columns from a lake.
+
+    A lake has the bronze tables and the history. Code lists and audit requests are looked for in
+    its root folder.
+    """
+    if not isinstance(data, Lake):
+        return read_table(spark, data, name)
+    if name == "empresas_historico":
+        return data.history.read()
+    for entity in ENTITIES:
+        if name == entity.name:
+            loaded_at = F.concat(LOADED_AT, F.lit("Z")).cast("timestamp").alias(LOADED_AT)
+            dated = data.bronze(entity).read().where(F.col(MONTH).isNotNull())
+            return dated.select(*entity.fields, MONTH, "versao_dados", loaded_at)
+    return read_table(spark, data.root, name)
+
 
 def trial_database(spark: SparkSession) -> Database | None:
     """The database that the environment names, else an embedded one where tasks can reach that."""

@@ -16,43 +16,68 @@ from firmlake.streaming.requests import RequestDesk
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load files into bronze as they land, and return the rows stored per file."""
+    """Load files into bronze as they land, and return the rows stored per file.
+
+    Each file is loaded once, across restarts too, and its rows name the file they came from.
+    """
     return _replayed(BronzeIngest(Lake.in_scratch(spark)), data_dir)
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate both feeds as they arrive; return volume, rejects and late rows per six hours."""
+    """Validate both feeds as they arrive; return volume, rejects and late rows per six hours.
+
+    A bad load shows within hours instead of at the end of the month. Rejects go to the quarantine.
+    """
     return _replayed(QualityMonitor(Lake.in_scratch(spark)), data_dir)
 
 
 def stream_company_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each company's newest values current from the feed, and return them."""
+    """Keep each company's newest values current from the feed, and return them.
+
+    Newest means of the latest month, not loaded last, so a late row can't turn the table back.
+    """
     return _replayed(LatestCompanies(Lake.in_scratch(spark)), data_dir)
 
 
 def stream_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the company history from the feed, late rows in their own month, and return it."""
+    """Build the company history from the feed, late rows in their own month, and return it.
+
+    The outcome is that of the monthly merges, whatever the order in which the rows arrive.
+    """
     return _replayed(ContinuousHistory(Lake.in_scratch(spark)), data_dir)
 
 
 def stream_partner_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each membership when the feed first shows it, and return all that were emitted."""
+    """Emit each membership when the feed first shows it, and return all that were emitted.
+
+    Every snapshot repeats nearly all partners. This passes on only the new ones, masked.
+    """
     return _replayed(NewMemberships(Lake.in_scratch(spark)), data_dir)
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each month's partner counts and flags current from the feed, and return them."""
+    """Keep each month's partner counts and flags current from the feed, and return them.
+
+    One row per month and company. Once a month has fully arrived, they are those of a batch run.
+    """
     history = read_table(spark, data_dir, "empresas_historico")
     return _replayed(GoldRefresh(Lake.in_scratch(spark), history), data_dir)
 
 
 def stream_partner_company_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the two feeds, and return for each partner load if its company came within a day."""
+    """Match the two feeds, and return for each partner load if its company came within a day.
+
+    The two feeds are loaded apart. Partners without a company are missing from gold, and this shows
+    it while the load can still be repeated.
+    """
     return _replayed(PartnerCompanyMatch(Lake.in_scratch(spark)), data_dir)
 
 
 def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer audit requests as they arrive, and return per day how many could be answered."""
+    """Answer audit requests as they arrive, and return per day how many could be answered.
+
+    Each request is answered once, however often and however late it is sent.
+    """
     history = read_table(spark, data_dir, "empresas_historico")
     return _replayed(RequestDesk(Lake.in_scratch(spark), history), data_dir)
 

@@ -5,22 +5,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.functions.dates import loaded_late, month_start
+from firmlake.functions.dates import loaded_late
 from firmlake.operators.cleaning import clean_companies
-from firmlake.operators.history_merge import CLOSED, MergeRules, merge_actions, merge_effects
+from firmlake.operators.history_merge import CLOSED, MergeRules, merge_actions
 from firmlake.operators.history_reads import as_of, change_log, current_state
 from firmlake.operators.history_repair import integrity_findings
 from firmlake.operators.lookup import PointInTimeLookup
 from firmlake.operators.snapshots import months_of, snapshot
 from firmlake.operators.validation import accepted
 from firmlake.plans.lake import Lake
-from firmlake.queries.common import AUDIT_MOMENT, RUN_TIME, lake_with_history
+from firmlake.queries.common import AUDIT_MOMENT, RUN_TIME, Source, lake_with_history, read_input
 from firmlake.schemas import COMPANIES
 from firmlake.sources.tables import read_table
 
 
 def history_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create a history from the first snapshot, and return it with its change hash."""
+    """Create a history from the first snapshot, and return it with its change hash.
+
+    The job sees in storage that there is no history yet. Every company starts with one open
+    version, and merging the same month again would change nothing.
+    """
     store = Lake.in_scratch(spark).history
     bronze = read_table(spark, data_dir, "empresas")
     first = min(months_of(accepted(bronze, COMPANIES)), default=f"{RUN_TIME:%Y-%m}")
@@ -29,7 +33,11 @@ def history_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_merge_with_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all months, closing companies that have left and comparing values exactly."""
+    """Merge all months, closing companies that have left and comparing values exactly.
+
+    For a source whose snapshots are complete: after each month the active companies are exactly
+    that month's. One that comes back gets a new version.
+    """
     store = lake_with_history(spark, data_dir).history
     for month, companies in _snapshots(spark, data_dir).items():
         store.merge(companies, month, MergeRules(close_missing=True, exact=True))
@@ -49,9 +57,8 @@ def history_merge_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     *earlier, last = snapshots
     for month in earlier:
         lake.history.merge(snapshots[month], month)
-    table = lake.history.table
-    effects = merge_effects(table.read().where("ativo"), snapshots[last], month_start(F.lit(last)))
-    table.stage(effects.where(F.col("effect") == CLOSED).drop("effect"))
+    effects = lake.history.preview(snapshots[last], last)
+    lake.history.table.stage(effects.where(F.col("effect") == CLOSED).drop("effect"))
 
     resumed = Lake(spark, lake.root).history
     unfinished = [month for month in snapshots if month > resumed.table.latest().label]
@@ -61,7 +68,11 @@ def history_merge_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_late_rows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the history without the late rows, correct it for them, and return the corrections."""
+    """Build the history without the late rows, correct it for them, and return the corrections.
+
+    A late row can add, move or remove versions in months that were merged long ago. Only the
+    companies that have one are merged anew, and the corrections tell consumers what to fix.
+    """
     bronze = read_table(spark, data_dir, "empresas")
     store = lake_with_history(spark, data_dir).history
     store.catch_up(clean_companies(bronze.where(~loaded_late())))
@@ -69,39 +80,65 @@ def history_late_rows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_merge_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the merges: per month, which companies are new, changed, missing and so on."""
+    """Preview the merges: per month, which companies are new, changed, missing and so on.
+
+    Nothing is stored. A month in which most companies are changed or missing is more likely a bad
+    delivery than real, and this shows it before the history takes it in.
+    """
     snapshots = clean_companies(read_table(spark, data_dir, "empresas"))
     return merge_actions(_history(spark, data_dir), snapshots)
 
 
-def history_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of every company, with its age and number of versions."""
-    return current_state(_history(spark, data_dir))
+def history_current_state(spark: SparkSession, data: Source) -> DataFrame:
+    """The current version of every company, with its age and number of versions.
+
+    One row per company that has an active version.
+    """
+    return current_state(_history(spark, data))
+
+
+def history_as_of(spark: SparkSession, data: Source, moment: datetime = AUDIT_MOMENT) -> DataFrame:
+    """The whole registry as it stood at a moment.
+
+    One row per company that had a valid version then. At the instant of a change, the new version
+    counts and the old one doesn't.
+    """
+    return as_of(_history(spark, data), moment)
 
 
-def history_as_of(spark: SparkSession, data_dir: str, moment: datetime = AUDIT_MOMENT) -> DataFrame:
-    """The whole registry as it stood at a moment."""
-    return as_of(_history(spark, data_dir), moment)
+def history_point_in_time_lookup(spark: SparkSession, data: Source) -> DataFrame:
+    """Answer all audit requests with the version that was valid at the moment each asks about.
 
+    One row per request. Where there is no answer, ``outcome`` tells a company that the history
+    doesn't know from one that had no version at that moment.
+    """
+    lookup = PointInTimeLookup(_history(spark, data))
+    return lookup.answer(read_input(spark, data, "consultas")).drop("recebido_em")
 
-def history_point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all audit requests with the version that was valid at the moment each asks about."""
-    lookup = PointInTimeLookup(_history(spark, data_dir))
-    return lookup.answer(read_table(spark, data_dir, "consultas")).drop("recebido_em")
 
+def history_change_log(spark: SparkSession, data: Source) -> DataFrame:
+    """What changed from each version to the next, with old and new values.
 
-def history_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What changed from each version to the next, with old and new values."""
-    return change_log(_history(spark, data_dir))
+    One row per version that differs from the one before, for following a company over time.
+    """
+    return change_log(_history(spark, data))
 
 
-def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The companies whose versions break the history's invariants."""
-    return integrity_findings(_history(spark, data_dir))
+def history_integrity_audit(spark: SparkSession, data: Source) -> DataFrame:
+    """The companies whose versions break the history's invariants.
+
+    Gaps leave audit requests unanswered, overlaps make them ambiguous, and a company without an
+    active version is missing from gold. A sound history gives no rows.
+    """
+    return integrity_findings(_history(spark, data))
 
 
 def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the history into contiguous versions, and return it."""
+    """Rewrite the history into contiguous versions, and return it.
+
+    This mends what ``history_integrity_audit`` finds, except that a closed company stays closed.
+    Readers see the old history until the new one is complete.
+    """
     store = lake_with_history(spark, data_dir).history
     store.repair()
     return store.read()
@@ -110,18 +147,21 @@ def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_rollback(
     spark: SparkSession, data_dir: str, moment: datetime = AUDIT_MOMENT
 ) -> DataFrame:
-    """Restore the history to its state at a moment, and return it."""
+    """Restore the history to its state at a moment, and return it.
+
+    For undoing bad loads: later versions are removed, and those they had closed are active again.
+    """
     store = lake_with_history(spark, data_dir).history
     store.roll_back(moment)
     return store.read()
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "empresas_historico")
+def _history(spark: SparkSession, data: Source) -> DataFrame:
+    return read_input(spark, data, "empresas_historico")
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The cleaned companies of each month that has any, in order."""
     bronze = read_table(spark, data_dir, "empresas")
-    months = months_of(accepted(bronze, COMPANIES))
-    return {month: clean_companies(snapshot(bronze, month)) for month in months}
+    cleaned = clean_companies(bronze)
+    return {month: snapshot(cleaned, month) for month in months_of(accepted(bronze, COMPANIES))}

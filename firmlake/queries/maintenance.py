@@ -16,7 +16,11 @@ from firmlake.storage.layout import TARGET_FILE_BYTES, clustered, compact, files
 def table_compaction(
     spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Store the partners load by load, compact that table, and return its rows with their files."""
+    """Store the partners load by load, compact that table, and return its rows with their files.
+
+    Every load leaves files of its own, and reading slows down as they pile up. The rows stay the
+    same, and the new files take the place of the old in one step.
+    """
     lake, name = Lake.in_scratch(spark), f"bronze/{PARTNERS.name}"
     loads = read_table(spark, data_dir, "socios").hint("rebalance", LOADED_AT)
     lake.table(name, partition_by=LOADED_AT).replace(loads)
@@ -28,7 +32,10 @@ def table_compaction(
 def table_cluster_by_key(
     spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Write the history in disjoint ranges of its key, and return its rows with their files."""
+    """Write the history in disjoint ranges of its key, and return its rows with their files.
+
+    Looking up one company then reads one file, since the statistics of all others rule it out.
+    """
     size = Folder(spark, table_path(data_dir, "empresas_historico")).usage().size
     files = files_for(size, target_bytes, at_least=8)
     history = read_table(spark, data_dir, "empresas_historico")
@@ -38,7 +45,11 @@ def table_cluster_by_key(
 
 
 def bronze_month_reload(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
-    """Store the punctual company rows, then reload one month, by default the first, in full."""
+    """Store the punctual company rows, then reload one month, by default the first, in full.
+
+    This is how late rows reach bronze. Only that month's files are replaced, so reloading twice
+    doubles nothing. Returns the whole table.
+    """
     companies = read_table(spark, data_dir, "empresas")
     table = Lake.in_scratch(spark).bronze(COMPANIES)
     table.replace(companies.where(~loaded_late()))
@@ -47,7 +58,11 @@ def bronze_month_reload(spark: SparkSession, data_dir: str, month: str | None =
 
 
 def company_name_document_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a copy of the history without personal numbers in names, and return those names."""
+    """Write a copy of the history without personal numbers in names, and return those names.
+
+    Sole traders are registered under their name and document number, which masking the partner
+    table doesn't touch. One row per version, closed ones included.
+    """
     table = Lake.in_scratch(spark).table("silver/empresas_redacted")
     table.replace(redact_company_names(read_table(spark, data_dir, "empresas_historico")))
     return table.read().select(KEY, "data_inicio", "razao_social", "documents_masked")

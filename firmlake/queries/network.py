@@ -8,45 +8,75 @@ from firmlake.operators.history_reads import active_companies
 from firmlake.operators.memberships import companies_sharing_people
 from firmlake.operators.similarity import similar_names
 from firmlake.operators.spellings import resolve_people
-from firmlake.sources.tables import read_table
+from firmlake.queries.common import Source, read_input
 
 
-def economic_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of companies connected, at any distance, by ownership or shared people."""
-    return ownership.find_economic_groups(read_table(spark, data_dir, "socios"))
+def economic_groups(spark: SparkSession, data: Source) -> DataFrame:
+    """The groups of companies connected, at any distance, by ownership or shared people.
 
+    One row per month and company. A group is named by its smallest key, so that exposure or market
+    share can be totalled over it.
+    """
+    return ownership.find_economic_groups(read_input(spark, data, "socios"))
 
-def ultimate_owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The companies at the top of each owned company's chains of owners."""
-    return ownership.find_ultimate_owners(read_table(spark, data_dir, "socios"))
 
+def ultimate_owners(spark: SparkSession, data: Source) -> DataFrame:
+    """The companies at the top of each owned company's chains of owners.
 
-def indirect_foreign_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The companies that are foreign-held, directly or through other companies."""
-    return ownership.find_foreign_held(read_table(spark, data_dir, "socios"))
+    One row per month, company and top owner, with the fewest steps between them. A company that is
+    owned only from within a circle has a null owner.
+    """
+    return ownership.find_ultimate_owners(read_input(spark, data, "socios"))
 
 
-def ownership_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of companies that own one another."""
-    return ownership.find_circles(read_table(spark, data_dir, "socios"))
+def indirect_foreign_ownership(spark: SparkSession, data: Source) -> DataFrame:
+    """The companies that are foreign-held, directly or through other companies.
 
+    Gold's flag sees direct partners only. This gives, per month and company, the nearest company
+    above it, or itself, that has a foreign partner.
+    """
+    return ownership.find_foreign_held(read_input(spark, data, "socios"))
 
-def ownership_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A score for how much of the registry each company holds, directly and through others."""
-    return ownership.rank_influence(read_table(spark, data_dir, "socios"))
 
+def ownership_cycles(spark: SparkSession, data: Source) -> DataFrame:
+    """The sets of companies that own one another.
 
-def shared_partner_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Related parties: the pairs of companies that have people in common."""
-    return companies_sharing_people(distinct_partners(read_table(spark, data_dir, "socios")))
+    A circle hides who is in control, above all one without an outside owner. One row per month and
+    member.
+    """
+    return ownership.find_circles(read_input(spark, data, "socios"))
 
 
-def partner_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spellings under which one person appears behind the same masked document."""
-    return resolve_people(normalise_partners(read_table(spark, data_dir, "socios")))
+def ownership_influence_rank(spark: SparkSession, data: Source) -> DataFrame:
+    """A score for how much of the registry each company holds, directly and through others.
 
+    One row per month and company that owns or is owned. A holding counts for more if it is a holder
+    itself, and for less if it is shared with other owners.
+    """
+    return ownership.rank_influence(read_input(spark, data, "socios"))
 
-def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active companies with equal or nearly equal names, which may be registered twice."""
-    history = read_table(spark, data_dir, "empresas_historico")
+
+def shared_partner_pairs(spark: SparkSession, data: Source) -> DataFrame:
+    """Related parties: the pairs of companies that have people in common.
+
+    One row per month and pair. A ``jaccard`` near 1 means that much the same people run both.
+    """
+    return companies_sharing_people(distinct_partners(read_input(spark, data, "socios")))
+
+
+def partner_identity_resolution(spark: SparkSession, data: Source) -> DataFrame:
+    """The spellings under which one person appears behind the same masked document.
+
+    One row per document and spelling, with the name to use for the person. Joining it to the
+    partners keeps a typing error from counting as somebody new.
+    """
+    return resolve_people(normalise_partners(read_input(spark, data, "socios")))
+
+
+def similar_company_names(spark: SparkSession, data: Source) -> DataFrame:
+    """Active companies with equal or nearly equal names, which may be registered twice.
+
+    Every pair whose names share at least 80% of their trigrams is reported, with the exact share.
+    """
+    history = read_input(spark, data, "empresas_historico")
     return similar_names(active_companies(history, "razao_social"))

@@ -11,41 +11,58 @@ from firmlake.models.suspicion import score_companies
 from firmlake.operators.cleaning import distinct_partners
 from firmlake.operators.history_reads import active_companies
 from firmlake.operators.snapshots import latest_snapshot
-from firmlake.queries.common import AUDIT_MOMENT
-from firmlake.sources.tables import read_table
+from firmlake.queries.common import AUDIT_MOMENT, Source, read_input
 
 
-def size_code_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each active company's likely size class, also where none is declared."""
-    predictions, _ = predict_sizes(active_companies(_history(spark, data_dir)))
+def size_code_imputation(spark: SparkSession, data: Source) -> DataFrame:
+    """Each active company's likely size class, also where none is declared.
+
+    Without a size class a company can never be a target. A fifth of the known ones are ``held_out``
+    of learning, to measure the accuracy.
+    """
+    predictions, _ = predict_sizes(active_companies(_history(spark, data)))
     return predictions
 
 
-def legal_nature_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The legal form that each active company's name suggests."""
-    predictions, _ = predict_legal_forms(active_companies(_history(spark, data_dir)))
+def legal_nature_from_name(spark: SparkSession, data: Source) -> DataFrame:
+    """The legal form that each active company's name suggests.
+
+    A confident prediction that differs from the stored code points to an error in one or the other.
+    A fifth of the known codes are ``held_out`` of learning, to measure the accuracy.
+    """
+    predictions, _ = predict_legal_forms(active_companies(_history(spark, data)))
     return predictions
 
 
 def company_change_risk(
-    spark: SparkSession, data_dir: str, cutoff: datetime = AUDIT_MOMENT
+    spark: SparkSession, data: Source, cutoff: datetime = AUDIT_MOMENT
 ) -> DataFrame:
-    """Each company's risk of changing in the year after a cut-off, next to what happened."""
-    predictions, _ = predict_changes(_history(spark, data_dir), cutoff)
+    """Each company's risk of changing in the year after a cut-off, next to what happened.
+
+    For deciding which companies to check again first. The model sees nothing from the cut-off on.
+    """
+    predictions, _ = predict_changes(_history(spark, data), cutoff)
     return predictions
 
 
-def company_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active companies in eight segments by capital, partners and frequency of change."""
-    partners = distinct_partners(latest_snapshot(read_table(spark, data_dir, "socios")))
-    companies, _ = segment_companies(_history(spark, data_dir), partners)
+def company_segments(spark: SparkSession, data: Source) -> DataFrame:
+    """The active companies in eight segments by capital, partners and frequency of change.
+
+    The segments are found by k-means, and their sizes and centres are logged.
+    """
+    partners = distinct_partners(latest_snapshot(read_input(spark, data, "socios")))
+    companies, _ = segment_companies(_history(spark, data), partners)
     return companies
 
 
-def suspicious_company_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All companies ranked for audit by how unusual their changes, partners and owners are."""
-    return score_companies(_history(spark, data_dir), read_table(spark, data_dir, "socios"))
+def suspicious_company_scores(spark: SparkSession, data: Source) -> DataFrame:
+    """All companies ranked for audit by how unusual their changes, partners and owners are.
+
+    One row per company of the history, with the signals behind its score and the ``reasons`` that
+    stand out.
+    """
+    return score_companies(_history(spark, data), read_input(spark, data, "socios"))
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "empresas_historico")
+def _history(spark: SparkSession, data: Source) -> DataFrame:
+    return read_input(spark, data, "empresas_historico")

@@ -6,67 +6,106 @@ from firmlake.operators import audits, privacy, profiling
 from firmlake.operators.cleaning import clean_companies, distinct_partners
 from firmlake.operators.history_reads import active_companies
 from firmlake.operators.sampling import stratified_sample
+from firmlake.queries.common import Source, read_input
 from firmlake.schemas import COMPANIES, PARTNERS
-from firmlake.sources.tables import read_table
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics of every source column by month, to notice when a delivery's quality shifts."""
-    return profiling.profile_columns(*_bronze(spark, data_dir))
+def column_profile(spark: SparkSession, data: Source) -> DataFrame:
+    """Statistics of every source column by month, to notice when a delivery's quality shifts.
 
+    One row per table, month and column, over all rows, valid or not. All counts are exact.
+    """
+    return profiling.profile_columns(*_bronze(spark, data))
 
-def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw values that silver's typing turns into null, grouped by their shape."""
-    return profiling.cast_losses(*_bronze(spark, data_dir))
 
+def cast_loss_report(spark: SparkSession, data: Source) -> DataFrame:
+    """The raw values that silver's typing turns into null, grouped by their shape.
 
-def code_list_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes in use that the registry's code lists don't have."""
-    codes = read_table(spark, data_dir, "codigos")
-    return profiling.unlisted_codes(*_bronze(spark, data_dir), codes)
+    A shape such as ``9,9`` stands for every number written that way, so a few rows of this report
+    show which rule would win back most values.
+    """
+    return profiling.cast_losses(*_bronze(spark, data))
 
 
-def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The companies for which deduplication has to choose between different values."""
-    return audits.conflicting_duplicates(read_table(spark, data_dir, "empresas"))
+def code_list_check(spark: SparkSession, data: Source) -> DataFrame:
+    """The codes in use that the registry's code lists don't have.
 
+    One row per column and code. An unlisted code is new, misspelt or in the wrong field, and gets
+    no label in the wide table.
+    """
+    codes = read_input(spark, data, "codigos")
+    return profiling.unlisted_codes(*_bronze(spark, data), codes)
 
-def referential_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Companies without partners and partners without a company, which gold leaves out."""
-    return audits.unmatched_keys(*_bronze(spark, data_dir))
 
+def duplicate_key_conflicts(spark: SparkSession, data: Source) -> DataFrame:
+    """The companies for which deduplication has to choose between different values.
 
-def mask_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partners whom masking merges into one, which makes partner counts too low."""
-    return audits.mask_collisions(read_table(spark, data_dir, "socios"))
+    One row per month and company, naming the attributes in dispute. Plain copies aren't reported.
+    """
+    return audits.conflicting_duplicates(read_input(spark, data, "empresas"))
 
 
-def change_hash_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The company changes that the change hash can't see."""
-    return audits.hash_blind_spots(clean_companies(read_table(spark, data_dir, "empresas")))
+def referential_gaps(spark: SparkSession, data: Source) -> DataFrame:
+    """Companies without partners and partners without a company, which gold leaves out.
 
+    One row per month and key. ``last_matched_month`` tells a record that has gone missing from one
+    that never came.
+    """
+    return audits.unmatched_keys(*_bronze(spark, data))
 
-def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many companies each snapshot gained and lost, and how many of the lost came back."""
-    companies, partners = _bronze(spark, data_dir)
+
+def mask_collision_audit(spark: SparkSession, data: Source) -> DataFrame:
+    """The partners whom masking merges into one, which makes partner counts too low.
+
+    One row per silver partner that stands for several documents. No document is shown unmasked.
+    """
+    return audits.mask_collisions(read_input(spark, data, "socios"))
+
+
+def change_hash_blind_spots(spark: SparkSession, data: Source) -> DataFrame:
+    """The company changes that the change hash can't see.
+
+    The hash skips nulls, so a code that slips into an empty neighbouring field leaves it as it was.
+    These are the changes that only an exact merge records.
+    """
+    return audits.hash_blind_spots(clean_companies(read_input(spark, data, "empresas")))
+
+
+def snapshot_completeness(spark: SparkSession, data: Source) -> DataFrame:
+    """How many companies each snapshot gained and lost, and how many of the lost came back.
+
+    One row per table and month. Check it before letting a merge close missing companies.
+    """
+    companies, partners = _bronze(spark, data)
     return audits.key_coverage(companies, COMPANIES).union(audits.key_coverage(partners, PARTNERS))
 
 
-def foreign_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The companies whose foreign flag disagrees with their partners' types or masked documents."""
-    return audits.doubtful_foreign_flags(distinct_partners(read_table(spark, data_dir, "socios")))
+def foreign_flag_audit(spark: SparkSession, data: Source) -> DataFrame:
+    """The companies whose foreign flag disagrees with their partners' types or masked documents.
+
+    One row per month and company, with a count for each sign, to judge how far the flag can be
+    trusted.
+    """
+    return audits.doubtful_foreign_flags(distinct_partners(read_input(spark, data, "socios")))
+
+
+def document_exposure_audit(spark: SparkSession, data: Source) -> DataFrame:
+    """How many rows would bring a readable personal document to silver despite the mask.
 
+    One row per table, month and kind of exposure, for a privacy review.
+    """
+    return privacy.exposed_documents(*_bronze(spark, data))
 
-def document_exposure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows would bring a readable personal document to silver despite the mask."""
-    return privacy.exposed_documents(*_bronze(spark, data_dir))
 
+def audit_sample_by_size(spark: SparkSession, data: Source) -> DataFrame:
+    """A reproducible one-percent sample of the active companies of each size class.
 
-def audit_sample_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A reproducible one-percent sample of the active companies of each size class."""
-    history = read_table(spark, data_dir, "empresas_historico")
+    The draw follows the hash of the key, so anyone can repeat it and nobody can steer it. Even the
+    smallest class gives one company, and ``weight`` scales findings to the whole registry.
+    """
+    history = read_input(spark, data, "empresas_historico")
     return stratified_sample(active_companies(history, "razao_social", "cod_porte"), "cod_porte")
 
 
-def _bronze(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "empresas"), read_table(spark, data_dir, "socios")
+def _bronze(spark: SparkSession, data: Source) -> tuple[DataFrame, DataFrame]:
+    return read_input(spark, data, "empresas"), read_input(spark, data, "socios")

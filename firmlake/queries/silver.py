@@ -12,63 +12,99 @@ from firmlake.sources.tables import read_table
 
 
 def silver_companies_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every month's companies: validated, typed and reduced to one row each."""
+    """Every month's companies: validated, typed and reduced to one row each.
+
+    These are the snapshots that the history is merged from. Of a company's rows in one month the
+    smallest by its attributes survives, so a rerun never invents a change.
+    """
     return clean_companies(read_table(spark, data_dir, "empresas"))
 
 
 def silver_partners_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every month's partners: validated, masked, flagged if foreign and deduplicated."""
+    """Every month's partners: validated, masked, flagged if foreign and deduplicated.
+
+    One row per month, company and partner. Partners are told apart by type, name and masked
+    document, so the same person counts once whether or not the source had masked the number.
+    """
     return clean_partners(read_table(spark, data_dir, "socios"))
 
 
 def companies_clean_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned companies with digit-only keys, decimal commas understood and capital in cents."""
+    """Cleaned companies with digit-only keys, decimal commas understood and capital in cents.
+
+    For financial reports, where the default rules lose too much: they turn ``1000,50`` into null
+    and round large amounts to a 32-bit float.
+    """
     return clean_companies(read_table(spark, data_dir, "empresas"), STRICT_RULES)
 
 
 def partners_clean_unmasked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned partners with their raw documents, for users who may see them."""
+    """Cleaned partners with their raw documents, for users who may see them.
+
+    Namesakes whose documents end alike stay two partners here, while masking makes them one.
+    """
     unmasked = CleaningRules(mask_documents=False)
     return clean_partners(read_table(spark, data_dir, "socios"), unmasked)
 
 
 def silver_companies_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each month's companies into the stored history, and return that history."""
+    """Merge each month's companies into the stored history, and return that history.
+
+    A changed company has its version closed and a new one opened at the start of the month. The
+    history is committed after every month, and compacted at the end.
+    """
     lake = lake_with_history(spark, data_dir)
     SilverLayer(lake).run({COMPANIES: read_table(spark, data_dir, "empresas")})
     return lake.history.read()
 
 
 def silver_partners_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the partner table with each month in turn, and return what is left of it."""
+    """Replace the partner table with each month in turn, and return what is left of it.
+
+    Partners have no history: the table holds the newest month, however late older rows were loaded.
+    """
     lake = Lake.in_scratch(spark)
     SilverLayer(lake).run({PARTNERS: read_table(spark, data_dir, "socios")})
     return lake.partners.read_or_empty(SILVER_PARTNER_SCHEMA)
 
 
 def silver_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the silver layer, and return its account of every bronze row by entity and month."""
+    """Run the silver layer, and return its account of every bronze row by entity and month.
+
+    Each row read is rejected, a duplicate or kept, so a drop in silver can be traced to its cause.
+    For companies the account adds how many versions the month closed and opened.
+    """
     lake = lake_with_history(spark, data_dir)
     SilverLayer(lake).run({entity: read_table(spark, data_dir, entity.name) for entity in ENTITIES})
     return lake.silver_runs.read()
 
 
 def companies_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store accepted and rejected company rows apart, and return the rejects with reasons."""
+    """Store accepted and rejected company rows apart, and return the rejects with reasons.
+
+    Rejected rows stay exactly as they came, so that they can be shown to the source or repaired.
+    """
     companies = read_table(spark, data_dir, "empresas")
     _, quarantine = split_rows(Lake.in_scratch(spark), COMPANIES, companies)
     return quarantine.read()
 
 
 def partners_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store accepted and rejected partner rows apart, and return the rejects, masked."""
+    """Store accepted and rejected partner rows apart, and return the rejects, masked.
+
+    More people read the quarantine than bronze, which is why it holds no open document.
+    """
     partners = read_table(spark, data_dir, "socios")
     _, quarantine = split_rows(Lake.in_scratch(spark), PARTNERS, partners)
     return quarantine.read()
 
 
 def quarantine_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try to repair every company key of the wrong length, and return how each attempt ended."""
+    """Try to repair every company key of the wrong length, and return how each attempt ended.
+
+    Such keys have mostly lost their leading zeros or gained punctuation. Rows whose repaired key
+    the history knows are stored as input for silver, and the others stay in quarantine.
+    """
     recovered, unrecovered = replay_repaired_keys(
         Lake.in_scratch(spark),
         read_table(spark, data_dir, "empresas"),

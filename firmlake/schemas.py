@@ -1,5 +1,6 @@
 """The registry's data model: its two kinds of record and the columns of every layer."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql.types import StringType, StructField, StructType
@@ -44,6 +45,11 @@ GOLD_SCHEMA = f"cnpj string, {_GOLD_VALUE_TYPES}"
 GOLD_CHANGE_SCHEMA = f"data_referencia string, cnpj string, change string, {_GOLD_VALUE_TYPES}"
 
 
+def is_month(text: str) -> bool:
+    """Whether a text names a snapshot month, as ``YYYY-MM``."""
+    return bool(re.fullmatch("[0-9]{4}-(0[1-9]|1[0-2])", text))
+
+
 def text_schema(*columns: str) -> StructType:
     """A schema of nullable text columns."""
     return StructType([StructField(name, StringType()) for name in columns])

@@ -8,17 +8,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Spark reckons that opening a file costs as much as reading 4 MB. Deliveries hold many files that
-# are far smaller, and at that price they would be spread over many nearly idle tasks.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
-
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    **SMALL_FILE_SETTINGS,
+    # This is also the smallest split, and a megabyte of Parquet is some 50,000 rows to clean.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 

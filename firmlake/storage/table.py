@@ -85,6 +85,10 @@ class Version:
         """The folders that this change wrote."""
         return [name for name in self.folders if _written_for(name) == self.number]
 
+    def folders_of(self, values: Collection[str]) -> list[str]:
+        """The folders of the partitions with these values."""
+        return [name for name in self.folders if partition_of(name) in values]
+
     def changed_since(self, number: int) -> list[str]:
         """The partition values whose rows changed after an earlier version, ascending."""
         return sorted(value for value, changed in self.changed_in.items() if changed > number)
@@ -158,7 +162,7 @@ class Table:
         self, rows: DataFrame, allow_new_columns: bool = False, **description: Any
     ) -> Version:
         """Add rows. New columns, if allowed, read as null in earlier rows, which stay in place."""
-        self._check_columns(rows, allow_new_columns)
+        self.check_columns(rows, allow_new_columns)
         return self.commit(self.stage(rows), **description)
 
     def append_once(self, rows: DataFrame, label: str) -> Version:
@@ -170,15 +174,21 @@ class Table:
         self, rows: DataFrame, values: Collection[str], **description: Any
     ) -> Version:
         """Drop the partitions with these values and add ``rows``, in one step."""
-        self._check_columns(rows, allow_new_columns=False)
+        self.check_columns(rows)
         batch = self.stage(rows)
-        dropping = [name for name in self.latest().folders if partition_of(name) in values]
-        return self.commit(batch, dropping, **description)
+        return self.commit(batch, self.latest().folders_of(values), **description)
 
     def restore(self, version: Version) -> Version:
         """Make an earlier version the current one again, without copying rows."""
         return self._mark(replace(version, number=self.latest().number + 1, rows_written=0))
 
+    def check_columns(self, rows: DataFrame, allow_new_columns: bool = False) -> None:
+        """Raise :class:`SchemaMismatchError` unless ``rows`` can stand beside the stored ones."""
+        stored, given = self.latest().columns, dict(rows.dtypes)
+        fits = stored.items() <= given.items() if allow_new_columns else stored == given
+        if stored and not fits:
+            raise SchemaMismatchError(f"{self.path} has the columns {stored}, not {given}")
+
     def stage(self, rows: DataFrame) -> Batch:
         """Write rows where no reader looks until :meth:`commit` is called."""
         number = self.latest().number + 1
@@ -259,12 +269,6 @@ class Table:
         log.info("%s: version %d, %d rows written", self.path, version.number, version.rows_written)
         return version
 
-    def _check_columns(self, rows: DataFrame, allow_new_columns: bool) -> None:
-        stored, given = self.latest().columns, dict(rows.dtypes)
-        fits = stored.items() <= given.items() if allow_new_columns else stored == given
-        if stored and not fits:
-            raise SchemaMismatchError(f"{self.path} has the columns {stored}, not {given}")
-
 
 def _marker(number: int) -> str:
     return f"{_MARKERS}/{number:08d}.json"

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -33,6 +33,22 @@ def watch_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> Da
     return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
 
 
+def first_sightings(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """In update mode, each key once: in the first batch that has it, aggregated over that batch.
+
+    ``dropDuplicates`` would keep an arbitrary row, and would send all copies of it to one task.
+    The batch's own timestamp, which a replay repeats, tells new keys from those seen again.
+    """
+    this_batch = F.current_timestamp()
+    return (
+        rows.withColumn("_batch", this_batch)
+        .groupBy(*keys)
+        .agg(F.min("_batch").alias("_first_batch"), *aggregates)
+        .where(F.col("_first_batch") == this_batch)
+        .drop("_first_batch")
+    )
+
+
 class StreamJob(ABC):
     """A job whose tables and checkpoints all lie in ``lake``, which nothing else may write to.
 

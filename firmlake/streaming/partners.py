@@ -16,7 +16,7 @@ from firmlake.plans.lake import Lake
 from firmlake.schemas import COMPANIES, GOLD_VALUES, KEY, LOADED_AT, MEMBERSHIP, MONTH, PARTNERS
 from firmlake.storage.keyed import KeyedTable
 from firmlake.storage.scratch import materialize
-from firmlake.streaming.job import StreamJob, append_and_recall, append_batch
+from firmlake.streaming.job import StreamJob, append_and_recall, append_batch, first_sightings
 
 MATCH_TOLERANCE = timedelta(hours=24)
 
@@ -28,17 +28,8 @@ class NewMemberships(StreamJob):
 
     def writers(self, partners: DataFrame) -> list[DataStreamWriter]:
         """The feed must arrive in order of load time. The state is one row per membership."""
-        # dropDuplicates would keep any row of the first batch, not the earliest. The batch's own
-        # timestamp, which a replay repeats, tells new memberships from those only seen again.
-        this_batch = F.current_timestamp()
-        new = (
-            normalise_partners(partners)
-            .withColumn("batch", this_batch)
-            .groupBy(*MEMBERSHIP)
-            .agg(F.min(LOADED_AT).alias("first_loaded"), F.min("batch").alias("first_batch"))
-            .where(F.col("first_batch") == this_batch)
-            .drop("first_batch")
-        )
+        first_loaded = F.min(LOADED_AT).alias("first_loaded")
+        new = first_sightings(normalise_partners(partners), MEMBERSHIP, first_loaded)
         return [self._each_batch("memberships", new, self._store, "update")]
 
     def result(self) -> DataFrame:
@@ -68,7 +59,8 @@ class GoldRefresh(StreamJob):
         """Late rows count for their own month, and duplicates once, whichever batch brings them."""
         rank = F.when(masks_nines(F.col("documento_socio")), foreign_rank(F.col(RAW_DOCUMENT)))
         sightings = normalise_partners(partners).select(*MEMBERSHIP, MONTH, rank.alias("rank"))
-        return [self._each_batch("gold", sightings.dropDuplicates(), self._store)]
+        new = first_sightings(sightings, sightings.columns)
+        return [self._each_batch("gold", new, self._store, "update")]
 
     def result(self) -> DataFrame:
         """One row per month and active company that has partners in it."""

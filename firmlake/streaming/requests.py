@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from firmlake.functions.dates import utc_date
 from firmlake.operators.lookup import OUTCOMES, PointInTimeLookup
 from firmlake.plans.lake import Lake
-from firmlake.streaming.job import StreamJob, append_batch
+from firmlake.streaming.job import StreamJob, append_batch, first_sightings
 
 
 class RequestDesk(StreamJob):
@@ -22,8 +22,9 @@ class RequestDesk(StreamJob):
         self.answers = lake.table("answers")
 
     def writers(self, requests: DataFrame) -> list[DataStreamWriter]:
-        """The state is one id per request; a watermark would drop those that come out of order."""
-        return [self._each_batch("answers", requests.dropDuplicates(["consulta_id"]), self._store)]
+        """The state is one row per request; a watermark would drop those that come late."""
+        new = first_sightings(requests, requests.columns)
+        return [self._each_batch("answers", new, self._store, "update")]
 
     def result(self) -> DataFrame:
         """Per UTC day of receipt, the number of requests and of each outcome."""

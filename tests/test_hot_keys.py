@@ -41,6 +41,20 @@ def test_results_are_the_same_when_keys_are_sliced(spark, odd_dir, monkeypatch,
     assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, statement))
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (history.history_merge_restart, history_sql.HISTORY_MERGE_RESTART),
+        (history.history_merge_with_removals, history_sql.HISTORY_MERGE_WITH_REMOVALS),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_a_crowded_history_is_merged_without_windows(spark, odd_dir, monkeypatch, query, statement):
+    monkeypatch.setattr("firmlake.plans.history.MOST_ACTIVE_VERSIONS", 1)
+    monkeypatch.delattr("firmlake.operators.history_merge._compare_by_window")
+    assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, statement))
+
+
 def test_a_long_key_is_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(sequences, "ROWS_PER_SLICE", 100)
     key = F.when(F.col("id") < 6000, -1).otherwise(F.col("id"))

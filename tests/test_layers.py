@@ -95,6 +95,11 @@ def test_each_layer_runs_alone_from_what_the_one_before_stored(spark, lake, deli
     }
 
 
+def test_a_missing_download_folder_is_reported_and_changes_nothing(lake, command, caplog):
+    assert command("run") == 1
+    assert "no folder named YYYY-MM" in caplog.text and not local(lake.root).exists()
+
+
 def test_a_damaged_archive_leaves_no_file_and_stops_its_delivery(lake, downloads, deliver, command):
     deliver("2025-08", 1, ALFA)
     stored_plainly = zipped(("A.SOCIOCSV", b"sound"), ("B.SOCIOCSV", b"intact"), method=0)
@@ -257,6 +262,8 @@ def test_the_lake_can_be_inspected_and_queried(spark, tmp_path, deliver, command
 
     assert re.search(r"gold/df_resultado_final +version 2 +2025-09", printed("status"))
     assert re.search("(?s)AÇAÍ LTDA.*false.*ALFA LTDA.*true", printed("company", "00000001"))
+    assert re.search(r"2025-09\|00000001\| +0\| +1\|", printed("report", "partner_turnover"))
+    assert re.search(r"AÇAÍ LTDA\| +ALFA LTDA", printed("report", "history_change_log"))
     statement = f"SELECT razao_social, qtde_socios FROM {GOLD_TABLE} JOIN empresas USING (cnpj)"
     output = str(tmp_path / "answer")
     printed("sql", f"{statement} WHERE ativo", "--gold-month", "2025-08", "--output", output)
@@ -268,7 +275,9 @@ def test_the_lake_can_be_inspected_and_queried(spark, tmp_path, deliver, command
 
 def test_queries_can_be_listed_and_saved(spark, odd_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
-    assert "gold_summary" in capsys.readouterr().out
+    assert re.search(r"(?m)^\* gold_summary .*\n  gold_layer_run ", capsys.readouterr().out)
+    assert main(["queries", "gold_summary"]) == 0
+    assert "One row per active company" in capsys.readouterr().out
     output = str(tmp_path / "result")
     assert main(["query", "gold_summary", "--data", odd_dir, "--output", output], spark) == 0
     assert not spark.read.parquet(output).isEmpty()

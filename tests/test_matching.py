@@ -23,7 +23,7 @@ def variants(seed: int, stems: list[str], count: int, letters: str) -> list[str]
     return names
 
 
-@pytest.mark.parametrize("count", [60, 400])
+@pytest.mark.parametrize("count", [15, 60, 400])
 def test_spellings_within_two_edits(spark, count):
     stems = ["A", "ABAB", "ANA MELO", "MARIA DA LUZ😀", "MARIA DA PAZ"]
     names = set(variants(count, stems, count, "AB😀")) - {""}
@@ -35,6 +35,21 @@ def test_spellings_within_two_edits(spark, count):
     assert {end["documento_socio"] for link in links for end in link} == {"shared"}
 
 
+@pytest.mark.parametrize("names_per_signature", [0, 2])
+def test_crowded_spellings_are_connected_as_if_compared(spark, monkeypatch, names_per_signature):
+    monkeypatch.setattr("firmlake.operators.spellings.NAMES_PER_SIGNATURE", names_per_signature)
+    chance = random.Random(5)
+    stems = ["A", *("SÓCIO " + "".join(chance.choices("012345😀", k=6)) for _ in range(30))]
+    names = set(variants(5, stems, 150, "01😀")) - {""}
+    rows = [("shared", name) for name in names] + [("other", "A"), ("other", stems[1])]
+    links = tuples(spelling_links(frame(spark, "documento_socio string, nome_socio string", rows)))
+    assert {end["documento_socio"] for link in links for end in link} == {"shared"}
+    found = plain.groups(names, [[end["nome_socio"] for end in link] for link in links])
+    near = [pair for pair in combinations(names, 2) if plain.edit_distance(*pair) <= 2]
+    assert found == plain.groups(names, near)
+    assert 20 < len({frozenset(group) for group in found.values()}) < 100
+
+
 @pytest.mark.parametrize(("threshold", "pairs_per_entry"), [(0.8, 200), (0.8, 0), (0.5, 1)])
 def test_similar_names_however_often_buckets_are_divided(
     spark, monkeypatch, threshold, pairs_per_entry

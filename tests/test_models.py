@@ -66,6 +66,13 @@ def test_codes_with_one_class_or_none_to_learn_from(spark):
     assert {row[2:] for row in tuples(sizes)} == {(False, "01", 0.0)} and accuracy is None
 
 
+def test_companies_of_classes_too_rare_to_learn_still_get_a_prediction(spark, monkeypatch):
+    monkeypatch.setattr("firmlake.models.classifier.MAX_CLASSES", 1)
+    rows = [version(f"{n:08d}", form=7 if n < 20 else n) for n in range(30)]
+    forms, _ = predict_legal_forms(frame(spark, "empresas_historico", rows))
+    assert [row[3] for row in tuples(forms)] == [7] * 30
+
+
 def test_change_risk_ranks_well_and_knows_nothing_of_the_future(spark, data_dir):
     history = read_table(spark, data_dir, "empresas_historico")
     scored, area = predict_changes(history, CUTOFF)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from firmlake.operators.history_reads import active_companies, versions_of
+from firmlake.operators.snapshots import snapshot
 from firmlake.queries import analytics, gold, history, landing, silver
 from firmlake.session import session_settings
 from firmlake.sources.tables import read_table
@@ -69,6 +70,14 @@ def test_history_reads_skip_what_they_do_not_ask_for(spark, lake, odd_dir, capsy
     assert "EqualTo(cnpj,00000001)" in one_company
 
 
+def test_a_merge_reads_one_month_and_the_active_versions_once_each(spark, lake, odd_dir, capsys):
+    lake.history.start_from(read_table(spark, odd_dir, "empresas_historico"))
+    companies = snapshot(silver.silver_companies_clean(spark, odd_dir), "2025-01")
+    plan = final_plan(lake.history.preview(companies, "2025-01"), capsys)
+    assert "EqualTo(data_referencia,2025-01)" in plan
+    assert (plan.count("FileScan "), plan.count("Exchange ")) == (2, 2)
+
+
 def test_a_ranking_is_cut_in_every_task_before_its_shuffle(spark, odd_dir, capsys):
     plan = final_plan(analytics.top_capital_increases(spark, odd_dir), capsys)
     assert re.search(r"WindowGroupLimit .* 100, Partial", plan)

@@ -6,6 +6,7 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from firmlake.session import session_settings
@@ -168,6 +169,16 @@ def test_publishing_replaces_whatever_the_table_held(spark, rows):
     assert_same_rows(database.read_table(spark, "my_table", "k"), current)
 
 
+def test_a_failed_publication_leaves_the_old_table_and_no_other(spark, rows):
+    database = Database.embedded(spark)
+    database.replace_table("my_table", rows(("old", 1)), "k")
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        database.replace_table("my_table", rows(("far too long for a company key", 2)), "k")
+    assert tuples(database.read_table(spark, "my_table", "k")) == [("old", 1)]
+    catalog = database.read_table(spark, "SYS.SYSTABLES", "TABLENAME").where("TABLETYPE = 'T'")
+    assert tuples(catalog.select("TABLENAME")) == [("MY_TABLE",)]
+
+
 def test_rows_inserted_twice_by_a_retried_task_are_published_once(spark, rows):
     database = Database.embedded(spark)
     database.replace_table("staging", rows(("a", 1), ("a", 1), ("b", 2)), "k")
