@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     command(commands.bronze, lake, rules).add_argument("--landing", help="files unpacked elsewhere")
     command(commands.silver, lake, rules)
     command(commands.gold, lake, rules)
+    command(commands.publish_changes, lake)
 
     stream = command(commands.stream, lake)
     stream.add_argument("job", choices=commands.STREAM_JOBS)
@@ -79,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     command(commands.company, lake, output).add_argument("cnpj")
 
     command(commands.import_history, lake).add_argument("source", help="a Parquet file or folder")
+    command(commands.recover_keys, lake)
     command(commands.repair_history, lake)
     command(commands.roll_back, lake).add_argument("moment", type=_moment, help="ISO time, UTC")
     command(commands.compact, lake)

@@ -10,8 +10,9 @@ from firmlake.operators.history_merge import MergeRules
 from firmlake.operators.history_reads import versions_of
 from firmlake.operators.summary import TargetRule
 from firmlake.plans.bronze import load_landing_folder, run_bronze
-from firmlake.plans.gold import register_silver_views, run_gold
+from firmlake.plans.gold import IncrementalGold, register_silver_views, run_gold
 from firmlake.plans.lake import Lake
+from firmlake.plans.quarantine import recover_into_bronze
 from firmlake.plans.raw import run_raw
 from firmlake.plans.registry import RunSettings, layer, run_registry, run_silver
 from firmlake.queries.catalog import all_queries, all_reports
@@ -77,6 +78,12 @@ def gold(spark: SparkSession, arguments: Namespace) -> None:
         run_gold(Lake(spark, arguments.lake), settings.database, settings.target)
 
 
+def publish_changes(spark: SparkSession, arguments: Namespace) -> None:
+    """Log how a new month's gold table differs from the last one logged, for other systems."""
+    lake = Lake(spark, arguments.lake)
+    IncrementalGold(lake).advance(lake.gold.read(), lake.gold.latest().label)
+
+
 def stream(spark: SparkSession, arguments: Namespace) -> None:
     """Run a streaming job over the Parquet files that arrive in an inbox."""
     lake, kind = Lake(spark, arguments.lake), STREAM_JOBS[arguments.job]
@@ -111,6 +118,11 @@ def import_history(spark: SparkSession, arguments: Namespace) -> None:
     Lake(spark, arguments.lake).history.start_from(spark.read.parquet(arguments.source))
 
 
+def recover_keys(spark: SparkSession, arguments: Namespace) -> None:
+    """Give the next silver run the rejected companies whose key was only badly formatted."""
+    recover_into_bronze(Lake(spark, arguments.lake))
+
+
 def repair_history(spark: SparkSession, arguments: Namespace) -> None:
     """Rewrite the company history into contiguous versions."""
     Lake(spark, arguments.lake).history.repair()

@@ -101,15 +101,18 @@ def doubtful_foreign_flags(partners: DataFrame) -> DataFrame:
 
     The flag rests on a document of nines alone. The other signs are the partner type for those
     abroad, and a document that shows nines but wasn't flagged, mostly because it came masked.
+    ``partners`` must be cleaned with masking.
     """
-    flagged = F.col("is_estrangeiro")
+    flagged, abroad = F.col("is_estrangeiro"), F.col("tipo_socio") == ABROAD_PARTNER
+    shows_nines = masks_nines(F.col("documento_socio"))
     signs = {
         "flagged_partners": flagged,
-        "abroad_partners": F.col("tipo_socio") == ABROAD_PARTNER,
-        "masked_placeholders": ~flagged & masks_nines(F.col("documento_socio")),
+        "abroad_partners": abroad,
+        "masked_placeholders": shows_nines & ~flagged,
     }
+    # A flagged partner shows nines too. Without the flag, the filter can precede deduplication.
     return (
-        partners.where(F.greatest(*signs.values()))
+        partners.where(abroad | shows_nines)
         .groupBy(MONTH, KEY)
         .agg(*(F.count_if(sign).alias(name) for name, sign in signs.items()))
         .where("(flagged_partners > 0) != (abroad_partners + masked_placeholders > 0)")

@@ -101,7 +101,7 @@ def companies_sharing_people(partners: DataFrame) -> DataFrame:
     spread over tiles, and the many people who sit in one company only never reach it.
     """
     person = [*PERSON, MONTH]
-    seats = materialize(people(partners))
+    seats = people(materialize(partners.select(MONTH, *MEMBERSHIP)))
     board_sizes = seats.groupBy(KEY, MONTH).agg(F.count("*").alias("people"))
     shared_seats = skew_join(in_shared_groups(seats, person), board_sizes, [KEY, MONTH]).select(
         *person, "group_size", F.struct(KEY, "people").alias("company")

@@ -42,3 +42,15 @@ def replay_repaired_keys(
         lambda: unrecovered.replace(attempts.where(F.col("outcome") != RECOVERED)),
     )
     return recovered, unrecovered
+
+
+def recover_into_bronze(lake: Lake) -> int:
+    """Add the lake's recoverable company rows to bronze under their repaired keys; count them.
+
+    Silver sees that their months have changed, and merges these anew in its next run. A row that
+    was recovered once counts as already loaded from then on.
+    """
+    bronze = lake.bronze(COMPANIES)
+    stored = bronze.read()
+    recovered, _ = replay_repaired_keys(lake, stored.dropna(subset=MONTH), lake.history.read())
+    return bronze.append(recovered.read().select(*stored.columns)).rows_written

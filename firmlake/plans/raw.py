@@ -37,8 +37,15 @@ def run_raw(lake: Lake, archives: DataFrame, source_url: str | None = None) -> l
 
 
 def unpack_archives(lake: Lake, archives: DataFrame, months: Sequence[str]) -> None:
-    """Extract these months' archives into the landing folder and store what each one held."""
-    inspected = inspect_archives(archives.where(F.col(MONTH).isin(months)), _month_folder(lake))
+    """Extract these months' new archives into the landing folder and store what each one held."""
+    in_months = F.col(MONTH).isin(months)
+    due, identity = archives.where(in_months), [MONTH, "arquivo_id"]
+    if lake.archives.latest().folders_of(months):
+        stored = lake.archives.read().where(in_months)
+        inspected = inspect_archives(due.join(stored, identity, "anti"), _month_folder(lake))
+        inspected = inspected.unionByName(stored.join(due, identity, "semi"))
+    else:
+        inspected = inspect_archives(due, _month_folder(lake))
     lake.archives.replace_partitions(inspected, months)
 
 

@@ -17,8 +17,9 @@ from firmlake.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A row group is the least that a task reads and that a filter on a sorted key can skip.
-ROW_GROUP_BYTES = 16 * 1024 * 1024
+# For data that is read once or twice. Without dictionaries it is written a third faster, and small
+# row groups let even a few files be shared out among tasks.
+SCRATCH_FORMAT = {"parquet.enable.dictionary": False, "parquet.block.size": 4 * 1024 * 1024}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,24 +42,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def write_measured(
-    rows: DataFrame, path: str, partition_by: str | None = None, **metrics: Column
-) -> dict[str, Any]:
-    """Add rows to a Parquet folder; return their count as ``rows``, and other aggregates."""
+def measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """Rows whose next action also finds their count, as ``rows``, and other aggregates."""
     observation = Observation()
-    aggregates = {"rows": F.count("*"), **metrics}
-    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    writer = observed.write.option("parquet.block.size", ROW_GROUP_BYTES)
-    writer.parquet(path, mode="append", partitionBy=partition_by)
-    return observation.get
-
-
-def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, also giving the count ``rows`` and other aggregates for free."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    measured = write_measured(rows, path, **metrics)
-    return spark.read.schema(rows.schema).parquet(path), measured
+    aggregates = (value.alias(name) for name, value in {"rows": F.count("*"), **metrics}.items())
+    return rows.observe(observation, *aggregates), observation
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -67,4 +55,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a written table tells the optimiser its true size, so a later join
     broadcasts it only when it really is small.
     """
-    return materialize_measured(rows)[0]
+    path = scratch_path(rows.sparkSession, "step")
+    rows.write.options(**SCRATCH_FORMAT).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize` rows, and give their count ``rows`` and other aggregates as well."""
+    observed, observation = measuring(rows, **metrics)
+    return materialize(observed), observation.get

@@ -20,15 +20,18 @@ from itertools import islice
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlake.storage.files import Folder
-from firmlake.storage.scratch import write_measured
+from firmlake.storage.scratch import measuring
 
 log = logging.getLogger(__name__)
 
+# A row group is the least that a task reads and that a filter on a sorted key can skip.
+ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 _MARKERS = "_versions"
 _BATCH = "batch"
 
@@ -193,7 +196,7 @@ class Table:
         """Write rows where no reader looks until :meth:`commit` is called."""
         number = self.latest().number + 1
         name = f"{_BATCH}={_new_batch_id(number)}"
-        measured = write_measured(rows, f"{self.path}/{name}", self.partition_by)
+        measured = _write(rows, f"{self.path}/{name}", self.partition_by)
         folders = [name]
         if self.partition_by:
             folders = [f"{name}/{child}" for child in self.folder.names(name) if "=" in child]
@@ -205,14 +208,14 @@ class Table:
         A single Spark job writes them all. The column itself isn't stored, and the table must not
         be partitioned.
         """
-        if not values:
-            return []
+        if len(values) <= 1:
+            return [self.stage(rows.where(F.col(column) == value).drop(column)) for value in values]
         first = self.latest().number + 1
         ids = [_new_batch_id(first + position) for position in range(len(values))]
         batch_id = F.map_from_arrays(F.lit(list(values)), F.lit(ids))[F.col(column)]
         routed = rows.where(F.col(column).isin(*values)).withColumn(_BATCH, batch_id).drop(column)
         counts = {name: F.count_if(F.col(_BATCH) == name) for name in ids}
-        sizes = write_measured(routed, self.path, _BATCH, **counts)
+        sizes = _write(routed, self.path, _BATCH, **counts)
         columns = dict(rows.drop(column).dtypes)
         return [
             Batch(number, columns, [f"{_BATCH}={name}"] if sizes[name] else [], sizes[name])
@@ -270,5 +273,12 @@ class Table:
         return version
 
 
+def _write(rows: DataFrame, path: str, partition_by: str | None, **counts: Column) -> dict:
+    observed, observation = measuring(rows, **counts)
+    writer = observed.write.option("parquet.block.size", ROW_GROUP_BYTES)
+    writer.parquet(path, mode="append", partitionBy=partition_by)
+    return observation.get
+
+
 def _marker(number: int) -> str:
     return f"{_MARKERS}/{number:08d}.json"

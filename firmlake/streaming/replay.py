@@ -5,14 +5,11 @@ from pyspark.sql import functions as F
 
 from firmlake.session import session_settings
 from firmlake.storage.files import Folder
-from firmlake.storage.scratch import scratch_path
+from firmlake.storage.scratch import SCRATCH_FORMAT, scratch_path
 from firmlake.streaming.job import STATE_ON_DISK, StreamJob, watch_inbox
 
 BATCHES = 3
 
-# A part often lies in a few files only, so their row groups are kept small enough to share out.
-_ROW_GROUP_BYTES = 4 * 1024 * 1024
-
 _ROWS_PER_STATE_PARTITION = 1_000_000
 # The state of feeds up to this size is kept on the heap, where it is quicker to set up and to use.
 _ROWS_FOR_HEAP_STATE = 2_000_000
@@ -29,7 +26,7 @@ class Feed:
         quantiles = F.percentile_approx(arrived, [n / parts for n in range(parts)], 100)
         self.size, cuts = rows.agg(F.count("*"), quantiles).first()
         part = sum(((arrived > cut).cast("int") for cut in (cuts or [])[1:]), F.lit(0))
-        writer = rows.withColumn("part", part).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer = rows.withColumn("part", part).write.options(**SCRATCH_FORMAT)
         writer.parquet(f"{self._folder.path}/held", partitionBy="part")
         self._folder.create("inbox")
         if not self.size:

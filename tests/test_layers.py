@@ -13,6 +13,7 @@ import pytest
 
 from firmlake.cli import main
 from firmlake.plans import silver
+from firmlake.plans.gold import IncrementalGold
 from firmlake.plans.registry import RunSettings, run_registry
 from firmlake.schemas import COMPANIES, GOLD_TABLE, LOADED_AT, MONTH, PARTNERS
 from firmlake.session import session_settings
@@ -131,14 +132,29 @@ def test_reruns_add_months_and_take_in_late_archives(lake, deliver, command):
     assert names_since(lake) == [("AÇAÍ LTDA", "2025-08"), ("BETA", "2025-09")]
     assert tuples(lake.gold.read("2025-08")) == [("00000001", 2, True, True)]
 
+    unpacked = {path: path.stat().st_mtime_ns for path in local(lake.landing).rglob("*CSV")}
     deliver("2025-08", 2, BETA, BO)
     assert command("run") == 0
+    assert {path: path.stat().st_mtime_ns for path in unpacked} == unpacked
     assert names_since(lake) == [("AÇAÍ LTDA", "2025-08"), ("BETA", "2025-08")]
     assert lake.bronze(COMPANIES).read().count() == 3
     summary = [("00000001", 1, False, False), ("00000002", 1, False, False)]
     assert_same_rows(lake.gold.read(), summary)
 
 
+def test_recovered_keys_reach_the_history_and_the_published_changes(lake, deliver, command):
+    deliver("2025-08", 1, ALFA + BETA, ANA + BO + CY)
+    assert command("run") == command("publish-changes") == 0
+    deliver("2025-09", 1, BETA + '"1";"Alfa";"2062";"49";"5";"05"', ANA + BO + CY)
+    assert command("run") == command("recover-keys") == command("recover-keys") == 0
+    assert lake.bronze(COMPANIES).read().count() == 5
+
+    assert command("run") == command("publish-changes") == 0
+    assert names_since(lake) == [("ALFA", "2025-09"), ("AÇAÍ LTDA", "2025-08"), ("BETA", "2025-08")]
+    september = IncrementalGold(lake).changes.read().where(f"{MONTH} = '2025-09'")
+    assert tuples(september.drop(MONTH)) == [("00000001", "update", 2, True, False)]
+
+
 def test_a_month_whose_only_delivery_turns_bad_is_taken_out(lake, downloads, deliver, command):
     deliver("2025-08", 1, ALFA, ANA + BO)
     deliver("2025-09", 1, BETA, CY)
