@@ -6,6 +6,7 @@ needs no weights or thresholds and isn't thrown by extreme values. The score is
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from firmlake.operators.ownership import find_circles, key_of, ownership_edges
 from firmlake.operators.skew import skew_join
 from firmlake.operators.snapshots import months_of
 from firmlake.schemas import KEY, MONTH
+from firmlake.session import concurrently
 from firmlake.storage.scratch import materialize
 
 SIGNALS = (
@@ -73,36 +75,48 @@ def score_companies(history: DataFrame, bronze_partners: DataFrame) -> DataFrame
 
 def measure_signals(history: DataFrame, bronze_partners: DataFrame) -> DataFrame:
     """The :data:`SIGNALS` of every company in the history; 0 where there is nothing to see."""
+    months = months_of(bronze_partners)
+    latest = bronze_partners.where(F.col(MONTH).isin(months[-1:]))
+    # The search for circles is many small jobs, which leave room for the two large ones.
+    companies, *others = concurrently(
+        history.sparkSession,
+        lambda: materialize(_history_signals(history)),
+        lambda: materialize(_partner_churn(bronze_partners, months)),
+        lambda: find_circles(latest).select(KEY, F.lit(1).alias("circular_ownership")),
+    )
+    for signals in (*others, _ownership_links(latest)):
+        companies = companies.join(signals, KEY, "left")
+    return companies.fillna(0, list(SIGNALS))
+
+
+def _history_signals(history: DataFrame) -> DataFrame:
     old, new = F.col("previous.capital_social"), F.col("capital_social")
     # Silver writes 0 for a missing capital, so a step from or to 0 is no jump.
     jump = F.when((old > 0) & (new > 0), F.abs(log_capital(new) - log_capital(old)) / math.log(10))
     renamed = F.col("previous.razao_social") != F.col("razao_social")
-    companies = (
+    return (
         with_previous(history, "razao_social", "capital_social")
         .groupBy(KEY)
         .agg(F.max(jump).alias("capital_jump"), F.count_if(renamed).alias("renamings"))
     )
 
-    months = months_of(bronze_partners)
+
+def _partner_churn(bronze_partners: DataFrame, months: Sequence[str]) -> DataFrame:
     moves = F.col("joined") + F.col("departed")
     # A board that appears or vanishes as a whole is a gap in the feed more often than an event.
     had_board_in_both = F.col("stayed") + F.least("joined", "departed") > 0
-    churn = (
+    return (
         turnover(normalise_partners(bronze_partners), months)
         .where(had_board_in_both)
         .groupBy(KEY)
         .agg(F.max(moves / F.sqrt(moves + F.col("stayed"))).alias("partner_churn"))
     )
 
-    latest = bronze_partners.where(F.col(MONTH).isin(months[-1:]))
+
+def _ownership_links(one_month: DataFrame) -> DataFrame:
     owns = F.col("outgoing")
-    links = (
-        from_both_ends(ownership_edges(latest))
+    return (
+        from_both_ends(ownership_edges(one_month))
         .groupBy(key_of(F.col("node")).alias(KEY))
         .agg(F.count_if(~owns).alias("company_owners"), F.count_if(owns).alias("holdings"))
     )
-    circles = find_circles(latest).select(KEY, F.lit(1).alias("circular_ownership"))
-
-    for signals in (churn, links, circles):
-        companies = companies.join(signals, KEY, "left")
-    return companies.fillna(0, list(SIGNALS))

@@ -138,7 +138,8 @@ class HistoryStore:
             return skew_join(rows, affected, [KEY], "semi")
 
         snapshots = materialize(clean_companies(of_affected(bronze), rules))
-        corrected = of_affected(self._merged_into(self._before("0000-00"), snapshots))
+        before_any_month = self._before("0000-00")
+        corrected = of_affected(self._merged_into(before_any_month, snapshots))
         corrections = materialize(merging.history_corrections(of_affected(self.read()), corrected))
         self.table.replace(merging.apply_corrections(self.table.read(), corrections))
         return corrections

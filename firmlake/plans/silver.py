@@ -1,7 +1,7 @@
 """The silver layer: quarantine, clean, merge the company history and replace the partners."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
 from functools import partial
 from typing import Any
@@ -113,9 +113,20 @@ class SilverLayer:
                 rows = stored.where(F.col(MONTH).isin(months))
                 due.append((entity, rows, {SOURCE_VERSION: loaded.number}))
                 if entity == COMPANIES:
-                    self.lake.history.rewind(months[0])
+                    self._rewind_for(months)
         return due
 
+    def _rewind_for(self, months: Sequence[str]) -> None:
+        """Take the history back before ``months``, unless that loses others for good.
+
+        A month may go if the raw layer knows it, since all its deliveries must then be stopped.
+        """
+        merged = filter(is_month, self.lake.history.table.latest().notes)
+        accounted_for = {*months, *self.lake.deliveries.latest().partitions}
+        if lost := [month for month in merged if month > months[0] and month not in accounted_for]:
+            raise ValueError(f"merging {months[0]} now needs {', '.join(lost)} in bronze as well")
+        self.lake.history.rewind(months[0])
+
     def _take_in(self, entity: Entity, rows: DataFrame, notes: dict[str, Any]) -> _Intake:
         digits_only = self.cleaning.digits_only
         totals = rows.groupBy(MONTH).agg(F.count("*"), F.count_if(is_rejected(entity, digits_only)))

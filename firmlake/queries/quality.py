@@ -83,8 +83,7 @@ def snapshot_completeness(spark: SparkSession, data: Source) -> DataFrame:
 def foreign_flag_audit(spark: SparkSession, data: Source) -> DataFrame:
     """The companies whose foreign flag disagrees with their partners' types or masked documents.
 
-    One row per month and company, with a count for each sign, to judge how far the flag can be
-    trusted.
+    One row per month and company, with a count for each sign. It shows how reliable the flag is.
     """
     return audits.doubtful_foreign_flags(distinct_partners(read_input(spark, data, "socios")))
 

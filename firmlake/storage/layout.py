@@ -7,12 +7,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.filenames import file_name
 from firmlake.session import session_settings
 from firmlake.storage.files import Usage
+from firmlake.storage.scratch import materialize
 from firmlake.storage.table import Table, partition_of
 
 log = logging.getLogger(__name__)
@@ -82,9 +83,33 @@ def clustered(rows: DataFrame, files: int, keys: Sequence[str], *then_by: str) -
     """Arrange rows so that each written file holds one range of keys, in order.
 
     A key is never divided between files, so a filter on it reads one file and skips the others
-    by their Parquet statistics.
+    by their Parquet statistics. No file gets more than twice its share of the rows, except one
+    that holds a single key.
     """
-    return rows.repartitionByRange(files, *keys).sortWithinPartitions(*keys, *then_by)
+    sizes = rows.groupBy(*keys).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    # Spark's sampled ranges are even enough unless a key fills a good part of a file by itself.
+    if total and largest > total / files / 2:
+        placed = rows.join(_assign_files(sizes, files, keys, total), list(keys), "left")
+        arranged = placed.repartitionById(files, "_file").select(*rows.columns)
+    else:
+        arranged = rows.repartitionByRange(files, *keys)
+    return arranged.sortWithinPartitions(*keys, *then_by)
+
+
+def _assign_files(sizes: DataFrame, files: int, keys: Sequence[str], total: int) -> DataFrame:
+    """For each key, the ``_file`` that its middle row would be in if keys could be divided."""
+    ranged = sizes.repartitionByRange(files, *keys).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)
+    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    starts = (
+        ranged.groupBy("_range")
+        .agg(F.sum("count").alias("count"))
+        .select("_range", rows_before.alias("_start"))
+    )
+    end = F.col("_start") + F.sum("count").over(Window.partitionBy("_range").orderBy(*keys))
+    file = F.floor((end - F.col("count") / 2) * files / total).cast("int")
+    return ranged.join(starts, "_range").select(*keys, file.alias("_file"))
 
 
 def cluster(table: Table, key: str, target_bytes: int = TARGET_FILE_BYTES) -> None:

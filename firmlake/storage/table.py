@@ -37,7 +37,7 @@ _BATCH = "batch"
 
 
 class MissingTableError(LookupError):
-    """A table, or the version asked for, was never stored."""
+    """A table, or the version asked for, isn't stored."""
 
 
 class SchemaMismatchError(ValueError):
@@ -183,6 +183,8 @@ class Table:
 
     def restore(self, version: Version) -> Version:
         """Make an earlier version the current one again, without copying rows."""
+        if not all(map(self.folder.exists, version.folders)):
+            raise MissingTableError(f"{self.path} has lost the files of version {version.number}")
         return self._mark(replace(version, number=self.latest().number + 1, rows_written=0))
 
     def check_columns(self, rows: DataFrame, allow_new_columns: bool = False) -> None:

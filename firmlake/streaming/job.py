@@ -39,13 +39,13 @@ def first_sightings(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -
     ``dropDuplicates`` would keep an arbitrary row, and would send all copies of it to one task.
     The batch's own timestamp, which a replay repeats, tells new keys from those seen again.
     """
-    this_batch = F.current_timestamp()
+    in_one_batch = F.min("_batch") == F.max("_batch")
     return (
-        rows.withColumn("_batch", this_batch)
+        rows.withColumn("_batch", F.current_timestamp())
         .groupBy(*keys)
-        .agg(F.min("_batch").alias("_first_batch"), *aggregates)
-        .where(F.col("_first_batch") == this_batch)
-        .drop("_first_batch")
+        .agg(in_one_batch.alias("_is_new"), *aggregates)
+        .where("_is_new")
+        .drop("_is_new")
     )
 
 

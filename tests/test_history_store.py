@@ -1,5 +1,7 @@
 """Merging into the stored history, and going back in it."""
 
+import shutil
+
 import pytest
 
 from firmlake.functions.dates import loaded_late
@@ -9,6 +11,7 @@ from firmlake.operators.history_repair import integrity_findings
 from firmlake.plans.history import MergeReport, RollbackReport
 from firmlake.queries import silver_sql
 from firmlake.sources.tables import read_table
+from firmlake.storage.table import MissingTableError
 from tests.helpers import assert_same_rows, at, frame, run_sql, tuples
 
 SNAPSHOT = """cnpj string, razao_social string, natureza_juridica int, qualificacao_responsavel int,
@@ -69,6 +72,15 @@ def test_an_earlier_month_needs_a_rewind(store, named):
     assert {row[0] for row in tuples(periods(store))} == {"A", "A2", "B", "C"}
 
 
+def test_a_rewind_to_files_that_were_cleared_away_changes_nothing(store, named):
+    store.merge(named(a="A2"), "2025-02")
+    (january,) = store.table.unused_folders(keep_versions=1)
+    shutil.rmtree(january.removeprefix("file:"))
+    with pytest.raises(MissingTableError):
+        store.rewind("2025-02")
+    assert {row[0] for row in tuples(periods(store))} == {"A", "A2", "B", "C"}
+
+
 def test_rollback_undoes_merges_so_that_they_can_be_redone(store, named):
     before = tuples(periods(store))
     store.merge(named(a="A3", d="D"), "2025-03")

@@ -207,6 +207,21 @@ def test_a_flat_landing_folder_loads_only_when_it_has_both_kinds(lake, tmp_path,
     assert tuples(loaded) == [("Cy", "2025-06", "v")]
 
 
+def test_landing_folders_build_a_history_that_an_old_one_cannot_cut_short(lake, tmp_path, command):
+    def load(month, companies):
+        landing = tmp_path / month
+        landing.mkdir()
+        (landing / "metadata.json").write_text(json.dumps({MONTH: month}))
+        (landing / "K.EMPRECSV").write_text(companies)
+        (landing / "K.SOCIOCSV").write_text(CY)
+        assert command("bronze", "--landing", str(landing)) == 0
+        return command("silver")
+
+    assert load("2025-06", BETA) == load("2025-07", BETA.replace("Beta", "Gama")) == 0
+    assert load("2025-05", BETA) == 1
+    assert names_since(lake) == [("BETA", "2025-06"), ("GAMA", "2025-07")]
+
+
 def test_an_unreadable_manifest_never_empties_bronze(lake, tmp_path, command):
     landing = tmp_path / "flat"
     landing.mkdir()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firmlake.session import session_settings
 from firmlake.storage import scratch
 from firmlake.storage.keyed import KeyedTable
-from firmlake.storage.layout import Compaction, cluster, compact
+from firmlake.storage.layout import Compaction, cluster, clustered, compact
 from firmlake.storage.relational import Database, flags_as_integers
 from firmlake.storage.table import MissingTableError, SchemaMismatchError
 from tests.helpers import assert_same_rows, frame, tuples
@@ -98,6 +98,18 @@ def test_clustering_leaves_sorted_files_of_disjoint_keys_in_each_partition(spark
         assert all(low < high for low, high in pairwise(key for keys in files for key in keys))
 
 
+@pytest.mark.parametrize("copies", [300, 1000])
+def test_a_heavy_key_does_not_overfill_a_file_of_others(lake, rows, copies):
+    data = rows(*((f"{n:04d}", n) for n in range(1000)), *[("0480", 0)] * copies, (None, 0))
+    table = lake.table("t")
+    table.replace(clustered(data, 8, ["k"]))
+    assert_same_rows(table.read(), data)
+    stored = (pq.ParquetFile(path).read()["k"].fill_null("") for path in files_of(table))
+    files = sorted(keys.to_pylist() for keys in stored)
+    assert all(low[-1] < high[0] for low, high in pairwise(files))
+    assert all(len(keys) <= 2 * (1001 + copies) / 8 or len(set(keys)) == 1 for keys in files)
+
+
 def test_an_empty_table_keeps_its_schema(lake, rows):
     table = lake.table("t", "k")
     assert table.replace(rows()).rows_written == 0
