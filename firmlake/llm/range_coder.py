@@ -70,7 +70,8 @@ class _Model:
         # Without the masses of the two guesses, what is left is the order-0 distribution.
         passed1 = np.minimum(np.maximum(points, start1) - start1, self._mass1)
         passed2 = np.minimum(np.maximum(points, start2) - start2, self._mass2)
-        return self._id_at.take((points - passed1 - passed2) // self._weight0).astype(np.int32)
+        slots = (points - passed1 - passed2) // self._weight0
+        return self._id_at.take(slots, mode="clip").astype(np.int32)
 
     def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Give the start and width of each id's interval, then learn from the ids."""
@@ -145,7 +146,7 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
 
 
 def decode(code: bytes, count: int, vocabulary: int) -> np.ndarray:
-    """The ``count`` ids that :func:`encode` was given."""
+    """The ``count`` ids that :func:`encode` was given; damaged words just give other ids."""
     lanes, steps = _shape(count)
     lengths = np.frombuffer(code, "<u2", lanes).astype(np.intp)
     words = np.frombuffer(code, "<u4", offset=2 * lanes).astype(np.uint64)
@@ -162,6 +163,7 @@ def decode(code: bytes, count: int, vocabulary: int) -> np.ndarray:
         extent = unit * width
         narrow = np.flatnonzero(extent < _WORD)
         at = cursor.take(narrow)
-        above_low[narrow], cursor[narrow] = above_low.take(narrow) << 32 | words.take(at), at + 1
+        above_low[narrow] = above_low.take(narrow) << 32 | words.take(at, mode="clip")
+        cursor[narrow] = at + 1
         extent[narrow] <<= 32
     return ids.T.ravel()[:count]
