@@ -5,11 +5,12 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.models.codes import DECLARED_SIZES
 from firmlake.models.features import log_capital
+from firmlake.operators.ranking import with_total_before
 from firmlake.schemas import KEY
 from firmlake.storage.scratch import materialize, materialize_measured
 
@@ -17,9 +18,6 @@ log = logging.getLogger(__name__)
 
 _SECONDS_PER_YEAR = 365.25 * 86_400
 
-# Risks are given to this many decimals, so that they take few enough values to rank in one task.
-_RISK_DECIMALS = 4
-
 
 def predict_changes(history: DataFrame, cutoff: datetime) -> tuple[DataFrame, float | None]:
     """Each company's ``risk`` of a new version in the year from ``cutoff``, and whether it had one.
@@ -39,8 +37,7 @@ def predict_changes(history: DataFrame, cutoff: datetime) -> tuple[DataFrame, fl
         risk = 1 / (1 + F.exp(-sum(terms, model.intercept)))
     else:
         risk = F.lit((seen["changed"] + 1) / (seen["rows"] + 2))
-    companies = _situation(history, cutoff).withColumn("risk", F.round(risk, _RISK_DECIMALS))
-    scored = materialize(companies.drop("features"))
+    scored = materialize(_situation(history, cutoff).withColumn("risk", risk).drop("features"))
     area = area_under_curve(scored)
     log.info("area under the ROC curve: %s", area)
     return scored, area
@@ -52,11 +49,12 @@ def area_under_curve(scored: DataFrame) -> float | None:
     Ties count half. None if only one of the outcomes occurs.
     """
     hits, misses = F.col("hits"), F.col("misses")
-    outranked = F.sum(misses).over(Window.orderBy("risk")) - misses / 2
+    levels = scored.groupBy("risk").agg(
+        F.count_if("changed").alias("hits"), F.count_if(~F.col("changed")).alias("misses")
+    )
     return (
-        scored.groupBy("risk")
-        .agg(F.count_if("changed").alias("hits"), F.count_if(~F.col("changed")).alias("misses"))
-        .withColumn("wins", hits * outranked)
+        with_total_before(levels, "outranked", ["risk"], weight="misses")
+        .withColumn("wins", hits * (F.col("outranked") + misses / 2))
         .agg(F.try_divide(F.try_divide(F.sum("wins"), F.sum(hits)), F.sum(misses)))
         .first()[0]
     )

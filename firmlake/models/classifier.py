@@ -1,14 +1,15 @@
-"""Predicting a code from a row's tokens with naive Bayes, and measuring how well that works."""
+"""Predicting a code from a row's tokens with naive Bayes, and measuring how well that works.
+
+The model is a table with a row for every token and class that were seen together, and rows are
+scored by joining it. So any number of classes and tokens is learned, and none is ever collected.
+"""
 
 import logging
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlake.operators.skew import skew_join
 from firmlake.schemas import KEY
 from firmlake.storage.scratch import materialize, materialize_measured
 
@@ -16,12 +17,10 @@ log = logging.getLogger(__name__)
 
 HOLD_OUT_ONE_IN = 5
 
-# The commonest so many are learned. That bounds the model, which every task gets, to 32 MB.
-MAX_CLASSES = 256
-MAX_TOKENS = 16_384
-
-# A token seen in fewer rows says more about those rows than about their class.
-_MIN_ROWS_PER_TOKEN = 10
+# Every token counts as seen in this many more rows, shared out as the classes are.
+_PRIOR_ROWS = 5
+# A single sighting says more about its row than about its class, so this much of it is discounted.
+_DISCOUNT = 0.9
 
 
 def classify(
@@ -34,20 +33,21 @@ def classify(
     accuracy on the held-out ones. With nothing to learn from, ``fallback`` is predicted.
     """
     drawn = F.pmod(F.xxhash64(KEY), F.lit(HOLD_OUT_ONE_IN)) == 0
-    # The empty token, which every row has, keeps the vocabulary from being empty.
-    described = {"label": label, "tokens": F.array_append(F.array_compact(tokens), "")}
-    examples = materialize(rows.withColumns({**described, "held_out": label.isNotNull() & drawn}))
+    described = {"label": label, "tokens": F.sort_array(F.array_distinct(F.array_compact(tokens)))}
+    examples = rows.withColumns({**described, "held_out": label.isNotNull() & drawn})
+    # Rows with the same tokens form one case, which is scored once.
+    examples = materialize(examples.withColumn("case", F.unhex(F.md5(F.to_json("tokens")))))
     training = examples.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    counts = training.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_CLASSES)
-
-    if counts:
-        classes = F.lit([row["label"] for row in counts])
-        least_rows = min(_MIN_ROWS_PER_TOKEN, 1 + sum(row["count"] for row in counts) // 100)
-        numbered = training.withColumn("class", F.array_position(classes, F.col("label")) - 1)
-        model = _pipeline(least_rows).fit(numbered.where(F.col("class") >= 0))
-        predicted = classes[F.col("prediction").cast("int")]
-        confidence = F.array_max(vector_to_array("probability"))
-        examples = model.transform(examples)
+    classes, seen = materialize_measured(training.groupBy("label").count(), total=F.sum("count"))
+
+    if seen["total"]:
+        priors = classes.select("label", (F.col("count") / seen["total"]).alias("prior"))
+        commonest, top_prior = priors.orderBy(F.desc("prior"), "label").first()
+        cases = examples.select("case", "tokens").distinct()
+        verdicts = _likeliest(cases, _evidence(training, priors), top_prior)
+        examples = skew_join(examples, verdicts, ["case"], "left")
+        predicted = F.coalesce("predicted", F.lit(commonest))
+        confidence = F.coalesce("confidence", F.lit(top_prior))
     else:
         predicted, confidence = F.lit(fallback).cast(examples.schema["label"].dataType), F.lit(0.0)
 
@@ -62,8 +62,31 @@ def classify(
     return scored.drop("label"), measured["accuracy"]
 
 
-def _pipeline(least_rows: int) -> Pipeline:
-    vectors = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=MAX_TOKENS, minDF=least_rows, binary=True
+def _evidence(training: DataFrame, priors: DataFrame) -> DataFrame:
+    """The ``weight`` by which a ``token`` lifts a ``label`` above those it was never seen with."""
+    together = training.select(F.explode("tokens").alias("token"), "label")
+    lift = F.log1p((F.col("count") - _DISCOUNT) / (_PRIOR_ROWS * F.col("prior")))
+    counted = skew_join(together.groupBy("token", "label").count(), priors, ["label"])
+    # Decimals add up to the same sum in any order.
+    return counted.select("token", "label", "prior", lift.cast("decimal(8, 6)").alias("weight"))
+
+
+def _likeliest(cases: DataFrame, evidence: DataFrame, top_prior: float) -> DataFrame:
+    """``predicted`` and ``confidence`` for each case that has a known token.
+
+    A class that shares no token with a case keeps its prior, so only the commonest of those can win,
+    and together they weigh what the priors of the others leave over.
+    """
+    score, top = F.col("score"), F.col("top")
+    scored = (
+        skew_join(cases.select("case", F.explode("tokens").alias("token")), evidence, ["token"])
+        .groupBy("case", "label", "prior")
+        .agg((F.log("prior") + F.sum("weight")).alias("score"))
+        .withColumn("top", F.max(score).over(Window.partitionBy("case")))
+        .withColumn("top", F.greatest(top, F.log(F.lit(top_prior))))
+    )
+    untouched = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-top)
+    return scored.groupBy("case", "top").agg(
+        F.min(F.when(score == top, F.col("label"))).alias("predicted"),
+        F.least(1 / (F.sum(F.exp(score - top)) + untouched), F.lit(1.0)).alias("confidence"),
     )
-    return Pipeline(stages=[vectors, NaiveBayes(labelCol="class", smoothing=0.5)])

@@ -8,7 +8,7 @@ needs no weights or thresholds and isn't thrown by extreme values. The score is
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.attributes import names_where
@@ -18,11 +18,12 @@ from firmlake.operators.cleaning import normalise_partners
 from firmlake.operators.history_reads import with_previous
 from firmlake.operators.memberships import turnover
 from firmlake.operators.ownership import find_circles, key_of, ownership_edges
+from firmlake.operators.ranking import with_total_before
 from firmlake.operators.skew import skew_join
 from firmlake.operators.snapshots import months_of
-from firmlake.schemas import KEY, MONTH
+from firmlake.schemas import KEY
 from firmlake.session import concurrently
-from firmlake.storage.scratch import materialize
+from firmlake.storage.scratch import materialize, materialize_measured
 
 SIGNALS = (
     # The largest change between two known, positive amounts, in powers of ten.
@@ -30,7 +31,7 @@ SIGNALS = (
     "renamings",
     # Partners who came or went, over the root of the board's size, in the busiest month.
     "partner_churn",
-    # In the latest month: companies that own it, companies it owns, and whether it is in a circle.
+    # The most companies that owned it and that it owned in one month, and if it was ever in a circle.
     "company_owners",
     "holdings",
     "circular_ownership",
@@ -42,49 +43,38 @@ _NOTEWORTHY_ONE_IN = 20
 
 def score_companies(history: DataFrame, bronze_partners: DataFrame) -> DataFrame:
     """Every company of the history with its signals, ``score``, ``audit_rank`` and ``reasons``."""
-    companies = materialize(measure_signals(history, bronze_partners))
-    # Values are compared in steps of 5%, so a signal's histogram has under a thousand bars.
-    steps = {name: F.floor(F.log1p(name) * 20) for name in SIGNALS}
-    per_signal = Window.partitionBy("signal")
-    reaching = F.sum("count").over(per_signal.orderBy(F.desc("step")))
-    rarities = (
-        companies.withColumns(steps)
-        .unpivot([], list(SIGNALS), "signal", "step")
-        .groupBy("signal", "step")
-        .count()
-        .select("signal", "step", F.sum("count").over(per_signal) / reaching)
-        .collect()
+    companies, measured = materialize_measured(measure_signals(history, bronze_partners))
+    values = companies.unpivot(KEY, list(SIGNALS), "signal", "value")
+    levels = with_total_before(
+        values.groupBy("signal", "value").count(), "above", [F.desc("value")], "count", ["signal"]
     )
-    one_in = {}
-    for name in SIGNALS:
-        bars = [F.lit(item) for signal, *bar in rarities if signal == name for item in bar]
-        one_in[name] = F.create_map(*bars).cast("map<bigint, double>")[steps[name]]
-
-    scored = companies.withColumns(
-        {
-            "score": F.round(sum(F.log10(rarity) for rarity in one_in.values()), 3),
-            "reasons": names_where({name: one_in[name] >= _NOTEWORTHY_ONE_IN for name in SIGNALS}),
-        }
+    one_in = measured["rows"] / (F.col("above") + F.col("count"))
+    rarities = (
+        skew_join(values, levels, ["signal", "value"])
+        .groupBy(KEY)
+        .pivot("signal", list(SIGNALS))
+        .agg(F.first(one_in))
     )
-    # Scores have three decimals, so ranking the distinct ones is a small task at any size.
-    ahead = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
-    ranks = scored.groupBy("score").count().select("score", (ahead + 1).alias("audit_rank"))
-    ranked = skew_join(scored, ranks, ["score"])
-    return ranked.select(KEY, "audit_rank", "score", "reasons", *SIGNALS)
+    reasons = names_where({name: F.col(name) >= _NOTEWORTHY_ONE_IN for name in SIGNALS})
+    score = sum(F.log10(name) for name in SIGNALS)
+    scored = materialize(rarities.select(KEY, score.alias("score"), reasons.alias("reasons")))
+    ranks = with_total_before(scored.groupBy("score").count(), "ahead", [F.desc("score")], "count")
+    ranked = skew_join(scored, ranks, ["score"]).withColumn("audit_rank", F.col("ahead") + 1)
+    return ranked.join(companies, KEY).select(KEY, "audit_rank", "score", "reasons", *SIGNALS)
 
 
 def measure_signals(history: DataFrame, bronze_partners: DataFrame) -> DataFrame:
     """The :data:`SIGNALS` of every company in the history; 0 where there is nothing to see."""
     months = months_of(bronze_partners)
-    latest = bronze_partners.where(F.col(MONTH).isin(months[-1:]))
+    in_circle = F.lit(1).alias("circular_ownership")
     # The search for circles is many small jobs, which leave room for the two large ones.
     companies, *others = concurrently(
         history.sparkSession,
         lambda: materialize(_history_signals(history)),
         lambda: materialize(_partner_churn(bronze_partners, months)),
-        lambda: find_circles(latest).select(KEY, F.lit(1).alias("circular_ownership")),
+        lambda: find_circles(bronze_partners).select(KEY, in_circle).distinct(),
     )
-    for signals in (*others, _ownership_links(latest)):
+    for signals in (*others, _ownership_links(bronze_partners)):
         companies = companies.join(signals, KEY, "left")
     return companies.fillna(0, list(SIGNALS))
 
@@ -113,10 +103,12 @@ def _partner_churn(bronze_partners: DataFrame, months: Sequence[str]) -> DataFra
     )
 
 
-def _ownership_links(one_month: DataFrame) -> DataFrame:
+def _ownership_links(bronze_partners: DataFrame) -> DataFrame:
     owns = F.col("outgoing")
     return (
-        from_both_ends(ownership_edges(one_month))
+        from_both_ends(ownership_edges(bronze_partners))
+        .groupBy("node")
+        .agg(F.count_if(~owns).alias("owners"), F.count_if(owns).alias("owned"))
         .groupBy(key_of(F.col("node")).alias(KEY))
-        .agg(F.count_if(~owns).alias("company_owners"), F.count_if(owns).alias("holdings"))
+        .agg(F.max("owners").alias("company_owners"), F.max("owned").alias("holdings"))
     )

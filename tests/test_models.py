@@ -21,6 +21,10 @@ def version(key, name="ALFA", form=None, capital=100.0, size="99", start="2022-0
     return (key, name, form, None, capital, size, at(start), None, True)
 
 
+def letters(number: int) -> str:
+    return str(number).translate(str.maketrans("0123456789", "ABCDEFGHIJ"))
+
+
 @pytest.mark.parametrize(
     ("query", "label", "margin"),
     [
@@ -66,11 +70,20 @@ def test_codes_with_one_class_or_none_to_learn_from(spark):
     assert {row[2:] for row in tuples(sizes)} == {(False, "01", 0.0)} and accuracy is None
 
 
-def test_companies_of_classes_too_rare_to_learn_still_get_a_prediction(spark, monkeypatch):
-    monkeypatch.setattr("firmlake.models.classifier.MAX_CLASSES", 1)
-    rows = [version(f"{n:08d}", form=7 if n < 20 else n) for n in range(30)]
-    forms, _ = predict_legal_forms(frame(spark, "empresas_historico", rows))
-    assert [row[3] for row in tuples(forms)] == [7] * 30
+def test_every_class_is_learned(spark):
+    rows = [version(f"{n:08d}", f"CASA {letters(n % 300)}", form=n % 300) for n in range(9000)]
+    forms, accuracy = predict_legal_forms(frame(spark, "empresas_historico", rows))
+    assert accuracy == 1 and all(row[1] == row[3] for row in tuples(forms))
+
+
+def test_the_rarest_of_very_many_words_decides_a_prediction(spark):
+    names = [" ".join(map(letters, range(start, 20_000, 50))) for start in range(50)]
+    rows = [version(f"{n:08d}", names[n % 50], form=1) for n in range(1000)]
+    rows += [version(f"RARE{n:04d}", "RARÍSSIMA", form=2 if n else None) for n in range(9)]
+    rows += [version(f"MORE{n:04d}", "OUTRA", form=2) for n in range(400)]
+    forms, _ = predict_legal_forms(frame(spark, "empresas_historico", [*rows, version("UNSEEN00", "?")]))
+    predicted = {row[0]: row[3] for row in tuples(forms)}
+    assert (predicted["RARE0000"], predicted["UNSEEN00"]) == (2, 1)
 
 
 def test_change_risk_ranks_well_and_knows_nothing_of_the_future(spark, data_dir):
@@ -85,6 +98,7 @@ def test_change_risk_ranks_well_and_knows_nothing_of_the_future(spark, data_dir)
     rows = scored.toPandas()
     lead = np.subtract.outer(rows.risk[rows.changed].values, rows.risk[~rows.changed].values)
     assert area == pytest.approx((np.sign(lead).mean() + 1) / 2) and area >= 0.68
+    assert rows.risk.nunique() > rows.risk.round(4).nunique()
 
     blind, _ = predict_changes(roll_back(history, at("2023-12-31T23:59:59.999999")), CUTOFF)
     assert_same_rows(blind.select("cnpj", "risk"), scored.select("cnpj", "risk"))
@@ -115,10 +129,24 @@ def test_equal_companies_make_one_segment(spark):
     assert [(segment.companies, set(segment.centre.values())) for segment in segments] == [(3, {0})]
 
 
-def test_planted_oddities_lead_the_audit_ranking(spark):
-    def seat(key, kind, name, document, month):
-        return (key, kind, name, document, "49", month, None, at(f"{month}-10"))
+def seat(key, kind, name, document, month):
+    return (key, kind, name, document, "49", month, None, at(f"{month}-10"))
+
 
+def test_a_past_circle_counts_and_close_signals_do_not_tie(spark):
+    keys = [f"{n:08d}" for n in range(4)]
+    history = [version(key) for key in keys]
+    history += [version(keys[n], capital=1000.0 + n, start="2023-01-01") for n in (2, 3)]
+    partners = [seat(keys[n], "1", "HOLDING", f"{keys[1 - n]}000100", "2025-01") for n in (0, 1)]
+    partners.append(seat(keys[2], "2", "ANA", "1", "2025-02"))
+    scores = score_companies(
+        frame(spark, "empresas_historico", history), frame(spark, "socios", partners)
+    )
+    found = tuples(scores.sort("cnpj").select("audit_rank", "circular_ownership", "holdings"))
+    assert found == [(1, 1, 1), (1, 1, 1), (4, 0, 0), (3, 0, 0)]
+
+
+def test_planted_oddities_lead_the_audit_ranking(spark):
     keys = [f"{n:08d}" for n in range(100)]
     odd, accomplice = keys[:2]
     history = [version(key) for key in keys]
