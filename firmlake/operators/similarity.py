@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.skew import in_shared_groups, skew_join, tiled_pairs
+from firmlake.operators.skew import in_shared_groups, skew_join, tiled_join, tiled_pairs
 from firmlake.schemas import KEY
 from firmlake.storage.scratch import materialize, materialize_measured
 
@@ -43,7 +43,7 @@ def similar_names(companies: DataFrame, threshold: float = 0.8) -> DataFrame:
     near = _similar_texts(named.groupBy(_NAME).agg(F.min(KEY).alias("id")), threshold)
     for side in "ab":
         bearers = named.select(F.col(KEY).alias(side), F.col(_NAME).alias(f"name_{side}"))
-        near = skew_join(bearers, near, [f"name_{side}"])
+        near = tiled_join(bearers, materialize(near), f"name_{side}").drop(f"name_{side}")
     return near.select(
         F.least("a", "b").alias("cnpj_a"), F.greatest("a", "b").alias("cnpj_b"), "similarity"
     ).union(identical.select("a", "b", F.lit(1.0)))

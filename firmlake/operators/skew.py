@@ -50,6 +50,33 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Adaptive execution goes by the size of a join's input, so it leaves such a key's product to one
+    task. Here the product is cut into tiles, which are dealt out.
+    """
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    across, down = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    stripes = F.struct(F.ceil(across / TILE_SIDE).alias("_x"), F.ceil(down / TILE_SIDE).alias("_y"))
+    multiplies = (across * down > TILE_SIDE**2) & (F.least(across, down) > 1)
+    crowded = sides.groupBy(key).agg(F.when(multiplies, stripes).alias("_stripes")).dropna()
+    if crowded.isEmpty():
+        return skew_join(left, right, [key])
+    crowded, tile = materialize(crowded), [key, "_x", "_y"]
+
+    def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
+        own_count, other_count = (F.coalesce(f"_stripes.{axis}", F.lit(1)) for axis in (own, every))
+        return skew_join(rows, crowded, [key], "left").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), own_count).alias(own),
+            F.explode(F.sequence(F.lit(0), other_count - 1)).alias(every),
+        )
+
+    dealt = spread(tiled(left, "_x", "_y"), *tile)
+    return dealt.join(tiled(right, "_y", "_x").hint("merge"), tile).drop("_x", "_y")
+
+
 def tiled_pairs(
     members: DataFrame, group: Sequence[str], member: str, tile_side: int = TILE_SIDE
 ) -> DataFrame:

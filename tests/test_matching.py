@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmlake.operators import similarity
 from firmlake.operators.spellings import spelling_links
@@ -66,3 +67,12 @@ def test_similar_names_however_often_buckets_are_divided(
     table = frame(spark, "cnpj string, razao_social string", companies)
     expected = [pair for pair in scored if pair[2] >= threshold]
     assert_same_rows(similarity.similar_names(table, threshold), expected)
+
+
+def test_the_bearers_of_two_near_names_are_paired_by_many_tasks(spark):
+    names = ["ALFA COMERCIO DE ALIMENTOS LTDA", "ALFA COMERCIO DE ALIMENTOS LTDA."]
+    companies = [(f"{n:08d}", names[n % 2]) for n in range(6000)]
+    pairs = similarity.similar_names(frame(spark, "cnpj string, razao_social string", companies))
+    near = pairs.where("similarity < 1").select(F.spark_partition_id().alias("task"))
+    per_task = [count for _, count in tuples(near.groupBy("task").count())]
+    assert sum(per_task) == 9_000_000 and max(per_task) < 4_500_000
