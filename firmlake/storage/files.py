@@ -2,16 +2,11 @@
 
 import uuid
 from datetime import UTC, datetime
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-
-class Usage(NamedTuple):
-    """How many data files a folder holds, and their total size in bytes."""
-
-    files: int
-    size: int
+# The addresses of the temporary folders that this process has made.
+_TEMPORARY: list[str] = []
 
 
 class Folder:
@@ -45,11 +40,17 @@ class Folder:
         """How many files and folders fit a glob pattern."""
         return len(self._system.globStatus(self._at(pattern)))
 
-    def usage(self, subfolder: str = "") -> Usage:
-        """The files at any depth, apart from the marker that Spark leaves after a write."""
-        summary = self._system.getContentSummary(self._at(subfolder))
-        markers = int(self.exists(f"{subfolder}/_SUCCESS"))
-        return Usage(summary.getFileCount() - markers, summary.getLength())
+    def size(self, name: str = "") -> int:
+        """The bytes of a file, or of all files at any depth of a folder."""
+        return self._system.getContentSummary(self._at(name)).getLength()
+
+    def file_sizes(self, name: str) -> dict[str, int]:
+        """The bytes of each data file in a subfolder, or of one file, by its path from here."""
+        if self._system.getFileStatus(self._at(name)).isFile():
+            return {name: self.size(name)}
+        listed = self._system.listStatus(self._at(name))
+        sizes = {item.getPath().getName(): item.getLen() for item in listed}
+        return {f"{name}/{file}": size for file, size in sizes.items() if file[0] not in "._"}
 
     def empty_files(self, pattern: str) -> dict[str, datetime]:
         """The modification time of each file without content that fits a glob pattern."""
@@ -91,4 +92,11 @@ class Folder:
         name = f"{prefix}-{uuid.uuid4().hex}"
         self.create(name)
         self._system.deleteOnExit(self._at(name))
+        _TEMPORARY.append(f"{self.address(name)}/")
         return self.address(name)
+
+    def remove_temporary(self) -> None:
+        """Remove this folder early. It must lie inside one that :meth:`new_temporary` has made."""
+        if not self.address().startswith(tuple(_TEMPORARY)):
+            raise ValueError(f"{self.path} is no temporary folder of this application")
+        self._system.delete(self._root, True)

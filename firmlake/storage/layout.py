@@ -2,26 +2,33 @@
 
 import logging
 import math
+import threading
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.filenames import file_name
+from firmlake.operators.ranking import with_total_before
 from firmlake.session import session_settings
-from firmlake.storage.files import Usage
-from firmlake.storage.scratch import materialize
+from firmlake.storage.scratch import scratch_path
 from firmlake.storage.table import Table, partition_of
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# Files of at least this share of the target read about as fast, so rewriting them doesn't pay.
-_LARGE_ENOUGH = 0.25
+# Up to this many keys are looked up one by one; of more, the range from the least to the greatest.
+MAX_LOOKUP_KEYS = 1000
+# Spark hands Parquet a list of up to this many values as single comparisons, which can skip pages.
+_KEYS_PER_LIST = 10
+
+# Compaction changes scan settings of the whole session, so only one may run at a time.
+_COMPACTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -36,42 +43,47 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     """Merge a table's small files into files of about ``target_bytes``, keeping every row.
 
     Spark's scan packs the files into tasks of the target size and each task writes one file. So
-    nothing is shuffled, and no key, however frequent, affects a file's size. Folders whose files
-    are large already stay where they are. The new files replace the old in one commit.
+    nothing is shuffled, and no key, however frequent, affects a file's size. A file that fits the
+    target together with no other stays where it is. The new files replace the old in one commit.
 
     Where it is too fine a partitioning that fragments a table, pass it without ``partition_by``:
     all its partitions are then merged.
     """
     version = table.latest()
-    usage = {name: table.folder.usage(name) for name in version.folders}
-    before = after = sum(folder.files for folder in usage.values())
+    listed = {name: table.folder.file_sizes(name) for name in version.folders}
+    sizes = {file: size for files in listed.values() for file, size in files.items()}
+    before = after = len(sizes)
     dissolving = not table.partition_by and any(version.partitions)
-    groups = [version.folders] if dissolving else _folders_to_merge(usage, target_bytes)
+    groups = [list(sizes)] if dissolving else _files_to_merge(sizes, target_bytes)
     if groups:
         packing = {
             "spark.sql.files.maxPartitionBytes": target_bytes,
             "spark.sql.files.openCostInBytes": 0,
             "spark.sql.files.minPartitionNum": 1,
         }
-        with session_settings(table.spark, packing):
+        with _COMPACTING, session_settings(table.spark, packing):
             # One scan per partition, so that no task has to divide its rows among several files.
-            scans = [table.read_version(version, folders) for folders in groups]
+            scans = [table.read_version(version, files) for files in groups]
             batch = table.stage(reduce(DataFrame.union, scans))
-        merged = [name for folders in groups for name in folders]
-        table.commit(batch, dropping=merged, same_rows=True)
-        after += sum(table.folder.usage(name).files for name in batch.folders)
-        after -= sum(usage[name].files for name in merged)
+        merged = {file for files in groups for file in files}
+        affected = [name for name, files in listed.items() if merged & files.keys()]
+        staying = [file for name in affected for file in listed[name].keys() - merged]
+        table.commit(replace(batch, folders=batch.folders + staying), affected, same_rows=True)
+        after += sum(len(table.folder.file_sizes(name)) for name in batch.folders) - len(merged)
     log.info("%s: compacted from %d to %d files", table.path, before, after)
     return Compaction(before, after)
 
 
-def _folders_to_merge(usage: Mapping[str, Usage], target_bytes: int) -> list[list[str]]:
-    """For each partition, its folders of small files, if merging them leaves fewer files."""
-    small = defaultdict(list)
-    for name, folder in usage.items():
-        if folder.size <= folder.files * target_bytes * _LARGE_ENOUGH:
-            small[partition_of(name)].append(name)
-    return [names for names in small.values() if sum(usage[name].files for name in names) > 1]
+def _files_to_merge(sizes: Mapping[str, int], target_bytes: int) -> list[list[str]]:
+    """For each partition, the files that fit the target together with another of its files."""
+    partitions = defaultdict(list)
+    for file in sorted(sizes, key=sizes.get):
+        partitions[partition_of(file)].append(file)
+    fitting = (
+        [smallest, *(file for file in others if sizes[smallest] + sizes[file] <= target_bytes)]
+        for smallest, *others in partitions.values()
+    )
+    return [files for files in fitting if len(files) > 1]
 
 
 def files_for(table_bytes: int, target_bytes: int = TARGET_FILE_BYTES, at_least: int = 1) -> int:
@@ -99,24 +111,33 @@ def clustered(rows: DataFrame, files: int, keys: Sequence[str], *then_by: str) -
 
 def _assign_files(sizes: DataFrame, files: int, keys: Sequence[str], total: int) -> DataFrame:
     """For each key, the ``_file`` that its middle row would be in if keys could be divided."""
-    ranged = sizes.repartitionByRange(files, *keys).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged)
-    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    starts = (
-        ranged.groupBy("_range")
-        .agg(F.sum("count").alias("count"))
-        .select("_range", rows_before.alias("_start"))
-    )
-    end = F.col("_start") + F.sum("count").over(Window.partitionBy("_range").orderBy(*keys))
-    file = F.floor((end - F.col("count") / 2) * files / total).cast("int")
-    return ranged.join(starts, "_range").select(*keys, file.alias("_file"))
+    middle = F.col("_before") + F.col("count") / 2
+    file = F.floor(middle * files / total).cast("int").alias("_file")
+    return with_total_before(sizes, "_before", keys, weight="count").select(*keys, file)
 
 
 def cluster(table: Table, key: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite a stored table :func:`clustered` by a key, within each of its partitions."""
-    size = sum(table.folder.usage(name).size for name in table.latest().folders)
+    version = table.latest()
+    size = sum(map(table.folder.size, version.folders))
     keys = [table.partition_by, key] if table.partition_by else [key]
-    table.replace(clustered(table.read(), files_for(size, target_bytes), keys), same_rows=True)
+    ordered = clustered(table.read_version(version), files_for(size, target_bytes), keys)
+    table.replace(ordered, same_rows=True)
+
+
+def sorted_copy(rows: DataFrame, key: str) -> DataFrame:
+    """Store rows in scratch space in order of a key, for reads through :func:`key_filter`."""
+    table = Table(rows.sparkSession, scratch_path(rows.sparkSession, "sorted"), sorted_by=key)
+    return table.read_version(table.replace(rows.repartitionByRange(key)))
+
+
+def key_filter(rows: DataFrame, key: str) -> Column:
+    """A condition that all keys of ``rows`` meet, by which a scan of sorted files skips pages."""
+    keys = [value for (value,) in rows.select(key).dropna().distinct().take(MAX_LOOKUP_KEYS + 1)]
+    if len(keys) > MAX_LOOKUP_KEYS:
+        return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+    lists = (keys[n : n + _KEYS_PER_LIST] for n in range(0, len(keys), _KEYS_PER_LIST))
+    return reduce(or_, map(F.col(key).isin, lists), F.lit(False))
 
 
 def with_file_name(stored: DataFrame) -> DataFrame:

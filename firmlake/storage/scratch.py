@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # row groups let even a few files be shared out among tasks.
 SCRATCH_FORMAT = {"parquet.enable.dictionary": False, "parquet.block.size": 4 * 1024 * 1024}
 
+# The folder that each result of materialize was written to.
+_MADE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints; a local session may leave it unset."""
@@ -57,10 +61,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "step")
     rows.write.options(**SCRATCH_FORMAT).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _MADE[stored] = path
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize` rows, and give their count ``rows`` and other aggregates as well."""
     observed, observation = measuring(rows, **metrics)
     return materialize(observed), observation.get
+
+
+def release(*results: DataFrame) -> None:
+    """Free results of :func:`materialize` that nothing will read again; others are left alone."""
+    for result in results:
+        if path := _MADE.pop(result, None):
+            Folder(result.sparkSession, path).remove_temporary()

@@ -32,8 +32,13 @@ log = logging.getLogger(__name__)
 # A row group is the least that a task reads and that a filter on a sorted key can skip.
 ROW_GROUP_BYTES = 16 * 1024 * 1024
 
+# In a table that is sorted by a key, a filter on the key skips pages of this many rows.
+SORTED_PAGE_ROWS = 1024
+
 _MARKERS = "_versions"
 _BATCH = "batch"
+# Stands for an empty partition value, which Spark would store as null.
+_EMPTY_TEXT = "__EMPTY__"
 
 
 class MissingTableError(LookupError):
@@ -51,7 +56,7 @@ def empty_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def partition_of(folder: str) -> str:
     """The partition value in a folder's name; '' in a table without partitions."""
-    return unquote(folder.partition("/")[2].partition("=")[2])
+    return unquote(f"{folder}/".split("/")[1].partition("=")[2])
 
 
 def _new_batch_id(number: int) -> str:
@@ -71,12 +76,17 @@ class Version:
     # The month or micro-batch that the content stands for; it stays until a change sets another.
     label: str = ""
     columns: dict[str, str] = field(default_factory=dict)
+    # Where compaction has replaced only some files of a folder, the others are named one by one.
     folders: list[str] = field(default_factory=list)
     # For each partition value, the version that last changed its rows.
     changed_in: dict[str, int] = field(default_factory=dict)
     # What the writing job remembers about its input; entries stay until a change sets them anew.
     notes: dict[str, Any] = field(default_factory=dict)
     rows_written: int = 0
+    # While the table is being rebuilt, the version that readers get in place of this one.
+    stand_in: int = 0
+    # The versions before this one have been withdrawn.
+    oldest: int = 1
 
     @property
     def partitions(self) -> list[str]:
@@ -108,33 +118,52 @@ class Batch:
 
 
 class Table:
-    """A versioned table at ``path``, optionally partitioned by one column.
+    """A versioned table at ``path``, optionally partitioned by one column and sorted by another.
 
     The methods that change it take a ``label`` and ``notes`` for the new :class:`Version`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        sorted_by: str | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.path = self.folder.path
         self.partition_by = partition_by
+        self.sorted_by = sorted_by
 
     def versions(self) -> Iterator[Version]:
         """The complete versions, newest first."""
-        for number in range(self.folder.count(f"{_MARKERS}/*.json"), 0, -1):
-            yield Version(**json.loads(self.folder.read_text(_marker(number))))
+        number, oldest = self.folder.count(f"{_MARKERS}/*.json"), 1
+        while number >= oldest:
+            version = self._version(number)
+            yield version
+            number, oldest = number - 1, version.oldest
 
     def latest(self) -> Version:
-        """The current version."""
+        """The version that the next change builds on."""
         return next(self.versions(), Version())
 
+    def current(self) -> Version:
+        """The version that readers get: the latest, unless the table is being rebuilt."""
+        latest = self.latest()
+        return self._version(latest.stand_in) if latest.stand_in else latest
+
+    def labelled(self, label: str) -> Version:
+        """The newest version with a label."""
+        return next((version for version in self.versions() if version.label == label), Version())
+
     def exists(self) -> bool:
         """Whether there is anything to read, if only a schema."""
-        return bool(self.latest().columns)
+        return bool(self.current().columns)
 
     def read(self, label: str | None = None) -> DataFrame:
         """The current rows, or those of the newest version with a label."""
-        version = next((v for v in self.versions() if label in (None, v.label)), Version())
+        version = self.current() if label is None else self.labelled(label)
         if not version.columns:
             raise MissingTableError(f"{self.path} has no version {label or 'yet'}")
         return self.read_version(version)
@@ -150,8 +179,10 @@ class Table:
         paths = [f"{self.path}/{name}" for name in wanted]
         if not paths:
             return empty_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*version.columns)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        if self.partition_by and _EMPTY_TEXT in version.partitions:
+            rows = rows.replace(_EMPTY_TEXT, "", self.partition_by)
+        return rows.select(*version.columns)
 
     def replace(self, rows: DataFrame, **description: Any) -> Version:
         """Make ``rows`` the whole table, schema included."""
@@ -181,11 +212,25 @@ class Table:
         batch = self.stage(rows)
         return self.commit(batch, self.latest().folders_of(values), **description)
 
-    def restore(self, version: Version) -> Version:
-        """Make an earlier version the current one again, without copying rows."""
+    def restore(self, version: Version, rebuilding: bool = False) -> Version:
+        """Go back to an earlier version, without copying rows.
+
+        With ``rebuilding``, readers keep the rows they have now, through this change and all later
+        ones, until :meth:`finish_rebuild` is called.
+        """
         if not all(map(self.folder.exists, version.folders)):
             raise MissingTableError(f"{self.path} has lost the files of version {version.number}")
-        return self._mark(replace(version, number=self.latest().number + 1, rows_written=0))
+        return self._repeat(version, stand_in=self.current().number if rebuilding else 0)
+
+    def finish_rebuild(self) -> None:
+        """Let readers see the latest version, if they don't yet."""
+        if (latest := self.latest()).stand_in:
+            self._repeat(latest, stand_in=0)
+
+    def withdraw_earlier(self) -> None:
+        """Make all versions before the latest unreadable, so that their folders count as unused."""
+        latest = self.latest()
+        self._repeat(latest, oldest=latest.number + 1)
 
     def check_columns(self, rows: DataFrame, allow_new_columns: bool = False) -> None:
         """Raise :class:`SchemaMismatchError` unless ``rows`` can stand beside the stored ones."""
@@ -198,7 +243,7 @@ class Table:
         """Write rows where no reader looks until :meth:`commit` is called."""
         number = self.latest().number + 1
         name = f"{_BATCH}={_new_batch_id(number)}"
-        measured = _write(rows, f"{self.path}/{name}", self.partition_by)
+        measured = self._write(rows, f"{self.path}/{name}", self.partition_by)
         folders = [name]
         if self.partition_by:
             folders = [f"{name}/{child}" for child in self.folder.names(name) if "=" in child]
@@ -217,7 +262,7 @@ class Table:
         batch_id = F.map_from_arrays(F.lit(list(values)), F.lit(ids))[F.col(column)]
         routed = rows.where(F.col(column).isin(*values)).withColumn(_BATCH, batch_id).drop(column)
         counts = {name: F.count_if(F.col(_BATCH) == name) for name in ids}
-        sizes = _write(routed, self.path, _BATCH, **counts)
+        sizes = self._write(routed, self.path, _BATCH, **counts)
         columns = dict(rows.drop(column).dtypes)
         return [
             Batch(number, columns, [f"{_BATCH}={name}"] if sizes[name] else [], sizes[name])
@@ -241,7 +286,8 @@ class Table:
             raise ValueError(f"{self.path} needs version {base.number + 1} before {batch.number}")
         changed = map(partition_of, [] if same_rows else [*dropping, *batch.folders])
         return self._mark(
-            Version(
+            replace(
+                base,
                 number=batch.number,
                 label=base.label if label is None else label,
                 columns=batch.columns,
@@ -259,7 +305,8 @@ class Table:
         a running job could still commit aren't listed.
         """
         kept = list(islice(self.versions(), max(keep_versions, 1)))
-        used = {name for version in kept for name in version.folders}
+        used = {name for version in (*kept, self.current()) for name in version.folders}
+        used |= {name.rpartition("/")[0] for name in used if name.endswith(".parquet")}
         newest = kept[0].number if kept else 0
         unused = []
         for batch in self.folder.names():
@@ -269,17 +316,29 @@ class Table:
             unused += sorted(parts - used) if parts & used else [batch]
         return [f"{self.path}/{name}" for name in unused]
 
+    def _version(self, number: int) -> Version:
+        return Version(**json.loads(self.folder.read_text(_marker(number))))
+
+    def _repeat(self, version: Version, **changes: int) -> Version:
+        latest = self.latest()
+        as_next = {"number": latest.number + 1, "rows_written": 0, "oldest": latest.oldest}
+        return self._mark(replace(version, **as_next | changes))
+
     def _mark(self, version: Version) -> Version:
         self.folder.write_new_text(_marker(version.number), json.dumps(asdict(version), indent=1))
         log.info("%s: version %d, %d rows written", self.path, version.number, version.rows_written)
         return version
 
-
-def _write(rows: DataFrame, path: str, partition_by: str | None, **counts: Column) -> dict:
-    observed, observation = measuring(rows, **counts)
-    writer = observed.write.option("parquet.block.size", ROW_GROUP_BYTES)
-    writer.parquet(path, mode="append", partitionBy=partition_by)
-    return observation.get
+    def _write(self, rows: DataFrame, path: str, partition_by: str | None, **counts: Column) -> dict:
+        options = {"parquet.block.size": ROW_GROUP_BYTES}
+        if (partition_by, "string") in rows.dtypes:
+            rows = rows.replace("", _EMPTY_TEXT, partition_by)
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(*filter(None, [partition_by, self.sorted_by]))
+            options["parquet.page.row.count.limit"] = SORTED_PAGE_ROWS
+        observed, observation = measuring(rows, **counts)
+        observed.write.options(**options).parquet(path, mode="append", partitionBy=partition_by)
+        return observation.get
 
 
 def _marker(number: int) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from firmlake.session import session_settings
 from firmlake.storage import scratch
+from firmlake.storage.files import Folder
 from firmlake.storage.keyed import KeyedTable
 from firmlake.storage.layout import Compaction, cluster, clustered, compact
 from firmlake.storage.relational import Database, flags_as_integers
@@ -159,6 +160,48 @@ def test_compaction_fills_files_to_the_target_within_partitions(spark, lake):
     assert table.latest() == version
 
 
+def test_compaction_goes_by_the_size_of_each_file(spark, lake):
+    table = lake.table("t")
+    small, large = spark.range(0, 9000, 1, 9), spark.range(9000, 60_000, 1, 1)
+    data = small.union(large).select(F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    table.replace(data)
+    *others, largest = sorted(files_of(table), key=lambda path: path.stat().st_size)
+    assert compact(table, int(3.5 * others[0].stat().st_size)) == Compaction(10, 4)
+    assert largest in files_of(table) and not table.unused_folders(keep_versions=1)
+    assert_same_rows(table.read(), data)
+    assert compact(table) == Compaction(4, 1)
+    assert_same_rows(table.read(), data)
+
+
+def test_files_that_compaction_leaves_keep_their_partition(spark, lake):
+    table = lake.table("t", "part")
+    data = spark.range(0, 20, 1, 2).union(spark.range(0, 9000, 1, 1)).withColumn("part", F.lit(""))
+    table.replace(data)
+    assert compact(table, 5000) == Compaction(3, 2)
+    assert len(table.latest().partitions) == 1
+    assert_same_rows(table.read(), data)
+
+
+def test_small_upserts_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_layers=2)
+    table.upsert(spark.range(9000), "0")
+    large = table.layers.latest().folders[0]
+    for n in range(1, 5):
+        table.upsert(spark.range(n, n + 1).withColumn("gone", F.lit(True)), str(n), deleted="gone")
+    assert large in table.layers.latest().folders and table.read().count() == 8996
+
+
+def test_only_scratch_results_can_be_released(spark, tmp_path, rows):
+    kept = scratch.materialize(rows(("a", 1)))
+    folder = Path(kept.inputFiles()[0].removeprefix("file:")).parent
+    scratch.release(kept.select("k"), rows())
+    assert folder.exists()
+    scratch.release(kept)
+    assert not folder.exists()
+    with pytest.raises(ValueError, match="no temporary folder"):
+        Folder(spark, str(tmp_path)).remove_temporary()
+
+
 def test_scratch_lies_in_the_shared_folder_of_the_session(spark, tmp_path, rows):
     unlocked = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     shared = {"spark.checkpoint.dir": tmp_path}
