@@ -11,7 +11,7 @@ from firmlake.graph.edges import endpoints, from_both_ends, with_end_values
 from firmlake.graph.reachability import smallest_origins
 from firmlake.graph.union_find import local_winners
 from firmlake.operators.skew import skew_join
-from firmlake.storage.scratch import materialize, materialize_measured
+from firmlake.storage.scratch import materialize, materialize_measured, release
 
 # A task looks at this many edges at a time, which takes it a few dozen megabytes.
 EDGES_PER_TASK = 200_000
@@ -29,9 +29,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so the number of passes is logarithmic however long the chains are, and a hub's edges are
     reduced by the tasks that read them. Nodes must be of a simple type, such as text or a number.
     """
-    merges = []
+    merges, spent = [], []
     for salt in count():
         edges, measured = materialize_measured(edges)
+        release(*spent)
+        spent = [edges]
         tasks = max(1, math.ceil(measured["rows"] / EDGES_PER_TASK))
         merges.append(materialize(_merge_targets(edges.coalesce(tasks), salt)))
         if tasks == 1:
@@ -43,6 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("src != dst")
             .distinct()
         )
+    release(*spent)
     components = reduce(_follow_merges, reversed(merges))
     return materialize(components) if len(merges) > 1 else components
 
@@ -104,7 +107,9 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
             .where("passable")
         )
         kept = with_end_values(edges, passable, "passable").select("src", "dst")
-        edges, measured = materialize_measured(kept)
+        kept, measured = materialize_measured(kept)
+        release(edges)
+        edges = kept
     return edges, measured["rows"]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmlake.graph.edges import endpoints, from_both_ends
 from firmlake.operators.skew import skew_join
 from firmlake.session import concurrently
-from firmlake.storage.scratch import materialize, materialize_measured
+from firmlake.storage.scratch import materialize, materialize_measured, release
 
 # The weight matrix is squared only while that takes at most this many products per original edge.
 _MAX_FILL = 4
@@ -31,7 +31,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0005
     start = F.lit(1 - damping)
     nodes = endpoints(edges).withColumns({"score": start, "base": start, "term": start})
     unsettled = F.bool_or(F.col("term") > tolerance * F.col("base"))
-    sparse = True
+    sparse, stored = True, nodes
 
     def stays_sparse() -> bool:
         return sparse and _two_step_paths(weights) <= budget
@@ -39,10 +39,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0005
     while True:
         next_term = partial(materialize_measured, _add_term(nodes, weights), unsettled=unsettled)
         (nodes, measured), sparse = concurrently(edges.sparkSession, next_term, stays_sparse)
+        release(stored)
+        stored = nodes
         if not measured["unsettled"]:
             return nodes.select("node", "score")
         if sparse:
-            weights = materialize(_squared(weights))
+            weights, spent = materialize(_squared(weights)), weights
+            release(spent)
             nodes = nodes.withColumns({"base": F.col("score"), "term": F.col("score")})
 
 

@@ -6,14 +6,24 @@ themselves at zero steps. There is no limit on the length of a path.
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.duplicates import keep_smallest
-from firmlake.operators.skew import skew_join
+from firmlake.operators.skew import skew_join, tiled_join
 from firmlake.session import concurrently
-from firmlake.storage.scratch import materialize_measured
+from firmlake.storage.scratch import (
+    SCRATCH_FORMAT,
+    materialize,
+    materialize_measured,
+    measuring,
+    release,
+    scratch_path,
+)
+
+_FACT = ["node", "origin", "steps"]
 
 # Shortcuts along a cycle double in length with every pass; beyond any real path they stop growing.
 _FARTHER_THAN_ANY_PATH = 2**60
@@ -37,30 +47,63 @@ def smallest_origins(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 def _spread(
     edges: DataFrame, seeds: DataFrame, keys: Sequence[str], preference: Sequence[str]
 ) -> DataFrame:
-    """Pass origins along links until no node learns anything, shortening the links on the way."""
+    """Pass on what nodes have just learned until none learns anything, shortening links on the way.
+
+    The frontier is offered along the links and along their shortcuts, which then take their place.
+    Earlier findings are only probed, to tell which offers are new, and never written again.
+    """
+    spark, folder = edges.sparkSession, scratch_path(edges.sparkSession, "reached")
     links = edges.select("src", "dst", F.lit(1).cast("bigint").alias("length"))
-    reached = seeds.select("node", "origin", F.lit(0).cast("bigint").alias("steps"))
-    while True:
-        offers = skew_join(links, reached.withColumnRenamed("node", "src"), ["src"]).select(
-            F.col("dst").alias("node"),
-            "origin",
-            (F.col("steps") + F.col("length")).alias("steps"),
-            F.lit(True).alias("is_new"),
-        )
-        candidates = reached.withColumn("is_new", F.lit(False)).unionByName(offers)
-        best = keep_smallest(candidates, keys, [*preference, "is_new"])
-        (best, learned), (links, left) = concurrently(
-            edges.sparkSession,
-            partial(materialize_measured, best, anything=F.bool_or("is_new")),
-            partial(materialize_measured, _shortcut(links)),
+    start = seeds.select("node", "origin", F.lit(0).cast("bigint").alias("steps"))
+
+    def read(path: str) -> DataFrame:
+        return spark.read.schema(start.schema).parquet(path, recursiveFileLookup=True)
+
+    def learn(facts: DataFrame, number: int) -> tuple[DataFrame, int]:
+        observed, observation = measuring(facts.select(_FACT))
+        observed.write.options(**SCRATCH_FORMAT).parquet(f"{folder}/{number}")
+        return read(f"{folder}/{number}"), observation.get["rows"]
+
+    news = offers = start
+    for number in count():
+        (frontier, learned), (shortcuts, left) = concurrently(
+            spark, partial(learn, news, number), partial(materialize_measured, _shortcut(links))
         )
-        reached = best.select("node", "origin", "steps")
-        if not learned["anything"] or not left["rows"]:
-            return reached
+        release(offers)
+        if not learned:
+            break
+        offered = _offers(frontier, links.union(shortcuts), several_origins="origin" in keys)
+        if not left["rows"]:
+            learn(offered, number + 1)
+            break
+        offers = materialize(keep_smallest(offered, keys, preference))
+        release(links)
+        links, news = shortcuts, _improvements(offers, read(folder), keys, preference)
+    release(links, shortcuts)
+    return keep_smallest(read(folder), keys, preference).select(_FACT)
+
+
+def _offers(frontier: DataFrame, links: DataFrame, several_origins: bool) -> DataFrame:
+    """What the frontier tells the nodes that it links to."""
+    senders = frontier.withColumnRenamed("node", "src")
+    if several_origins:
+        joined = tiled_join(links, senders, "src")
+    else:
+        joined = skew_join(links, senders, ["src"])
+    return joined.select("dst", "origin", F.col("steps") + F.col("length")).toDF(*_FACT)
+
+
+def _improvements(
+    offers: DataFrame, known: DataFrame, keys: Sequence[str], preference: Sequence[str]
+) -> DataFrame:
+    """The offers that are better than anything ``known`` for their keys."""
+    rivals = known.join(offers, list(keys), "semi").withColumn("is_new", F.lit(False))
+    compared = rivals.unionByName(offers.withColumn("is_new", F.lit(True)))
+    return keep_smallest(compared, keys, [*preference, "is_new"]).where("is_new")
 
 
 def _shortcut(links: DataFrame) -> DataFrame:
-    """Skip nodes that have just passed on all they know and can learn more by one link at most.
+    """Skip the nodes that can learn by one link at most.
 
     A link out of such a node now starts at that node's only source, or goes if there is none. This
     halves every chain and never adds a link, as in Miller and Reif's parallel tree contraction.

@@ -3,11 +3,14 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmlake.graph import components, rank, reachability
 from firmlake.session import session_settings
+from firmlake.storage.scratch import scratch_path
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows, frame, tuples
 
@@ -90,3 +93,32 @@ def test_a_chain_with_joint_owners_takes_logarithmically_many_passes(spark, monk
     reached = reachability.nearest_origins(frame(spark, "src int, dst int", edges), seeds)
     assert_same_rows(reached, [(n, 0, n) for n in range(1001)])
     assert len(passes) <= 12
+
+
+def test_a_ladder_offers_each_finding_once_and_leaves_no_finished_pass(spark, monkeypatch):
+    offered, offers = [], reachability._offers
+
+    def recorded(frontier, *others, **options):
+        offered.extend(tuples(frontier))
+        return offers(frontier, *others, **options)
+
+    monkeypatch.setattr(reachability, "_offers", recorded)
+    scratch = Path(scratch_path(spark, "unused").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    edges = [(n, n // 2 * 2 + step) for n in range(12) for step in (2, 3)]
+    seeds = frame(spark, "node int, origin int", [(0, 0), (1, 1)])
+    reached = reachability.all_origins(frame(spark, "src int, dst int", edges), seeds)
+    expected = [(n, s, steps) for s in (0, 1) for n, steps in plain.distances(edges, s).items()]
+    assert_same_rows(reached, expected)
+    assert len(offered) == len(set(offered))
+    assert len(set(scratch.iterdir()) - before) <= 2
+
+
+def test_a_hub_with_many_owners_and_holdings_is_shared_out(spark, monkeypatch):
+    monkeypatch.setattr("firmlake.operators.skew.TILE_SIDE", 10)
+    frontier = frame(spark, "node int, origin int, steps long", [(0, -n, 1) for n in range(50)])
+    links = frame(spark, "src int, dst int, length long", [(n // 50, n, 1) for n in range(60)])
+    offers = reachability._offers(frontier, links, several_origins=True)
+    found = tuples(offers.withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:3] for row in found], [(a, -b, 2) for a in range(50) for b in range(50)])
+    assert len({row[-1] for row in found}) > 4
