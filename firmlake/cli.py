@@ -14,6 +14,7 @@ from firmlake.plans.registry import LayerError
 from firmlake.queries.catalog import all_queries, all_reports
 from firmlake.session import build_session
 from firmlake.storage.table import MissingTableError
+from firmlake.streaming.job import BATCH_BYTES
 
 log = logging.getLogger("firmlake")
 
@@ -63,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
 
     lake, inputs, rules, output = _lake(), _inputs(), _rules(), _output()
     command(commands.run, lake, inputs, rules)
-    command(commands.raw, lake, inputs)
+    command(commands.raw, lake, inputs, rules)
     command(commands.bronze, lake, rules).add_argument("--landing", help="files unpacked elsewhere")
     command(commands.silver, lake, rules)
     command(commands.gold, lake, rules)
@@ -73,6 +74,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=commands.STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="a folder with a subfolder for each feed")
     stream.add_argument("--every", help="keep running, such as '5 minutes'; default: catch up, end")
+    stream.add_argument(
+        "--batch-bytes", type=int, default=BATCH_BYTES, help="the most a batch takes from a feed"
+    )
 
     sql = command(commands.sql, lake, output)
     sql.add_argument("statement")
@@ -117,6 +121,7 @@ def _rules() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--run-time", type=_moment, help="the load time to record; default: now")
     switches = {
+        "--strict": "hold back every month that has a stopped delivery, and exit with 1",
         "--standard-quoting": "read doubled quotes and line breaks inside quoted fields",
         "--digits-only": "reject keys that aren't all digits",
         "--decimal-comma": "understand a capital written as 1.000,50",

@@ -8,13 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from firmlake.operators.cleaning import CleaningRules
 from firmlake.operators.history_merge import MergeRules
 from firmlake.operators.history_reads import versions_of
+from firmlake.operators.snapshots import months_of
 from firmlake.operators.summary import TargetRule
 from firmlake.plans.bronze import load_landing_folder, run_bronze
 from firmlake.plans.gold import IncrementalGold, register_silver_views, run_gold
 from firmlake.plans.lake import Lake
 from firmlake.plans.quarantine import recover_into_bronze
 from firmlake.plans.raw import run_raw
-from firmlake.plans.registry import RunSettings, layer, run_registry, run_silver
+from firmlake.plans.registry import (
+    RunSettings,
+    layer,
+    require_complete,
+    run_registry,
+    run_silver,
+    stopped_months,
+)
 from firmlake.queries.catalog import all_queries, all_reports
 from firmlake.schemas import GOLD_TABLE, KEY
 from firmlake.session import session_settings
@@ -50,8 +58,11 @@ def run(spark: SparkSession, arguments: Namespace) -> None:
 
 def raw(spark: SparkSession, arguments: Namespace) -> None:
     """Unpack new archives and write their deliveries' manifests."""
+    lake, archives = Lake(spark, arguments.lake), _archives(spark, arguments)
     with layer("raw"):
-        run_raw(Lake(spark, arguments.lake), _archives(spark, arguments), arguments.source_url)
+        run_raw(lake, archives, _settings(arguments).run_time, arguments.source_url)
+    if arguments.strict:
+        require_complete(lake, months_of(archives))
 
 
 def bronze(spark: SparkSession, arguments: Namespace) -> None:
@@ -62,7 +73,8 @@ def bronze(spark: SparkSession, arguments: Namespace) -> None:
             stated = parse_manifests(read_manifests(spark, folder))
             load_landing_folder(lake, folder, stated, settings.run_time, dialect=settings.dialect)
         else:
-            run_bronze(lake, settings.run_time, settings.dialect)
+            incomplete = stopped_months(lake) if settings.strict else ()
+            run_bronze(lake, settings.run_time, settings.dialect, hold_back=incomplete)
 
 
 def silver(spark: SparkSession, arguments: Namespace) -> None:
@@ -79,9 +91,8 @@ def gold(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def publish_changes(spark: SparkSession, arguments: Namespace) -> None:
-    """Log how a new month's gold table differs from the last one logged, for other systems."""
-    lake = Lake(spark, arguments.lake)
-    IncrementalGold(lake).advance(lake.gold.read(), lake.gold.latest().label)
+    """Log how the gold table differs from the last one logged, for other systems."""
+    IncrementalGold(Lake(spark, arguments.lake)).advance()
 
 
 def stream(spark: SparkSession, arguments: Namespace) -> None:
@@ -89,7 +100,8 @@ def stream(spark: SparkSession, arguments: Namespace) -> None:
     lake, kind = Lake(spark, arguments.lake), STREAM_JOBS[arguments.job]
     own = Lake(spark, f"{lake.root}/streams/{arguments.job}")
     job = kind(own, lake.history.read()) if kind in (GoldRefresh, RequestDesk) else kind(own)
-    feeds = [watch_inbox(spark, f"{arguments.inbox}/{name}", TABLES[name]) for name in job.feeds]
+    inbox, limit = arguments.inbox, arguments.batch_bytes
+    feeds = [watch_inbox(spark, f"{inbox}/{name}", TABLES[name], limit) for name in job.feeds]
     with session_settings(spark, STATE_ON_DISK):
         job.run(*feeds, every=arguments.every)
 
@@ -148,8 +160,8 @@ def status(spark: SparkSession, arguments: Namespace) -> None:
     """Print each table's current version, and the month or the partitions that it holds."""
     lake = Lake(spark, arguments.lake)
     for table in lake.stored_tables():
-        latest, name = table.latest(), table.path.removeprefix(f"{lake.root}/")
-        print(f"{name:26}version {latest.number:<6}{latest.label or ' '.join(latest.partitions)}")
+        shown, name = table.current(), table.path.removeprefix(f"{lake.root}/")
+        print(f"{name:26}version {shown.number:<6}{shown.label or ' '.join(shown.partitions)}")
 
 
 def unused(spark: SparkSession, arguments: Namespace) -> None:
@@ -191,4 +203,5 @@ def _settings(arguments: Namespace) -> RunSettings:
         ),
         merging=MergeRules(close_missing=arguments.close_missing, exact=arguments.exact_changes),
         target=TargetRule(arguments.target_size, arguments.target_partners_above),
+        strict=arguments.strict,
     )

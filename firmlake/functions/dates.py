@@ -1,5 +1,7 @@
 """Calendar arithmetic in UTC, whatever time zone the session has."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,9 +43,14 @@ def month_start(month: Column) -> Column:
     return F.concat(month, F.lit("-01T00:00:00Z")).cast("timestamp")
 
 
-def loaded_late() -> Column:
-    """Whether a bronze row was loaded in a later month than the one it describes."""
-    return F.substring(utc_date(F.col(LOADED_AT)).cast("string"), 1, 7) > F.col(MONTH)
+def loaded_late(arrival: str = LOADED_AT) -> Column:
+    """Whether a row arrived in a later month than the one it describes."""
+    return F.substring(utc_date(F.col(arrival)).cast("string"), 1, 7) > F.col(MONTH)
+
+
+def load_time_text(run_time: datetime) -> str:
+    """A run's time as manifests and bronze record it: ISO text in UTC, without an offset."""
+    return run_time.astimezone(UTC).replace(tzinfo=None).isoformat()
 
 
 def http_date(header: Column) -> Column:

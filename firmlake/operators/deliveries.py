@@ -1,13 +1,15 @@
 """Judging deliveries by their archives, files and manifests, and stamping their records."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.functions.dates import load_time_text
 from firmlake.functions.filenames import entity_of, is_file_of
 from firmlake.operators.skew import skew_join
 from firmlake.schemas import COMPANIES, LOADED_AT, MONTH, PARTNERS, Entity
+from firmlake.sources.delimited import file_text
 from firmlake.sources.manifests import list_archives
 
 ROW_COUNTS = {COMPANIES: "company_rows", PARTNERS: "partner_rows"}
@@ -48,9 +50,15 @@ def delivery_outcomes(inspected: DataFrame) -> DataFrame:
     )
 
 
-def load_time_text(run_time: datetime) -> str:
-    """A run's time as bronze records it: ISO text in UTC, without an offset."""
-    return run_time.astimezone(UTC).replace(tzinfo=None).isoformat()
+def month_outcomes(deliveries: DataFrame) -> DataFrame:
+    """Per month: its ``deliveries``, the first layer that any is ``stopped_at``, and how many are."""
+    at_raw, stopped = F.count_if(F.col("stopped_at") == "raw"), F.count("stopped_at")
+    return deliveries.groupBy(MONTH).agg(
+        F.count("*").alias("deliveries"),
+        F.when(at_raw > 0, at_raw).otherwise(stopped).alias("deliveries_stopped"),
+        F.when(at_raw > 0, "raw").when(stopped > 0, "bronze").alias("stopped_at"),
+        F.max("data_execucao").alias("data_execucao"),
+    )
 
 
 def stamp_provenance(records: DataFrame, manifests: DataFrame, run_time: datetime) -> DataFrame:
@@ -82,7 +90,8 @@ def delivery_completeness(files: DataFrame, manifests: DataFrame) -> DataFrame:
     Otherwise the status is the first of ``bad_manifest``, ``missing_file`` and ``empty_file`` that
     applies. A missing manifest is no fault.
     """
-    lines = F.regexp_count(F.decode("conteudo", "ISO-8859-1"), F.lit(r"\S[^\r\n]*"))
+    is_data = entity_of(F.col("caminho")).isNotNull()
+    lines = F.when(is_data, F.regexp_count(file_text(), F.lit(r"\S[^\r\n]*")))
     counted = files.select("entrega_id", "caminho", lines.alias("lines"))
     # A sum stays null where a delivery has no file of that kind.
     sums = [

@@ -1,5 +1,7 @@
 """Answering audit requests: which version of a company was valid at a given moment?"""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,29 +26,42 @@ _END_OF_TIME = 2**61
 
 
 class PointInTimeLookup:
-    """A history, prepared once for any number of batches of requests."""
+    """A history, prepared for any number of batches of requests.
+
+    ``store`` keeps the prepared tables, so that no batch has to derive them again.
+    """
 
-    def __init__(self, history: DataFrame, short_history: int = SHORT_HISTORY):
+    def __init__(
+        self,
+        history: DataFrame,
+        short_history: int = SHORT_HISTORY,
+        store: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         answer = F.struct("data_inicio", *_ANSWERED).alias("version")
-        self._versions = history.select(KEY, "data_inicio", "data_fim", answer)
+        versions = history.select(KEY, "data_inicio", "data_fim", answer)
         self._long_keys = long_keys(history, [KEY], short_history)
+        if self._long_keys is not None:
+            long = skew_join(versions, self._long_keys, [KEY], "semi")
+            self._tree = list(map(store, _interval_tree(long)))
+            versions = skew_join(versions, self._long_keys, [KEY], "anti")
+        self._versions = store(versions)
 
-    def answer(self, requests: DataFrame) -> DataFrame:
+    def answer(self, requests: DataFrame, asked_keys: Column | None = None) -> DataFrame:
         """One row per ``consulta_id``, with its ``outcome`` and the version found, if any.
 
         A request asks about ``instante``, or about when it was received if that is null. Of
-        overlapping versions the one that started last answers.
+        overlapping versions the one that started last answers. ``asked_keys`` is a condition that
+        all the requests' keys meet; the history of other keys then isn't read.
         """
+        relevant = F.lit(True) if asked_keys is None else asked_keys
         asked = requests.withColumn("asked_at", F.coalesce("instante", "recebido_em"))
-        asked = asked.select(*_REQUEST)
+        asked, versions = asked.select(*_REQUEST), self._versions.where(relevant)
         if self._long_keys is None:
-            candidates = _compare_with_each(asked, self._versions)
+            candidates = _compare_with_each(asked, versions)
         else:
-            short, long = (
-                [skew_join(rows, self._long_keys, [KEY], how) for rows in (asked, self._versions)]
-                for how in ("anti", "semi")
-            )
-            candidates = _compare_with_each(*short).union(_search_interval_tree(*long))
+            short, long = (skew_join(asked, self._long_keys, [KEY], how) for how in ("anti", "semi"))
+            found = _search_interval_tree(long, *(part.where(relevant) for part in self._tree))
+            candidates = _compare_with_each(short, versions).union(found)
         outcome = (
             F.when(F.col("version").isNotNull(), FOUND)
             .when(F.col("known"), NO_VERSION)
@@ -68,8 +83,8 @@ def _compare_with_each(asked: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def _search_interval_tree(asked: DataFrame, versions: DataFrame) -> DataFrame:
-    """Candidates for companies with so many versions that requests times versions is too much.
+def _interval_tree(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bounds and the levels in use, for companies where requests times versions is too much.
 
     This is the relational interval tree of Kriegel, Pötke and Seidl (VLDB 2000). Time is halved
     again and again, and a version is filed at the first cut that falls inside it. A moment in the
@@ -85,17 +100,23 @@ def _search_interval_tree(asked: DataFrame, versions: DataFrame) -> DataFrame:
     bounds = filed.where(start < end).select(
         KEY, "level", "version", F.explode(F.array(start, end)).alias("tick")
     )
+    return bounds.withColumn("half", _half()), filed.select(KEY, "level").distinct()
+
+
+def _search_interval_tree(asked: DataFrame, bounds: DataFrame, levels: DataFrame) -> DataFrame:
+    """Candidates from an :func:`_interval_tree`, of which only the visited halves are walked."""
+    halves = [KEY, "level", "half"]
     moments = asked.select(KEY, "asked_at", _ticks("asked_at").alias("tick")).distinct()
-    visits = skew_join(moments, filed.select(KEY, "level").distinct(), [KEY])
+    visits = skew_join(moments, levels, [KEY]).withColumn("half", _half())
+    visited = skew_join(bounds, visits.select(halves).distinct(), halves, "semi")
 
     is_request = F.col("asked_at").isNotNull()
-    half = F.call_function("shiftright", F.col("tick"), F.col("level"))
     # A request lies half a tick after its moment: past a version's start, and past its end too.
-    position = (F.col("tick") * 2 + is_request.cast("int")) * (1 - half % 2 * 2)
-    walk = bounds.unionByName(visits, allowMissingColumns=True)
-    walk = materialize(walk.withColumns({"half": half, "position": position}))
+    position = (F.col("tick") * 2 + is_request.cast("int")) * (1 - F.col("half") % 2 * 2)
+    walk = visited.unionByName(visits, allowMissingColumns=True)
+    walk = materialize(walk.withColumn("position", position))
     found = (
-        Sequences.of(walk, [KEY, "level", "half"], "position")
+        Sequences.of(walk, halves, "position")
         .with_earlier(covering=(F.max, F.col("version")))
         .result()
         .where(is_request)
@@ -106,5 +127,9 @@ def _search_interval_tree(asked: DataFrame, versions: DataFrame) -> DataFrame:
     return answered.select(*_REQUEST, "version", F.lit(True).alias("known"))
 
 
+def _half() -> Column:
+    return F.call_function("shiftright", F.col("tick"), F.col("level"))
+
+
 def _ticks(instant: str) -> Column:
     return F.unix_micros(instant) + _TIME_ORIGIN

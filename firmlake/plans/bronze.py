@@ -1,16 +1,18 @@
 """The bronze layer: store the files' records as text, by month, with their provenance."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.functions.dates import load_time_text
 from firmlake.functions.filenames import entity_of
-from firmlake.operators.deliveries import load_time_text, stamp_provenance
+from firmlake.operators.deliveries import stamp_provenance
 from firmlake.operators.skew import skew_join
 from firmlake.plans.lake import Lake
+from firmlake.plans.quarantine import RECOVERED_MONTHS, with_recovered_keys
 from firmlake.schemas import ENTITIES, LOADED_AT, MONTH, Entity
 from firmlake.session import concurrently
 from firmlake.sources.delimited import MISFIT, REGISTRY_DIALECT, Dialect, parse_line
@@ -20,16 +22,24 @@ from firmlake.storage.table import Table
 
 # In a table's notes: the version of the table before it that it has caught up with.
 SOURCE_VERSION = "source_version"
+# In a bronze table's notes: the months that it has passed over and still has to load.
+_HELD_BACK = "held_back"
 
 
 class EmptyInputError(ValueError):
     """A load found no record of an entity, which would wipe out its table."""
 
 
-def run_bronze(lake: Lake, run_time: datetime, dialect: Dialect = REGISTRY_DIALECT) -> None:
+def run_bronze(
+    lake: Lake,
+    run_time: datetime,
+    dialect: Dialect = REGISTRY_DIALECT,
+    hold_back: Collection[str] = (),
+) -> None:
     """Load the months that the raw layer has unpacked since the last load, each in place of itself.
 
-    Only deliveries that weren't stopped add rows, and it is an error if there is none at all.
+    Only deliveries that weren't stopped add rows, and it is an error if there is none at all. The
+    months in ``hold_back`` stay as they are until a later load doesn't name them.
     """
     recorded = lake.deliveries.latest()
     passed = lake.deliveries.read().where(F.col("stopped_at").isNull())
@@ -45,7 +55,9 @@ def run_bronze(lake: Lake, run_time: datetime, dialect: Dialect = REGISTRY_DIALE
     loads = []
     for entity in ENTITIES:
         table = lake.bronze(entity)
-        months = recorded.changed_since(table.latest().notes.get(SOURCE_VERSION, 0))
+        noted = table.latest().notes
+        due = {*recorded.changed_since(noted.get(SOURCE_VERSION, 0)), *noted.get(_HELD_BACK, [])}
+        months = sorted(due.difference(hold_back))
         if not months:
             continue
         folders = [f"{lake.landing}/{month}" for month in months if month in found["months"]]
@@ -53,7 +65,9 @@ def run_bronze(lake: Lake, run_time: datetime, dialect: Dialect = REGISTRY_DIALE
         own = records.where(entity_of(F.col("file_name")) == entity.name)
         rows = skew_join(own, provenance, ["arquivo_id"])
         rows = rows.withColumn(LOADED_AT, F.lit(load_time_text(run_time)))
-        notes = {SOURCE_VERSION: recorded.number}
+        if recovered_before := sorted(set(months).intersection(noted.get(RECOVERED_MONTHS, []))):
+            rows = with_recovered_keys(lake, materialize(rows), recovered_before)
+        notes = {SOURCE_VERSION: recorded.number, _HELD_BACK: sorted(due.intersection(hold_back))}
         loads.append(partial(table.replace_partitions, rows, months, notes=notes))
     concurrently(lake.spark, *loads)
 

@@ -1,7 +1,7 @@
 """The stored company history and the jobs that change it."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from typing import Any
 
@@ -25,6 +25,10 @@ log = logging.getLogger(__name__)
 MOST_ACTIVE_VERSIONS = 10_000
 _CROWDED = "crowded"
 
+# In the table's notes: the months after which the history was repaired, and those after which a
+# rewound history still has to be.
+_REPAIRED, _TO_REPAIR = "repaired_after", "to_repair_after"
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -75,6 +79,7 @@ class HistoryStore:
         self, companies: DataFrame, month: str, rules: merging.MergeRules
     ) -> tuple[Batch, MergeReport]:
         """Write the outcome of a merge, which nobody sees before :meth:`commit_merge`."""
+        self._repeat_repairs(before=month)
         latest = self.table.latest()
         if month < latest.label:
             raise ValueError(f"{latest.label} is merged already; rewind before merging {month}")
@@ -119,9 +124,25 @@ class HistoryStore:
             self.table.replace(self._merged_into(latest, pending), label=months[-1])
 
     def rewind(self, month: str) -> None:
-        """Go back to the table as it was before ``month`` was merged, if it has been."""
-        if self.table.latest().label >= month:
-            self.table.restore(self._before(month))
+        """Go back to before ``month`` was merged, if it has been, in order to merge it anew.
+
+        Readers keep the history that they have until :meth:`finish_rewind`. Repairs that were made
+        since that month are made again, each after the same month as before.
+        """
+        latest = self.table.latest()
+        if latest.label < month:
+            return
+        earlier = self._before(month)
+        repairs = {*latest.notes.get(_REPAIRED, []), *latest.notes.get(_TO_REPAIR, [])}
+        lost = sorted(repairs.difference(earlier.notes.get(_REPAIRED, [])))
+        log.warning("merging the history anew from %s, with %d repairs to repeat", month, len(lost))
+        notes = {**earlier.notes, _TO_REPAIR: lost}
+        self.table.restore(replace(earlier, notes=notes), rebuilding=True)
+
+    def finish_rewind(self) -> None:
+        """Let readers see what has been merged since :meth:`rewind`, if that was called."""
+        self._repeat_repairs(before="9999-99")
+        self.table.finish_rebuild()
 
     def backfill(
         self, bronze: DataFrame, late: DataFrame, rules: CleaningRules = DEFAULT_RULES
@@ -132,6 +153,7 @@ class HistoryStore:
         have late rows are merged anew, by the default merge rules. A history kept by other rules
         needs :meth:`rewind` instead.
         """
+        self._refuse_while_rewound()
         affected = materialize(late.select(KEY).distinct())
 
         def of_affected(rows: DataFrame) -> DataFrame:
@@ -146,11 +168,12 @@ class HistoryStore:
 
     def repair(self) -> None:
         """Store the history without gaps, overlaps, needless versions and double active rows."""
-        repaired = merging.with_change_hash(repairing.repair_history(self.read()))
-        self.table.replace(repaired, notes={_CROWDED: False})
+        self._refuse_while_rewound()
+        self._repair([self.table.latest().label], still_due=[])
 
     def roll_back(self, moment: datetime) -> RollbackReport:
         """Store the history as it was at a moment, after which later months can be merged anew."""
+        self._refuse_while_rewound()
         counts = Observation()
         observed = self.table.read().observe(
             counts,
@@ -164,6 +187,23 @@ class HistoryStore:
         log.info("rolled back: %d versions removed, %d reopened", report.removed, report.reopened)
         return report
 
+    def _refuse_while_rewound(self) -> None:
+        if self.table.latest().stand_in:
+            raise ValueError(f"{self.table.path} is being merged anew; let silver finish first")
+
+    def _repeat_repairs(self, before: str) -> None:
+        latest = self.table.latest()
+        waiting = latest.notes.get(_TO_REPAIR, [])
+        if latest.columns and (due := [month for month in waiting if month < before]):
+            self._repair(due, still_due=waiting[len(due) :])
+
+    def _repair(self, after: list[str], still_due: list[str]) -> None:
+        latest = self.table.latest()
+        versions = repairing.repair_history(self.table.read_version(latest).select(*HISTORY_COLUMNS))
+        done = sorted({*latest.notes.get(_REPAIRED, []), *after})
+        notes = {_CROWDED: False, _REPAIRED: done, _TO_REPAIR: still_due}
+        self.table.replace(merging.with_change_hash(versions), notes=notes)
+
     def _before(self, month: str) -> Version:
         return next((v for v in self.table.versions() if v.label < month), Version())
 

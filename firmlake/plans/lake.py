@@ -21,9 +21,11 @@ class Lake:
         """A new, empty lake that lasts as long as the application."""
         return cls(spark, scratch_path(spark, "lake"))
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
+    def table(
+        self, name: str, partition_by: str | None = None, sorted_by: str | None = None
+    ) -> Table:
         """Any table, by its path below the root."""
-        return Table(self.spark, f"{self.root}/{name}", partition_by)
+        return Table(self.spark, f"{self.root}/{name}", partition_by, sorted_by)
 
     @property
     def landing(self) -> str:

@@ -1,5 +1,7 @@
 """Jobs that set bad rows aside, and win some of them back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from firmlake.session import concurrently
 from firmlake.storage.scratch import materialize
 from firmlake.storage.table import Table
 
+# In the notes of the bronze companies: the months whose keys are recovered at every reload.
+RECOVERED_MONTHS = "recovered_months"
+
 
 def split_rows(lake: Lake, entity: Entity, bronze: DataFrame) -> tuple[Table, Table]:
     """Store the accepted and the rejected rows apart, and return these two tables.
@@ -48,9 +53,21 @@ def recover_into_bronze(lake: Lake) -> int:
     """Add the lake's recoverable company rows to bronze under their repaired keys; count them.
 
     Silver sees that their months have changed, and merges these anew in its next run. A row that
-    was recovered once counts as already loaded from then on.
+    was recovered once counts as already loaded from then on, and a reload of its month repeats the
+    recovery.
     """
     bronze = lake.bronze(COMPANIES)
-    stored = bronze.read()
-    recovered, _ = replay_repaired_keys(lake, stored.dropna(subset=MONTH), lake.history.read())
-    return bronze.append(recovered.read().select(*stored.columns)).rows_written
+    months = bronze.latest().partitions
+    recovered = _recovered(lake, bronze.read(), months)
+    return bronze.append(recovered, notes={RECOVERED_MONTHS: months}).rows_written
+
+
+def with_recovered_keys(lake: Lake, companies: DataFrame, months: Sequence[str]) -> DataFrame:
+    """Bronze company rows, and once more those of ``months`` whose keys can be recovered."""
+    return companies.union(_recovered(lake, companies, months))
+
+
+def _recovered(lake: Lake, companies: DataFrame, months: Sequence[str]) -> DataFrame:
+    candidates = companies.where(F.col(MONTH).isin(months))
+    recovered, _ = replay_repaired_keys(lake, candidates, lake.history.read())
+    return recovered.read().select(*companies.columns)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from firmlake.sources.manifests import build_manifests
 log = logging.getLogger(__name__)
 
 
-def run_raw(lake: Lake, archives: DataFrame, source_url: str | None = None) -> list[str]:
+def run_raw(
+    lake: Lake, archives: DataFrame, run_time: datetime, source_url: str | None = None
+) -> list[str]:
     """Unpack and record every month whose archives are new to the lake; return those months.
 
     ``archives`` must hold all archives of each month it mentions. A month is taken up again when
@@ -32,7 +35,7 @@ def run_raw(lake: Lake, archives: DataFrame, source_url: str | None = None) -> l
     months = sorted(pending)
     if months or not lake.deliveries.exists():
         unpack_archives(lake, archives, months)
-        record_deliveries(lake, months, source_url, pending)
+        record_deliveries(lake, pending, run_time, source_url)
     return months
 
 
@@ -50,12 +53,13 @@ def unpack_archives(lake: Lake, archives: DataFrame, months: Sequence[str]) -> N
 
 
 def record_deliveries(
-    lake: Lake, months: Sequence[str], source_url: str | None, fingerprints: Mapping[str, int]
+    lake: Lake, fingerprints: Mapping[str, int], run_time: datetime, source_url: str | None
 ) -> None:
-    """Write the manifest files of these months, failed deliveries too, and store the outcomes."""
+    """Write the manifests of the fingerprinted months, failed deliveries too, and the outcomes."""
+    months = sorted(fingerprints)
     inspected = lake.archives.read().where(F.col(MONTH).isin(months))
     written = writing_files(
-        build_manifests(inspected, source_url),
+        build_manifests(inspected, run_time, source_url),
         folder=delivery_folder(_month_folder(lake)),
         path=F.lit(MANIFEST_NAME),
         content=F.encode("piece", "UTF-8"),

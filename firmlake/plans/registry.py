@@ -1,7 +1,7 @@
 """The whole job: from downloaded archives through raw, bronze and silver to gold."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -9,13 +9,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from firmlake.operators.cleaning import DEFAULT_RULES, CleaningRules
+from firmlake.operators.deliveries import month_outcomes
 from firmlake.operators.history_merge import DEFAULT_MERGE, MergeRules
+from firmlake.operators.snapshots import months_of
 from firmlake.operators.summary import DEFAULT_TARGET, TargetRule
 from firmlake.plans.bronze import run_bronze
 from firmlake.plans.gold import run_gold
 from firmlake.plans.lake import Lake
 from firmlake.plans.raw import run_raw
 from firmlake.plans.silver import SilverLayer
+from firmlake.schemas import MONTH
 from firmlake.sources.delimited import REGISTRY_DIALECT, Dialect
 from firmlake.storage.relational import Database
 
@@ -33,6 +36,12 @@ class RunSettings:
     cleaning: CleaningRules = DEFAULT_RULES
     merging: MergeRules = DEFAULT_MERGE
     target: TargetRule = DEFAULT_TARGET
+    # Hold back every month that has a stopped delivery, and fail the run.
+    strict: bool = False
+
+
+class IncompleteMonthError(ValueError):
+    """A strict run has met a month with stopped deliveries."""
 
 
 class LayerError(RuntimeError):
@@ -58,16 +67,35 @@ def run_registry(lake: Lake, archives: DataFrame, settings: RunSettings) -> None
     """Run the four layers in order; each reads what the one before it has stored.
 
     Every layer works out from storage what it still has to do. The same call therefore makes a
-    first load, adds a month, takes in a late archive, or carries on after a crash.
+    first load, adds a month, takes in a late archive, or carries on after a crash. A strict run
+    loads the complete months before it fails for the others.
     """
     with layer("raw"):
-        run_raw(lake, archives, settings.source_url)
-    with layer("bronze"):
-        run_bronze(lake, settings.run_time, settings.dialect)
-    with layer("silver"):
-        run_silver(lake, settings)
-    with layer("gold"):
-        run_gold(lake, settings.database, settings.target)
+        run_raw(lake, archives, settings.run_time, settings.source_url)
+    stops = stopped_months(lake) if settings.strict else {}
+    if not stops or set(months_of(archives)) - stops.keys():
+        with layer("bronze"):
+            run_bronze(lake, settings.run_time, settings.dialect, hold_back=stops)
+        with layer("silver"):
+            run_silver(lake, settings)
+        with layer("gold"):
+            run_gold(lake, settings.database, settings.target)
+    if stops:
+        require_complete(lake, months_of(archives))
+
+
+def stopped_months(lake: Lake) -> dict[str, str]:
+    """The months that have a stopped delivery, each with the first layer that stops one."""
+    return dict(month_outcomes(lake.deliveries.read())[MONTH, "stopped_at"].dropna().collect())
+
+
+def require_complete(lake: Lake, months: Sequence[str]) -> None:
+    """Raise a :class:`LayerError` if any of these months has a stopped delivery."""
+    stops = stopped_months(lake)
+    if failed := [month for month in months if month in stops]:
+        problem = f"{', '.join(failed)} held back; {lake.deliveries.path} has the causes"
+        cause = IncompleteMonthError(problem)
+        raise LayerError(stops[failed[0]], cause) from cause
 
 
 def run_silver(lake: Lake, settings: RunSettings) -> None:

@@ -18,16 +18,20 @@ from firmlake.operators.cleaning import (
 )
 from firmlake.operators.history_merge import DEFAULT_MERGE, MergeRules
 from firmlake.operators.snapshots import snapshot
-from firmlake.operators.validation import is_rejected, rejected
+from firmlake.operators.validation import rejected
 from firmlake.plans.bronze import SOURCE_VERSION
 from firmlake.plans.lake import Lake
 from firmlake.schemas import COMPANIES, ENTITIES, MONTH, PARTNERS, Entity, is_month
 from firmlake.session import concurrently
 from firmlake.storage.layout import compact
+from firmlake.storage.scratch import measuring
 from firmlake.storage.table import Table, Version
 
 log = logging.getLogger(__name__)
 
+# In a silver table's notes: the rules that its rows were made by.
+_RULES = "rules"
+
 
 @dataclass(frozen=True)
 class MonthReport:
@@ -66,11 +70,12 @@ class _Intake:
 
 @dataclass(frozen=True)
 class SilverLayer:
-    """The silver jobs of one lake."""
+    """The silver jobs of one lake. A table made by other rules is rebuilt from bronze."""
 
     lake: Lake
     cleaning: CleaningRules = DEFAULT_RULES
     merging: MergeRules = DEFAULT_MERGE
+    entities: Sequence[Entity] = ENTITIES
 
     def run(self, bronze: Mapping[Entity, DataFrame] | None = None) -> list[MonthReport]:
         """Do all :meth:`steps`, and bring the lake's account of silver runs up to date."""
@@ -97,42 +102,73 @@ class SilverLayer:
             for intake in intakes:
                 if month in intake.counts:
                     yield next(commits[intake.entity])
+        self.lake.history.finish_rewind()
+        self.lake.partners.finish_rebuild()
+        self._withdraw_open_documents()
         for table in self._tables().values():
             compact(table)
 
     def _tables(self) -> dict[Entity, Table]:
-        return {COMPANIES: self.lake.history.table, PARTNERS: self.lake.partners}
+        tables = {COMPANIES: self.lake.history.table, PARTNERS: self.lake.partners}
+        return {entity: tables[entity] for entity in self.entities}
+
+    def _rules(self, entity: Entity) -> dict[str, bool]:
+        """The choices that an entity's table depends on."""
+        rules = asdict(self.cleaning)
+        masking = {"mask_documents": rules.pop("mask_documents")}
+        if entity == PARTNERS:
+            return {"digits_only": self.cleaning.digits_only, **masking}
+        return rules | asdict(self.merging)
 
     def _pending(self) -> list[tuple[Entity, DataFrame, dict[str, Any]]]:
         """The bronze rows still to process, each with the notes that will say they have been."""
         due = []
         for entity, table in self._tables().items():
-            source = self.lake.bronze(entity)
-            loaded, stored = source.latest(), source.read()
-            if months := _months_to_process(loaded, table.latest()):
+            source, rules = self.lake.bronze(entity), self._rules(entity)
+            loaded, stored, latest = source.latest(), source.read(), table.latest()
+            reloaded = loaded.changed_since(latest.notes.get(SOURCE_VERSION, 0))
+            # A month may be gone from bronze because all its deliveries have been stopped.
+            outdated = set(reloaded).intersection(self.lake.deliveries.latest().partitions)
+            if latest.notes.get(_RULES, rules) != rules:
+                log.warning("%s was made by other rules, so it is rebuilt", table.path)
+                reloaded, outdated = loaded.partitions, filter(is_month, latest.notes)
+            if months := _months_to_process(loaded, reloaded, latest.label):
                 rows = stored.where(F.col(MONTH).isin(months))
                 due.append((entity, rows, {SOURCE_VERSION: loaded.number}))
                 if entity == COMPANIES:
-                    self._rewind_for(months)
+                    self._rewind(min([months[0], *outdated]), months)
+                elif months[0] < latest.label:
+                    table.restore(latest, rebuilding=True)
         return due
 
-    def _rewind_for(self, months: Sequence[str]) -> None:
-        """Take the history back before ``months``, unless that loses others for good.
+    def _rewind(self, first: str, months: Sequence[str]) -> None:
+        """Take the history back before ``first``, unless ``months`` can't make up for what it loses.
 
         A month may go if the raw layer knows it, since all its deliveries must then be stopped.
         """
         merged = filter(is_month, self.lake.history.table.latest().notes)
         accounted_for = {*months, *self.lake.deliveries.latest().partitions}
-        if lost := [month for month in merged if month > months[0] and month not in accounted_for]:
-            raise ValueError(f"merging {months[0]} now needs {', '.join(lost)} in bronze as well")
-        self.lake.history.rewind(months[0])
+        if lost := [month for month in merged if month >= first and month not in accounted_for]:
+            raise ValueError(f"merging anew from {first} needs {', '.join(lost)} in bronze as well")
+        self.lake.history.rewind(first)
+
+    def _withdraw_open_documents(self) -> None:
+        """Once the partners are masked, no earlier version may show their documents."""
+        table = self.lake.partners
+        masked = [v.notes.get(_RULES, {}).get("mask_documents", True) for v in table.versions()]
+        if not all(masked) and masked[0]:
+            table.withdraw_earlier()
+            log.warning("remove these unmasked files: %s", ", ".join(table.unused_folders(1)))
 
     def _take_in(self, entity: Entity, rows: DataFrame, notes: dict[str, Any]) -> _Intake:
-        digits_only = self.cleaning.digits_only
-        totals = rows.groupBy(MONTH).agg(F.count("*"), F.count_if(is_rejected(entity, digits_only)))
-        counts = {month: (read, refused) for month, read, refused in sorted(totals.collect())}
-        self.lake.quarantine(entity).replace_partitions(rejected(rows, entity, digits_only), counts)
-        return _Intake(entity, rows, counts, notes)
+        # Counting reads no column but the month, and the rejects are counted as they are written.
+        read = dict(sorted(rows.groupBy(MONTH).count().collect()))
+        by_month = {month: F.count_if(F.col(MONTH) == month) for month in read}
+        rejects, observation = measuring(rejected(rows, entity, self.cleaning.digits_only), **by_month)
+        self.lake.quarantine(entity).replace_partitions(rejects, read)
+        refused = observation.get
+        counts = {month: (read[month], refused[month]) for month in read}
+        return _Intake(entity, rows, counts, {**notes, _RULES: self._rules(entity)})
 
     def _merge_companies(self, intake: _Intake) -> Iterator[MonthReport]:
         history, cleaned = self.lake.history, clean_companies(intake.rows, self.cleaning)
@@ -162,13 +198,12 @@ class SilverLayer:
         self.lake.silver_runs.replace(account)
 
 
-def _months_to_process(bronze: Version, silver: Version) -> list[str]:
-    """All months from the first that is new to silver or was reloaded after silver took it.
+def _months_to_process(bronze: Version, reloaded: Sequence[str], reached: str) -> list[str]:
+    """All months from the first that was ``reloaded`` or lies after the one silver has ``reached``.
 
     Rows whose manifest named no proper month can't be placed in time and stay in bronze.
     """
     months = list(filter(is_month, bronze.partitions))
-    reloaded = filter(is_month, bronze.changed_since(silver.notes.get(SOURCE_VERSION, 0)))
-    due = [*reloaded, *(month for month in months if month > silver.label)]
+    due = [*filter(is_month, reloaded), *(month for month in months if month > reached)]
     # If a reload has emptied the newest month, the one before it must be stored once more.
     return [month for month in months if due and month >= min(*due, months[-1])]

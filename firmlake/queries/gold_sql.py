@@ -52,18 +52,25 @@ _MONTHLY_WITH_SIZE = f"""
 GOLD_TIME_TRAVEL = f"SELECT * EXCLUDE (cod_porte) FROM ({_MONTHLY_WITH_SIZE})"
 
 GOLD_FLAG_CHANGES = f"""
-    WITH versions AS MATERIALIZED ({_MONTHLY_WITH_SIZE}),
+    WITH months AS ({sql.PARTNER_MONTHS}),
+    versions AS MATERIALIZED (
+        SELECT step, cnpj, v AS cur FROM ({_MONTHLY_WITH_SIZE}) v JOIN months USING (data_referencia)),
     steps AS MATERIALIZED (
-        SELECT cur.data_referencia, cur.cnpj, prev.data_referencia AS previous_month, cur, prev
-        FROM versions cur ASOF JOIN versions prev
-            ON prev.cnpj = cur.cnpj AND cur.data_referencia > prev.data_referencia)
-    SELECT * EXCLUDE (cur, prev), 'doc_alvo' AS flag, cur.doc_alvo AS value, concat_ws(',',
-        CASE WHEN (cur.cod_porte = '03') <> (prev.cod_porte = '03') THEN 'size' END,
-        CASE WHEN (cur.qtde_socios > 1) <> (prev.qtde_socios > 1) THEN 'partners' END) AS causes
-    FROM steps WHERE cur.doc_alvo <> prev.doc_alvo
+        SELECT data_referencia, cnpj, previous_month, cur, prev,
+            CASE WHEN prev IS NULL THEN 'entered' WHEN cur IS NULL THEN 'left' END AS moved
+        FROM versions
+        FULL JOIN (SELECT step + 1 AS step, cnpj, cur AS prev FROM versions) USING (step, cnpj)
+        JOIN months USING (step)
+        JOIN (SELECT step + 1 AS step, data_referencia AS previous_month FROM months) USING (step))
+    SELECT * EXCLUDE (cur, prev, moved), 'doc_alvo' AS flag, cur.doc_alvo IS TRUE AS value,
+        coalesce(moved, concat_ws(',',
+            CASE WHEN (cur.cod_porte = '03') <> (prev.cod_porte = '03') THEN 'size' END,
+            CASE WHEN (cur.qtde_socios > 1) <> (prev.qtde_socios > 1) THEN 'partners' END)) AS causes
+    FROM steps WHERE (cur.doc_alvo IS TRUE) <> (prev.doc_alvo IS TRUE)
     UNION ALL
-    SELECT * EXCLUDE (cur, prev), 'flag_socio_estrangeiro', cur.flag_socio_estrangeiro, 'partners'
-    FROM steps WHERE cur.flag_socio_estrangeiro <> prev.flag_socio_estrangeiro"""
+    SELECT * EXCLUDE (cur, prev, moved), 'flag_socio_estrangeiro',
+        cur.flag_socio_estrangeiro IS TRUE AS value, coalesce(moved, 'partners')
+    FROM steps WHERE value <> (prev.flag_socio_estrangeiro IS TRUE)"""
 
 GOLD_INCREMENTAL_UPSERT = f"""
     WITH months AS ({sql.PARTNER_MONTHS}),

@@ -1,14 +1,27 @@
 """Jobs from the bronze tables to silver: cleaning, quarantine and the layer as a whole."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from firmlake.functions.documents import mask_document
 from firmlake.operators.cleaning import STRICT_RULES, CleaningRules, clean_companies, clean_partners
 from firmlake.plans.lake import Lake
 from firmlake.plans.quarantine import replay_repaired_keys, split_rows
 from firmlake.plans.silver import SilverLayer
 from firmlake.queries.common import lake_with_history
-from firmlake.schemas import COMPANIES, ENTITIES, KEY, MONTH, PARTNERS, SILVER_PARTNER_SCHEMA
+from firmlake.schemas import (
+    COMPANIES,
+    ENTITIES,
+    KEY,
+    MEMBERSHIP,
+    MONTH,
+    PARTNERS,
+    SILVER_PARTNER_SCHEMA,
+)
 from firmlake.sources.tables import read_table
+from firmlake.storage.files import Folder
+
+_UNMASKED = CleaningRules(mask_documents=False)
 
 
 def silver_companies_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +56,7 @@ def partners_clean_unmasked(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Namesakes whose documents end alike stay two partners here, while masking makes them one.
     """
-    unmasked = CleaningRules(mask_documents=False)
-    return clean_partners(read_table(spark, data_dir, "socios"), unmasked)
+    return clean_partners(read_table(spark, data_dir, "socios"), _UNMASKED)
 
 
 def silver_companies_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +80,32 @@ def silver_partners_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.partners.read_or_empty(SILVER_PARTNER_SCHEMA)
 
 
+def silver_rules_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the partners unmasked, run silver again with masking, and return the table after it.
+
+    The second run has no new month, but finds that the rules have changed. Each row says how many
+    unmasked rows it stands for, and how many of those had shown an open document.
+    """
+    lake = Lake.in_scratch(spark)
+    lake.bronze(PARTNERS).replace(read_table(spark, data_dir, "socios"))
+    SilverLayer(lake, _UNMASKED, entities=[PARTNERS]).run()
+    document, partner = F.col("documento_socio"), F.struct(*MEMBERSHIP).alias("partner")
+    before = lake.table("reports/before_masking")
+    before.replace(
+        lake.partners.read_or_empty(SILVER_PARTNER_SCHEMA)
+        .withColumns({"open": ~document.startswith("***"), "documento_socio": mask_document(document)})
+        .groupBy(partner)
+        .agg(F.count("*").alias("rows_before"), F.count_if("open").alias("documents_masked"))
+    )
+
+    SilverLayer(lake, entities=[PARTNERS]).run()
+    # This scratch lake was made above, so here the withdrawn files can also be removed.
+    for folder in lake.partners.unused_folders(keep_versions=1):
+        Folder(spark, folder).remove_temporary()
+    masked = lake.partners.read_or_empty(SILVER_PARTNER_SCHEMA)
+    return masked.select("*", partner).join(before.read(), "partner").drop("partner")
+
+
 def silver_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver layer, and return its account of every bronze row by entity and month.
 

@@ -1,8 +1,11 @@
 """Manifests: the JSON record of what one delivery held and which data version it is."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlake.functions.dates import load_time_text
 from firmlake.schemas import MONTH
 
 # Values of a manifest's status.
@@ -68,7 +71,9 @@ def version_id(month: Column, version: Column) -> Column:
     return F.concat(month, F.lit("_v"), F.replace(version, F.lit("-")))
 
 
-def build_manifests(inspected: DataFrame, source_url: str | None = None) -> DataFrame:
+def build_manifests(
+    inspected: DataFrame, run_time: datetime, source_url: str | None = None
+) -> DataFrame:
     """The manifests of the deliveries of inspected archives, as one row per archive tried.
 
     Archives are tried in order of name, up to and including the first unreadable one. Each row
@@ -102,7 +107,7 @@ def build_manifests(inspected: DataFrame, source_url: str | None = None) -> Data
             (F.count("erro").over(so_far) == failed.cast("int")).alias("is_tried"),
             (failed | F.lead("nome").over(so_far).isNull()).alias("is_last"),
             base_url.alias("url_base"),
-            F.min("baixado_em").over(so_far).alias("data_execucao"),
+            F.lit(load_time_text(run_time)).alias("data_execucao"),
             F.when(failed, FAILED).otherwise(SUCCEEDED).alias("status"),
             F.when(~failed, F.first("versao_dados").over(so_far)).alias("versao_dados"),
             F.count("*").over(so_far).alias("archives_tried"),

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 _PROVENANCE = "data_referencia string, versao_dados string, data_processamento timestamp"
+_ARCHIVE = """arquivo_id bigint, entrega_id bigint, data_referencia string, nome string,
+    last_modified string, baixado_em timestamp, conteudo binary"""
 
 TABLES = {
     # Bronze company and partner records of several monthly snapshots.
@@ -15,8 +17,9 @@ TABLES = {
         qualificacao_responsavel int, capital_social float, cod_porte string,
         data_inicio timestamp, data_fim timestamp, ativo boolean""",
     # Downloaded archives. A delivery (entrega) is one lot of one month.
-    "arquivos_zip": """arquivo_id bigint, entrega_id bigint, data_referencia string, nome string,
-        last_modified string, baixado_em timestamp, conteudo binary""",
+    "arquivos_zip": _ARCHIVE,
+    # Archives that were fetched anew, with the id of the one that each is meant to replace.
+    "reenvios_zip": f"{_ARCHIVE}, substitui_id bigint",
     # Files that were unpacked elsewhere, and the manifests of their deliveries.
     "arquivos_csv": """arquivo_id bigint, entrega_id bigint, caminho string,
         modificado_em timestamp, conteudo binary""",

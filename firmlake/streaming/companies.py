@@ -61,8 +61,8 @@ class ContinuousHistory(StreamJob):
         return self._history().read().select(*HISTORY_COLUMNS)
 
     def _store(self, companies: DataFrame, label: str) -> None:
-        monthly = self.lake.table("monthly_companies")
-        sightings = append_and_recall(monthly, clean_companies(companies), label, [KEY])
+        monthly = self.lake.table("monthly_companies", sorted_by=KEY)
+        sightings = append_and_recall(monthly, clean_companies(companies), label, [KEY]).rows
         snapshots = keep_smallest(sightings, [KEY, MONTH], COMPANY_ATTRIBUTES)
         self._history().upsert(history_from_snapshots(snapshots), label)
 

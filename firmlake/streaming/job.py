@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,12 @@ from pyspark.sql.types import StructType
 from firmlake.operators.skew import skew_join
 from firmlake.plans.lake import Lake
 from firmlake.storage.keyed import KeyedTable
-from firmlake.storage.layout import compact
+from firmlake.storage.layout import compact, key_filter
 from firmlake.storage.table import Table, Version
 
+# A micro-batch takes no more than this from an inbox, unless a single file is larger.
+BATCH_BYTES = 4 * 1024**3
+
 # A table that micro-batches append to is compacted once in this many versions.
 COMPACT_EVERY = 32
 
@@ -28,9 +31,12 @@ STATE_ON_DISK = {
 }
 
 
-def watch_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that are moved into a folder, at any depth, as a stream."""
-    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
+def watch_inbox(
+    spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The rows of the Parquet files that are moved into a folder, at any depth, oldest first."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def first_sightings(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -130,16 +136,24 @@ def _compute_again(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def append_and_recall(table: Table, rows: DataFrame, label: str, keys: Sequence[str]) -> DataFrame:
-    """Append a micro-batch, and return all rows stored so far for the keys that it touches.
+class Recalled(NamedTuple):
+    """All stored ``rows`` of a batch's keys, and a condition that picks those keys elsewhere."""
+
+    rows: DataFrame
+    touched: Column
+
+
+def append_and_recall(table: Table, rows: DataFrame, label: str, keys: Sequence[str]) -> Recalled:
+    """Append a micro-batch to a sorted table, and recall what it holds for the batch's keys.
 
     Recomputing these keys from all their rows makes a result independent of arrival order and of
-    batch boundaries. Partitions that the batch has no rows for aren't read.
+    batch boundaries. Partitions and pages that can't hold any of the keys aren't read.
     """
     version = append_batch(table, rows, label)
-    stored = table.read_version(version)
+    arrived = table.read_version(version, version.new_folders)
+    touched = key_filter(arrived, table.sorted_by)
+    stored = table.read_version(version).where(touched)
     if table.partition_by:
         touched_partitions = version.changed_since(version.number - 1)
         stored = stored.where(F.col(table.partition_by).isin(touched_partitions))
-    touched = table.read_version(version, version.new_folders).select(*keys).distinct()
-    return skew_join(stored, touched, keys, "semi")
+    return Recalled(skew_join(stored, arrived.select(*keys).distinct(), keys, "semi"), touched)

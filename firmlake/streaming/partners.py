@@ -15,7 +15,7 @@ from firmlake.operators.validation import accepted
 from firmlake.plans.lake import Lake
 from firmlake.schemas import COMPANIES, GOLD_VALUES, KEY, LOADED_AT, MEMBERSHIP, MONTH, PARTNERS
 from firmlake.storage.keyed import KeyedTable
-from firmlake.storage.scratch import materialize
+from firmlake.storage.layout import sorted_copy
 from firmlake.streaming.job import StreamJob, append_and_recall, append_batch, first_sightings
 
 MATCH_TOLERANCE = timedelta(hours=24)
@@ -52,7 +52,7 @@ class GoldRefresh(StreamJob):
 
     def __init__(self, lake: Lake, history: DataFrame, target: TargetRule = DEFAULT_TARGET):
         super().__init__(lake)
-        self._companies = materialize(active_companies(history, "cod_porte"))
+        self._companies = sorted_copy(active_companies(history, "cod_porte"), KEY)
         self._target = target
 
     def writers(self, partners: DataFrame) -> list[DataStreamWriter]:
@@ -73,9 +73,10 @@ class GoldRefresh(StreamJob):
             F.count("*").alias("partners"), smallest_rank
         )
         partners = F.when(F.col("undecided").isNull(), F.sum("partners")).otherwise(1)
+        arrivals = self.lake.table("arrivals", MONTH, sorted_by=KEY)
+        recalled = append_and_recall(arrivals, arrived, label, [KEY, MONTH])
         totals = (
-            append_and_recall(self.lake.table("arrivals", MONTH), arrived, label, [KEY, MONTH])
-            .groupBy(KEY, MONTH, "undecided")
+            recalled.rows.groupBy(KEY, MONTH, "undecided")
             .agg(partners.alias("partners"), smallest_rank)
             .groupBy(KEY, MONTH)
             .agg(
@@ -83,7 +84,7 @@ class GoldRefresh(StreamJob):
                 (F.count_if(is_foreign_rank(F.col("rank"))) > 0).alias("flag_socio_estrangeiro"),
             )
         )
-        flagged = flag_companies(self._companies, totals, self._target)
+        flagged = flag_companies(self._companies.where(recalled.touched), totals, self._target)
         self._summary().upsert(flagged.select(MONTH, KEY, *GOLD_VALUES), label)
 
     def _summary(self) -> KeyedTable:
@@ -113,7 +114,8 @@ class PartnerCompanyMatch(StreamJob):
 
     def _store(self, rows: DataFrame, label: str) -> None:
         arrived = rows.groupBy(*rows.columns).count()
-        loads = append_and_recall(self.lake.table("loads", MONTH), arrived, label, [KEY, MONTH])
+        table = self.lake.table("loads", MONTH, sorted_by=KEY)
+        loads = append_and_recall(table, arrived, label, [KEY, MONTH]).rows
         self._matches().upsert(match_loads(loads), label)
 
     def _matches(self) -> KeyedTable:

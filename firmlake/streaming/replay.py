@@ -8,7 +8,9 @@ from firmlake.storage.files import Folder
 from firmlake.storage.scratch import SCRATCH_FORMAT, scratch_path
 from firmlake.streaming.job import STATE_ON_DISK, StreamJob, watch_inbox
 
+# A replay has at least this many batches, and more if they would exceed the number of rows below.
 BATCHES = 3
+ROWS_PER_BATCH = 100_000_000
 
 _ROWS_PER_STATE_PARTITION = 1_000_000
 # The state of feeds up to this size is kept on the heap, where it is quicker to set up and to use.
@@ -19,13 +21,13 @@ class Feed:
     """A table cut by arrival time into parts of similar size, which reach an inbox one by one."""
 
     def __init__(self, rows: DataFrame, arrival: str, parts: int = BATCHES):
-        self.parts = parts
+        self.size = rows.count()
+        self.parts = max(parts, self.size // ROWS_PER_BATCH + 1)
         self._rows = rows
         self._folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "feed"))
-        arrived = F.unix_micros(arrival)
-        quantiles = F.percentile_approx(arrived, [n / parts for n in range(parts)], 100)
-        self.size, cuts = rows.agg(F.count("*"), quantiles).first()
-        part = sum(((arrived > cut).cast("int") for cut in (cuts or [])[1:]), F.lit(0))
+        arrived, shares = F.unix_micros(arrival), [n / self.parts for n in range(self.parts)]
+        cuts = rows.agg(F.percentile_approx(arrived, shares, 30 * self.parts)).first()[0] or []
+        part = F.size(F.filter(F.lit(cuts[1:]).cast("array<long>"), lambda cut: arrived > cut))
         writer = rows.withColumn("part", part).write.options(**SCRATCH_FORMAT)
         writer.parquet(f"{self._folder.path}/held", partitionBy="part")
         self._folder.create("inbox")
@@ -34,8 +36,9 @@ class Feed:
             rows.write.parquet(f"{self._folder.path}/held/part=0")
 
     def stream(self) -> DataFrame:
-        """The inbox as a streaming DataFrame."""
-        return watch_inbox(self._rows.sparkSession, f"{self._folder.path}/inbox", self._rows.schema)
+        """The inbox as a streaming DataFrame. A part is never divided, as its files are unordered."""
+        spark, inbox = self._rows.sparkSession, f"{self._folder.path}/inbox"
+        return watch_inbox(spark, inbox, self._rows.schema, batch_bytes=self._folder.size())
 
     def release(self, part: int) -> None:
         """Let one part arrive."""

@@ -1,5 +1,7 @@
 """Answering audit requests as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from firmlake.functions.dates import utc_date
 from firmlake.operators.lookup import OUTCOMES, PointInTimeLookup
 from firmlake.plans.lake import Lake
+from firmlake.schemas import KEY
+from firmlake.storage.layout import key_filter, sorted_copy
 from firmlake.streaming.job import StreamJob, append_batch, first_sightings
 
 
@@ -17,7 +21,7 @@ class RequestDesk(StreamJob):
 
     def __init__(self, lake: Lake, history: DataFrame):
         super().__init__(lake)
-        self._lookup = PointInTimeLookup(history)
+        self._lookup = PointInTimeLookup(history, store=partial(sorted_copy, key=KEY))
         self.requests = lake.table("requests")
         self.answers = lake.table("answers")
 
@@ -40,4 +44,4 @@ class RequestDesk(StreamJob):
         # stateful query switches off and which a much-asked-for company needs.
         logged = append_batch(self.requests, requests, label)
         new = self.requests.read_version(logged, logged.new_folders)
-        append_batch(self.answers, self._lookup.answer(new), label)
+        append_batch(self.answers, self._lookup.answer(new, key_filter(new, KEY)), label)

@@ -1,5 +1,6 @@
 """Slow, plain Python versions of what SQL can't state."""
 
+import codecs
 import io
 import zipfile
 from collections import defaultdict
@@ -28,7 +29,8 @@ def unzip(content: bytes) -> dict[str, bytes] | None:
 
 
 def lines(content: bytes) -> list[str]:
-    return [line.decode("latin-1") for line in content.splitlines() if line.strip()]
+    unmarked = content.removeprefix(codecs.BOM_UTF8)
+    return [line.decode("latin-1") for line in unmarked.splitlines() if line.strip()]
 
 
 def split_fields(text: str, stop: str = "") -> tuple[list[str], str]:

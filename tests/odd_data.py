@@ -85,7 +85,8 @@ def write_odd_tables(folder, seed: int) -> None:
         ],
         arquivos_csv=_files(chance),
         manifestos=_manifests(),
-        arquivos_zip=_archives(chance),
+        arquivos_zip=(archives := _archives(chance)),
+        reenvios_zip=_refetches(chance, archives),
     )
 
 
@@ -199,6 +200,8 @@ def _files(chance: random.Random) -> list[tuple]:
         (2, "../../EMPRE_SOCIO.CSV", _text(chance)),
         (2, "raw/lote2/deeper/X.EMPRECSV", _text(chance, LINES[:2] + LINES[1:2] * 3)),
         (11, "EMPRECSV", b"00000001;a;1;2;3;01;x\n00000002;b;1;2;3;01"),
+        (11, "marked/EMPRECSV", b"\xef\xbb\xbf00000001;a;1;2;3;01\n\x1a\n\xef\xbb\xbf\n\x0c\n"),
+        (11, "marked/SOCIOCSV", b"\xef\xbb\xbf\r\n00000001;2;A;1;1\r\n\x1a"),
         (12, "/raw/lote12/X.EMPRECSV", b""),
         (12, "raw/lote12/X.SOCIOCSV", b"00000001;2;A;1;1\r00000002;2;B;2;1\r\r"),
     ]
@@ -226,7 +229,8 @@ def _manifests() -> list[tuple]:
     )
     failed = {"data_referencia": "2025-07", "arquivos": {"É.zip": {"erro": 'após "300" s\n'}}}
     texts = [whole, f"\n {whole}\n", json.dumps(failed), "{}", whole[:-9], f"{whole} x", "[{}]", ""]
-    return [*enumerate([*texts, "{'status': 'sucesso'}"], start=1), (99, whole)]
+    others = [(11, '{"data_referencia": ""}'), (99, whole)]
+    return [*enumerate([*texts, "{'status': 'sucesso'}"], start=1), *others]
 
 
 def _archives(chance: random.Random) -> list[tuple]:
@@ -237,11 +241,15 @@ def _archives(chance: random.Random) -> list[tuple]:
         return zipped(("a/", b""), ("a/X.SOCIO.CSV", _text(chance)), ("LEIAME.txt", b"partners"))
 
     plain = zipped(("X.SOCIOCSV", b"1;2\n"), ("Y.SOCIOCSV", b"payload"), method=zipfile.ZIP_STORED)
+    awkward_names = zipped(
+        *((name, b"x") for name in ("ç" * 45 + ".txt", "n" * 300, "doc", "doc/a.txt", "d/" * 3000 + "e")),
+        ("ç" * 150 + "EMPRE" + "ã" * 150 + ".CSV", b"\xef\xbb\xbf00000020;Longa;1;2;3;03\n\x1a"),
+    )
     deliveries = {
         ("2025-07", 1): [companies(), partners()],
         ("2025-07", 2): [zipped(("../_É.EMPRE_SOCIO.CSV", _text(chance))), partners(), zipped()],
         ("2025-07", 3): [companies(), plain.replace(b"payload", b"PAYLOAD"), partners()],
-        ("2025-08", 1): [companies(), partners()],
+        ("2025-08", 1): [companies(), partners(), awkward_names],
         ("2025-08", 4): [b"", partners()],
         ("2025-08", 5): [companies()[:-30], b"<html>not found</html>"],
         ("2025-09", 6): [companies(), partners()],
@@ -254,7 +262,32 @@ def _archives(chance: random.Random) -> list[tuple]:
         for (month, delivery), archives in deliveries.items()
         for name, content in zip(["Empresas1.zip", "Socios1.zip", "Socios1.zip"], archives)
     ]
+    # Two archives come in a later month.
+    arrivals = {3: "2025-08", 9: "2025-10"}
     return [
-        (number, delivery, month, name, chance.choice(headers), at(f"{month}-20T01:00"), content)
+        (number, delivery, month, name, chance.choice(headers), downloaded, content)
         for number, (delivery, month, name, content) in enumerate(contents)
+        for downloaded in [at(f"{arrivals.get(number, month)}-20T01:00")]
+    ]
+
+
+def _refetches(chance: random.Random, archives: list[tuple]) -> list[tuple]:
+    def fresh(kind: str) -> bytes:
+        return zipped((f"N.{kind}CSV", _text(chance)))
+
+    # The archive whose delivery a try belongs to, whether it replaces it, its day and its content.
+    tries = [
+        (0, True, 2, fresh("EMPRE")),
+        (0, True, 1, fresh("EMPRE")),
+        (6, True, 1, fresh("SOCIO")),
+        (6, True, 1, fresh("SOCIO")),
+        (6, True, 2, b""),
+        (11, True, 1, fresh("EMPRE")),
+        (13, True, 1, b"<html>not found</html>"),
+        (18, False, 1, fresh("SOCIO")),
+        (18, False, 1, fresh("SOCIO")),
+    ]
+    return [
+        (number, *archives[old][1:4], None, at(f"2025-11-0{day}"), content, old if replaces else None)
+        for number, (old, replaces, day, content) in enumerate(tries, start=100)
     ]

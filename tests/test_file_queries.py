@@ -2,21 +2,22 @@
 
 import hashlib
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
 
 from firmlake.queries import archives, feeds, feeds_sql, gold_sql, landing
+from firmlake.queries import common_sql as sql
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows, run_sql, stored, tuples
 from tests.odd_data import write_tables
 
 
-def deliveries(data_dir):
+def deliveries(rows):
     """Per month and delivery: each archive's version and entries, in the order they are tried."""
     found = defaultdict(list)
-    in_order = sorted(stored(data_dir, "arquivos_zip"), key=lambda row: (row[3], row[0]))
+    in_order = sorted(rows, key=lambda row: (row[3], row[0]))
     for _, delivery, month, _, header, downloaded, content in in_order:
         try:
             modified = datetime.strptime(header or "", "%a, %d %b %Y %H:%M:%S GMT")
@@ -49,33 +50,81 @@ def manifests(data_dir):
     return {delivery: parsed(text) for delivery, text in stored(data_dir, "manifestos")}
 
 
-@pytest.fixture
-def unpacked_dir(any_dir, tmp_path):
-    """A data folder whose bronze tables hold the records of the complete deliveries."""
-    bronze = {"empresas": [], "socios": []}
-    for (month, _), tried in deliveries(any_dir).items():
-        listings = [entries for _, entries in tried]
-        if None not in listings and all(records_in(listings, entity) for entity in bronze):
-            for entity, rows in bronze.items():
-                rows += [(*record, month, None, None) for record in records_in(listings, entity)]
-    write_tables(tmp_path, **bronze)
-    return str(tmp_path)
-
+def stopped_at(tried):
+    listings = [entries for _, entries in tried]
+    if None in listings:
+        return "raw"
+    return None if all(records_in(listings, entity) for entity in plain.PATTERNS) else "bronze"
 
-def test_full_run_gives_the_summary_of_the_last_month(spark, any_dir, unpacked_dir):
-    versions = tuples(run_sql(unpacked_dir, gold_sql.GOLD_TIME_TRAVEL))
-    last = [row[1:] for row in versions if row[0] == max(versions)[0]]
-    assert_same_rows(archives.registry_full_run(spark, any_dir), last)
 
-
-def test_restarted_run_gives_the_history_of_an_unbroken_one(spark, any_dir, unpacked_dir):
-    expected = run_sql(unpacked_dir, feeds_sql.STREAM_HISTORY_MERGE)
-    assert_same_rows(archives.registry_run_restart(spark, any_dir), expected)
+@pytest.fixture
+def punctual_run(tmp_path_factory):
+    """The history, partners and gold rows that a run over some archives has to end with."""
+
+    def run(rows):
+        folder, bronze = tmp_path_factory.mktemp("unpacked"), {"empresas": [], "socios": []}
+        for (month, _), tried in deliveries(rows).items():
+            for entity, loaded in bronze.items():
+                records = [] if stopped_at(tried) else records_in([e for _, e in tried], entity)
+                loaded += [(*record, month, None, None) for record in records]
+        write_tables(folder, **bronze)
+        last = max((row[-3] for row in bronze["socios"]), default=None)
+        statements = feeds_sql.STREAM_HISTORY_MERGE, sql.LATEST_PARTNERS, gold_sql.GOLD_TIME_TRAVEL
+        history, partners, gold = (tuples(run_sql(str(folder), each)) for each in statements)
+        return history, partners, [row[1:] for row in gold if row[0] == last]
+
+    return run
+
+
+def with_refetches(data_dir):
+    tries = [row for row in stored(data_dir, "reenvios_zip") if plain.unzip(row[6]) is not None]
+    by_id = {row[0]: row for row in stored(data_dir, "arquivos_zip")}
+    for *row, replaced in sorted(tries, key=lambda row: (row[5], row[0])):
+        by_id[row[0] if replaced is None else replaced] = row
+    return list(by_id.values())
+
+
+def test_full_run_gives_the_summary_of_the_last_month(spark, any_dir, punctual_run):
+    _, _, gold = punctual_run(stored(any_dir, "arquivos_zip"))
+    assert_same_rows(archives.registry_full_run(spark, any_dir), gold)
+
+
+def test_restarted_run_gives_the_history_of_an_unbroken_one(spark, any_dir, punctual_run):
+    history, _, _ = punctual_run(stored(any_dir, "arquivos_zip"))
+    assert_same_rows(archives.registry_run_restart(spark, any_dir), history)
+
+
+def test_late_archives_end_as_if_they_had_been_punctual(spark, any_dir, punctual_run):
+    def published(rows):
+        history, _, gold = punctual_run(rows)
+        values = {(row[0], True): row[1:] for row in gold}
+        return {(*row, *values.get((row[0], row[-1]), [None] * 3)) for row in history}
+
+    first = published([r for r in stored(any_dir, "arquivos_zip") if f"{r[5]:%Y-%m}" <= r[2]])
+    expected = [(*row, row not in first) for row in published(with_refetches(any_dir))]
+    assert first and any(row[-1] for row in expected)
+    assert_same_rows(archives.registry_late_archive_run(spark, any_dir), expected)
+
+
+def test_strict_runs_load_whole_months_or_nothing(spark, any_dir, punctual_run):
+    attempts, loaded, expected = [stored(any_dir, "arquivos_zip"), with_refetches(any_dir)], [], []
+    for month in sorted({row[2] for row in attempts[0]}):
+        for attempt, rows in enumerate(attempts, start=1):
+            offered = [row for row in rows if row[2] == month]
+            stops = Counter(map(stopped_at, deliveries(offered).values()))
+            layer = next((name for name in ("raw", "bronze") if stops[name]), None)
+            loaded += [] if layer else offered
+            outcome = (stops[layer], layer, 1) if layer else (0, None, 0)
+            tables = max((row[2] for row in loaded), default=None), *map(len, punctual_run(loaded))
+            expected.append((month, attempt, stops.total(), *outcome, *tables, "2025-10-01T00:00:00"))
+            if not layer:
+                break
+    assert_same_rows(archives.registry_strict_run(spark, any_dir), expected)
 
 
 def test_delivery_outcomes(spark, any_dir):
     expected = []
-    for delivery, tried in deliveries(any_dir).items():
+    for delivery, tried in deliveries(stored(any_dir, "arquivos_zip")).items():
         listings = [entries for _, entries in tried]
         counts = [len(records_in(listings, entity)) for entity in plain.PATTERNS]
         if None in listings:
@@ -98,7 +147,7 @@ def test_unpacked_entries(spark, any_dir):
 
 def test_manifest_summaries(spark, any_dir):
     expected = []
-    for (month, delivery), tried in deliveries(any_dir).items():
+    for (month, delivery), tried in deliveries(stored(any_dir, "arquivos_zip")).items():
         listings, version = [entries for _, entries in tried], tried[0][0]
         outcome = ("sucesso", version, f"{month}_v{version.replace('-', '')}")
         if None in listings:

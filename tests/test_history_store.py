@@ -63,12 +63,18 @@ def test_closed_versions_are_not_rewritten(store, named):
     assert closed and closed < set(store.read().inputFiles())
 
 
-def test_an_earlier_month_needs_a_rewind(store, named):
+def test_an_earlier_month_needs_a_rewind_that_readers_see_only_at_its_end(store, named):
     store.merge(named(a="A3"), "2025-03")
     with pytest.raises(ValueError, match="rewind"):
         store.merge(named(a="A2"), "2025-02")
+    before = tuples(periods(store))
     store.rewind("2025-02")
+    assert_same_rows(periods(store), before)
     store.merge(named(a="A2"), "2025-02")
+    assert_same_rows(periods(store), before)
+    with pytest.raises(ValueError, match="being merged anew"):
+        store.repair()
+    store.finish_rewind()
     assert {row[0] for row in tuples(periods(store))} == {"A", "A2", "B", "C"}
 
 

@@ -6,7 +6,9 @@ All companies, people and document numbers are made up for the tests.
 import json
 import os
 import re
+from itertools import islice
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -20,7 +22,7 @@ from firmlake.session import session_settings
 from firmlake.sources import file_tasks
 from firmlake.sources.archives import read_archive_records, read_download_folder
 from firmlake.storage.relational import Database
-from tests.helpers import assert_same_rows, at, tuples, zipped
+from tests.helpers import assert_same_rows, at, frame, tuples, zipped
 
 ALFA = '"00000001";"Açaí Ltda";"2062";"49";"1000,50";"03"\n'
 BETA = '"00000002";"Beta";"2062";"49";"5";"03"\n'
@@ -28,6 +30,7 @@ NAMELESS = '"00000003";"";"2062";"49";"5";"03"\n'
 ANA = '"00000001";"2";"Ana";"11111123456";"49"\n'
 BO = '"00000001";"3";"Bo";"99999999999";"49"\n'
 CY = '"00000002";"2";"Cy";"22222654321";"49"\n'
+YEARS = ("2022", "2023")
 
 
 @pytest.fixture
@@ -69,7 +72,8 @@ def names_since(lake):
 def test_each_layer_runs_alone_from_what_the_one_before_stored(spark, lake, deliver, command):
     deliver("2025-08", 1, ALFA + BETA + NAMELESS + ALFA, ANA + BO + "1;2;Di;33333111222;49")
     assert command("gold") == command("silver") == command("bronze") == 1
-    assert command("raw", "--source-url", "https://registry.invalid/open") == 0
+    source = "https://registry.invalid/open"
+    assert command("raw", "--source-url", source, "--run-time", "2025-09-30T21:30-03:00") == 0
     assert command("bronze", "--run-time", "2025-10-01") == 0
     assert command("silver") == command("gold") == 0
 
@@ -87,6 +91,7 @@ def test_each_layer_runs_alone_from_what_the_one_before_stored(spark, lake, deli
 
     manifest = json.loads((local(lake.landing) / "2025-08/entrega-1/metadata.json").read_text())
     assert (manifest["status"], manifest["id_versao"]) == ("sucesso", "2025-08_v20250814")
+    assert manifest["data_execucao"] == "2025-10-01T00:30:00"
     assert manifest["arquivos"]["Socios1.zip"] == {
         "url": "https://registry.invalid/open/2025-08/Socios1.zip",
         "versao_dados": "2025-08-14",
@@ -152,7 +157,65 @@ def test_recovered_keys_reach_the_history_and_the_published_changes(lake, delive
     assert command("run") == command("publish-changes") == 0
     assert names_since(lake) == [("ALFA", "2025-09"), ("AÇAÍ LTDA", "2025-08"), ("BETA", "2025-08")]
     september = IncrementalGold(lake).changes.read().where(f"{MONTH} = '2025-09'")
-    assert tuples(september.drop(MONTH)) == [("00000001", "update", 2, True, False)]
+    assert tuples(september.drop(MONTH)) == [("00000001", "update", 2, True, False, 3)]
+
+    recovered = names_since(lake)
+    deliver("2025-09", 2, BETA, CY.replace("Cy", "Di"))
+    assert command("run") == command("publish-changes") == 0
+    assert names_since(lake) == recovered
+    corrected = [("00000001", 2, True, False), ("00000002", 2, False, True)]
+    assert_same_rows(IncrementalGold(lake).published.read(), corrected)
+
+
+def test_a_late_archive_keeps_repairs_and_never_shows_a_shortened_history(
+    spark, lake, tmp_path, deliver, command
+):
+    doubled = [("00000009", name, 1, 1, 1.0, "01", at(f"{name}-01-01"), None, True) for name in YEARS]
+    frame(spark, "empresas_historico", doubled).write.parquet(str(tmp_path / "export"))
+    deliver("2025-08", 1, ALFA, ANA)
+    deliver("2025-09", 1, BETA, ANA + CY)
+    assert command("import-history", str(tmp_path / "export")) == 0
+    assert command("run") == command("repair-history") == 0
+    history, partners = tuples(lake.history.read()), tuples(lake.partners.read())
+
+    deliver("2025-08", 2, BETA, BO)
+    assert command("raw") == command("bronze") == 0
+    for _ in islice(silver.SilverLayer(lake).steps(), 2):
+        assert_same_rows(lake.history.read(), history)
+        assert_same_rows(lake.partners.read(), partners)
+    assert command("run") == 0
+    assert ("BETA", "2025-08") in names_since(lake)
+    assert lake.history.read().where("ativo AND cnpj = '00000009'").count() == 1
+
+
+def test_a_strict_run_holds_back_an_incomplete_month_and_fails(lake, downloads, deliver, command):
+    deliver("2025-08", 1, ALFA, ANA)
+    deliver("2025-09", 1, BETA, CY)
+    (downloads / "2025-09/Empresas2.zip").write_bytes(b"")
+    assert command("raw", "--strict") == command("run", "--strict") == 1
+    assert names_since(lake) == [("AÇAÍ LTDA", "2025-08")]
+    assert lake.gold.current().label == "2025-08"
+
+    assert command("run") == 0
+    assert lake.gold.current().label == "2025-09"
+
+
+def test_silver_is_rebuilt_when_its_rules_change(lake, deliver, command):
+    deliver("2025-08", 1, ALFA, ANA)
+    deliver("2025-09", 1, ALFA, ANA)
+    assert command("run", "--unmasked") == 0
+    unmasked, history = lake.partners.latest(), lake.history.table.latest()
+
+    assert command("silver") == 0
+    assert lake.history.table.latest() == history
+    readable = map(lake.partners.read_version, lake.partners.versions())
+    assert {rows.first().documento_socio for rows in readable} == {"***123456**"}
+    assert f"{lake.partners.path}/{unmasked.folders[0]}" in lake.partners.unused_folders(99)
+
+    masked = lake.partners.latest()
+    assert command("silver", "--decimal-comma", "--exact-capital") == 0
+    assert [str(row.capital_social) for row in lake.history.read().collect()] == ["1000.50"]
+    assert lake.partners.latest() == masked
 
 
 def test_a_month_whose_only_delivery_turns_bad_is_taken_out(lake, downloads, deliver, command):
@@ -165,6 +228,15 @@ def test_a_month_whose_only_delivery_turns_bad_is_taken_out(lake, downloads, del
     assert tuples(lake.gold.read()) == [("00000001", 2, True, True)]
 
 
+def test_a_first_month_that_turns_bad_is_taken_out(lake, downloads, deliver, command):
+    deliver("2025-08", 1, ALFA, ANA)
+    deliver("2025-09", 1, BETA, CY)
+    assert command("run") == 0
+    (downloads / "2025-08/Extra1.zip").write_bytes(b"")
+    assert command("run") == 0
+    assert names_since(lake) == [("BETA", "2025-09")]
+
+
 @pytest.mark.parametrize("failing", ["clean_companies", "clean_partners"])
 def test_a_failure_stops_later_steps_and_a_restart_does_them(
     spark, lake, downloads, deliver, command, monkeypatch, failing
@@ -262,6 +334,27 @@ def test_a_task_that_dies_while_writing_leaves_no_part_of_a_file(tmp_path):
     assert (tmp_path / "K.EMPRECSV").read_bytes() == b"halfhalf"
 
 
+def test_entries_of_any_name_land_apart_and_are_inflated_once(tmp_path, monkeypatch):
+    names = ["ç" * 45 + ".txt", "n" * 300, "n" * 301, "doc", "doc/a.txt", "../a.txt", "%2e./a.txt"]
+    (tmp_path / "a.zip").write_bytes(zipped(*((name, name.encode()) for name in names)))
+    opened, blocks = [], file_tasks._blocks
+    monkeypatch.setattr(file_tasks, "_blocks", lambda *given: opened.append(1) or blocks(*given))
+    row = {"folder": [f"file:{tmp_path}/out"], "conteudo": [f"file:{tmp_path}/a.zip"]}
+    list(file_tasks.inspect_archives([pa.record_batch(row)], extract=True))
+    landed = [path.read_text() for path in (tmp_path / "out").rglob("*") if path.is_file()]
+    assert sorted(landed) == sorted(names) and len(opened) == len(names)
+
+
+def test_storage_errors_fail_the_task_instead_of_condemning_the_archive(tmp_path):
+    (tmp_path / "in the way").touch()
+    row = {"folder": [f"file:{tmp_path}/in the way"], "conteudo": [zipped(("a", b"1"))]}
+    with pytest.raises(OSError):
+        list(file_tasks.inspect_archives([pa.record_batch(row)], extract=True))
+    unreachable = Mock(**{"size.return_value": 100, "read_at.side_effect": ConnectionError})
+    with pytest.raises(file_tasks.FetchError):
+        file_tasks._unpack(file_tasks._StoredArchive(unreachable), drafts=None)
+
+
 def test_entries_larger_than_a_block_keep_their_lines_whole(spark, downloads, deliver, monkeypatch):
     monkeypatch.setattr(file_tasks, "BLOCK_BYTES", 16)
     names = ["x" * (n % 50 + 1) for n in range(200)]

@@ -1,6 +1,7 @@
 """The streaming jobs under other batch boundaries, another arrival order and replayed batches."""
 
 import re
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +13,9 @@ from firmlake.cli import main
 from firmlake.plans.lake import Lake
 from firmlake.queries import feeds_sql, silver_sql
 from firmlake.schemas import COMPANIES, PARTNERS
+from firmlake.session import concurrently, session_settings
 from firmlake.sources.tables import read_table
+from firmlake.storage.layout import compact, key_filter, sorted_copy
 from firmlake.streaming import job as jobs
 from firmlake.streaming.companies import ContinuousHistory, LatestCompanies
 from firmlake.streaming.ingestion import QualityMonitor
@@ -42,7 +45,7 @@ def forget_commit(root: Path, batch: int) -> None:
 
 
 @pytest.mark.parametrize("kind", JOBS)
-def test_result_survives_disorder_and_replays(spark, lake, odd_dir, monkeypatch, kind):
+def test_state_on_disk_survives_disorder_and_replays(spark, lake, odd_dir, monkeypatch, kind):
     monkeypatch.setattr(jobs, "COMPACT_EVERY", 3)
     shuffled = F.timestamp_seconds((F.rand(5) * 1e6).cast("int"))
     arrival = F.col("data_processamento") if kind is NewMemberships else shuffled
@@ -57,7 +60,8 @@ def test_result_survives_disorder_and_replays(spark, lake, odd_dir, monkeypatch,
     for part in range(4):
         for feed in feeds:
             feed.release(part)
-        job.run(*(feed.stream().drop("arrival") for feed in feeds))
+        with session_settings(spark, {**jobs.STATE_ON_DISK, "spark.sql.shuffle.partitions": 3}):
+            job.run(*(feed.stream().drop("arrival") for feed in feeds))
         if part in (0, 2):
             forget_commit(root, part)
 
@@ -100,3 +104,42 @@ def test_a_running_job_ends_as_soon_as_one_of_its_queries_fails(spark, lake, odd
     with pytest.raises(StreamingQueryException, match="SchemaMismatchError"):
         QualityMonitor(lake).run(*(feed.stream() for feed in feeds), every="1 second")
     assert not spark.streams.active
+
+
+def rows_scanned(rows) -> int:
+    """How many rows the Parquet reader decodes for a filtered scan."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, lake):
+    companies = spark.range(0, 1_000_000, 1, 2).select(F.format_string("%08d", "id").alias("cnpj"))
+    table = lake.table("store", sorted_by="cnpj")
+    assert jobs.append_and_recall(table, companies, "1", ["cnpj"]).rows.count() == 1_000_000
+    batch = companies.where(F.col("cnpj").cast("int") % 40_000 == 7)
+    recalled = jobs.append_and_recall(table, batch, "2", ["cnpj"])
+    assert_same_rows(recalled.rows, batch.union(batch))
+    assert rows_scanned(table.read().where(recalled.touched)) < 50_000
+    assert rows_scanned(sorted_copy(companies, "cnpj").where(key_filter(batch, "cnpj"))) < 50_000
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, lake, odd_dir, tmp_path):
+    companies = pq.read_table(f"{odd_dir}/empresas.parquet")
+    (tmp_path / "empresas").mkdir()
+    for number, rows in enumerate([companies[:80], companies[80:160], companies[160:]]):
+        pq.write_table(rows, tmp_path / f"empresas/{number}.parquet")
+    options = ["--lake", lake.root, "--inbox", str(tmp_path), "--batch-bytes", "1"]
+    assert main(["stream", "history", *options], spark) == 0
+    job = ContinuousHistory(Lake(spark, f"{lake.root}/streams/history"))
+    assert job.lake.table("monthly_companies").latest().number == 3
+    assert_same_rows(job.result(), run_sql(odd_dir, feeds_sql.STREAM_HISTORY_MERGE))
+
+
+def test_compactions_side_by_side_leave_the_session_as_it_was(spark, lake):
+    tables = [lake.table(name) for name in "abc"]
+    for size, table in enumerate(tables):
+        table.replace(spark.range(0, 10 ** (2 * size + 1), 1, 3))
+    settings = spark.conf.getAll
+    concurrently(spark, *(partial(compact, table) for table in tables))
+    assert spark.conf.getAll == settings

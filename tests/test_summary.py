@@ -1,11 +1,15 @@
 """The gold rules on a handful of companies, and keeping a published copy current."""
 
+from collections import Counter
+
 import pytest
 
 from firmlake.operators.summary import TargetRule, company_summary, flag_changes
-from firmlake.plans.gold import IncrementalGold
+from firmlake.plans.gold import IncrementalGold, store_monthly_versions
+from firmlake.queries import gold, gold_sql, silver, silver_sql
 from firmlake.schemas import GOLD_SCHEMA
-from tests.helpers import assert_same_rows, at, frame
+from tests.helpers import assert_same_rows, at, frame, run_sql, stored, tuples
+from tests.odd_data import write_tables
 
 EARLY, LATE = at("2023-01-01"), at("2024-01-01")
 
@@ -53,35 +57,99 @@ def test_the_target_rule_can_be_changed(history, partners, rule, targets):
 def test_flag_changes_name_their_causes(spark):
     sizes = [("2025-01", "a", "03"), ("2025-03", "a", "05"), ("2025-05", "a", "03")]
     boards = {"2025-01": 1, "2025-02": 2, "2025-03": 2, "2025-04": 1, "2025-05": 3}
+    boards |= {"2025-06": 0, "2025-08": 2}
     seats = [(month, "a", seat == 2) for month, size in boards.items() for seat in range(size)]
     changes = flag_changes(
         frame(spark, "data_referencia string, cnpj string, cod_porte string", sizes),
         frame(spark, "data_referencia string, cnpj string, is_estrangeiro boolean", seats),
+        list(boards),
     )
     expected = [
         ("2025-02", "a", "2025-01", "doc_alvo", True, "partners"),
         ("2025-03", "a", "2025-02", "doc_alvo", False, "size"),
         ("2025-05", "a", "2025-04", "doc_alvo", True, "size,partners"),
         ("2025-05", "a", "2025-04", "flag_socio_estrangeiro", True, "partners"),
+        ("2025-06", "a", "2025-05", "doc_alvo", False, "left"),
+        ("2025-06", "a", "2025-05", "flag_socio_estrangeiro", False, "left"),
+        ("2025-08", "a", "2025-06", "doc_alvo", True, "entered"),
     ]
     assert_same_rows(changes, expected)
 
 
+def test_replaying_flag_changes_gives_the_lists_of_every_month(spark, any_dir):
+    versions = run_sql(any_dir, gold_sql.GOLD_TIME_TRAVEL).to_pylist()
+    changes = tuples(gold.gold_flag_changes(spark, any_dir))
+
+    def listed(month):
+        in_month = [row for row in versions if row["data_referencia"] == month]
+        return {(row["cnpj"], flag) for row in in_month for flag in row if row[flag] is True}
+
+    first, *later = sorted({row[5] for row in stored(any_dir, "socios")})
+    lists = listed(first)
+    for month in later:
+        for _, key, _, flag, value, _ in (row for row in changes if row[0] == month):
+            (lists.add if value else lists.remove)((key, flag))
+        assert lists == listed(month)
+
+
 def test_the_published_copy_follows_the_summary_through_repeats_and_a_crash(
     spark, lake, monkeypatch
 ):
-    january = frame(spark, GOLD_SCHEMA, [(key, 1, False, False) for key in "abc"])
     current = [("a", 1, False, False), ("b", 2, False, True), ("d", 1, True, False)]
-    february = frame(spark, GOLD_SCHEMA, current)
-    gold = IncrementalGold(lake)
-    gold.advance(january, "2025-01")
-    monkeypatch.setattr(gold.published, "upsert", None)
+    january, february = (
+        lake.gold.replace(frame(spark, GOLD_SCHEMA, rows), label=month)
+        for month, rows in {"2025-01": [(k, 1, False, False) for k in "abc"], "2025-02": current}.items()
+    )
+    copy = IncrementalGold(lake)
+    copy.advance(january)
+    monkeypatch.setattr(copy.published, "upsert", None)
     with pytest.raises(TypeError):
-        gold.advance(february, "2025-02")
+        copy.advance()
 
     resumed = IncrementalGold(lake)
-    for summary, month in ((february, "2025-02"), (february, "2025-02"), (january, "2025-01")):
-        resumed.advance(summary, month)
+    for version in (february, february, january):
+        resumed.advance(version)
         assert_same_rows(resumed.published.read(), current)
     sent = resumed.changes.read().where("data_referencia = '2025-02'").select("cnpj", "change")
     assert_same_rows(sent, [("b", "update"), ("c", "delete"), ("d", "insert")])
+
+
+def test_only_a_correction_of_the_newest_month_changes_the_published_copy(spark, lake):
+    def publish(month: str, partners: int) -> int:
+        schema = f"data_referencia string, {GOLD_SCHEMA}"
+        store_monthly_versions(lake, frame(spark, schema, [(month, "a", partners, True, True)]), [month])
+        IncrementalGold(lake).advance()
+        return IncrementalGold(lake).published.read().first().qtde_socios
+
+    assert [publish("2025-01", 1), publish("2025-02", 2), publish("2025-01", 3)] == [1, 2, 2]
+    assert lake.gold.read("2025-01").first().qtde_socios == 3
+    assert [publish("2025-02", 4), publish("2025-02", 4)] == [4, 4]
+    assert IncrementalGold(lake).changes.read().count() == 3
+
+
+def test_republishing_lists_what_late_rows_changed(spark, any_dir, tmp_path):
+    tables = {name: stored(any_dir, name) for name in ("empresas", "socios")}
+    write_tables(tmp_path, **{t: [r for r in tables[t] if f"{r[-1]:%Y-%m}" <= r[-3]] for t in tables})
+    old, new = (
+        {row[:2]: row[2:] for row in tuples(run_sql(folder, gold_sql.GOLD_TIME_TRAVEL))}
+        for folder in (str(tmp_path), any_dir)
+    )
+    expected = [
+        (*key, "update" if key in old else "insert", *sum(zip(old.get(key, [None] * 3), values), ()))
+        for key, values in new.items() - old.items()
+    ]
+    assert expected
+    assert_same_rows(gold.gold_month_republish(spark, any_dir), expected)
+
+
+def test_rebuilt_partners_account_for_every_unmasked_row(spark, any_dir):
+    unmasked = tuples(run_sql(any_dir, silver_sql.PARTNERS_CLEAN_UNMASKED))
+    last, rows, opened = max(row[0] for row in unmasked), Counter(), Counter()
+    for _, *partner, document, _, _ in (row for row in unmasked if row[0] == last):
+        is_open = document is not None and not document.startswith("***")
+        masked = (*partner, f"***{document[-6:]}**" if is_open else document)
+        rows[masked] += 1
+        opened[masked] += is_open
+    after = tuples(run_sql(any_dir, silver_sql.SILVER_PARTNERS_RUN))
+    expected = [(*row, rows[row[:4]], opened[row[:4]]) for row in after]
+    assert_same_rows(silver.silver_rules_rebuild(spark, any_dir), expected)
