@@ -17,12 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.arrays import Ragged
+from firmlake.llm.bloom import FilteredLookup
 from firmlake.operators.skew import skew_join, spread
 from firmlake.storage.scratch import materialize, materialize_measured
 
 # Given a tile's payloads, a test of which of some other rows are like one row.
 Likeness = Callable[[Ragged], Callable[[int, np.ndarray], np.ndarray]]
 
+# Stripes that only meet the leader cost nothing extra, so they are cut this many times finer.
+_FINER = 8
+
 _TILE = ["group", "x", "y"]
 _PASSED_ON = ["group", "node", "load", "leader", "stripes"]
 _SEARCHED = "group long, node long, load double, leader long, stripes long, root long"
@@ -34,7 +38,14 @@ def spanning_edges(members: DataFrame, payloads: DataFrame, likeness: Likeness)
     ``members`` has ``group``, ``node`` and ``load``, the share of a stripe that the node takes up.
     ``payloads`` has one binary ``payload`` per ``node``.
     """
-    groups = members.groupBy("group").agg(F.min("node").alias("leader"), _stripes("stripes"))
+    roll = F.bit_xor(F.xxhash64("node")).alias("roll")
+    groups = (
+        members.groupBy("group")
+        .agg(F.min("node").alias("leader"), _stripes(F.col("load") * _FINER).alias("stripes"), roll)
+        # Of groups with the very same members, one is enough.
+        .groupBy("leader", "stripes", "roll")
+        .agg(F.min("group").alias("group"))
+    )
     leads = F.col("node") == F.col("leader")
     own = F.array(_stripe_among("stripes"))
     striped = skew_join(members, groups, ["group"]).select(
@@ -48,13 +59,15 @@ def spanning_edges(members: DataFrame, payloads: DataFrame, likeness: Likeness)
         _search(striped, payloads, likeness), loose=F.count_if(loose)
     )
     if measured["loose"]:
-        unfinished = materialize(found.where(loose).groupBy("group").agg(_stripes("loose_stripes")))
-        found = found.union(_search(_crossed(found, unfinished), payloads, likeness))
+        unfinished = materialize(_unfinished(found))
+        needed = FilteredLookup(unfinished.select(F.col("node").alias("key")).distinct())
+        payloads = needed.probe(payloads.withColumn("key", F.col("node"))).where("possible")
+        found = found.union(_search(_crossed(unfinished), payloads["node", "payload"], likeness))
     return found.where("node != root").select("root", "node").toDF("src", "dst").distinct()
 
 
-def _stripes(name: str) -> Column:
-    return F.ceil(F.sum(F.least("load", F.lit(1.0)))).alias(name)
+def _stripes(load: Column) -> Column:
+    return F.ceil(F.sum(F.least(load, F.lit(1.0))))
 
 
 def _stripe_among(stripes: str) -> Column:
@@ -65,16 +78,27 @@ def _all_below(limit: Column) -> Column:
     return F.sequence(F.lit(0).cast("long"), limit - 1)
 
 
-def _crossed(found: DataFrame, unfinished: DataFrame) -> DataFrame:
-    """Tiles in which each stripe of loose members meets each other stripe of its group.
+def _unfinished(found: DataFrame) -> DataFrame:
+    """The members of the groups in which some are loose, with the stripes each kind needs."""
+    members = found.where("stripes > 1").withColumn("settled", F.col("root") == F.col("leader"))
+    settled_load = F.col("load") * F.col("settled").cast("int")
+    groups = members.groupBy("group").agg(
+        _stripes(F.col("load") - settled_load).alias("loose_stripes"),
+        _stripes(settled_load).alias("settled_stripes"),
+    )
+    return skew_join(members, groups.where("loose_stripes > 0"), ["group"])
+
+
+def _crossed(unfinished: DataFrame) -> DataFrame:
+    """Tiles in which each stripe of loose members meets every stripe of its group.
 
-    Loose members are striped anew under the lowest numbers. They have all met the leader already.
+    Loose stripes have the lowest numbers. The leader is left out, as everyone has met it.
     """
-    settled, first_settled = F.col("root") == F.col("leader"), F.col("loose_stripes")
-    own = F.when(settled, first_settled + _stripe_among("stripes"))
-    met = F.when(settled, first_settled).otherwise(first_settled + F.col("stripes"))
+    settled, first_settled = F.col("settled"), F.col("loose_stripes")
+    own = F.when(settled, first_settled + _stripe_among("settled_stripes"))
+    met = F.when(settled, first_settled).otherwise(first_settled + F.col("settled_stripes"))
     return (
-        spread(skew_join(found, unfinished, ["group"]), "node")
+        spread(unfinished, "node")
         .withColumn("own", own.otherwise(_stripe_among("loose_stripes")))
         .withColumn("other", F.explode(_all_below(met)))
         .select(

@@ -110,21 +110,24 @@ def _confirmed_components(
         )
     )
     key = F.struct(*IDENTITY).alias("key")
-    needed = texts(only(docs, members)).select(key, "text").dropDuplicates(["key"])
-    numbered = needed.join(members.select(key, "node"), "key").select("node", "text")
-    sets = numbered.mapInArrow(partial(_full_sets, width=width), "node long, payload binary")
-    likeness = partial(_sets_overlap, least=Fraction(similarity).limit_denominator(10**6))
-    edges = spanning_edges(members.select("group", "node", "load"), materialize(sets), likeness)
+    needed = FilteredLookup(members.select(key, "node")).join(texts(docs).select(key, "text"))
+    # Texts are half the size of their sets, so those are made anew wherever they are compared.
+    payloads = materialize(needed.select("node", F.col("text").cast("binary").alias("payload")))
+    edges = spanning_edges(
+        members.select("group", "node", "load"),
+        payloads.dropDuplicates(["node"]),
+        partial(_sets_overlap, width=width, least=Fraction(similarity).limit_denominator(10**6)),
+    )
     return connected_components(edges)
 
 
-def _sets(part: pa.RecordBatch, width: int) -> Ragged:
-    return distinct(shingles(spaced_words(part["text"]), width))
+def _sets(texts: pa.Array, width: int) -> Ragged:
+    return distinct(shingles(spaced_words(texts), width))
 
 
 def _sketch_texts(batches: Iterable[pa.RecordBatch], width: int, bins: int) -> Iterator:
     for part in text_slices(batches):
-        sets = _sets(part, width)
+        sets = _sets(part["text"], width)
         # A byte of each bin is enough: agreeing by accident can only add candidates.
         short = sketch(sets, bins).astype(np.uint8)
         yield pa.record_batch(
@@ -137,19 +140,14 @@ def _sketch_texts(batches: Iterable[pa.RecordBatch], width: int, bins: int) -> I
         )
 
 
-def _full_sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for part in text_slices(batches):
-        yield pa.record_batch({"node": part["node"], "payload": _sets(part, width).to_bytes()})
-
-
 def _sketches_agree(payloads: Ragged, least: int) -> Callable:
     sketches = payloads.values.reshape(len(payloads), -1)
     return lambda row, others: (sketches[others] == sketches[row]).sum(axis=1) >= least
 
 
-def _sets_overlap(payloads: Ragged, least: Fraction) -> Callable:
+def _sets_overlap(payloads: Ragged, width: int, least: Fraction) -> Callable:
     """Exact Jaccard tests on bit sets, with one bit for each shingle that two of the sets have."""
-    sets = Ragged(payloads.values.view(np.uint64), payloads.offsets // 8)
+    sets = _sets(payloads.to_bytes(), width)
     shingle = pa.array(sets.values).dictionary_encode().indices.to_numpy()
     recurs = np.bincount(shingle) > 1
     shared = recurs[shingle]
