@@ -1,7 +1,7 @@
 """Exact top-k search over sparse vectors with positive weights, in a block-max inverted index.
 
 Vectors are numbered and grouped into blocks. Each term's postings are cut at the same block limits,
-and each piece records its largest weight. Summing those over a query's terms bounds every score in a
+and each piece records its largest weight. Their sum over a query's terms bounds every score in a
 block. Blocks are scored from the highest bound down, until no bound reaches the k-th best score
 (Ding and Suel, SIGIR 2011; Mallia, Suel and Tonellotto, SIGIR 2024).
 """
@@ -39,7 +39,8 @@ class BlockMaxIndex:
         while len(waiting):
             chosen = np.zeros(len(bounds), bool)
             chosen[waiting[:wave]] = True
-            found, found_scores = self._score(pieces[chosen[blocks]], factors[chosen[blocks]], chosen)
+            needed = chosen[blocks]
+            found, found_scores = self._score(pieces[needed], factors[needed], chosen)
             best, scores = np.append(best, found), np.append(scores, found_scores)
             kept = np.lexsort((best, -scores))[:k]
             best, scores, waiting, wave = best[kept], scores[kept], waiting[wave:], 4 * wave

@@ -77,8 +77,9 @@ def _write_leaks(docs: DataFrame, index: ContainmentIndex, item_ids: pa.Array, p
         for part in text_slices(batches):
             if found := list(index.search(part["text"])):
                 rows, items, shares = map(pa.array, zip(*found))
-                leaks = part.select(IDENTITY).take(rows).append_column("item_id", item_ids.take(items))
-                yield leaks.append_column("containment", shares)
+                leaks = {name: part[name].take(rows) for name in IDENTITY}
+                leaks |= {"item_id": item_ids.take(items), "containment": shares}
+                yield pa.record_batch(leaks)
 
     texts(docs).mapInArrow(search, _LEAKS).write.parquet(path)
     shared.destroy()

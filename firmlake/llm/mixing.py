@@ -1,8 +1,8 @@
 """Interleave sources at target weights by Pfair scheduling, in DataFrame functions only.
 
 Each source is shuffled and cut into blocks of equal size, and the mix has one block per slot. For a
-source with the share w, block j is released at slot floor(j / w) and due by ceil((j + 1) / w). Every
-slot goes to the released block with the earliest deadline. After any number t of slots, a source has
+source with the share w, block j is released at slot floor(j / w) and due by ceil((j + 1) / w).
+Every slot goes to the released block with the earliest deadline. After t slots, a source has
 then had more than w * t - 1 and fewer than w * t + 1 blocks (Baruah et al., Algorithmica 1996).
 
 With whole-number weights the order repeats after their sum, so one cycle is worked out, and every
@@ -49,7 +49,7 @@ def mix_sources(
     """Schedule every document once per epoch; the mix is the ``selected`` rows by slot and offset.
 
     A row has the document's identity, ``source`` and ``size`` (UTF-8 bytes plus one), its ``epoch``
-    and byte ``offset`` in its source, and its ``block`` with ``release``, ``deadline`` and ``slot``.
+    and byte ``offset`` in its source, and its ``block``, ``release``, ``deadline`` and ``slot``.
     The mix ends at the first slot that a source can't fill within ``epochs`` passes.
 
     A document belongs to the block in which it starts, so a very long one leaves the next blocks of

@@ -106,7 +106,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group documents that share 80% of their word pairs, and mark the one to keep of each group."""
+    """Group documents that share 80% of their word pairs, and mark one of each group to keep."""
     groups = near_duplicate_groups(corpus_table(spark, data_dir, "documents"), width=2)
     return groups.drop("text_hash")
 

@@ -38,14 +38,14 @@ def sketch(sets: Ragged, bins: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Banding:
-    """A sketch cut into ``bands`` of ``rows`` bins; sets that agree in a whole band are compared."""
+    """A sketch cut into ``bands`` of ``rows`` bins; sets that share a band are compared."""
 
     bands: int
     rows: int
 
     @classmethod
     def finding(cls, similarity: float, bins: int = 240, miss: float = 1e-5) -> "Banding":
-        """The longest bands that pass over a pair this similar with a chance of at most ``miss``."""
+        """The longest bands that lose a pair this similar with a chance of at most ``miss``."""
         for rows in range(bins, 0, -1):
             if (1 - similarity**rows) ** (bins // rows) <= miss:
                 return cls(bins // rows, rows)
@@ -57,5 +57,5 @@ class Banding:
         return self.bands * self.rows
 
     def least_agreement(self, similarity: float, miss: float = 1e-7) -> int:
-        """A pair this similar agrees in fewer bins with a chance of at most ``miss`` (Hoeffding)."""
+        """A pair this similar agrees in fewer bins with a chance below ``miss`` (Hoeffding)."""
         return math.floor(similarity * self.bins - math.sqrt(self.bins * math.log(1 / miss) / 2))

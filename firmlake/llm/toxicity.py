@@ -113,7 +113,7 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, evidence: int = 3) -> DataFrame:
-    """Each document's identity, its ``score`` from 0 to 1, and its nearest examples as ``evidence``.
+    """Each document's identity, ``score`` from 0 to 1, and nearest examples as ``evidence``.
 
     The score depends on the whole text and nothing else. A text that shares no telling word with
     an example, such as a null or empty one, gets the base rate of such texts and no evidence.
@@ -133,7 +133,8 @@ def _scored(part: pa.RecordBatch, model: ToxicityModel, evidence: int) -> pa.Rec
     examples, cosines = model.nearest(part["text"])
     scores = _logistic(model.slope * model.votes(examples, cosines) + model.intercept)
     ranks = np.arange(len(examples.values)) - examples.offsets[examples.owners]
-    examples, cosines = (rows.keep(np.flatnonzero(ranks < evidence)) for rows in (examples, cosines))
+    nearest = np.flatnonzero(ranks < evidence)
+    examples, cosines = examples.keep(nearest), cosines.keep(nearest)
     shown = pa.StructArray.from_arrays(
         [model.example_ids[examples.values], model.toxic[examples.values], cosines.values],
         names=["example_id", "toxic", "cosine"],
@@ -218,7 +219,7 @@ def _indexed(examples: DataFrame, tfidf: TfIdf, neighbours: int) -> ToxicityMode
 
     schema = f"{IDENTITY_SCHEMA}, toxic double, terms array<long>, weights array<double>"
     table = examples.mapInArrow(vectorize, schema).toArrow().sort_by("text_hash")
-    terms, weights = (Ragged.of_lists(table[name].combine_chunks()) for name in ("terms", "weights"))
+    terms, weights = (Ragged.of_lists(table[key].combine_chunks()) for key in ("terms", "weights"))
     index = BlockMaxIndex(terms, weights.values, len(tfidf.vocabulary))
     ids, toxic = (table[name].to_numpy() for name in ("doc_id", "toxic"))
     return ToxicityModel(tfidf, index, ids, toxic, neighbours)

@@ -1,8 +1,8 @@
 """Web pages in WARC archives that are only ever read through their index.
 
-A folder holds ``part-<n>.warc.gz`` files and a Parquet ``index``, committed last, with each record's
-file, offset, length, URL and digest. A reader filters the index like any table, and only the byte
-ranges of the records that are left are fetched.
+A folder holds ``part-<n>.warc.gz`` files and a Parquet ``index``, committed last, with each
+record's file, offset, length, URL and digest. A reader filters the index like any table, and only
+the byte ranges of the records that are left are fetched.
 """
 
 from collections.abc import Iterable, Iterator
@@ -158,5 +158,5 @@ def _read_ranges(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.
             for together in coalesce_ranges(ranges):
                 base = together[0][0]
                 data = file.read_at(together[-1][1] - base, base)
-                records = [unpack_record(data[start - base : end - base]) for start, end in together]
-                yield pa.RecordBatch.from_pylist(records, _RECORDS)
+                members = (data[start - base : end - base] for start, end in together)
+                yield pa.RecordBatch.from_pylist(list(map(unpack_record, members)), _RECORDS)

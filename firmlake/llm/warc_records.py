@@ -22,7 +22,7 @@ def payload_digest(payload: bytes) -> str:
 def pack_record(page: dict, digest: str, original: dict | None, date: str) -> bytes:
     """A response holding the page's ``payload``, or a revisit of the ``original`` page.
 
-    Pages have a ``page_id`` and a ``url``. Ids go into extension fields, which are left out if null.
+    Pages have a ``page_id`` and a ``url``. Ids go into extension fields, unless they are null.
     """
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])}
     block = _head("HTTP/1.1 200 OK", http) + (b"" if original else page["payload"])

@@ -4,6 +4,7 @@ import pytest
 
 from firmlake.llm import decontamination
 from firmlake.llm.decontamination import find_leaks, flag_contamination
+from firmlake.llm.queries import corpus_table
 from tests.helpers import assert_same_rows, frame, stored
 from tests.llm.corpus import ODD_ROWS, documents, edited, plain, prose, shingle_set
 
@@ -19,7 +20,7 @@ def every_pair(rows, items, threshold=0.8):
 
 
 def test_sample_corpus(spark, data_dir):
-    docs, items = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "benchmark"))
+    docs, items = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     expected = list(every_pair(stored(data_dir, "documents"), stored(data_dir, "benchmark")))
     assert expected
     assert_same_rows(find_leaks(docs, items).drop("text_hash"), expected)
@@ -33,7 +34,8 @@ def test_edited_and_scattered_items_of_all_sizes_in_several_passes(spark, monkey
     for n, text in items:
         words, filler = text.split(), prose(1000 + n, 700)
         halves = " ".join(words[: len(words) // 2]), " ".join(words[len(words) // 2 :])
-        forms = [edited(text, n % 4, n), f" {filler} ".join(halves), ", ".join(words).upper(), halves[0]]
+        forms = [edited(text, n % 4, n), ", ".join(words).upper()]
+        forms += [f" {filler} ".join(halves), halves[0]]
         rows += [(len(rows) + k, f"{filler} {form} {filler}", None) for k, form in enumerate(forms)]
     leaks = find_leaks(documents(spark, rows), frame(spark, ITEMS, items), threshold=threshold)
     assert_same_rows(leaks.drop("text_hash"), every_pair(rows, items, threshold))

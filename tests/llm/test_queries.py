@@ -15,7 +15,10 @@ from tests.llm.corpus import ODD_ROWS, documents
 
 # Each query's table, which it answers row for row, and its first columns.
 PER_ROW = {
-    queries.document_token_counts: ("documents", "n_bytes bigint, n_tokens bigint, over_limit boolean"),
+    queries.document_token_counts: (
+        "documents",
+        "n_bytes bigint, n_tokens bigint, over_limit boolean",
+    ),
     queries.stored_token_ids: ("documents", "start bigint, n_tokens bigint, ids_crc32 bigint"),
     queries.archived_pages: ("pages", "payload_bytes bigint, payload_digest string"),
     queries.document_shards: ("documents", "size bigint, text_crc32 bigint, law string, shard int"),
@@ -38,7 +41,8 @@ def test_nearest_embeddings_equal_their_sql(spark, data_dir):
     database.read_parquet(f"{data_dir}/embeddings.parquet").create_view("embeddings")
     expected = database.sql(NEAREST_EMBEDDINGS).to_arrow_table()
     found = queries.nearest_embeddings(spark, data_dir).toArrow()
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected)
 
 

@@ -22,7 +22,8 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, tokenizer_path
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
-FRAGMENTS = [*" \n\t\r.,'sAΣß1é\u0301\u00a0\u2003\u3000\x1c\x85字", "  ", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'sAΣß1é\u0301\u00a0\u2003\u3000\x1c\x85字"]
+FRAGMENTS += ["  ", "'ll", "the", "<|endoftext|>"]
 AWKWARD = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(max_size=20)
 
 
@@ -126,7 +127,8 @@ def written(spark, tmp_path_factory):
 def test_files_give_back_every_document_in_order(spark, written):
     rows, folder = written
     read = tuples(read_token_files(read_block_index(spark, str(folder)), str(folder)).sort("start"))
-    expected = [(n, np.array([*library(BYTES)(text or ""), 2], "<u4").tobytes()) for n, text, _ in rows]
+    encoded = ((n, [*library(BYTES)(text or ""), 2]) for n, text, _ in rows)
+    expected = [(n, np.array(ids, "<u4").tobytes()) for n, ids in encoded]
     assert_same_rows([(doc_id, ids) for doc_id, _, ids in read], expected)
     assert [row[0] for row in read] == [None, None, *sorted(n for n, *_ in rows if n is not None)]
     ends = np.cumsum([len(ids) // 4 for *_, ids in read])

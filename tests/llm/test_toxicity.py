@@ -105,6 +105,7 @@ def test_without_toxic_examples_every_score_is_zero(spark, rows):
 
 
 def test_without_telling_words_every_score_is_the_smoothed_base_rate(spark):
-    docs, labels = documents(spark, ODD_ROWS), frame(spark, LABELS, [(1, 1), (2, 0), (3, 0), (4, 0)])
+    docs = documents(spark, ODD_ROWS)
+    labels = frame(spark, LABELS, [(1, 1), (2, 0), (3, 0), (4, 0)])
     scores = score_toxicity(docs, fit_toxicity(docs, labels)).select("score").distinct()
     assert tuples(scores) == [(pytest.approx((2 / 3 + 3 / 5) / 4),)]

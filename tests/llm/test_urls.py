@@ -21,7 +21,7 @@ LISTED = ["https://bad.net/a?x=1&y=2", "bad.org/page", "bad.org/page", None, ""]
 
 # url, host, path, rule, verdict, listed
 CASES = [
-    ("http://WWW.Example.ORG/es/1#x", "www.example.org", "/es/1", "example.org/es/", "block", False),
+    ("http://M.Example.ORG/es/1#x", "m.example.org", "/es/1", "example.org/es/", "block", False),
     ("http://example.org/es/okay", "example.org", "/es/okay", "example.org/es/ok", "allow", False),
     ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow", False),
     ("http://myexample.org/es/", "myexample.org", "/es/", "org/", "allow", False),
@@ -65,7 +65,7 @@ def test_false_positives_of_the_filter_never_block(spark, bits_per_key):
 
 
 def test_spellings_of_one_page_share_a_canonical_form(spark):
-    spellings = ["HTTPS://user:secret@WWW.Site.test.:443/p//?b=1&a=2#top", "x://site.test/p?a=2&&b=1"]
+    spellings = ["HTTPS://me:secret@WWW.Site.test.:443/p//?b=1&a=2#top", "x://site.test/p?a=2&&b=1"]
     forms = frame(spark, "url string", zip(spellings)).select(canonical_url(F.col("url")))
     assert tuples(forms) == [("site.test/p?a=2&b=1",)] * 2
 
