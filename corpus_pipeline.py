@@ -15,7 +15,7 @@ from firmlake.llm.near_duplicates import drop_near_duplicates
 from firmlake.llm.queries import SHARDS, TOXIC_FROM, corpus_table
 from firmlake.llm.sharding import assign_shards
 from firmlake.llm.toxicity import fit_toxicity, score_toxicity
-from firmlake.storage.scratch import scratch_path
+from firmlake.storage.scratch import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents that share 80% of their five-word shingles."""
+    """Keep the smallest id of each group of documents linked by 80% of their five-word runs."""
     return drop_near_duplicates(docs, width=5, similarity=0.8)
 
 
@@ -36,7 +36,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents of the most even mix of sources that uses about 80% of all bytes or more."""
+    """Keep the documents of the most even mix of sources that uses about 80% of all bytes."""
     return without(docs, mix_sources(docs, even_weights(docs)).where("NOT selected"))
 
 
@@ -55,10 +55,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a data folder's documents, storing each result in the shared folder."""
+    """Apply all stages to a folder's documents; each result is Parquet in the shared folder."""
     docs = corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    for _, stage in STAGES:
+        stored = materialize(stage(spark, docs, sf_dir))
+        release(docs)
+        docs = stored
     return docs
