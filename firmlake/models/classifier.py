@@ -74,8 +74,8 @@ def _evidence(training: DataFrame, priors: DataFrame) -> DataFrame:
 def _likeliest(cases: DataFrame, evidence: DataFrame, top_prior: float) -> DataFrame:
     """``predicted`` and ``confidence`` for each case that has a known token.
 
-    A class that shares no token with a case keeps its prior, so only the commonest of those can win,
-    and together they weigh what the priors of the others leave over.
+    A class that shares no token with a case keeps its prior, so only the commonest of those can
+    win, and together they weigh what the priors of the others leave over.
     """
     score, top = F.col("score"), F.col("top")
     scored = (

@@ -31,7 +31,7 @@ SIGNALS = (
     "renamings",
     # Partners who came or went, over the root of the board's size, in the busiest month.
     "partner_churn",
-    # The most companies that owned it and that it owned in one month, and if it was ever in a circle.
+    # Its most owning and most owned companies in any month, and whether it was ever in a circle.
     "company_owners",
     "holdings",
     "circular_ownership",

@@ -51,7 +51,7 @@ def delivery_outcomes(inspected: DataFrame) -> DataFrame:
 
 
 def month_outcomes(deliveries: DataFrame) -> DataFrame:
-    """Per month: its ``deliveries``, the first layer that any is ``stopped_at``, and how many are."""
+    """Per month: its ``deliveries``, the first layer any is ``stopped_at``, and how many are."""
     at_raw, stopped = F.count_if(F.col("stopped_at") == "raw"), F.count("stopped_at")
     return deliveries.groupBy(MONTH).agg(
         F.count("*").alias("deliveries"),

@@ -59,7 +59,8 @@ class PointInTimeLookup:
         if self._long_keys is None:
             candidates = _compare_with_each(asked, versions)
         else:
-            short, long = (skew_join(asked, self._long_keys, [KEY], how) for how in ("anti", "semi"))
+            short = skew_join(asked, self._long_keys, [KEY], "anti")
+            long = skew_join(asked, self._long_keys, [KEY], "semi")
             found = _search_interval_tree(long, *(part.where(relevant) for part in self._tree))
             candidates = _compare_with_each(short, versions).union(found)
         outcome = (

@@ -199,10 +199,10 @@ class HistoryStore:
 
     def _repair(self, after: list[str], still_due: list[str]) -> None:
         latest = self.table.latest()
-        versions = repairing.repair_history(self.table.read_version(latest).select(*HISTORY_COLUMNS))
+        stored = self.table.read_version(latest).select(*HISTORY_COLUMNS)
         done = sorted({*latest.notes.get(_REPAIRED, []), *after})
         notes = {_CROWDED: False, _REPAIRED: done, _TO_REPAIR: still_due}
-        self.table.replace(merging.with_change_hash(versions), notes=notes)
+        self.table.replace(merging.with_change_hash(repairing.repair_history(stored)), notes=notes)
 
     def _before(self, month: str) -> Version:
         return next((v for v in self.table.versions() if v.label < month), Version())

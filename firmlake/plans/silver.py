@@ -142,7 +142,7 @@ class SilverLayer:
         return due
 
     def _rewind(self, first: str, months: Sequence[str]) -> None:
-        """Take the history back before ``first``, unless ``months`` can't make up for what it loses.
+        """Take the history back before ``first``, if ``months`` make up for all that it loses.
 
         A month may go if the raw layer knows it, since all its deliveries must then be stopped.
         """
@@ -164,7 +164,8 @@ class SilverLayer:
         # Counting reads no column but the month, and the rejects are counted as they are written.
         read = dict(sorted(rows.groupBy(MONTH).count().collect()))
         by_month = {month: F.count_if(F.col(MONTH) == month) for month in read}
-        rejects, observation = measuring(rejected(rows, entity, self.cleaning.digits_only), **by_month)
+        rejects = rejected(rows, entity, self.cleaning.digits_only)
+        rejects, observation = measuring(rejects, **by_month)
         self.lake.quarantine(entity).replace_partitions(rejects, read)
         refused = observation.get
         counts = {month: (read[month], refused[month]) for month in read}

@@ -54,7 +54,8 @@ GOLD_TIME_TRAVEL = f"SELECT * EXCLUDE (cod_porte) FROM ({_MONTHLY_WITH_SIZE})"
 GOLD_FLAG_CHANGES = f"""
     WITH months AS ({sql.PARTNER_MONTHS}),
     versions AS MATERIALIZED (
-        SELECT step, cnpj, v AS cur FROM ({_MONTHLY_WITH_SIZE}) v JOIN months USING (data_referencia)),
+        SELECT step, cnpj, v AS cur
+        FROM ({_MONTHLY_WITH_SIZE}) v JOIN months USING (data_referencia)),
     steps AS MATERIALIZED (
         SELECT data_referencia, cnpj, previous_month, cur, prev,
             CASE WHEN prev IS NULL THEN 'entered' WHEN cur IS NULL THEN 'left' END AS moved
@@ -65,7 +66,8 @@ GOLD_FLAG_CHANGES = f"""
     SELECT * EXCLUDE (cur, prev, moved), 'doc_alvo' AS flag, cur.doc_alvo IS TRUE AS value,
         coalesce(moved, concat_ws(',',
             CASE WHEN (cur.cod_porte = '03') <> (prev.cod_porte = '03') THEN 'size' END,
-            CASE WHEN (cur.qtde_socios > 1) <> (prev.qtde_socios > 1) THEN 'partners' END)) AS causes
+            CASE WHEN (cur.qtde_socios > 1) <> (prev.qtde_socios > 1) THEN 'partners' END
+        )) AS causes
     FROM steps WHERE (cur.doc_alvo IS TRUE) <> (prev.doc_alvo IS TRUE)
     UNION ALL
     SELECT * EXCLUDE (cur, prev, moved), 'flag_socio_estrangeiro',

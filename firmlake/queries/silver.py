@@ -93,7 +93,8 @@ def silver_rules_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     before = lake.table("reports/before_masking")
     before.replace(
         lake.partners.read_or_empty(SILVER_PARTNER_SCHEMA)
-        .withColumns({"open": ~document.startswith("***"), "documento_socio": mask_document(document)})
+        .withColumn("open", ~document.startswith("***"))
+        .withColumn("documento_socio", mask_document(document))
         .groupBy(partner)
         .agg(F.count("*").alias("rows_before"), F.count_if("open").alias("documents_masked"))
     )

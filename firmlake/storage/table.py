@@ -329,7 +329,9 @@ class Table:
         log.info("%s: version %d, %d rows written", self.path, version.number, version.rows_written)
         return version
 
-    def _write(self, rows: DataFrame, path: str, partition_by: str | None, **counts: Column) -> dict:
+    def _write(
+        self, rows: DataFrame, path: str, partition_by: str | None, **counts: Column
+    ) -> dict:
         options = {"parquet.block.size": ROW_GROUP_BYTES}
         if (partition_by, "string") in rows.dtypes:
             rows = rows.replace("", _EMPTY_TEXT, partition_by)

@@ -36,7 +36,7 @@ class Feed:
             rows.write.parquet(f"{self._folder.path}/held/part=0")
 
     def stream(self) -> DataFrame:
-        """The inbox as a streaming DataFrame. A part is never divided, as its files are unordered."""
+        """The inbox as a stream. A part is never divided, as its files are unordered."""
         spark, inbox = self._rows.sparkSession, f"{self._folder.path}/inbox"
         return watch_inbox(spark, inbox, self._rows.schema, batch_bytes=self._folder.size())
 

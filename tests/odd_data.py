@@ -241,8 +241,9 @@ def _archives(chance: random.Random) -> list[tuple]:
         return zipped(("a/", b""), ("a/X.SOCIO.CSV", _text(chance)), ("LEIAME.txt", b"partners"))
 
     plain = zipped(("X.SOCIOCSV", b"1;2\n"), ("Y.SOCIOCSV", b"payload"), method=zipfile.ZIP_STORED)
+    strays = ["ç" * 45 + ".txt", "n" * 300, "doc", "doc/a.txt", "d/" * 3000 + "e"]
     awkward_names = zipped(
-        *((name, b"x") for name in ("ç" * 45 + ".txt", "n" * 300, "doc", "doc/a.txt", "d/" * 3000 + "e")),
+        *((name, b"x") for name in strays),
         ("ç" * 150 + "EMPRE" + "ã" * 150 + ".CSV", b"\xef\xbb\xbf00000020;Longa;1;2;3;03\n\x1a"),
     )
     deliveries = {
@@ -288,6 +289,7 @@ def _refetches(chance: random.Random, archives: list[tuple]) -> list[tuple]:
         (18, False, 1, fresh("SOCIO")),
     ]
     return [
-        (number, *archives[old][1:4], None, at(f"2025-11-0{day}"), content, old if replaces else None)
+        (number, *archives[old][1:4], None, fetched, content, old if replaces else None)
         for number, (old, replaces, day, content) in enumerate(tries, start=100)
+        for fetched in [at(f"2025-11-0{day}")]
     ]

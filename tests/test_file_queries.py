@@ -13,6 +13,8 @@ from tests import brute_force as plain
 from tests.helpers import assert_same_rows, run_sql, stored, tuples
 from tests.odd_data import write_tables
 
+RUN_TIME = "2025-10-01T00:00:00"
+
 
 def deliveries(rows):
     """Per month and delivery: each archive's version and entries, in the order they are tried."""
@@ -116,7 +118,7 @@ def test_strict_runs_load_whole_months_or_nothing(spark, any_dir, punctual_run):
             loaded += [] if layer else offered
             outcome = (stops[layer], layer, 1) if layer else (0, None, 0)
             tables = max((row[2] for row in loaded), default=None), *map(len, punctual_run(loaded))
-            expected.append((month, attempt, stops.total(), *outcome, *tables, "2025-10-01T00:00:00"))
+            expected.append((month, attempt, stops.total(), *outcome, *tables, RUN_TIME))
             if not layer:
                 break
     assert_same_rows(archives.registry_strict_run(spark, any_dir), expected)
@@ -180,7 +182,7 @@ def test_bronze_load(spark, any_dir, entity, query):
             stamp = [manifest.get(name) for name in ("data_referencia", "versao_dados")]
             for line in plain.lines(content):
                 record = plain.lenient_record(line, plain.WIDTHS[entity])
-                expected.append((delivery, *record, *stamp, "2025-10-01T00:00:00"))
+                expected.append((delivery, *record, *stamp, RUN_TIME))
     assert_same_rows(query(spark, any_dir), expected)
 
 

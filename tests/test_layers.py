@@ -30,7 +30,6 @@ NAMELESS = '"00000003";"";"2062";"49";"5";"03"\n'
 ANA = '"00000001";"2";"Ana";"11111123456";"49"\n'
 BO = '"00000001";"3";"Bo";"99999999999";"49"\n'
 CY = '"00000002";"2";"Cy";"22222654321";"49"\n'
-YEARS = ("2022", "2023")
 
 
 @pytest.fixture
@@ -170,7 +169,8 @@ def test_recovered_keys_reach_the_history_and_the_published_changes(lake, delive
 def test_a_late_archive_keeps_repairs_and_never_shows_a_shortened_history(
     spark, lake, tmp_path, deliver, command
 ):
-    doubled = [("00000009", name, 1, 1, 1.0, "01", at(f"{name}-01-01"), None, True) for name in YEARS]
+    starts = {"GAMA": at("2022-01-01"), "DELTA": at("2023-01-01")}
+    doubled = [("00000009", name, 1, 1, 1.0, "01", starts[name], None, True) for name in starts]
     frame(spark, "empresas_historico", doubled).write.parquet(str(tmp_path / "export"))
     deliver("2025-08", 1, ALFA, ANA)
     deliver("2025-09", 1, BETA, ANA + CY)

@@ -81,7 +81,8 @@ def test_the_rarest_of_very_many_words_decides_a_prediction(spark):
     rows = [version(f"{n:08d}", names[n % 50], form=1) for n in range(1000)]
     rows += [version(f"RARE{n:04d}", "RARÍSSIMA", form=2 if n else None) for n in range(9)]
     rows += [version(f"MORE{n:04d}", "OUTRA", form=2) for n in range(400)]
-    forms, _ = predict_legal_forms(frame(spark, "empresas_historico", [*rows, version("UNSEEN00", "?")]))
+    rows.append(version("UNSEEN00", "?"))
+    forms, _ = predict_legal_forms(frame(spark, "empresas_historico", rows))
     predicted = {row[0]: row[3] for row in tuples(forms)}
     assert (predicted["RARE0000"], predicted["UNSEEN00"]) == (2, 1)
 

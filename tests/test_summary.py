@@ -96,10 +96,9 @@ def test_the_published_copy_follows_the_summary_through_repeats_and_a_crash(
     spark, lake, monkeypatch
 ):
     current = [("a", 1, False, False), ("b", 2, False, True), ("d", 1, True, False)]
-    january, february = (
-        lake.gold.replace(frame(spark, GOLD_SCHEMA, rows), label=month)
-        for month, rows in {"2025-01": [(k, 1, False, False) for k in "abc"], "2025-02": current}.items()
-    )
+    earlier = [(key, 1, False, False) for key in "abc"]
+    january = lake.gold.replace(frame(spark, GOLD_SCHEMA, earlier), label="2025-01")
+    february = lake.gold.replace(frame(spark, GOLD_SCHEMA, current), label="2025-02")
     copy = IncrementalGold(lake)
     copy.advance(january)
     monkeypatch.setattr(copy.published, "upsert", None)
@@ -117,7 +116,8 @@ def test_the_published_copy_follows_the_summary_through_repeats_and_a_crash(
 def test_only_a_correction_of_the_newest_month_changes_the_published_copy(spark, lake):
     def publish(month: str, partners: int) -> int:
         schema = f"data_referencia string, {GOLD_SCHEMA}"
-        store_monthly_versions(lake, frame(spark, schema, [(month, "a", partners, True, True)]), [month])
+        summary = frame(spark, schema, [(month, "a", partners, True, True)])
+        store_monthly_versions(lake, summary, [month])
         IncrementalGold(lake).advance()
         return IncrementalGold(lake).published.read().first().qtde_socios
 
@@ -129,14 +129,16 @@ def test_only_a_correction_of_the_newest_month_changes_the_published_copy(spark,
 
 def test_republishing_lists_what_late_rows_changed(spark, any_dir, tmp_path):
     tables = {name: stored(any_dir, name) for name in ("empresas", "socios")}
-    write_tables(tmp_path, **{t: [r for r in tables[t] if f"{r[-1]:%Y-%m}" <= r[-3]] for t in tables})
+    punctual = {name: [r for r in tables[name] if f"{r[-1]:%Y-%m}" <= r[-3]] for name in tables}
+    write_tables(tmp_path, **punctual)
     old, new = (
         {row[:2]: row[2:] for row in tuples(run_sql(folder, gold_sql.GOLD_TIME_TRAVEL))}
         for folder in (str(tmp_path), any_dir)
     )
     expected = [
-        (*key, "update" if key in old else "insert", *sum(zip(old.get(key, [None] * 3), values), ()))
-        for key, values in new.items() - old.items()
+        (*key, "update" if key in old else "insert", *sum(zip(before, after), ()))
+        for key, after in new.items() - old.items()
+        for before in [old.get(key, [None] * 3)]
     ]
     assert expected
     assert_same_rows(gold.gold_month_republish(spark, any_dir), expected)

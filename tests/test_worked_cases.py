@@ -33,7 +33,9 @@ def partner(key, month=JAN, name="ANA", document="11111123456", kind="2", role="
     return (key, kind, name, document, role, month, None, at(f"{month}-10"))
 
 
-def version(key, start="2024-01-01", end=None, name="ALFA", form=2062, capital=10.0, size="03", role=49):
+def version(
+    key, start="2024-01-01", end=None, name="ALFA", form=2062, role=49, capital=10.0, size="03"
+):
     return (key, name, form, role, capital, size, at(start), end and at(end), end is None)
 
 
@@ -150,7 +152,7 @@ def test_duplicate_key_conflicts(check):
 def test_referential_gaps(check):
     check(
         [(MAR, A, "no_partner", 2, JAN), (JAN, B, "no_company", 1, None)],
-        empresas=[company(A), company(A, MAR), company(A, MAR), company(B, name=None), company("1")],
+        empresas=[company(A), *[company(A, MAR)] * 2, company(B, name=None), company("1")],
         socios=[partner(A), partner(B), partner(None)],
     )
 
@@ -207,7 +209,11 @@ def test_audit_sample_by_size(check):
             (second, "ALFA", "03", 2, 101, 50.5),
             (A, "ALFA", "99", 1, 1, 1.0),
         ],
-        empresas_historico=[*map(version, keys), version(A, size="99"), version(B, end="2024-02-01")],
+        empresas_historico=[
+            *map(version, keys),
+            version(A, size="99"),
+            version(B, end="2024-02-01"),
+        ],
     )
 
 
