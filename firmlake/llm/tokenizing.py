@@ -4,6 +4,7 @@ import hashlib
 import json
 import os
 import string
+from functools import cached_property
 from importlib import import_module, metadata
 from itertools import chain
 from pathlib import Path
@@ -23,6 +24,7 @@ MEMO_BYTES = 64 * 1024 * 1024
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 # The library needs some hundred bytes of memory for each byte of a call.
 _CALL_BYTES = 64 * 1024
+_RUN_WORDS = 100
 
 # The steps before the model, in the two common kinds of tokenizer that see each word on its own.
 _BYTE_LEVEL = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
@@ -55,7 +57,6 @@ class TextEncoder:
             raise ValueError(f"{path} is neither a .json nor a .model tokenizer file")
         self._library = _LIBRARIES[Path(path).suffix]
         self._file = Path(path).read_bytes()
-        self._model = None
         self._forget()
 
         spec = json.loads(self._file) if self._library == "tokenizers" else {}
@@ -106,10 +107,23 @@ class TextEncoder:
         rows[pc.index_in(self._words, words).fill_null(len(words))] = np.arange(len(self._words))
         new = np.flatnonzero(rows[:-1] < 0)
         rows[new] = len(self._words) + np.arange(len(new))
-        self._ids = Ragged.joined([self._ids, self._call_library(words.take(new))])
+        self._ids = Ragged.joined([self._ids, self._encode_words(words.take(new))])
         self._words = pa.concat_arrays([self._words, words.take(new)])
         return self._ids.take(rows[:-1])
 
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """Where tokens spell out their bytes, words go to the library in runs, at half the cost."""
+        if not self.ignores_spacing and len(words):
+            raw = Ragged.of_bytes(words)
+            cuts = self._cuts(Ragged(raw.values, raw.offsets[[0, -1]]))
+            joinable = np.isin(raw.offsets, cuts)
+            joinable[::_RUN_WORDS] = joinable[-1] = False
+            ids = self._call_library(Ragged(raw.values, raw.offsets[~joinable]).to_bytes()).values
+            ends = np.append(0, np.cumsum(self._token_bytes[ids]))
+            if ends[-1] == len(raw.values):
+                return Ragged(ids, np.searchsorted(ends, raw.offsets))
+        return self._call_library(words)
+
     def _call_library(self, texts: pa.Array) -> Ragged:
         parts = [Ragged.of(np.empty(0, np.int32), [])]
         for part in text_slices([pa.record_batch({"text": texts.cast(pa.string())})], _CALL_BYTES):
@@ -119,13 +133,17 @@ class TextEncoder:
         return Ragged.joined(parts)
 
     def _encode_strings(self, texts: list[str]) -> list[list[int]]:
-        if self._model is None:
-            self._model = self._load()
         if self._library == "sentencepiece":
             return self._model.encode(texts, num_threads=1)
         return [each.ids for each in self._model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _load(self):
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        vocabulary = self._model.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(int)
+
+    @cached_property
+    def _model(self):
         library = import_module(self._library)
         if self._library == "sentencepiece":
             return library.SentencePieceProcessor(model_proto=self._file)
