@@ -112,7 +112,9 @@ def _crossed(unfinished: DataFrame) -> DataFrame:
 
 def _search(tiles: DataFrame, payloads: DataFrame, likeness: Likeness) -> DataFrame:
     """For each member of a tile that isn't ``settled``, the ``root`` it is connected with there."""
-    ordered = spread(tiles.join(payloads, "node"), *_TILE).sortWithinPartitions(*_TILE, "node")
+    # A leader is in every stripe of its group, which makes it a hot key.
+    loaded = skew_join(tiles, payloads, ["node"])
+    ordered = spread(loaded, *_TILE).sortWithinPartitions(*_TILE, "node")
     return ordered.mapInArrow(partial(_search_tiles, likeness=likeness), _SEARCHED)
 
 

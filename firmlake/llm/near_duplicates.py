@@ -109,13 +109,13 @@ def _confirmed_components(
             F.col("component").alias("group"), "node", load.alias("load"), "first.*"
         )
     )
-    key = F.struct(*IDENTITY).alias("key")
-    needed = FilteredLookup(members.select(key, "node")).join(texts(docs).select(key, "text"))
+    wanted = FilteredLookup(members.select(F.struct(*IDENTITY).alias("key"), "node"))
+    needed = wanted.join(packed(docs.select("doc_id", "text"))).dropDuplicates(["key"])
     # Texts are half the size of their sets, so those are made anew wherever they are compared.
-    payloads = materialize(needed.select("node", F.col("text").cast("binary").alias("payload")))
+    payload = F.make_valid_utf8("row.text").cast("binary").alias("payload")
     edges = spanning_edges(
         members.select("group", "node", "load"),
-        payloads.dropDuplicates(["node"]),
+        materialize(needed.select("node", payload)),
         partial(_sets_overlap, width=width, least=Fraction(similarity).limit_denominator(10**6)),
     )
     return connected_components(edges)
