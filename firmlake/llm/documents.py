@@ -18,6 +18,11 @@ def identity() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
+def key() -> Column:
+    """The identity as one ``key``, typed as it is once stored so that joins needn't cast it."""
+    return F.struct(*identity()).cast(f"struct<{IDENTITY_SCHEMA}>").alias("key")
+
+
 def size() -> Column:
     """The UTF-8 bytes of a document's text plus one, so that no document is weightless."""
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
@@ -30,7 +35,7 @@ def texts(docs: DataFrame) -> DataFrame:
 
 def packed(docs: DataFrame) -> DataFrame:
     """Each document as its ``key`` and a struct ``row``, where no column name can clash."""
-    return docs.select(F.struct(*identity()).alias("key"), F.struct("*").alias("row"))
+    return docs.select(key(), F.struct("*").alias("row"))
 
 
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
