@@ -125,7 +125,7 @@ def _search(queries: DataFrame, bands: DataFrame, task: partial, kind: str) -> D
     """The best vectors of each query within each ``band`` that it is listed with."""
     tile = F.struct("group", "band").alias("tile")
     asking = queries.select(tile, "vec_id", "vector", "norm", "floor")
-    asked = bands.join(queries.select(tile, "band").distinct(), "band")
+    asked = bands.join(materialize(queries.select(tile, "band").distinct()), "band")
     asked = asked.select("tile", "vec_id", "vector", "norm")
     tiles = spread(asking, "tile").groupBy("tile").cogroup(spread(asked, "tile").groupBy("tile"))
     return tiles.applyInArrow(lambda a, b: task(a, b), f"query_id long, vec_id long, score {kind}")
