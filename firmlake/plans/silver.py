@@ -102,9 +102,11 @@ class SilverLayer:
             for intake in intakes:
                 if month in intake.counts:
                     yield next(commits[intake.entity])
-        self.lake.history.finish_rewind()
-        self.lake.partners.finish_rebuild()
-        self._withdraw_open_documents()
+        if bronze is None and COMPANIES in self.entities:
+            self.lake.history.finish_rewind()
+        if PARTNERS in (self.entities if bronze is None else bronze):
+            self.lake.partners.finish_rebuild()
+            self._withdraw_open_documents()
         for table in self._tables().values():
             compact(table)
 

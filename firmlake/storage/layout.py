@@ -122,7 +122,7 @@ def cluster(table: Table, key: str, target_bytes: int = TARGET_FILE_BYTES) -> No
     size = sum(map(table.folder.size, version.folders))
     keys = [table.partition_by, key] if table.partition_by else [key]
     ordered = clustered(table.read_version(version), files_for(size, target_bytes), keys)
-    table.replace(ordered, same_rows=True)
+    Table(table.spark, table.path, table.partition_by, key).replace(ordered, same_rows=True)
 
 
 def sorted_copy(rows: DataFrame, key: str) -> DataFrame:
@@ -133,9 +133,11 @@ def sorted_copy(rows: DataFrame, key: str) -> DataFrame:
 
 def key_filter(rows: DataFrame, key: str) -> Column:
     """A condition that all keys of ``rows`` meet, by which a scan of sorted files skips pages."""
-    keys = [value for (value,) in rows.select(key).dropna().distinct().take(MAX_LOOKUP_KEYS + 1)]
-    if len(keys) > MAX_LOOKUP_KEYS:
-        return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+    least, greatest, about = rows.agg(F.min(key), F.max(key), F.approx_count_distinct(key)).first()
+    distinct = rows.select(key).dropna().distinct().limit(MAX_LOOKUP_KEYS + 1)
+    keys = [value for (value,) in distinct.collect()] if about < 2 * MAX_LOOKUP_KEYS else None
+    if keys is None or len(keys) > MAX_LOOKUP_KEYS:
+        return F.col(key).between(least, greatest)
     lists = (keys[n : n + _KEYS_PER_LIST] for n in range(0, len(keys), _KEYS_PER_LIST))
     return reduce(or_, map(F.col(key).isin, lists), F.lit(False))
 

@@ -180,8 +180,8 @@ class Table:
         if not paths:
             return empty_rows(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        if self.partition_by and _EMPTY_TEXT in version.partitions:
-            rows = rows.replace(_EMPTY_TEXT, "", self.partition_by)
+        if empty := version.folders_of([_EMPTY_TEXT]):
+            rows = rows.replace(_EMPTY_TEXT, "", empty[0].split("/")[1].partition("=")[0])
         return rows.select(*version.columns)
 
     def replace(self, rows: DataFrame, **description: Any) -> Version:

@@ -88,7 +88,7 @@ def test_only_folders_that_no_kept_version_needs_are_unused(lake, rows):
 
 def test_clustering_leaves_sorted_files_of_disjoint_keys_in_each_partition(spark, lake):
     table = lake.table("t", "part")
-    data = spark.range(6000).select((F.col("id") % 2).alias("part"), F.xxhash64("id").alias("k"))
+    data = spark.range(6000).selectExpr("string(id % 2) AS part", "xxhash64(id) AS k")
     table.replace(data)
     cluster(table, "k", target_bytes=10_000)
     assert_same_rows(table.read(), data)
