@@ -17,7 +17,7 @@ from firmlake.llm.arrays import Ragged
 from firmlake.llm.tasks import text_slices
 
 # Texts are best given this many bytes at a time, so that most of their words repeat.
-ENCODING_BYTES = 8 * 1024 * 1024
+ENCODING_BYTES = 4 * 1024 * 1024
 # A worker forgets the words it has encoded once they and their ids take more than this.
 MEMO_BYTES = 64 * 1024 * 1024
 
@@ -109,6 +109,8 @@ class TextEncoder:
         rows[new] = len(self._words) + np.arange(len(new))
         self._ids = Ragged.joined([self._ids, self._encode_words(words.take(new))])
         self._words = pa.concat_arrays([self._words, words.take(new)])
+        # Arrow would otherwise hold on to the memory of each smaller copy of the words.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(rows[:-1])
 
     def _encode_words(self, words: pa.Array) -> Ragged:
