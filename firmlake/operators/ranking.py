@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from firmlake.storage.scratch import materialize
 
 
+def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Partition rows by ranges of an order, where a crowd of tied rows may fill several ranges.
+
+    Ties are cut by the partition they come from. Unlike a random salt, that is the same when a lost
+    task is repeated, so no row is lost or doubled.
+    """
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.repartitionByRange(*order, "_origin").drop("_origin")
+
+
 def with_total_before(
     rows: DataFrame,
     name: str,
@@ -21,7 +31,7 @@ def with_total_before(
     group: rows are cut into ranges of the order, each range is summed on its own, and only one
     total per range is accumulated across them. Rows that tie in ``order`` come in any order.
     """
-    ranged = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
+    ranged = in_ranges(rows, *within, *order).withColumn("_range", F.spark_partition_id())
     # Ranges come from a sample, so they are stored for both uses below to see the same ones.
     ranged = materialize(ranged).withColumns(
         {"_cell": F.struct(*within, "_range"), "_weight": F.col(weight) if weight else F.lit(1)}

@@ -26,3 +26,11 @@ def test_a_hot_group_is_summed_by_many_tasks(spark):
 def test_rows_are_numbered_from_zero(spark):
     numbered = with_total_before(frame(spark, "k string", zip("cabb")), "number", ["k"])
     assert_same_rows(numbered, zip("abbc", range(4)))
+
+
+def test_a_crowd_of_tied_rows_is_numbered_by_many_tasks(spark):
+    tied = spark.range(900, numPartitions=6).select(F.lit("same").alias("k"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = with_total_before(tied, "number", ["k"])
+        numbers, tasks = zip(*tuples(numbered.select("number", F.spark_partition_id())))
+    assert sorted(numbers) == list(range(900)) and len(set(tasks)) > 2
