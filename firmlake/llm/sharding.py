@@ -9,15 +9,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.llm.arrays import mix, seeds
+from firmlake.llm.bloom import FilteredLookup
 from firmlake.llm.documents import packed
 from firmlake.operators.ranking import with_total_before
-from firmlake.storage.scratch import materialize_measured
+from firmlake.operators.skew import skew_join
+from firmlake.storage.scratch import materialize, materialize_measured
 
 ROWS_PER_PART = 100_000
+# The copies of a row that is repeated more often than this are numbered by several tasks.
+COPIES_PER_TASK = 1_000
 
 _ROUNDS = 8
 
@@ -67,16 +71,18 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     if shards < 1:
         raise ValueError("there must be at least one shard")
     rows = packed(docs)
-    keys, measured = materialize_measured(rows.groupBy("key").count(), total=F.sum("count"))
+    keys, measured = materialize_measured(
+        rows.groupBy("key").count(), total=F.sum("count"), crowds=F.count_if(_crowded())
+    )
     permutation = FeistelPermutation(measured["total"] or 0, seed)
 
     @F.arrow_udf("long")
     def position_of(numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.positions(numbers.to_numpy()))
 
-    numbered = with_total_before(keys, "before", ["key"], weight="count")
-    number = F.col("before") + F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
-    placed = rows.join(numbered, "key").select("row", position_of(number).alias("position"))
+    starts = with_total_before(keys, "before", ["key"], weight="count")
+    numbered = (_number_with_crowds if measured["crowds"] else _number)(rows, starts)
+    placed = numbered.select("row", position_of("number").alias("position"))
     kept = (F.col("row")[name].alias(name) for name in docs.drop("shard", "slot").columns)
     return placed.select(
         *kept,
@@ -85,6 +91,28 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     )
 
 
+def _crowded() -> Column:
+    return F.col("count") > COPIES_PER_TASK
+
+
+def _number(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``number``, given how many rows come ``before`` each key."""
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
+    return rows.join(starts, "key").select("row", (F.col("before") + copy).alias("number"))
+
+
+def _number_with_crowds(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    """The same as :func:`_number`, but no window holds all the copies of a crowded key."""
+    starts = materialize(starts)
+    crowded = FilteredLookup(starts.where(_crowded()).select("key", "before"))
+    # Tickets depend on the order of rows, so they are stored before anything relies on them.
+    ticket = F.monotonically_increasing_id()
+    crowds = materialize(crowded.join(rows, "semi").withColumn("ticket", ticket))
+    counted = with_total_before(crowds, "copy", ["ticket"], within=["key"])
+    many = skew_join(counted, crowded.entries, ["key"]).selectExpr("row", "before + copy")
+    return _number(crowded.join(rows, "anti"), starts).union(many)
+
+
 def write_shards(assigned: DataFrame, folder: str, rows_per_part: int = ROWS_PER_PART) -> None:
     """Store the result of :func:`assign_shards` as ``shard=<s>/shard_part=<p>``, in slot order.
 

@@ -3,8 +3,10 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from firmlake.llm.sharding import FeistelPermutation, assign_shards, write_shards
+from firmlake.session import session_settings
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.corpus import ODD_ROWS, documents
 
@@ -42,6 +44,17 @@ def test_every_odd_row_gets_a_place_of_its_own(spark):
     assert_same_rows(assigned.drop("shard", "slot"), docs.drop("shard", "slot"))
 
 
+def test_a_row_repeated_throughout_the_corpus_is_numbered_by_many_tasks(spark):
+    rows = [(None, "no id", "web")] * 6000 + ROWS + [(9999, "the last", "web")] * 1500
+    positions = FeistelPermutation(len(rows)).positions(np.arange(len(rows))).tolist()
+    expected = [(*row, position % 8, position // 8) for row, position in zip(rows, positions)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assigned = assign_shards(documents(spark, rows), 8)
+        placed = tuples(assigned.withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in placed], expected)
+    assert np.bincount([row[-1] for row in placed]).max() < 4000
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(documents(spark, ROWS), 2), str(tmp_path / "out"), rows_per_part=40)
     parts = sorted((tmp_path / "out/shard=1").glob("*/*.parquet"))
