@@ -43,6 +43,11 @@ def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return _lookup(chosen).join(packed(docs), "semi").select("row.*")
 
 
+def once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Like :func:`only`, but one copy of a repeated row; the chosen texts are shuffled for that."""
+    return _lookup(chosen).join(packed(docs), "semi").dropDuplicates(["key"]).select("row.*")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose identity is not in ``rejected``. Hardly any of them is shuffled."""
     return _lookup(rejected).join(packed(docs), "anti").select("row.*")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from firmlake.graph.components import connected_components
 from firmlake.llm.arrays import Ragged
 from firmlake.llm.bloom import FilteredLookup
-from firmlake.llm.documents import IDENTITY, IDENTITY_SCHEMA, only, packed, texts, without
+from firmlake.llm.documents import IDENTITY, IDENTITY_SCHEMA, once, packed, texts, without
 from firmlake.llm.linking import spanning_edges
 from firmlake.llm.shingles import distinct, shingles, spaced_words
 from firmlake.llm.sketches import Banding, sketch
@@ -78,8 +78,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
     repeated = touched.where("kept")
     if repeated.isEmpty():
         return without(docs, touched)
-    once = packed(only(docs, repeated)).dropDuplicates(["key"]).select("row.*")
-    return without(docs, touched).union(once)
+    return without(docs, touched).union(once(docs, repeated))
 
 
 def _families(nodes: DataFrame, banding: Banding, similarity: float) -> DataFrame:

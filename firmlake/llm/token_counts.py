@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.llm.documents import IDENTITY, only, texts
+from firmlake.llm.documents import IDENTITY, once, only, texts
 from firmlake.llm.tasks import share, text_slices
 from firmlake.llm.tokenizing import ENCODING_BYTES, TextEncoder
 from firmlake.operators.skew import skew_join
 from firmlake.storage.files import Folder
-from firmlake.storage.scratch import materialize
+from firmlake.storage.scratch import materialize, materialize_measured
 
 _COUNTS = "digest binary, n_tokens long"
 
@@ -32,13 +32,8 @@ def count_tokens(docs: DataFrame, encoder: TextEncoder, cache_dir: str) -> DataF
     digest = _content_digest(encoder).alias("digest")
     n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
     digests = materialize(texts(docs).select(*IDENTITY, n_bytes, digest))
-    misses = (
-        digests.groupBy("digest")
-        .agg(F.min(F.struct(*IDENTITY)).alias("first"))
-        .join(cached_counts(spark, encoder, cache_dir), "digest", "anti")
-        .select("first.*")
-    )
-    counted = _encode(texts(only(docs, misses)).select(digest, "text"), encoder)
+    missing = _one_per_miss(docs, digests, cached_counts(spark, encoder, cache_dir))
+    counted = _encode(texts(missing).select(digest, "text"), encoder)
     counted.write.parquet(f"{_cache_folder(encoder, cache_dir)}/{uuid.uuid4().hex}")
     return skew_join(digests, cached_counts(spark, encoder, cache_dir), ["digest"]).drop("digest")
 
@@ -50,6 +45,22 @@ def cached_counts(spark: SparkSession, encoder: TextEncoder, cache_dir: str) ->
     return spark.read.schema(_COUNTS).parquet(folder.path, recursiveFileLookup=True).distinct()
 
 
+def _one_per_miss(docs: DataFrame, digests: DataFrame, cached: DataFrame) -> DataFrame:
+    """One document for each content that the cache lacks, if possible one that isn't repeated."""
+    repeated = F.col("count") > 1
+    misses, measured = materialize_measured(
+        digests.groupBy("digest", *IDENTITY)
+        .count()
+        .groupBy("digest")
+        .agg(F.min(F.struct("count", *IDENTITY)).alias("chosen"))
+        .join(cached, "digest", "anti")
+        .select("chosen.*"),
+        repeated=F.count_if(repeated),
+    )
+    single = only(docs, misses.where(~repeated))
+    return single.union(once(docs, misses.where(repeated))) if measured["repeated"] else single
+
+
 def _cache_folder(encoder: TextEncoder, cache_dir: str) -> str:
     return f"{cache_dir}/tokenizer={encoder.version}"
 

@@ -25,7 +25,7 @@ from firmlake.llm.arrays import Ragged
 from firmlake.llm.documents import IDENTITY, texts
 from firmlake.llm.tasks import share, text_slices
 from firmlake.llm.tokenizing import ENCODING_BYTES, TextEncoder
-from firmlake.operators.ranking import with_total_before
+from firmlake.operators.ranking import in_ranges, with_total_before
 from firmlake.storage.files import Folder
 from firmlake.storage.scratch import materialize
 from firmlake.storage.task_files import new_file, open_file
@@ -60,7 +60,7 @@ def write_token_files(
             name = f"part-{TaskContext.get().partitionId():08}.ids"
             yield _write_file(address, name, chain([first], blocks))
 
-    ordered = texts(docs).repartitionByRange(*IDENTITY).sortWithinPartitions(*IDENTITY)
+    ordered = in_ranges(texts(docs), *IDENTITY).sortWithinPartitions(*IDENTITY)
     written = materialize(ordered.mapInArrow(write, _BLOCKS))
     index = with_total_before(written, "start", ["file", "offset"], weight="n_tokens")
     index.write.parquet(f"{folder}/index")

@@ -17,6 +17,7 @@ from firmlake.llm import range_coder, token_files, tokenizing
 from firmlake.llm.token_counts import cached_counts, count_tokens
 from firmlake.llm.token_files import read_block_index, read_token_files, write_token_files
 from firmlake.llm.tokenizing import TextEncoder
+from firmlake.session import session_settings
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.corpus import ODD_ROWS, documents, prose, tokenizer_path
 
@@ -136,6 +137,24 @@ def test_files_give_back_every_document_in_order(spark, written):
     assert len(list(folder.glob("*.ids"))) > 1
 
 
+def test_a_row_repeated_throughout_the_corpus_is_written_by_many_tasks(spark, tmp_path):
+    docs, folder = documents(spark, [(7, "the same row", None)] * 900), str(tmp_path)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(docs, folder, TextEncoder(tokenizer_path(BYTES)), 2)
+    step = len(library(BYTES)("the same row")) + 1
+    read = read_token_files(read_block_index(spark, folder), folder)
+    assert_same_rows(read.drop("ids"), [(7, step * n) for n in range(900)])
+    assert len(list(tmp_path.glob("*.ids"))) == 3
+
+
+def test_a_repeated_row_is_encoded_and_cached_once(spark, tmp_path):
+    rows = [(7, "the same row", None)] * 900 + [(8, "another", None), (9, "another", None)]
+    counts = count_tokens(documents(spark, rows), TextEncoder(tokenizer_path(BYTES)), str(tmp_path))
+    expected = [(n, len(library(BYTES)(text))) for n, text, _ in rows[-3:]]
+    assert_same_rows(counts.select("doc_id", "n_tokens"), expected[:1] * 899 + expected)
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 2
+
+
 def test_a_block_is_read_without_the_others(spark, written):
     folder = str(written[1])
     block = read_block_index(spark, folder).where("first_id <= 70 AND 70 <= last_id")
