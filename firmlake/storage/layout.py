@@ -2,11 +2,13 @@
 
 import logging
 import math
+import os
 import threading
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -22,10 +24,12 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# Up to this many keys are looked up one by one; of more, the range from the least to the greatest.
+# Up to this many keys are looked up one by one; of more, the ranges in which they lie.
 MAX_LOOKUP_KEYS = 1000
 # Spark hands Parquet a list of up to this many values as single comparisons, which can skip pages.
 _KEYS_PER_LIST = 10
+# Every row that is read is tested against each range, so only gaps of this share are left out.
+_MIN_GAP = 1 / 64
 
 # Compaction changes scan settings of the whole session, so only one may run at a time.
 _COMPACTING = threading.Lock()
@@ -137,11 +141,34 @@ def key_filter(rows: DataFrame, key: str) -> Column:
     distinct = rows.select(key).dropna().distinct().limit(MAX_LOOKUP_KEYS + 1)
     keys = [value for (value,) in distinct.collect()] if about < 2 * MAX_LOOKUP_KEYS else None
     if keys is None or len(keys) > MAX_LOOKUP_KEYS:
-        return F.col(key).between(least, greatest)
+        ranges = _key_ranges(rows, key, least, greatest)
+        return reduce(or_, (F.col(key).between(low, high) for low, high in ranges))
     lists = (keys[n : n + _KEYS_PER_LIST] for n in range(0, len(keys), _KEYS_PER_LIST))
     return reduce(or_, map(F.col(key).isin, lists), F.lit(False))
 
 
+def _key_ranges(rows: DataFrame, key: str, least: object, greatest: object) -> list[tuple]:
+    """Ranges that hold all keys of ``rows`` but leave out the wide gaps between text keys."""
+    if not isinstance(least, str):
+        return [(least, greatest)]
+    # Three digits after what all keys share make a thousand cells.
+    length = len(os.path.commonprefix([least, greatest])) + 3
+    cells = rows.groupBy(F.substring(key, 1, length)).agg(F.min(key), F.max(key)).dropna()
+    spans = sorted(cell[1:] for cell in cells.limit(2 * MAX_LOOKUP_KEYS).collect())
+    if len(spans) == 2 * MAX_LOOKUP_KEYS:
+        return [(least, greatest)]
+
+    def place(text: str) -> int:
+        """Where a key lies if read as a number; other characters count as the nearest digit."""
+        return int("".join(min(max(c, "0"), "9") for c in text.ljust(length)[length - 3 : length]))
+
+    wide = max(1, _MIN_GAP * (place(greatest) - place(least)))
+    gaps = [(a[1], b[0]) for a, b in pairwise(spans) if place(b[0]) - place(a[1]) > wide]
+    widest = sorted(gaps, key=lambda gap: place(gap[0]) - place(gap[1]))[: int(1 / _MIN_GAP)]
+    limits = [least, *(limit for gap in sorted(widest) for limit in gap), greatest]
+    return list(zip(limits[::2], limits[1::2]))
+
+
 def with_file_name(stored: DataFrame) -> DataFrame:
     """Add ``file_name``, the file that holds each row, to rows read straight from a table."""
     return stored.withColumn("file_name", file_name(F.input_file_name()))

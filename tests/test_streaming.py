@@ -22,7 +22,7 @@ from firmlake.streaming.ingestion import QualityMonitor
 from firmlake.streaming.partners import GoldRefresh, NewMemberships, PartnerCompanyMatch
 from firmlake.streaming.replay import Feed
 from firmlake.streaming.requests import RequestDesk
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, frame, run_sql
 
 JOBS = {
     QualityMonitor: feeds_sql.STREAM_QUALITY_WINDOWS,
@@ -124,6 +124,21 @@ def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, lake):
     assert rows_scanned(sorted_copy(companies, "cnpj").where(key_filter(batch, "cnpj"))) < 50_000
 
 
+def test_a_large_batch_skips_the_gaps_between_its_keys(spark):
+    companies = spark.range(0, 1_000_000, 1, 2).select(F.format_string("%08d", "id").alias("cnpj"))
+    batch = companies.where(F.col("cnpj").cast("int") % 333_000 < 1000)
+    found = sorted_copy(companies, "cnpj").where(key_filter(batch, "cnpj"))
+    assert_same_rows(found, batch)
+    assert rows_scanned(found.select("cnpj")) < 50_000
+
+
+def test_every_key_of_a_large_batch_meets_its_filter(spark):
+    odd = ["", " ", "1", "5 5", "55555555x", "ABCDEFGH", "ç", "\uffff", "🙂"]
+    keys = [*odd, *(f"{n**2 * 11:08}" for n in range(3000))]
+    batch = frame(spark, "cnpj string", zip([None, *keys]))
+    assert_same_rows(batch.where(key_filter(batch, "cnpj")), zip(keys))
+
+
 def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, lake, odd_dir, tmp_path):
     companies = pq.read_table(f"{odd_dir}/empresas.parquet")
     (tmp_path / "empresas").mkdir()
