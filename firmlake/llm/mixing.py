@@ -28,13 +28,21 @@ Weights = Mapping[str | None, int]
 def even_weights(docs: DataFrame, budget: float = 0.8, resolution: int = 2000) -> Weights:
     """The most even weights at which a ``budget`` share of all bytes is used without repeats.
 
-    Small sources are taken whole, and the others give equal amounts. Sources with less than one
-    part in ``resolution`` of the bytes are pooled, so no more than that many are ever collected.
+    Small sources are taken whole, but for the rounding down of their weights, and the others give
+    equal amounts. Sources with less than one part in ``resolution`` of the bytes are pooled, so no
+    more than that many are ever collected. If even the pool has less, the smallest other source
+    joins it, so that no source is left without a weight.
     """
+    if not 0 < budget <= 1 or not 1 <= resolution <= MAX_CYCLE:
+        raise ValueError(f"the budget must lie in (0, 1] and the resolution in [1, {MAX_CYCLE}]")
     sizes = materialize(docs.groupBy(_source()).agg(F.sum(size()).alias("size")))
     total = sizes.agg(F.sum("size")).first()[0] or 0
     named = F.when(F.col("size") >= total / resolution, F.col("source"))
-    ascending = sorted(sizes.groupBy(named).sum("size").collect(), key=lambda row: row[1])
+    streams = dict(sizes.groupBy(named).sum("size").collect())
+    if 0 < streams.get(None, 0) < total / resolution:
+        smallest = min(sorted(streams.keys() - {None}), key=streams.get)
+        streams[None] += streams.pop(smallest)
+    ascending = sorted(streams.items(), key=lambda stream: stream[1])
     weights, left = {}, float(resolution)
     for served, (source, available) in enumerate(ascending):
         quota = min(resolution * available / (budget * total), left / (len(ascending) - served))
@@ -59,6 +67,8 @@ def mix_sources(
     """
     if min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_CYCLE:
         raise ValueError(f"weights must not be negative, nor add up to more than {MAX_CYCLE}")
+    if min(block_bytes, epochs) < 1:
+        raise ValueError("there must be at least one byte to a block, and at least one epoch")
     names = sorted(name for name in weights if name is not None)
     # Stream 0 is the pool of the sources that aren't named.
     stream = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), _source()), F.lit(0))

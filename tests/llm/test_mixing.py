@@ -72,6 +72,26 @@ def test_even_weights_cut_the_largest_source_and_pool_the_smallest(spark):
     assert pooled.count() == 4
 
 
+def test_a_pool_too_small_for_a_weight_is_mixed_with_the_smallest_source(spark):
+    docs = corpus(spark, web=60, books=24, code=14, rare=2)
+    weights = even_weights(docs, budget=0.8, resolution=20)
+    mixed = mix_sources(docs, weights, 10).where("selected").collect()
+    assert Counter(row.source for row in mixed) == {"web": 41, "books": 24, "code": 14, "rare": 2}
+    assert weights == {None: 4, "books": 6, "web": 10}
+
+
+@pytest.mark.parametrize("setting", [{"epochs": 0}, {"block_bytes": 0}])
+def test_a_mix_needs_an_epoch_and_a_block_size(spark, setting):
+    with pytest.raises(ValueError):
+        mix_sources(corpus(spark, web=1), {"web": 1}, **setting)
+
+
+@pytest.mark.parametrize("setting", [{"budget": 0}, {"budget": 1.5}, {"resolution": 0}])
+def test_even_weights_need_a_share_and_a_resolution(spark, setting):
+    with pytest.raises(ValueError):
+        even_weights(corpus(spark, web=1), **setting)
+
+
 def test_no_documents_and_bad_weights(spark):
     nothing = documents(spark, [])
     assert mix_sources(nothing, even_weights(nothing)).collect() == []
