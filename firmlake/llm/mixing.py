@@ -6,49 +6,51 @@ Every slot goes to the released block with the earliest deadline. After t slots,
 then had more than w * t - 1 and fewer than w * t + 1 blocks (Baruah et al., Algorithmica 1996).
 
 With whole-number weights the order repeats after their sum, so one cycle is worked out, and every
-document finds its slot from that by arithmetic.
+document finds its slot from that by arithmetic. Weights and cycle are tables that many tasks share,
+so there may be any number of sources.
 """
 
 from collections.abc import Mapping
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.llm.documents import IDENTITY, identity, size
 from firmlake.operators.ranking import with_total_before
-from firmlake.storage.scratch import materialize
+from firmlake.operators.skew import skew_join, spread
+from firmlake.storage.scratch import materialize, materialize_measured, release
 
-# The largest sum of weights, and so the most rows of the table that is broadcast.
-MAX_CYCLE = 10_000
+# A longer cycle is worked out in spans of this many turns; the order doesn't depend on it.
+SPAN = 4096
 
-# Weights by source. The key None stands for all sources that aren't named, and for null.
-Weights = Mapping[str | None, int]
+# Each pass over a cycle divides every group of blocks into this many parts.
+_PARTS = 16
 
+# Either blocks per cycle by source, where the key None stands for all sources that aren't named and
+# for null; or a table with each ``source`` once and its ``bytes`` per cycle, rounded up to blocks.
+Weights = Mapping[str | None, int] | DataFrame
 
-def even_weights(docs: DataFrame, budget: float = 0.8, resolution: int = 2000) -> Weights:
+
+def even_weights(docs: DataFrame, budget: float = 0.8) -> DataFrame:
     """The most even weights at which a ``budget`` share of all bytes is used without repeats.
 
-    Small sources are taken whole, but for the rounding down of their weights, and the others give
-    equal amounts. Sources with less than one part in ``resolution`` of the bytes are pooled, so no
-    more than that many are ever collected. If even the pool has less, the smallest other source
-    joins it, so that no source is left without a weight.
+    One row for each ``source``, null included, with the ``bytes`` that it gives. Small sources are
+    taken whole, however small and many they are, and the others give equal amounts.
     """
-    if not 0 < budget <= 1 or not 1 <= resolution <= MAX_CYCLE:
-        raise ValueError(f"the budget must lie in (0, 1] and the resolution in [1, {MAX_CYCLE}]")
-    sizes = materialize(docs.groupBy(_source()).agg(F.sum(size()).alias("size")))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    named = F.when(F.col("size") >= total / resolution, F.col("source"))
-    streams = dict(sizes.groupBy(named).sum("size").collect())
-    if 0 < streams.get(None, 0) < total / resolution:
-        smallest = min(sorted(streams.keys() - {None}), key=streams.get)
-        streams[None] += streams.pop(smallest)
-    ascending = sorted(streams.items(), key=lambda stream: stream[1])
-    weights, left = {}, float(resolution)
-    for served, (source, available) in enumerate(ascending):
-        quota = min(resolution * available / (budget * total), left / (len(ascending) - served))
-        weights[source] = int(round(quota, 6))
-        left -= quota
-    return weights
+    if not 0 < budget <= 1:
+        raise ValueError("the budget must lie in (0, 1]")
+    sizes, measured = materialize_measured(
+        docs.groupBy(_source()).agg(F.sum(size()).alias("size")), total=F.sum("size")
+    )
+    wanted = round(Fraction(budget) * (measured["total"] or 0))
+    level, used, larger = 0, 0, measured["rows"]
+    # The larger sources share what is missing. Every step halves either that or their number.
+    while used < wanted:
+        level += -((used - wanted) // larger)
+        given = F.least("size", F.lit(level))
+        used, larger = sizes.agg(F.sum(given), F.count_if(F.col("size") > level)).first()
+    return sizes.select("source", F.least("size", F.lit(level)).alias("bytes"))
 
 
 def mix_sources(
@@ -65,31 +67,25 @@ def mix_sources(
     without documents is ignored. Equal deadlines go to the first name. Repeated rows and rows with
     nulls are scheduled like any other, and further columns are ignored.
     """
-    if min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_CYCLE:
-        raise ValueError(f"weights must not be negative, nor add up to more than {MAX_CYCLE}")
     if min(block_bytes, epochs) < 1:
         raise ValueError("there must be at least one byte to a block, and at least one epoch")
-    names = sorted(name for name in weights if name is not None)
-    # Stream 0 is the pool of the sources that aren't named.
-    stream = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), _source()), F.lit(0))
-    rows = materialize(
-        docs.select(*identity(), _source(), size().alias("size"), stream.alias("stream"))
+    stream, shares = _shares(docs, weights, block_bytes)
+    rows = materialize(docs.select(*identity(), _source(), size().alias("size"), stream))
+    first_missing = _ceil(F.sum("size") * epochs, F.lit(block_bytes)).alias("block")
+    streams, measured = materialize_measured(
+        rows.groupBy("stream").agg(first_missing).join(shares.where("weight > 0"), "stream"),
+        length=F.sum("weight"),
     )
-    totals = dict(rows.groupBy("stream").sum("size").collect())
-    sizes = [totals.get(number, 0) for number in range(len(names) + 1)]
-    shares = [weights.get(name, 0) if total else 0 for name, total in zip([None, *names], sizes)]
-    cycle = materialize(_cycle(docs.sparkSession, shares))
-
-    first_missing = [-(-epochs * total // block_bytes) for total in sizes]
-    missing = docs.sparkSession.range(1).select(F.posexplode(F.lit(first_missing)))
-    end = _with_slots(missing.toDF("stream", "block"), cycle, shares).agg(F.min("slot")).first()[0]
+    shares, length = streams.drop("block"), measured["length"] or 0
+    cycle = _cycle(shares, length)
+    end = _with_slots(streams, cycle, length).agg(F.min("slot")).first()[0]
 
     passes = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     passes = passes.withColumn("lot", F.xxhash64(F.lit(seed), "epoch", *IDENTITY))
     order = ["epoch", "lot", *IDENTITY, "source"]
     blocks = with_total_before(passes, "offset", order, weight="size", within=["stream"])
     blocks = blocks.withColumn("block", _floor(F.col("offset"), F.lit(block_bytes)))
-    return _with_slots(blocks, cycle, shares).select(
+    return _with_slots(skew_join(blocks, shares, ["stream"], "left"), cycle, length).select(
         *IDENTITY,
         *("source", "size", "epoch", "offset", "block", "release", "deadline", "slot"),
         F.coalesce(F.col("slot") < (end or 0), F.lit(False)).alias("selected"),
@@ -100,52 +96,123 @@ def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
+def _stream(source: Column) -> Column:
+    """A key that sorts like the source but is never null, so that it can be joined on."""
+    return F.coalesce(F.concat(F.lit("+"), source), F.lit("")).alias("stream")
+
+
+def _shares(docs: DataFrame, weights: Weights, block_bytes: int) -> tuple[Column, DataFrame]:
+    """A document's ``stream``, and a table of each stream's ``weight`` in blocks per cycle."""
+    own = _stream(_source())
+    if isinstance(weights, DataFrame):
+        return own, weights.select(own, _ceil(F.col("bytes"), F.lit(block_bytes)).alias("weight"))
+    if min(weights.values(), default=0) < 0:
+        raise ValueError("weights must not be negative")
+    named = _source().isin([name for name in weights if name is not None])
+    listed = docs.sparkSession.createDataFrame(list(weights.items()), "source string, weight long")
+    return _stream(F.when(named, _source())), listed.select(own, "weight")
+
+
 def _floor(dividend: Column, divisor: Column) -> Column:
-    """Whole-number division, which is null for a stream without weight."""
-    return F.call_function("div", dividend.cast("long"), F.nullif(divisor, F.lit(0)))
+    return F.call_function("div", dividend, divisor)
 
 
-def _release(block: Column, weight: Column, cycle: int) -> Column:
-    return _floor(block * cycle, weight)
+def _ceil(dividend: Column, divisor: Column) -> Column:
+    return _floor(dividend + divisor - 1, divisor)
 
 
-def _deadline(block: Column, weight: Column, cycle: int) -> Column:
-    return _floor((block + 1) * cycle + weight - 1, weight)
+def _with_deadlines(blocks: DataFrame, length: int) -> DataFrame:
+    """Add ``release`` and ``deadline`` to rows that have a ``block`` and a ``weight``."""
+    # In a long cycle, the products outgrow 64 bits.
+    block, weight = F.col("block").cast("decimal(19, 0)"), F.col("weight")
+    return blocks.withColumns(
+        {"release": _floor(block * length, weight), "deadline": _ceil((block + 1) * length, weight)}
+    )
 
 
-def _cycle(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """For each ``turn`` of a cycle, the ``stream`` it goes to and which ``nth`` block that is."""
-    length = sum(shares)
+def _with_slots(blocks: DataFrame, cycle: DataFrame, length: int) -> DataFrame:
+    """Add ``release``, ``deadline`` and ``slot``, given ``stream``, ``weight`` and ``block``."""
+    block, weight = F.col("block"), F.col("weight")
+    placed = skew_join(blocks.withColumn("nth", block % weight), cycle, ["stream", "nth"], "left")
+    slot = _floor(block, weight) * length + F.col("turn")
+    return _with_deadlines(placed, length).withColumn("slot", slot)
 
-    def earliest_deadline_first(state: Column, turn: Column) -> Column:
-        def due(block: Column, weight: Column) -> Column:
-            return F.when(_release(block, weight, length) <= turn, _deadline(block, weight, length))
 
-        deadlines = F.zip_with(state["served"], F.lit(shares), due)
-        stream = (F.array_position(deadlines, F.array_min(deadlines)) - 1).cast("int")
-        one_more = F.array_insert(F.array_repeat(F.lit(0), len(shares) - 1), stream + 1, 1)
-        given = F.struct(stream.alias("stream"), F.get(state["served"], stream).alias("nth"))
-        return F.struct(
-            F.zip_with(state["served"], one_more, lambda a, b: a + b).alias("served"),
-            F.array_append(state["turns"], given).alias("turns"),
-        )
+def _cycle(shares: DataFrame, length: int) -> DataFrame:
+    """For each ``turn`` of a cycle, the ``stream`` it goes to and which ``nth`` block that is.
 
-    start = F.struct(F.array_repeat(F.lit(0), len(shares)), F.array()).cast(
-        "struct<served: array<int>, turns: array<struct<stream: int, nth: int>>>"
+    Blocks are ranked by deadline and name. Every turn starts in the ``group`` of all blocks, and
+    each pass finds the part of its group that it goes to, until that part is a single block.
+    """
+    last = F.col("weight") - 1
+    starts = shares.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(SPAN))))
+    numbers = F.sequence("start", F.least(F.col("start") + SPAN - 1, last))
+    blocks = spread(starts, "stream", "start").withColumn("block", F.explode(numbers))
+    blocks = _with_deadlines(blocks, length).select("stream", "block", "release", "deadline")
+    blocks = materialize(with_total_before(blocks, "rank", ["deadline", "stream"]))
+
+    turns = shares.sparkSession.range(length).selectExpr("id AS turn", "0L AS group")
+    width = 1
+    while width < length:
+        width *= _PARTS
+    while width > 1:
+        narrowed = materialize(_narrow(turns, blocks, width))
+        release(turns)
+        turns, width = narrowed, width // _PARTS
+    given = turns.join(blocks, F.col("group") == F.col("rank"))
+    cycle = materialize(given.select("turn", "stream", F.col("block").alias("nth")))
+    release(turns, blocks)
+    return cycle
+
+
+def _narrow(turns: DataFrame, blocks: DataFrame, width: int) -> DataFrame:
+    """Move each ``turn`` from its ``group`` of ``width`` ranks to the part that holds its block.
+
+    A turn passes over the first k parts only if none of their blocks is waiting. That is when their
+    balance, the releases so far less the group's turns so far, falls lower than it has ever been.
+    """
+    rank, part, cuts = F.col("rank"), F.col("part"), range(1, _PARTS)
+    releases = blocks.select(
+        F.col("release").alias("turn"),
+        _floor(rank, F.lit(width)).alias("group"),
+        _floor(rank % width, F.lit(width // _PARTS)).alias("part"),
     )
-    turns = F.slice(F.sequence(F.lit(0), F.lit(length)), 1, length)
-    order = F.aggregate(turns, start, earliest_deadline_first)["turns"]
-    listed = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("turn", "given"))
-    return listed.select("turn", "given.*")
-
-
-def _with_slots(blocks: DataFrame, cycle: DataFrame, shares: list[int]) -> DataFrame:
-    """Add ``release``, ``deadline`` and ``slot`` to rows that have a ``stream`` and a ``block``."""
-    block, weight, length = F.col("block"), F.get(F.lit(shares), F.col("stream")), sum(shares)
-    return (
-        blocks.withColumn("nth", F.try_mod(block, weight))
-        .join(F.broadcast(cycle), ["stream", "nth"], "left")
-        .withColumn("release", _release(block, weight, length))
-        .withColumn("deadline", _deadline(block, weight, length))
-        .withColumn("slot", _floor(block, weight) * length + F.col("turn"))
+    events, is_turn = releases.unionByName(turns, allowMissingColumns=True), part.isNull()
+    if width > SPAN:
+        # Every source releases a block at turn 0, so equal events are counted and not listed.
+        events = events.groupBy(*events.columns).count()
+        events = events.withColumn("span", _floor(F.col("turn"), F.lit(SPAN)))
+    else:
+        events = events.withColumns({"count": F.lit(1), "span": F.lit(0)})
+
+    in_span = Window.partitionBy("group", "span").orderBy("turn", part.asc_nulls_last())
+    so_far, before = (in_span.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    steps = {k: F.when(is_turn, -1).when(part < k, F.col("count")).otherwise(0) for k in cuts}
+    events = events.withColumns({f"balance{k}": F.sum(steps[k]).over(so_far) for k in cuts})
+    events = events.withColumns({f"low{k}": F.min(f"balance{k}").over(before) for k in cuts})
+    if width > SPAN:
+        events = events.join(_waiting(events, steps), ["group", "span"])
+    else:
+        events = events.withColumns({f"waiting{k}": F.lit(0) for k in cuts})
+
+    passed = (F.col(f"balance{k}") < F.least(f"low{k}", -F.col(f"waiting{k}")) for k in cuts)
+    group = F.col("group") * _PARTS + sum(over.cast("int") for over in passed)
+    return events.where(is_turn).select("turn", group.alias("group"))
+
+
+def _waiting(events: DataFrame, steps: Mapping[int, Column]) -> DataFrame:
+    """How many blocks of a ``group``'s first k parts are waiting when each ``span`` begins."""
+    spans = events.groupBy("group", "span").agg(
+        *(F.sum(step).alias(f"change{k}") for k, step in steps.items()),
+        *(F.min(f"balance{k}").alias(f"dip{k}") for k in steps),
     )
+    before = Window.partitionBy("group").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumns(
+        {f"start{k}": F.coalesce(F.sum(f"change{k}").over(before), F.lit(0)) for k in steps}
+    )
+
+    def waiting(k: int) -> Column:
+        lowest = F.min(F.col(f"start{k}") + F.col(f"dip{k}")).over(before)
+        return (F.col(f"start{k}") - F.least(lowest, F.lit(0))).alias(f"waiting{k}")
+
+    return spans.select("group", "span", *map(waiting, steps))

@@ -64,20 +64,56 @@ def test_odd_rows_long_texts_and_sources_without_weight_or_rows(spark):
         offset += row.size
 
 
-def test_even_weights_cut_the_largest_source_and_pool_the_smallest(spark):
+def test_even_weights_cut_the_largest_source_and_keep_the_smallest(spark):
     docs = corpus(spark, web=60, books=24, code=10, x=3, y=3)
-    weights = even_weights(docs, budget=0.8, resolution=20)
-    assert weights == {None: 1, "code": 2, "books": 6, "web": 10}
+    weights = even_weights(docs, budget=0.8)
+    assert dict(weights.collect()) == {"x": 30, "y": 30, "code": 100, "books": 240, "web": 400}
+    assert mix_sources(docs, weights, 10).where("selected AND source IN ('x', 'y')").count() == 6
+
+
+def test_sources_that_the_caller_does_not_name_share_the_weight_of_none(spark):
+    docs = corpus(spark, web=60, books=24, code=10, x=3, y=3)
+    weights = {None: 1, "code": 2, "books": 6, "web": 10}
     pooled = mix_sources(docs, weights, 10).where("selected AND source IN ('x', 'y')")
     assert pooled.count() == 4
 
 
-def test_a_pool_too_small_for_a_weight_is_mixed_with_the_smallest_source(spark):
+def test_a_rare_source_has_a_weight_of_its_own(spark):
     docs = corpus(spark, web=60, books=24, code=14, rare=2)
-    weights = even_weights(docs, budget=0.8, resolution=20)
+    weights = even_weights(docs, budget=0.8)
     mixed = mix_sources(docs, weights, 10).where("selected").collect()
     assert Counter(row.source for row in mixed) == {"web": 41, "books": 24, "code": 14, "rare": 2}
-    assert weights == {None: 4, "books": 6, "web": 10}
+    assert dict(weights.collect()) == {"rare": 20, "code": 140, "books": 240, "web": 400}
+
+
+def test_a_hot_source_is_cut_and_three_thousand_small_ones_stay_whole(spark):
+    small = {f"small{n}": 2 for n in range(3000)}
+    counts, weights = small | {"hot": 3000}, small | {"hot": 1200}
+    docs = corpus(spark, **counts)
+    mixed = mix_sources(docs, even_weights(docs), 10).where("selected").sort("slot").collect()
+    taken = Counter(row.source for row in mixed)
+    # The hot source also fills the first slot of the next cycle, before a small one is missed.
+    assert (taken.pop("hot"), taken.total()) == (1201, 6000) and taken == small
+    for slot, row in enumerate(mixed):
+        period = Fraction(7200, weights[row.source])
+        assert (row.release, row.deadline) == (row.block * period, (row.block + 1) * period)
+        assert row.release <= row.slot == slot < row.deadline
+    assert [(row.source, row.block) for row in mixed] == slot_by_slot(weights, counts)
+
+
+def test_a_cycle_of_many_spans_keeps_the_order(spark, monkeypatch):
+    monkeypatch.setattr("firmlake.llm.mixing.SPAN", 7)
+    weights = {f"source{n}": 1 + 300 // (1 + n * 7 % 60) for n in range(60)}
+    counts = {source: 2 * weight for source, weight in weights.items()}
+    mixed = mix_sources(corpus(spark, **counts), weights, 10).where("selected").sort("slot")
+    assert [(row.source, row.block) for row in mixed.collect()] == slot_by_slot(weights, counts)
+
+
+def test_null_and_empty_sources_smaller_than_a_block_are_kept_apart(spark):
+    rows = [(n, "x" * 8191, "web") for n in range(20)] + [(20, "a", None), (21, "b", "")]
+    docs = documents(spark, rows)
+    tiny = mix_sources(docs, even_weights(docs)).where("doc_id >= 20").sort("slot").collect()
+    assert [(r.source, r.offset, r.selected) for r in tiny] == [(None, 0, True), ("", 0, True)]
 
 
 @pytest.mark.parametrize("setting", [{"epochs": 0}, {"block_bytes": 0}])
@@ -86,8 +122,8 @@ def test_a_mix_needs_an_epoch_and_a_block_size(spark, setting):
         mix_sources(corpus(spark, web=1), {"web": 1}, **setting)
 
 
-@pytest.mark.parametrize("setting", [{"budget": 0}, {"budget": 1.5}, {"resolution": 0}])
-def test_even_weights_need_a_share_and_a_resolution(spark, setting):
+@pytest.mark.parametrize("setting", [{"budget": 0}, {"budget": 1.5}])
+def test_even_weights_need_a_share(spark, setting):
     with pytest.raises(ValueError):
         even_weights(corpus(spark, web=1), **setting)
 
