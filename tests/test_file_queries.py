@@ -9,6 +9,7 @@ import pytest
 
 from firmlake.queries import archives, feeds, feeds_sql, gold_sql, landing
 from firmlake.queries import common_sql as sql
+from firmlake.storage.relational import Database
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows, run_sql, stored, tuples
 from tests.odd_data import write_tables
@@ -124,6 +125,26 @@ def test_strict_runs_load_whole_months_or_nothing(spark, any_dir, punctual_run):
     assert_same_rows(archives.registry_strict_run(spark, any_dir), expected)
 
 
+@pytest.mark.parametrize("host", ["", "db.invalid"])
+@pytest.mark.parametrize("job", [archives.registry_late_archive_run, archives.registry_strict_run])
+def test_late_and_strict_runs_use_only_a_configured_database(
+    spark, odd_dir, monkeypatch, job, host
+):
+    # The host and the credentials are made up for the test, and nothing connects to them.
+    for name, value in {"HOST": host, "DB": "lake", "USER": "nobody", "PASSWORD": "none"}.items():
+        monkeypatch.setenv(f"POSTGRES_{name}", value)
+
+    def stop(lake, offered, settings):
+        raise InterruptedError(settings.database)
+
+    monkeypatch.setattr(archives, "run_registry", stop)
+    monkeypatch.setattr(Database, "embedded", lambda spark: pytest.fail("an embedded database"))
+    with pytest.raises(InterruptedError) as stopped:
+        job(spark, odd_dir)
+    (database,) = stopped.value.args
+    assert database == Database.from_environment() and bool(database) == bool(host)
+
+
 def test_delivery_outcomes(spark, any_dir):
     expected = []
     for delivery, tried in deliveries(stored(any_dir, "arquivos_zip")).items():
