@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmlake.storage.table import Table, Version
+from firmlake.storage.table import Table
 
 _LAYER = "_layer"
 _DELETED = "_deleted"
@@ -15,8 +15,8 @@ class KeyedTable:
     """A table in which newer rows take the place of all older rows with the same key.
 
     An upsert only appends its rows as a layer, so its cost follows the change and not the table.
-    Readers take each key from its newest layer. Once there are more than ``max_layers``, the newer
-    ones are folded into one; a layer stays as long as it is larger than all later ones together.
+    Readers take each key from its newest layer. Once there are more than ``max_layers``, one Spark
+    job writes the current rows as a new version in place of them all.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_layers: int = 16):
@@ -35,22 +35,13 @@ class KeyedTable:
             marked = rows.withColumn(_DELETED, F.lit(False))
         version = self.layers.append_once(marked.withColumn(_LAYER, F.lit(label)), label)
         if len(version.folders) > self.max_layers:
-            self._fold(version)
+            self.layers.replace(self._current())
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest(self.layers.read()).where(~F.col(_DELETED)).drop(_LAYER, _DELETED)
-
-    def _fold(self, version: Version) -> None:
-        sizes = list(map(self.layers.folder.size, version.folders))
-        staying = 0
-        while staying < self.max_layers // 2 and sizes[staying] > sum(sizes[staying + 1 :]):
-            staying += 1
-        folded = self._newest(self.layers.read_version(version, version.folders[staying:]))
-        # A removal has to be remembered for as long as an older layer may hold its key.
-        batch = self.layers.stage(folded if staying else folded.where(~F.col(_DELETED)))
-        self.layers.commit(batch, dropping=version.folders[staying:])
-
-    def _newest(self, layers: DataFrame) -> DataFrame:
+        return self._current().drop(_LAYER, _DELETED)
+
+    def _current(self) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_LAYER)))
-        return layers.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        newest = self.layers.read().withColumn("_age", age).where(F.col("_age") == 1)
+        return newest.where(~F.col(_DELETED)).drop("_age")

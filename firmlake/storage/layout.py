@@ -18,7 +18,7 @@ from firmlake.functions.filenames import file_name
 from firmlake.operators.ranking import with_total_before
 from firmlake.session import session_settings
 from firmlake.storage.scratch import scratch_path
-from firmlake.storage.table import Table, partition_of
+from firmlake.storage.table import Batch, Table, Version, partition_of
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
 
     Spark's scan packs the files into tasks of the target size and each task writes one file. So
     nothing is shuffled, and no key, however frequent, affects a file's size. A file that fits the
-    target together with no other stays where it is. The new files replace the old in one commit.
+    target together with no other stays a file of its own. One commit replaces whole folders, so
+    such a file is copied if it shares its folder with merged ones.
 
     Where it is too fine a partitioning that fragments a table, pass it without ``partition_by``:
     all its partitions are then merged.
@@ -60,24 +61,37 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     dissolving = not table.partition_by and any(version.partitions)
     groups = [list(sizes)] if dissolving else _files_to_merge(sizes, target_bytes)
     if groups:
-        packing = {
-            "spark.sql.files.maxPartitionBytes": target_bytes,
-            "spark.sql.files.openCostInBytes": 0,
-            "spark.sql.files.minPartitionNum": 1,
-        }
-        with _COMPACTING, session_settings(table.spark, packing):
-            # One scan per partition, so that no task has to divide its rows among several files.
-            scans = [table.read_version(version, files) for files in groups]
-            batch = table.stage(reduce(DataFrame.union, scans))
         merged = {file for files in groups for file in files}
         affected = [name for name, files in listed.items() if merged & files.keys()]
-        staying = [file for name in affected for file in listed[name].keys() - merged]
-        table.commit(replace(batch, folders=batch.folders + staying), affected, same_rows=True)
-        after += sum(len(table.folder.file_sizes(name)) for name in batch.folders) - len(merged)
+        batch = _rewrite(table, version, groups, target_bytes, open_cost=0)
+        if others := [file for name in affected for file in listed[name] if file not in merged]:
+            # Opening a file costs all that a task may read, so each has a task to itself.
+            largest = max(map(sizes.get, others))
+            copy = _rewrite(table, version, [others], largest, open_cost=largest)
+            folders, rows = batch.folders + copy.folders, batch.rows + copy.rows
+            batch = replace(batch, folders=folders, rows=rows)
+        table.commit(batch, affected, same_rows=True)
+        written = sum(len(table.folder.file_sizes(name)) for name in batch.folders)
+        after += written - len(merged) - len(others)
     log.info("%s: compacted from %d to %d files", table.path, before, after)
     return Compaction(before, after)
 
 
+def _rewrite(
+    table: Table, version: Version, groups: list[list[str]], task_bytes: int, open_cost: int
+) -> Batch:
+    """Stage each group of a version's files anew, as one file for each task of its scan."""
+    packing = {
+        "spark.sql.files.maxPartitionBytes": task_bytes,
+        "spark.sql.files.openCostInBytes": open_cost,
+        "spark.sql.files.minPartitionNum": 1,
+    }
+    with _COMPACTING, session_settings(table.spark, packing):
+        # One scan per group, so that no task has to divide its rows among several partitions.
+        scans = [table.read_version(version, files) for files in groups]
+        return table.stage(reduce(DataFrame.union, scans))
+
+
 def _files_to_merge(sizes: Mapping[str, int], target_bytes: int) -> list[list[str]]:
     """For each partition, the files that fit the target together with another of its files."""
     partitions = defaultdict(list)

@@ -76,7 +76,6 @@ class Version:
     # The month or micro-batch that the content stands for; it stays until a change sets another.
     label: str = ""
     columns: dict[str, str] = field(default_factory=dict)
-    # Where compaction has replaced only some files of a folder, the others are named one by one.
     folders: list[str] = field(default_factory=list)
     # For each partition value, the version that last changed its rows.
     changed_in: dict[str, int] = field(default_factory=dict)
@@ -306,6 +305,7 @@ class Table:
         """
         kept = list(islice(self.versions(), max(keep_versions, 1)))
         used = {name for version in (*kept, self.current()) for name in version.folders}
+        # Markers that an earlier release stored may name single files, whose folders must stay.
         used |= {name.rpartition("/")[0] for name in used if name.endswith(".parquet")}
         newest = kept[0].number if kept else 0
         unused = []

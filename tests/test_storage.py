@@ -167,7 +167,8 @@ def test_compaction_goes_by_the_size_of_each_file(spark, lake):
     table.replace(data)
     *others, largest = sorted(files_of(table), key=lambda path: path.stat().st_size)
     assert compact(table, int(3.5 * others[0].stat().st_size)) == Compaction(10, 4)
-    assert largest in files_of(table) and not table.unused_folders(keep_versions=1)
+    assert pq.ParquetFile(largest).read() in [pq.ParquetFile(f).read() for f in files_of(table)]
+    assert table.unused_folders(keep_versions=1) == [f"{table.path}/{largest.parent.name}"]
     assert_same_rows(table.read(), data)
     assert compact(table) == Compaction(4, 1)
     assert_same_rows(table.read(), data)
@@ -182,13 +183,26 @@ def test_files_that_compaction_leaves_keep_their_partition(spark, lake):
     assert_same_rows(table.read(), data)
 
 
-def test_small_upserts_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+def test_compaction_commits_whole_folders_and_leaves_those_of_large_files(spark, lake):
+    table, large = lake.table("t"), spark.range(0, 18_000, 1, 2)
+    (untouched,) = table.replace(large).folders
+    before = table.append(large.union(spark.range(0, 20, 1, 2)))
+    assert compact(table, 5000) == Compaction(6, 5)
+    assert set(table.latest().folders) == {path.parent.name for path in files_of(table)}
+    assert untouched in table.latest().folders
+    assert_same_rows(table.read(), table.read_version(before))
+
+
+def test_too_many_layers_become_one_version_of_the_current_rows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], max_layers=2)
     table.upsert(spark.range(9000), "0")
-    large = table.layers.latest().folders[0]
+    first = table.layers.latest()
     for n in range(1, 5):
         table.upsert(spark.range(n, n + 1).withColumn("gone", F.lit(True)), str(n), deleted="gone")
-    assert large in table.layers.latest().folders and table.read().count() == 8996
+    assert (len(table.layers.latest().folders), table.layers.latest().label) == (1, "4")
+    assert table.layers.read().count() == table.read().count() == 8996
+    assert_same_rows(table.read(), spark.range(9000).where("id NOT BETWEEN 1 AND 4"))
+    assert table.layers.read_version(first).count() == 9000
 
 
 def test_only_scratch_results_can_be_released(spark, tmp_path, rows):
