@@ -1,6 +1,6 @@
 """Predicting a code from a row's tokens with naive Bayes, and measuring how well that works.
 
-The model is a table with a row for every token and class that were seen together, and rows are
+The model is a table that lists for every token the classes that it was seen with, and rows are
 scored by joining it. So any number of classes and tokens is learned, and none is ever collected.
 """
 
@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.operators.skew import skew_join
+from firmlake.operators.skew import skew_join, spread_by_size
 from firmlake.schemas import KEY
 from firmlake.storage.scratch import materialize, materialize_measured
 
@@ -43,8 +43,7 @@ def classify(
     if seen["total"]:
         priors = classes.select("label", (F.col("count") / seen["total"]).alias("prior"))
         commonest, top_prior = priors.orderBy(F.desc("prior"), "label").first()
-        cases = examples.select("case", "tokens").distinct()
-        verdicts = _likeliest(cases, _evidence(training, priors), top_prior)
+        verdicts = _likeliest(_lifts_of_cases(examples, _evidence(training, priors)), top_prior)
         examples = skew_join(examples, verdicts, ["case"], "left")
         predicted = F.coalesce("predicted", F.lit(commonest))
         confidence = F.coalesce("confidence", F.lit(top_prior))
@@ -63,15 +62,30 @@ def classify(
 
 
 def _evidence(training: DataFrame, priors: DataFrame) -> DataFrame:
-    """The ``weight`` by which a ``token`` lifts a ``label`` above those it was never seen with."""
+    """Per ``token``, its ``lifts``: the ``weight`` of each ``label`` above those it never had."""
     together = training.select(F.explode("tokens").alias("token"), "label")
     lift = F.log1p((F.col("count") - _DISCOUNT) / (_PRIOR_ROWS * F.col("prior")))
     counted = skew_join(together.groupBy("token", "label").count(), priors, ["label"])
     # Decimals add up to the same sum in any order.
-    return counted.select("token", "label", "prior", lift.cast("decimal(8, 6)").alias("weight"))
+    weighed = F.struct("label", "prior", lift.cast("decimal(8, 6)").alias("weight"))
+    return materialize(counted.groupBy("token").agg(F.collect_list(weighed).alias("lifts")))
 
 
-def _likeliest(cases: DataFrame, evidence: DataFrame, top_prior: float) -> DataFrame:
+def _lifts_of_cases(examples: DataFrame, evidence: DataFrame) -> DataFrame:
+    """A row for each lift of each token of a ``case``.
+
+    These are many times the cases, so they are counted first, and unfolded only once the cases have
+    been dealt out to enough tasks.
+    """
+    token = F.explode("tokens").alias("token")
+    uses = examples.select(token).groupBy("token").count().join(evidence, "token")
+    total = uses.agg(F.sum(F.col("count") * F.size("lifts"))).first()[0] or 0
+    cases = examples.select("case", "tokens").distinct()
+    known = skew_join(cases.select("case", token), evidence, ["token"]).drop("token")
+    return spread_by_size(known, total, "case").select("case", F.inline("lifts"))
+
+
+def _likeliest(lifts: DataFrame, top_prior: float) -> DataFrame:
     """``predicted`` and ``confidence`` for each case that has a known token.
 
     A class that shares no token with a case keeps its prior, so only the commonest of those can
@@ -79,8 +93,7 @@ def _likeliest(cases: DataFrame, evidence: DataFrame, top_prior: float) -> DataF
     """
     score, top = F.col("score"), F.col("top")
     scored = (
-        skew_join(cases.select("case", F.explode("tokens").alias("token")), evidence, ["token"])
-        .groupBy("case", "label", "prior")
+        lifts.groupBy("case", "label", "prior")
         .agg((F.log("prior") + F.sum("weight")).alias("score"))
         .withColumn("top", F.max(score).over(Window.partitionBy("case")))
         .withColumn("top", F.greatest(top, F.log(F.lit(top_prior))))

@@ -5,6 +5,9 @@ name's trigrams ordered rarest first, a name can lack only a few of a similar na
 the first one they have in common is among the first few of both. Names are put in a bucket for each
 of those. A crowded bucket is divided in the same way by the second trigram in common, and so on.
 Only names that end up in one bucket are compared, and every similar pair does.
+
+There are only so many trigrams, so more names mean fuller buckets and more dividing. That is why a
+bucket is shuffled once, to a task that divides it in memory, unless it is too large for one.
 """
 
 from functools import reduce
@@ -12,19 +15,28 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.skew import in_shared_groups, skew_join, tiled_join, tiled_pairs
+from firmlake.operators.bucket_tasks import BITMAP_WORDS, EPSILON, Sieve
+from firmlake.operators.skew import (
+    TILE_SIDE,
+    in_shared_groups,
+    skew_join,
+    spread_by_size,
+    tiled_join,
+    tiled_pairs,
+)
 from firmlake.schemas import KEY
 from firmlake.storage.scratch import materialize, materialize_measured
 
-# Filing a name in one more bucket costs about as much as ruling out this many pairs.
-PAIRS_PER_ENTRY = 200
+# In a task, filing a name in one more bucket costs about as much as ruling out this many pairs.
+PAIRS_PER_ENTRY = 30
+
+# A bucket with more names is divided by Spark before a task gets it.
+NAMES_PER_TASK = 250_000
 
 _NAME = "razao_social"
 _MAX_DEPTH = 6
-_BITMAP_WORDS = ("bits_0", "bits_1")
-
-# Keeps floating-point error from raising a bound that is exactly a whole number.
-_EPSILON = 1e-9
+# Small buckets are sifted together, in lots of about this many entries.
+_ENTRIES_PER_LOT = 25_000
 
 
 def trigrams(text: Column) -> Column:
@@ -51,14 +63,15 @@ def similar_names(companies: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _similar_texts(names: DataFrame, threshold: float) -> DataFrame:
     """The similar pairs ``name_a``, ``name_b`` among distinct names that each have an ``id``."""
-    names = materialize(names)
+    names, measured = materialize_measured(names, characters=F.sum(F.length(_NAME)))
+    outlines = _outlines(spread_by_size(names, measured["characters"] or 0, "id"), threshold)
     a, b = F.col("a"), F.col("b")
     together = a["size"] + b["size"]
-    needed = together * (threshold / (1 + threshold)) - _EPSILON
+    needed = together * (threshold / (1 + threshold)) - EPSILON
     # A bit set in only one bitmap stands for at least one trigram found in only one name.
-    differing = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in _BITMAP_WORDS)
+    differing = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in BITMAP_WORDS)
     candidates = (
-        tiled_pairs(_buckets(names, threshold), ["bucket"], "member")
+        tiled_pairs(_buckets(outlines, threshold), ["bucket"], "member")
         .where((differing <= together - 2 * needed) & (F.least(a["usable"], b["usable"]) >= needed))
         .select(a["id"].alias("id_a"), b["id"].alias("id_b"))
         .distinct()
@@ -72,34 +85,41 @@ def _similar_texts(names: DataFrame, threshold: float) -> DataFrame:
     return scored.where(F.col("similarity") >= threshold)
 
 
-def _buckets(names: DataFrame, threshold: float) -> DataFrame:
+def _buckets(outlines: DataFrame, threshold: float) -> DataFrame:
     """Each name as a ``member`` of the buckets in which it has to be compared."""
-    entries = _outlines(names, threshold)
-    settled = []
+    entries, filed = outlines, 0
+    fitting, settled = [], []
     for depth in range(1, _MAX_DEPTH + 1):
-        entries = _file_under_next_trigram(entries)
-        size = F.count("*")
+        filed += entries.agg(F.sum(F.col("spare") + 1)).first()[0] or 0
+        entries = _file_under_next_trigram(entries).withColumn("depth", F.lit(depth))
+        sizes = entries.groupBy("bucket").agg(F.count("*").alias("group_size"))
+        oversized, found = materialize_measured(sizes.where(F.col("group_size") > NAMES_PER_TASK))
+        if not found["rows"]:
+            fitting.append(entries)
+            break
+        fitting.append(skew_join(entries, oversized, ["bucket"], "anti"))
+        entries = materialize(skew_join(entries, oversized, ["bucket"]))
         # A bucket that dividing has left as full as it was holds names that really are alike.
-        crowded = (size * size > PAIRS_PER_ENTRY * F.sum(F.col("spare") + 1)) & (
-            size < 0.95 * F.max("parent_size")
-        )
-        buckets = entries.groupBy("bucket").agg(
-            size.alias("group_size"), (crowded & F.lit(depth < _MAX_DEPTH)).alias("crowded")
-        )
-        entries, measured = materialize_measured(
-            skew_join(entries, buckets.where("group_size > 1"), ["bucket"]),
-            crowded=F.count_if("crowded"),
-        )
+        divided = (F.col("group_size") < 0.95 * F.col("parent_size")) & F.lit(depth < _MAX_DEPTH)
         # Two very short names may have no further trigram in common, so they meet here as well.
-        settled.append(entries.where(~F.col("crowded") | (F.col("overlap") <= depth)))
-        if not measured["crowded"]:
-            break
-        entries = entries.where("crowded").withColumn("parent_size", F.col("group_size"))
-        entries = entries.drop("group_size", "crowded")
+        staying = entries.where(~divided | (F.col("overlap") <= depth))
+        settled.append(staying.withColumn("usable", F.col("overlap") + F.col("spare")))
+        entries = entries.where(divided).drop("parent_size")
+        entries = entries.withColumnRenamed("group_size", "parent_size")
+
+    settled.append(_sifted(reduce(DataFrame.unionByName, fitting), filed, threshold))
+    member = F.struct("id", "size", "usable", *BITMAP_WORDS).alias("member")
+    return reduce(DataFrame.union, (part["bucket", "group_size", member] for part in settled))
+
 
-    usable = (F.col("overlap") + F.col("spare")).alias("usable")
-    member = F.struct("id", "size", usable, *_BITMAP_WORDS).alias("member")
-    return reduce(DataFrame.unionByName, settled).select("bucket", "group_size", member)
+def _sifted(entries: DataFrame, count: int, threshold: float) -> DataFrame:
+    """Of at most ``count`` entries, those that may have a similar name in their final bucket."""
+    sieve = Sieve(threshold, PAIRS_PER_ENTRY, _MAX_DEPTH, max_pairs=TILE_SIDE**2)
+    added = F.lit(None).cast("int").alias("usable"), F.lit(None).cast("bigint").alias("group_size")
+    schema = entries.select("id", "size", *BITMAP_WORDS, "bucket", *added).schema.toNullable()
+    lot = F.pmod("bucket", F.lit(count // _ENTRIES_PER_LOT + 1))
+    lots = spread_by_size(entries.drop("parent_size").withColumn("lot", lot), count, "lot")
+    return materialize(lots.groupBy("lot").applyInArrow(lambda table: sieve.sift(table), schema))
 
 
 def _outlines(names: DataFrame, threshold: float) -> DataFrame:
@@ -111,21 +131,24 @@ def _outlines(names: DataFrame, threshold: float) -> DataFrame:
     frequencies = materialize(occurrences.groupBy("trigram").count())
     # A token sorts by frequency. Trigrams with equal tokens only make for extra candidates.
     token = F.least("count", F.lit(2**30)) * 2**32 + F.pmod(F.xxhash64("trigram"), F.lit(2**32))
-    bit = F.col("token") % (64 * len(_BITMAP_WORDS))
+    bit = F.col("token") % (64 * len(BITMAP_WORDS))
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
     words = [
         F.bit_or(F.when(F.floor(bit / 64) == n, mask).otherwise(0)).alias(word)
-        for n, word in enumerate(_BITMAP_WORDS)
+        for n, word in enumerate(BITMAP_WORDS)
     ]
     size, overlap = F.col("size"), F.col("overlap")
+    # Once they are in order, tokens need no frequency.
+    leading = F.slice("rarest", 1, F.col("spare") + _MAX_DEPTH)
+    shortened = F.transform(leading, lambda token: (token % 2**31).cast("int"))
     outlines = materialize(
         skew_join(occurrences, frequencies.withColumn("token", token), ["trigram"])
         .groupBy("id")
         .agg(F.sort_array(F.collect_list("token")).alias("rarest"), *words)
         .withColumn("size", F.size("rarest"))
-        .withColumn("overlap", F.ceil(size * threshold - _EPSILON).cast("int"))
+        .withColumn("overlap", F.ceil(size * threshold - EPSILON).cast("int"))
         .withColumn("spare", size - overlap)
-        .withColumn("rarest", F.slice("rarest", 1, F.col("spare") + _MAX_DEPTH))
+        .withColumn("rarest", shortened)
     )
     # A pair meets in the size class of its smaller name, which keeps long names away from short.
     classes = F.sequence(*(F.floor(F.log(4.0, bound)) for bound in (overlap, size)))

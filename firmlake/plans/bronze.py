@@ -13,10 +13,11 @@ from firmlake.operators.deliveries import stamp_provenance
 from firmlake.operators.skew import skew_join
 from firmlake.plans.lake import Lake
 from firmlake.plans.quarantine import RECOVERED_MONTHS, with_recovered_keys
+from firmlake.plans.raw import month_folder
 from firmlake.schemas import ENTITIES, LOADED_AT, MONTH, Entity
 from firmlake.session import concurrently
 from firmlake.sources.delimited import MISFIT, REGISTRY_DIALECT, Dialect, parse_line
-from firmlake.sources.landing import read_records
+from firmlake.sources.landing import read_extracted_records, read_records
 from firmlake.storage.scratch import materialize, materialize_measured
 from firmlake.storage.table import Table
 
@@ -60,9 +61,8 @@ def run_bronze(
         months = sorted(due.difference(hold_back))
         if not months:
             continue
-        folders = [f"{lake.landing}/{month}" for month in months if month in found["months"]]
-        records = read_records(lake.spark, folders, entity, dialect)
-        own = records.where(entity_of(F.col("file_name")) == entity.name)
+        landed = [month for month in months if month in found["months"]]
+        own = _landed_records(lake, provenance, landed, entity, dialect)
         rows = skew_join(own, provenance, ["arquivo_id"])
         rows = rows.withColumn(LOADED_AT, F.lit(load_time_text(run_time)))
         if recovered_before := sorted(set(months).intersection(noted.get(RECOVERED_MONTHS, []))):
@@ -72,6 +72,19 @@ def run_bronze(
     concurrently(lake.spark, *loads)
 
 
+def _landed_records(
+    lake: Lake, passed: DataFrame, months: Sequence[str], entity: Entity, dialect: Dialect
+) -> DataFrame:
+    """An entity's records of these months, from at least the archives that have ``passed``."""
+    if dialect.standard_quoting:
+        # Only Spark's CSV reader finds the end of a record that spans lines, and it lists folders.
+        folders = [f"{lake.landing}/{month}" for month in months]
+        records = read_records(lake.spark, folders, entity, dialect)
+        return records.where(entity_of(F.col("file_name")) == entity.name)
+    due = lake.archives.read().where(F.col(MONTH).isin(months)).join(passed, "arquivo_id", "semi")
+    return read_extracted_records(due, month_folder(lake), entity, dialect)
+
+
 def load_landing_folder(
     lake: Lake,
     landing: str,

@@ -45,10 +45,10 @@ def unpack_archives(lake: Lake, archives: DataFrame, months: Sequence[str]) -> N
     due, identity = archives.where(in_months), [MONTH, "arquivo_id"]
     if lake.archives.latest().folders_of(months):
         stored = lake.archives.read().where(in_months)
-        inspected = inspect_archives(due.join(stored, identity, "anti"), _month_folder(lake))
+        inspected = inspect_archives(due.join(stored, identity, "anti"), month_folder(lake))
         inspected = inspected.unionByName(stored.join(due, identity, "semi"))
     else:
-        inspected = inspect_archives(due, _month_folder(lake))
+        inspected = inspect_archives(due, month_folder(lake))
     lake.archives.replace_partitions(inspected, months)
 
 
@@ -60,7 +60,7 @@ def record_deliveries(
     inspected = lake.archives.read().where(F.col(MONTH).isin(months))
     written = writing_files(
         build_manifests(inspected, run_time, source_url),
-        folder=delivery_folder(_month_folder(lake)),
+        folder=delivery_folder(month_folder(lake)),
         path=F.lit(MANIFEST_NAME),
         content=F.encode("piece", "UTF-8"),
     )
@@ -73,5 +73,6 @@ def record_deliveries(
         log.warning("%d deliveries are stopped; %s has the causes", stopped, lake.deliveries.path)
 
 
-def _month_folder(lake: Lake) -> Column:
+def month_folder(lake: Lake) -> Column:
+    """The landing folder of a row's month."""
     return F.concat(F.lit(f"{lake.landing}/"), MONTH)
