@@ -16,6 +16,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BITMAP_WORDS = ("bits_0", "bits_1")
+# What an entry says about its name, and passes on unchanged.
+NAME_COLUMNS = ("id", "size", *BITMAP_WORDS, "wide")
 
 # Keeps floating-point error from raising a bound that is exactly a whole number.
 EPSILON = 1e-9
@@ -45,7 +47,7 @@ class Sieve:
         columns = ("bucket", "depth", "size", "overlap", "spare", *BITMAP_WORDS)
         entries = {name: lot[name].to_numpy() for name in columns}
         entries |= {"row": np.arange(len(lot)), "next": bounds[:-1], "end": bounds[1:]}
-        names = lot.select(["id", "size", *BITMAP_WORDS])
+        names = lot.select(NAME_COLUMNS)
         return pa.concat_tables(
             names.take(left["row"])
             .append_column("usable", pa.array(_usable(left), pa.int32()))

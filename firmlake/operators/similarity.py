@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.bucket_tasks import BITMAP_WORDS, EPSILON, Sieve
+from firmlake.operators.bucket_tasks import BITMAP_WORDS, EPSILON, NAME_COLUMNS, Sieve
 from firmlake.operators.skew import (
     TILE_SIDE,
     in_shared_groups,
@@ -37,6 +37,10 @@ _NAME = "razao_social"
 _MAX_DEPTH = 6
 # Small buckets are sifted together, in lots of about this many entries.
 _ENTRIES_PER_LOT = 25_000
+# Trigrams are counted in this many cells, so that the counts fit every task whatever the input.
+_FREQUENCY_CELLS = 2**17
+# The words of a long name's ``wide`` bitmap, from the size class of 64 trigrams upward.
+_FIRST_WIDE_CLASS, _MAX_WIDE_WORDS = 3, 512
 
 
 def trigrams(text: Column) -> Column:
@@ -70,9 +74,12 @@ def _similar_texts(names: DataFrame, threshold: float) -> DataFrame:
     needed = together * (threshold / (1 + threshold)) - EPSILON
     # A bit set in only one bitmap stands for at least one trigram found in only one name.
     differing = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in BITMAP_WORDS)
+    wide_words = F.zip_with(a["wide"], b["wide"], lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    wide_differing = F.coalesce(F.aggregate(wide_words, F.lit(0), lambda x, y: x + y), F.lit(0))
     candidates = (
         tiled_pairs(_buckets(outlines, threshold), ["bucket"], "member")
         .where((differing <= together - 2 * needed) & (F.least(a["usable"], b["usable"]) >= needed))
+        .where(wide_differing <= together - 2 * needed)
         .select(a["id"].alias("id_a"), b["id"].alias("id_b"))
         .distinct()
     )
@@ -108,7 +115,7 @@ def _buckets(outlines: DataFrame, threshold: float) -> DataFrame:
         entries = entries.withColumnRenamed("group_size", "parent_size")
 
     settled.append(_sifted(reduce(DataFrame.unionByName, fitting), filed, threshold))
-    member = F.struct("id", "size", "usable", *BITMAP_WORDS).alias("member")
+    member = F.struct("id", "size", "usable", *BITMAP_WORDS, "wide").alias("member")
     return reduce(DataFrame.union, (part["bucket", "group_size", member] for part in settled))
 
 
@@ -116,7 +123,7 @@ def _sifted(entries: DataFrame, count: int, threshold: float) -> DataFrame:
     """Of at most ``count`` entries, those that may have a similar name in their final bucket."""
     sieve = Sieve(threshold, PAIRS_PER_ENTRY, _MAX_DEPTH, max_pairs=TILE_SIDE**2)
     added = F.lit(None).cast("int").alias("usable"), F.lit(None).cast("bigint").alias("group_size")
-    schema = entries.select("id", "size", *BITMAP_WORDS, "bucket", *added).schema.toNullable()
+    schema = entries.select(*NAME_COLUMNS, "bucket", *added).schema.toNullable()
     lot = F.pmod("bucket", F.lit(count // _ENTRIES_PER_LOT + 1))
     lots = spread_by_size(entries.drop("parent_size").withColumn("lot", lot), count, "lot")
     return materialize(lots.groupBy("lot").applyInArrow(lambda table: sieve.sift(table), schema))
@@ -126,33 +133,63 @@ def _outlines(names: DataFrame, threshold: float) -> DataFrame:
     """Per name: a bitmap of its trigrams, the rarest in order, and how many it can ``spare``.
 
     ``overlap`` is the least number of trigrams it has in common with any similar name.
+
+    The counts go to the names, so a name's trigrams never leave its task. Trigrams that share a
+    cell seem commoner than they are, which loses no pair: any order will do if all names use it.
     """
-    occurrences = names.select("id", F.explode(trigrams(F.col(_NAME))).alias("trigram"))
-    frequencies = materialize(occurrences.groupBy("trigram").count())
+    occurrences = (
+        names.select("id", F.explode(trigrams(F.col(_NAME))).alias("trigram"))
+        .withColumn("code", F.pmod(F.xxhash64("trigram"), F.lit(2**32)))
+        .withColumn("cell", F.col("code") % _FREQUENCY_CELLS)
+    )
+    frequencies = materialize(occurrences.groupBy("cell").count())
     # A token sorts by frequency. Trigrams with equal tokens only make for extra candidates.
-    token = F.least("count", F.lit(2**30)) * 2**32 + F.pmod(F.xxhash64("trigram"), F.lit(2**32))
+    token = F.least("count", F.lit(2**30)) * 2**32 + F.col("code")
     bit = F.col("token") % (64 * len(BITMAP_WORDS))
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
     words = [
-        F.bit_or(F.when(F.floor(bit / 64) == n, mask).otherwise(0)).alias(word)
+        F.bit_or(F.when(F.floor(bit / 64) == n, _mask(bit)).otherwise(0)).alias(word)
         for n, word in enumerate(BITMAP_WORDS)
     ]
     size, overlap = F.col("size"), F.col("overlap")
     # Once they are in order, tokens need no frequency.
     leading = F.slice("rarest", 1, F.col("spare") + _MAX_DEPTH)
     shortened = F.transform(leading, lambda token: (token % 2**31).cast("int"))
+    # A pair meets in the size class of its smaller name, which keeps long names away from short.
+    classes = F.sequence(*(F.floor(F.log(4.0, bound)) for bound in (overlap, size)))
     outlines = materialize(
-        skew_join(occurrences, frequencies.withColumn("token", token), ["trigram"])
+        occurrences.join(F.broadcast(frequencies), "cell")
+        .select("id", token.alias("token"))
         .groupBy("id")
         .agg(F.sort_array(F.collect_list("token")).alias("rarest"), *words)
         .withColumn("size", F.size("rarest"))
         .withColumn("overlap", F.ceil(size * threshold - EPSILON).cast("int"))
         .withColumn("spare", size - overlap)
+        .withColumn("bucket", F.explode(classes))
+        .withColumn("wide", _wide_bitmap(F.col("rarest"), F.col("bucket")))
         .withColumn("rarest", shortened)
     )
-    # A pair meets in the size class of its smaller name, which keeps long names away from short.
-    classes = F.sequence(*(F.floor(F.log(4.0, bound)) for bound in (overlap, size)))
-    return outlines.withColumn("bucket", F.explode(classes)).withColumn("parent_size", F.lit(2**62))
+    return outlines.withColumn("parent_size", F.lit(2**62))
+
+
+def _wide_bitmap(tokens: Column, size_class: Column) -> Column:
+    """A bitmap with two bits for each trigram that the size class allows; null for short names.
+
+    A long name sets every bit of the small bitmap. By that alone, any two long names would be
+    candidates, and the texts of all those pairs would be shuffled and compared.
+    """
+    width = F.least(F.pow(4.0, size_class + 1) * 2 / 64, F.lit(_MAX_WIDE_WORDS)).cast("int")
+
+    def word(position: Column) -> Column:
+        own = F.filter(tokens, lambda token: F.shiftright(token, 6) % width == position)
+        empty = F.lit(0).cast("bigint")
+        return F.aggregate(own, empty, lambda bits, token: bits.bitwiseOR(_mask(token)))
+
+    words = F.transform(F.sequence(F.lit(0), width - 1), word)
+    return F.when(size_class >= _FIRST_WIDE_CLASS, words)
+
+
+def _mask(bit: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
 
 
 def _file_under_next_trigram(entries: DataFrame) -> DataFrame:

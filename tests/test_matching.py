@@ -76,3 +76,26 @@ def test_the_bearers_of_two_near_names_are_paired_by_many_tasks(spark):
     near = pairs.where("similarity < 1").select(F.spark_partition_id().alias("task"))
     per_task = [count for _, count in tuples(near.groupBy("task").count())]
     assert sum(per_task) == 9_000_000 and max(per_task) < 4_500_000
+
+
+def test_only_the_long_names_that_are_alike_have_their_texts_paired(spark, monkeypatch):
+    chance = random.Random(11)
+    lengths = [64, 66, 68, 258, 260, 262, 1050, 1056, 1062, *[700] * 30]
+    stems = ["".join(chance.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ ", k=n)) for n in lengths]
+    names = [*stems, *(stem[: len(stem) * 82 // 100] for stem in stems[:12])]
+    companies = [(f"{n:08d}", name) for n, name in enumerate(names)]
+    sets = {key: {name[i : i + 3] for i in range(len(name) - 2)} for key, name in companies}
+    pairs = combinations(sets, 2)
+    scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+    expected = [pair for pair in scored if pair[2] >= 0.8]
+    join, fetched = similarity.skew_join, []
+
+    def counting(rows, lookup, keys, *how):
+        if keys == ["id_a"]:
+            fetched.append(rows.count())
+        return join(rows, lookup, keys, *how)
+
+    monkeypatch.setattr(similarity, "skew_join", counting)
+    table = frame(spark, "cnpj string, razao_social string", companies)
+    assert_same_rows(similarity.similar_names(table), expected)
+    assert fetched == [len(expected)] == [12]
