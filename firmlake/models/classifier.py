@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firmlake.operators.skew import skew_join, spread_by_size
 from firmlake.schemas import KEY
-from firmlake.storage.scratch import materialize, materialize_measured
+from firmlake.storage.scratch import materialize, materialize_measured, measuring
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +21,8 @@ HOLD_OUT_ONE_IN = 5
 _PRIOR_ROWS = 5
 # A single sighting says more about its row than about its class, so this much of it is discounted.
 _DISCOUNT = 0.9
+# The cases of a frequent token are joined to it in stripes that each take about this many lifts.
+_LIFTS_PER_STRIPE = 50_000
 
 
 def classify(
@@ -74,14 +76,26 @@ def _evidence(training: DataFrame, priors: DataFrame) -> DataFrame:
 def _lifts_of_cases(examples: DataFrame, evidence: DataFrame) -> DataFrame:
     """A row for each lift of each token of a ``case``.
 
-    These are many times the cases, so they are counted first, and unfolded only once the cases have
-    been dealt out to enough tasks.
+    These are many times the cases, which adaptive execution can't see from the input of the join.
+    So they are counted first, and that count says how many tasks look them up and unfold them.
     """
     token = F.explode("tokens").alias("token")
-    uses = examples.select(token).groupBy("token").count().join(evidence, "token")
-    total = uses.agg(F.sum(F.col("count") * F.size("lifts"))).first()[0] or 0
-    cases = examples.select("case", "tokens").distinct()
-    known = skew_join(cases.select("case", token), evidence, ["token"]).drop("token")
+    counts = examples.select(token).groupBy("token").count().join(evidence.hint("merge"), "token")
+    load = F.col("count") * F.size("lifts")
+    counts, sums = measuring(counts, uses=F.sum("count"), total=F.sum(load))
+    striped = counts.select("token", F.ceil(load / _LIFTS_PER_STRIPE).alias("stripes"))
+    frequent = materialize(striped.where(F.col("stripes") > 1))
+    uses, total = (sums.get[name] or 0 for name in ("uses", "total"))
+
+    def dealt(rows: DataFrame, stripe: Column) -> DataFrame:
+        marked = skew_join(rows, frequent, ["token"], "left").withColumn("stripe", stripe)
+        return spread_by_size(marked.drop("stripes"), total, "token", "stripe")
+
+    stripes = F.coalesce("stripes", F.lit(1))
+    cases = spread_by_size(examples.select("case", "tokens"), uses, "case").distinct()
+    asked = dealt(cases.select("case", token), F.pmod(F.xxhash64("case"), stripes))
+    offered = dealt(evidence, F.explode(F.sequence(F.lit(0), stripes - 1)))
+    known = asked.join(offered.hint("merge"), ["token", "stripe"]).select("case", "lifts")
     return spread_by_size(known, total, "case").select("case", F.inline("lifts"))
 
 

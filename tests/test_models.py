@@ -3,7 +3,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from firmlake.models import classifier
 from firmlake.models.change_risk import predict_changes
 from firmlake.models.codes import predict_legal_forms, predict_sizes
 from firmlake.models.segments import segment_companies
@@ -87,6 +89,24 @@ def test_the_rarest_of_very_many_words_decides_a_prediction(spark):
     assert (predicted["RARE0000"], predicted["UNSEEN00"]) == (2, 1)
 
 
+def test_the_lifts_of_a_word_in_every_name_are_looked_up_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("firmlake.operators.skew.ROWS_PER_TASK", 50_000)
+    spread, per_task = classifier.spread_by_size, []
+
+    def counting(rows, expected, *keys):
+        if {"case", "lifts"} <= set(rows.columns):
+            lifts = rows.select(F.spark_partition_id().alias("task"), F.size("lifts").alias("n"))
+            per_task.extend(count for _, count in tuples(lifts.groupBy("task").sum("n")))
+        return spread(rows, expected, *keys)
+
+    monkeypatch.setattr(classifier, "spread_by_size", counting)
+    rows = [version(f"{n:08d}", f"{letters(n)} LTDA", form=n % 200) for n in range(5000)]
+    forms, _ = predict_legal_forms(frame(spark, "empresas_historico", rows))
+    assert forms.count() == 5000
+    assert sum(per_task) == 200 * 5000 + forms.where("NOT held_out").count()
+    assert max(per_task) < 300_000
+
+
 def test_change_risk_ranks_well_and_knows_nothing_of_the_future(spark, data_dir):
     history = read_table(spark, data_dir, "empresas_historico")
     scored, area = predict_changes(history, CUTOFF)
