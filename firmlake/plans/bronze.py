@@ -47,7 +47,7 @@ def run_bronze(
     provenance, found = materialize_measured(
         lake.archives.read()
         .select(MONTH, "entrega_id", "arquivo_id")
-        .join(passed, [MONTH, "entrega_id"])
+        .join(passed.hint("merge"), [MONTH, "entrega_id"])
         .select("arquivo_id", MONTH, "versao_dados"),
         months=F.collect_set(MONTH),
     )
@@ -62,8 +62,7 @@ def run_bronze(
         if not months:
             continue
         landed = [month for month in months if month in found["months"]]
-        own = _landed_records(lake, provenance, landed, entity, dialect)
-        rows = skew_join(own, provenance, ["arquivo_id"])
+        rows = _landed_records(lake, provenance, landed, entity, dialect)
         rows = rows.withColumn(LOADED_AT, F.lit(load_time_text(run_time)))
         if recovered_before := sorted(set(months).intersection(noted.get(RECOVERED_MONTHS, []))):
             rows = with_recovered_keys(lake, materialize(rows), recovered_before)
@@ -73,16 +72,26 @@ def run_bronze(
 
 
 def _landed_records(
-    lake: Lake, passed: DataFrame, months: Sequence[str], entity: Entity, dialect: Dialect
+    lake: Lake, provenance: DataFrame, months: Sequence[str], entity: Entity, dialect: Dialect
 ) -> DataFrame:
-    """An entity's records of these months, from at least the archives that have ``passed``."""
+    """An entity's records of these months, with the ``provenance`` that their archive must have."""
     if dialect.standard_quoting:
         # Only Spark's CSV reader finds the end of a record that spans lines, and it lists folders.
         folders = [f"{lake.landing}/{month}" for month in months]
         records = read_records(lake.spark, folders, entity, dialect)
-        return records.where(entity_of(F.col("file_name")) == entity.name)
-    due = lake.archives.read().where(F.col(MONTH).isin(months)).join(passed, "arquivo_id", "semi")
-    return read_extracted_records(due, month_folder(lake), entity, dialect)
+        own = records.where(entity_of(F.col("file_name")) == entity.name)
+        return skew_join(own, provenance, ["arquivo_id"])
+    # Archives are stamped before they are read. Spark would size their records by this short list,
+    # and so might broadcast them all in a later join.
+    due = (
+        lake.archives.read()
+        .where(F.col(MONTH).isin(months))
+        .select("entrega_id", "arquivo_id", "entries", month_folder(lake).alias("landing"))
+        .join(provenance.hint("merge"), "arquivo_id")
+    )
+    stamps = [MONTH, "versao_dados"]
+    records = read_extracted_records(due, F.col("landing"), entity, dialect, keep=stamps)
+    return records.select("arquivo_id", "entrega_id", "file_name", *entity.fields, *stamps)
 
 
 def load_landing_folder(

@@ -46,7 +46,7 @@ def unpack_archives(lake: Lake, archives: DataFrame, months: Sequence[str]) -> N
     if lake.archives.latest().folders_of(months):
         stored = lake.archives.read().where(in_months)
         inspected = inspect_archives(due.join(stored, identity, "anti"), month_folder(lake))
-        inspected = inspected.unionByName(stored.join(due, identity, "semi"))
+        inspected = inspected.unionByName(stored.join(due.hint("merge"), identity, "semi"))
     else:
         inspected = inspect_archives(due, month_folder(lake))
     lake.archives.replace_partitions(inspected, months)
@@ -65,7 +65,7 @@ def record_deliveries(
         content=F.encode("piece", "UTF-8"),
     )
     manifests = written.where("is_last").drop("is_last", "piece")
-    deliveries = manifests.join(delivery_outcomes(inspected), [MONTH, "entrega_id"])
+    deliveries = manifests.join(delivery_outcomes(inspected).hint("merge"), [MONTH, "entrega_id"])
     counts = Observation()
     deliveries = deliveries.observe(counts, F.count("stopped_at").alias("stopped"))
     lake.deliveries.replace_partitions(deliveries, months, notes=fingerprints)

@@ -6,9 +6,10 @@ import pytest
 
 from firmlake.operators.history_reads import active_companies, versions_of
 from firmlake.operators.snapshots import snapshot
-from firmlake.queries import analytics, gold, history, landing, silver
+from firmlake.queries import analytics, archives, gold, history, landing, silver
 from firmlake.session import session_settings
 from firmlake.sources.tables import read_table
+from firmlake.storage.table import Table
 from tests.helpers import final_plan
 
 
@@ -81,3 +82,18 @@ def test_a_merge_reads_one_month_and_the_active_versions_once_each(spark, lake,
 def test_a_ranking_is_cut_in_every_task_before_its_shuffle(spark, odd_dir, capsys):
     plan = final_plan(analytics.top_capital_increases(spark, odd_dir), capsys)
     assert re.search(r"WindowGroupLimit .* 100, Partial", plan)
+
+
+def test_a_late_archive_run_broadcasts_no_records(spark, odd_dir, capsys, monkeypatch):
+    stage, staged = Table.stage, {}
+
+    def noting(table, rows):
+        if re.search("/(bronze|gold)/", table.path):
+            staged[table.path] = rows
+        return stage(table, rows)
+
+    monkeypatch.setattr(Table, "stage", noting)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        result = archives.registry_late_archive_run(spark, odd_dir)
+        plans = [final_plan(rows, capsys) for rows in (result, *staged.values())]
+    assert len(plans) == 6 and not any("Broadcast" in plan for plan in plans)
