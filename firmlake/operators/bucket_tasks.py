@@ -119,7 +119,9 @@ def _usable(entries: _Entries) -> np.ndarray:
 
 
 def _differing(entries: _Entries, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return sum(np.bitwise_count(entries[word][a] ^ entries[word][b]) for word in BITMAP_WORDS)
+    # Of a signed number, numpy would count the bits of its absolute value.
+    words = ((entries[word][a] ^ entries[word][b]).view(np.uint64) for word in BITMAP_WORDS)
+    return sum(map(np.bitwise_count, words))
 
 
 def _take(entries: _Entries, which: np.ndarray | slice) -> _Entries:
